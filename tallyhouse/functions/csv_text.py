@@ -17,14 +17,22 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def unquote(field: Column) -> Column:
+    """Return a field's text without its quoting; null if it is empty."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
+
+
 def field_at(fields: Column, position: Column | int) -> Column:
-    """Return the field at a position from 1, unquoted; null if it is empty or missing."""
-    raw = F.get(fields, position - 1)
-    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(raw.isin("", '""'), None).when(raw.like('"%"'), inner).otherwise(raw)
+    """Return the text of the field at a position from 1; null if it is empty or missing."""
+    return unquote(F.get(fields, position - 1))
+
+
+def positions_of(header_fields: Column, names: Column) -> Column:
+    """Find each of an array of exact names in a split header, from 1; 0 for one that it lacks."""
 
+    def position(name: Column) -> Column:
+        found = F.array_position(F.transform(header_fields, unquote), name)
+        return F.coalesce(found, F.lit(0)).cast("int")
 
-def position_of(header_fields: Column, name: Column) -> Column:
-    """Find a column in a split header by its exact name; 0 if the header lacks it."""
-    quoted = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.greatest(*(F.array_position(header_fields, form) for form in (name, quoted))).cast("int")
+    return F.transform(names, position)

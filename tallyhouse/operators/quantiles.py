@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import AMOUNT
+from tallyhouse.operators.partitioning import balanced_join
 
-# Ranges per factor of e, so each is about 3% wide.
-_RANGE_DENSITY = 32
+# Ranges per factor of e, so each is about 13% wide.
+_RANGE_DENSITY = 8
 _EXACT_BITS = 51
 
 
@@ -16,12 +17,11 @@ def lower_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Return per key ``size`` and the exact ``median``: the value at size / 2, rounded up.
 
     A histogram over logarithmic ranges finds the range that holds the median, and only the
-    distinct values of that range are sorted.
+    distinct values of that range are sorted. ``rows`` is read twice.
     """
     number = F.col(value).cast("double")
     value_range = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _RANGE_DENSITY)
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*key, value).count()
-    counts = counts.withColumn("_range", value_range)
+    ranged = rows.where(number.isNotNull()).select(*key, value, value_range.alias("_range"))
 
     def containing(frame: DataFrame, order: str) -> DataFrame:
         """Keep the row in which position ``_wanted`` falls, and make the position relative to it."""
@@ -30,13 +30,15 @@ def lower_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
         return relative.where(F.col("_wanted").between(1, F.col("count")))
 
     histogram = (
-        counts.groupBy(*key, "_range")
-        .agg(F.sum("count").alias("count"))
+        ranged.groupBy(*key, "_range")
+        .count()
         .withColumn("size", F.sum("count").over(Window.partitionBy(*key)))
         .withColumn("_wanted", F.shiftright(F.col("size") + 1, 1))
     )
-    nearby = counts.join(containing(histogram, "_range").drop("count"), [*key, "_range"])
-    return containing(nearby, value).select(*key, "size", F.col(value).alias("median"))
+    middle = containing(histogram, "_range").drop("count")
+    nearby = balanced_join(ranged, middle, [*key, "_range"])
+    counts = nearby.groupBy(*key, "size", "_wanted", value).count()
+    return containing(counts, value).select(*key, "size", F.col(value).alias("median"))
 
 
 def approx_amount_quantiles(amount: str, quantiles: Sequence[float], accuracy: int) -> Column:

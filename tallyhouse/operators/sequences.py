@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import Order
 
+_REACHES_PER_BLOCK = 8
+
 
 def with_previous(
     rows: DataFrame, key: Sequence[str], order: Order, block: Column, columns: Sequence[str]
@@ -29,6 +31,32 @@ def with_previous(
     return inner.unionByName(edges.where(opens)).select(*rows.columns, "previous")
 
 
+def with_previous_nearby(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Order,
+    clock: Column,
+    reach: int,
+    columns: Sequence[str],
+) -> DataFrame:
+    """Like ``with_previous``, but null if that row is more than ``reach`` earlier on ``clock``.
+
+    The limit makes one pass enough. Blocks are ranges of the clock, a whole number, and the rows
+    near the end of a block are also lent to the next.
+    """
+    now, length = F.col("_clock"), _REACHES_PER_BLOCK * (reach + 1)
+    home = F.floor(now / length)
+    in_block = Window.partitionBy(*key, "_block").orderBy(*order)
+    nearby = now - F.lag(now).over(in_block) <= reach
+    return (
+        rows.withColumn("_clock", clock)
+        .withColumn("_block", F.explode(F.sequence(home, F.floor((now + reach) / length))))
+        .withColumn("previous", F.when(nearby, F.lag(F.struct(*columns)).over(in_block)))
+        .where(F.col("_block") == home)
+        .select(*rows.columns, "previous")
+    )
+
+
 def with_earlier_max(
     rows: DataFrame, key: Sequence[str], order: Order, block: Column, value: str, name: str
 ) -> DataFrame:

@@ -29,3 +29,9 @@ def birthday_greetings(
 def roster_field_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for each contact list that it is not empty and that its five fields are complete."""
     return roster_audit.field_checks(rosters.lines_of(read_table(spark, data_dir, "roster_files")))
+
+
+def roster_repeated_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the people who are listed more than once, within a list or across lists."""
+    lines = rosters.lines_of(read_table(spark, data_dir, "roster_files"))
+    return roster_audit.repeated_contacts(rosters.contacts_of(lines))

@@ -15,3 +15,21 @@ def field_checks(lines: DataFrame) -> DataFrame:
     rosters = with_fields(lines).groupBy("roster_id").agg(contacts, *counts)
     complete = F.least(*_COUNT_NAMES) == F.col("contacts")
     return rosters.withColumn("passed", (F.col("contacts") > 0) & complete)
+
+
+def repeated_contacts(contacts: DataFrame) -> DataFrame:
+    """List the e-mail addresses, case and outer spaces aside, that stand on more than one line.
+
+    Each comes with the place where it first occurs, so that all later lines can be dropped.
+    """
+    first = F.min(F.struct("roster_id", "line_no"))
+    return (
+        contacts.groupBy(F.trim(F.lower("email")).alias("email"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_distinct("roster_id").alias("rosters"),
+            first["roster_id"].alias("first_roster_id"),
+            first["line_no"].alias("first_line_no"),
+        )
+        .where((F.col("email") != "") & (F.col("lines") > 1))
+    )

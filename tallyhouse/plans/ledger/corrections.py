@@ -51,7 +51,7 @@ def relabel(warehouse: LedgerWarehouse, rules: RuleSet, revision: str) -> DataFr
         in_force = F.when(F.col("source") == BY_REVIEW, F.col("category")).otherwise(new_category)
         relabelled = rules.label(labelled.read(months), "new_category")
         labels = {"rule_category": new_category, "category": in_force}
-        labelled.rewrite(months, relabelled.withColumns(labels))
+        labelled.rewrite(months, relabelled.withColumns(labels), clustered=True)
     return log.read().where(F.col("revision") == revision).drop("revision")
 
 
@@ -60,6 +60,11 @@ def reviews_in_force(reviews: DataFrame) -> DataFrame:
     return keep_last(drop_incomplete(reviews, REVIEW_KEY), REVIEW_KEY, ["reviewed_at", "review_id"])
 
 
+def verdicts_of(in_force: DataFrame) -> DataFrame:
+    """Return the category of each review in force as ``verdict``, leaving out cleared ones."""
+    return drop_incomplete(in_force.select(*REVIEW_KEY, F.col("category").alias("verdict")))
+
+
 def review_table(warehouse: LedgerWarehouse) -> Table:
     """The table of the reviews in force."""
     return Table(
@@ -83,7 +88,7 @@ def merge_reviews(warehouse: LedgerWarehouse, reviews: DataFrame) -> None:
     labelled.open()
     remembered.open()
     upsert(remembered, reviews_in_force(reviews), reviews_in_force)
-    verdicts = remembered.read().select(*REVIEW_KEY, F.col("category").alias("verdict")).dropna()
+    verdicts = verdicts_of(remembered.read())
 
     def with_verdict(rows: DataFrame) -> DataFrame:
         return balanced_join(rows, verdicts, REVIEW_KEY, "left")

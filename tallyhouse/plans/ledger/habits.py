@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import month_number
-from tallyhouse.functions.money import as_total, total
+from tallyhouse.functions.money import as_total, ratio, total
 from tallyhouse.functions.text import merchant_of
 from tallyhouse.operators.partitioning import balanced_join
 from tallyhouse.operators.quantiles import lower_median
@@ -20,18 +20,13 @@ def recurring_charges(charges: DataFrame, min_days: int = 4, min_share: float =
     """Find the merchants that charge an owner about once a month, whatever the amounts.
 
     That takes charges on ``min_days`` days, with ``min_share`` of the gaps about a month long.
-    Charges are summed per day first, so the calendar bounds the window.
     """
-    days = charges.groupBy("owner_id", merchant_of("description").alias("merchant"), "date").agg(
-        total("spend").alias("spend")
-    )
-    in_order = Window.partitionBy("owner_id", "merchant").orderBy("date")
     series = (
-        days.withColumn("gap", F.datediff("date", F.lag("date").over(in_order)))
+        _charge_days(charges)
         .groupBy("owner_id", "merchant")
         .agg(
             F.count("*").cast("int").alias("charge_days"),
-            F.count_if(F.col("gap").between(*MONTHLY_GAP_DAYS)).cast("int").alias("monthly_gaps"),
+            F.count_if("a_month_later").cast("int").alias("monthly_gaps"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
             as_total(F.max_by("spend", "date")).alias("last_spend"),
@@ -42,6 +37,37 @@ def recurring_charges(charges: DataFrame, min_days: int = 4, min_share: float =
     return series.where((F.col("charge_days") >= min_days) & regular)
 
 
+def price_changes(charges: DataFrame, min_repeats: int = 3) -> DataFrame:
+    """Find where a subscription's price moved, which is easy to miss on a statement.
+
+    A change is a monthly charge that differs from the ``min_repeats`` equal monthly ones before.
+    """
+    in_order = _series_order()
+    before = in_order.rowsBetween(-min_repeats, -1)
+    monthly_gaps = F.count_if("a_month_later").over(in_order.rowsBetween(1 - min_repeats, 0))
+    old_price = F.max("spend").over(before)
+    steady = (monthly_gaps == min_repeats) & (F.min("spend").over(before) == old_price)
+    return (
+        _charge_days(charges)
+        .withColumn("old_price", F.when(steady, old_price))
+        .where(F.col("spend") != F.col("old_price"))
+        .select("owner_id", "merchant", "date", "old_price", F.col("spend").alias("new_price"))
+        .withColumn("change", ratio(F.col("new_price") - F.col("old_price"), F.col("old_price")))
+    )
+
+
+def _charge_days(charges: DataFrame) -> DataFrame:
+    """Sum the spend per owner, merchant and day, so that the calendar bounds windows over it."""
+    days = charges.groupBy("owner_id", merchant_of("description").alias("merchant"), "date")
+    gap = F.datediff("date", F.lag("date").over(_series_order()))
+    summed = days.agg(total("spend").alias("spend"))
+    return summed.withColumn("a_month_later", gap.between(*MONTHLY_GAP_DAYS))
+
+
+def _series_order() -> WindowSpec:
+    return Window.partitionBy("merchant", "owner_id").orderBy("date")
+
+
 def unusual_spend(charges: DataFrame, factor: int = 10, min_charges: int = 10) -> DataFrame:
     """Flag labelled charges above ``factor`` times their owner's exact median for the category."""
     group = ["owner_id", "category"]

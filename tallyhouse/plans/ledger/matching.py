@@ -1,104 +1,124 @@
 """Transactions that belong together: transfers, refunds and double charges.
 
-A busy owner can have a great many rows of one amount. Each side is therefore reduced to a summary
-per day before the join, so that a row meets a fixed number of partners and never all of them.
+A busy owner can have a great many rows of one amount. Money coming in is therefore reduced to
+summaries per day before any join, so that a row meets a fixed number of partners and never all of
+them. Charges, the bulk of a ledger, are shuffled once, and only those that match go any further.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import merchant_of
+from tallyhouse.operators.dedup import keep_first
 from tallyhouse.operators.partitioning import balanced_join
 from tallyhouse.operators.ranking import top_per_key
-from tallyhouse.operators.sequences import with_previous
-from tallyhouse.plans.ledger.entries import ACCOUNT_KEY, TRANSACTION_KEY
+from tallyhouse.operators.sequences import with_previous_nearby
+from tallyhouse.operators.shaping import drop_incomplete
+from tallyhouse.plans.ledger.entries import (
+    ACCOUNT_KEY,
+    TRANSACTION_KEY,
+    charges_of,
+    transactions_of,
+)
 from tallyhouse.scratch import materialize
 
 
-def own_transfers(legs: DataFrame, max_days: int = 3) -> DataFrame:
+def own_transfers(entries: DataFrame, max_days: int = 3) -> DataFrame:
     """Match money leaving an account with the same sum reaching another account of its owner.
 
-    ``legs`` are transactions per account. Each outgoing leg gets its number of ``candidates``
+    A *leg* is a transaction of one account. Each outgoing leg gets its number of ``candidates``
     within ``max_days`` and the best one: the nearest in time, then the earliest, then that of the
     lowest account and smallest description.
     """
-    legs = materialize(legs, "legs")
-    slot = ["owner_id", "amount", "date"]
-    # One row per account and day with incoming money, offered to each day that it could match.
-    offers = (
-        legs.where(F.col("amount") > 0)
-        .groupBy("owner_id", "account_id", "amount", F.col("date").alias("to_date"))
-        .agg(F.count("*").alias("legs"), F.min("description").alias("to_description"))
-        .withColumn("shift", F.explode(F.sequence(F.lit(-max_days), F.lit(max_days))))
-        .withColumns({"amount": -F.col("amount"), "date": F.date_add("to_date", F.col("shift"))})
+    deal, day = ["owner_id", "spend"], ["owner_id", "spend", "to_date"]
+    accounts = materialize(
+        transactions_of(entries.where(F.col("amount") > 0), ACCOUNT_KEY)
+        .withColumnsRenamed({"amount": "spend", "date": "to_date"})
+        .groupBy(*day, "account_id")
+        .agg(F.count("*").alias("legs"), F.min("description").alias("to_description")),
+        "incoming",
     )
-    to_account = F.col("account_id").alias("to_account_id")
-    preference = F.struct(F.abs("shift"), "to_date", to_account, "to_description")
-    accounts = offers.groupBy(*slot, "account_id").agg(
-        F.sum("legs").alias("own_legs"), F.min(preference).alias("best")
+    # A day's lowest account may be the outgoing leg's own, so the runner-up is kept as well.
+    offer = F.struct(F.col("account_id").alias("to_account_id"), "to_date", "to_description")
+    days = (
+        top_per_key(accounts, day, ["account_id"], 2)
+        .groupBy(*day)
+        .agg(F.min(offer).alias("lowest"), F.max(offer).alias("runner_up"))
+        .join(accounts.groupBy(*day).agg(F.sum("legs").alias("all_legs")), day)
     )
-    accounts = materialize(accounts, "offers")
-    # The best offer may be on the outgoing leg's own account, so the runner-up is kept as well.
-    slots = (
-        top_per_key(accounts, slot, ["best"], 2)
-        .groupBy(*slot)
-        .agg(F.min("best").alias("best"), F.max("best").alias("runner_up"))
-        .join(accounts.groupBy(*slot).agg(F.sum("own_legs").alias("legs")), slot)
+    outgoing = charges_of(drop_incomplete(entries.select(*ACCOUNT_KEY)))
+    probes = _with_days_in_reach(outgoing, accounts, deal, -max_days, max_days).distinct()
+    probes = balanced_join(probes, days, day)
+    probes = balanced_join(probes, accounts, [*day, "account_id"], "left")
+
+    elsewhere = F.col("all_legs") - F.coalesce("legs", F.lit(0))
+    own_is_lowest = F.col("lowest.to_account_id") == F.col("account_id")
+    best_of_day = F.when(own_is_lowest, F.col("runner_up")).otherwise(F.col("lowest"))
+    nearness = F.struct(F.abs(F.datediff("to_date", "date")), "to_date")
+    return (
+        probes.where(elsewhere > 0)
+        .groupBy(*ACCOUNT_KEY)
+        .agg(F.min_by(best_of_day, nearness).alias("best"), F.sum(elsewhere).alias("candidates"))
+        .select(*ACCOUNT_KEY, "best.*", "candidates")
     )
-    outgoing = balanced_join(legs.where(F.col("amount") < 0), slots, slot)
-    outgoing = balanced_join(outgoing, accounts.drop("best"), [*slot, "account_id"], "left")
-    candidates = F.col("legs") - F.coalesce("own_legs", F.lit(0))
-    elsewhere = F.col("best.to_account_id") != F.col("account_id")
-    chosen = F.when(elsewhere, F.col("best")).otherwise(F.col("runner_up"))
-    target = (chosen[name].alias(name) for name in ("to_account_id", "to_date", "to_description"))
-    return outgoing.where(candidates > 0).select(*ACCOUNT_KEY, *target, candidates.alias("candidates"))
 
 
-def refunds(transactions: DataFrame, max_days: int = 60) -> DataFrame:
-    """Trace money coming in to the latest charge of that amount at the same merchant.
+def refunds(entries: DataFrame, max_days: int = 60) -> DataFrame:
+    """Trace money coming in to the latest charge of that sum at the same merchant.
 
-    Time is cut into periods longer than ``max_days``. A period lists its own purchase days and
-    those of the period before, so each refund finds all its candidates in a single short list.
+    The charge is at most ``max_days`` older. Among those of one day the smallest description wins.
     """
-    deal = ["owner_id", "merchant", "amount", "period"]
-    rows = materialize(transactions.withColumn("merchant", merchant_of("description")), "deals")
-    rows = rows.withColumn("period", F.floor(F.unix_date("date") / (max_days + 1)))
-    purchase = F.struct(F.col("date").alias("purchase_date"), "purchase_description")
-    purchases = (
-        rows.where(F.col("amount") < 0)
-        .withColumn("amount", -F.col("amount"))
-        .withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
-    )
-    incoming = rows.where(F.col("amount") > 0)
-    lists = (
-        balanced_join(purchases, incoming.select(*deal).distinct(), deal, "left_semi")
-        .groupBy(*deal, "date")
-        .agg(F.min("description").alias("purchase_description"))
-        .groupBy(*deal)
-        .agg(F.collect_list(purchase).alias("purchases"))
+    deal = ["owner_id", "merchant", "spend"]
+    rows = drop_incomplete(entries.select(*TRANSACTION_KEY))
+    rows = rows.withColumn("merchant", merchant_of("description"))
+    incoming = materialize(rows.where(F.col("amount") > 0).distinct(), "incoming")
+    incoming = incoming.withColumns({"spend": F.col("amount"), "to_date": F.col("date")})
+    purchases = _with_days_in_reach(charges_of(rows), incoming, deal, 0, max_days).select(
+        *deal,
+        "to_date",
+        F.col("date").alias("purchase_date"),
+        F.col("description").alias("purchase_description"),
+        F.datediff("to_date", "date").alias("days_after"),
     )
-    in_time = F.filter(
-        "purchases", lambda one: F.datediff("date", one["purchase_date"]).between(0, max_days)
+    latest = keep_first(purchases, [*deal, "to_date"], ["days_after", "purchase_description"])
+    return balanced_join(incoming, latest, [*deal, "to_date"]).select(
+        *TRANSACTION_KEY, "purchase_date", "purchase_description", "days_after"
     )
+
+
+def _with_days_in_reach(
+    charges: DataFrame, incoming: DataFrame, deal: Sequence[str], earliest: int, latest: int
+) -> DataFrame:
+    """Repeat a charge for each ``to_date`` of its deal from ``earliest`` to ``latest`` days later.
+
+    This is a range join made into an equi-join. Time is cut into periods, and each period lists
+    the few days that its charges can reach.
+    """
+    length = 4 * (latest - earliest + 1)
+    first, last = (F.floor((F.unix_date("to_date") - days) / length) for days in (latest, earliest))
+    periods = incoming.withColumn("period", F.explode(F.sequence(first, last)))
+    lists = periods.groupBy(*deal, "period").agg(F.collect_set("to_date").alias("days"))
+    dated = charges.withColumn("period", F.floor(F.unix_date("date") / length))
     return (
-        balanced_join(incoming, lists, deal)
-        .withColumn("purchase", F.array_max(in_time))
-        .where(F.col("purchase").isNotNull())
-        .select(*TRANSACTION_KEY, "purchase.*")
-        .withColumn("days_after", F.datediff("date", "purchase_date"))
+        balanced_join(dated, lists, [*deal, "period"])
+        .select(*charges.columns, F.explode("days").alias("to_date"))
+        .where(F.datediff("to_date", "date").between(earliest, latest))
     )
 
 
 def double_charges(charges: DataFrame, max_days: int = 3) -> DataFrame:
     """Flag a charge that repeats one of at most ``max_days`` before, case and outer spaces aside."""
-    ordered = with_previous(
+    ordered = with_previous_nearby(
         charges.select(*TRANSACTION_KEY, F.trim(F.lower("description")).alias("text")),
-        key=["owner_id", "amount", "text"],
+        key=["amount", "owner_id", "text"],
         order=["date", "description"],
-        block=F.trunc("date", "month"),
+        clock=F.unix_date("date"),
+        reach=max_days,
         columns=["date", "description"],
     )
-    return ordered.where(F.datediff("date", "previous.date") <= max_days).select(
+    return ordered.where(F.col("previous").isNotNull()).select(
         *TRANSACTION_KEY,
         F.col("previous.date").alias("previous_date"),
         F.col("previous.description").alias("previous_description"),

@@ -20,7 +20,6 @@ from tallyhouse.plans.ledger import (
     segments,
 )
 from tallyhouse.plans.ledger.entries import (
-    ACCOUNT_KEY,
     BANK_CATEGORY_KEY,
     charges_of,
     first_copies,
@@ -140,6 +139,13 @@ def rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_audit.conflicts(inputs.transactions(spark, data_dir), rules)
 
 
+def rule_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each rule how often the owners' reviews confirm it, and what they prefer."""
+    rules = read_rule_set(spark, data_dir, WAREHOUSE_RULES)
+    reviews = read_table(spark, data_dir, "category_reviews")
+    return rule_audit.review_agreement(inputs.transactions(spark, data_dir), reviews, rules)
+
+
 def rule_set_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the categories that the three rule lists give to the same rows."""
     sets = read_rule_sets(spark, data_dir, [WAREHOUSE_RULES, REPORT_RULES, STATELESS_RULES])
@@ -184,12 +190,12 @@ def resolve_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def own_transfer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match money leaving one account with money reaching another of the same owner."""
-    return matching.own_transfers(inputs.transactions(spark, data_dir, ACCOUNT_KEY))
+    return matching.own_transfers(inputs.entries(spark, data_dir))
 
 
 def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each refund to the purchase that it reverses."""
-    return matching.refunds(inputs.transactions(spark, data_dir))
+    return matching.refunds(inputs.entries(spark, data_dir))
 
 
 def suspected_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +208,11 @@ def recurring_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.recurring_charges(charges_of(inputs.transactions(spark, data_dir)))
 
 
+def subscription_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the months in which a steady monthly charge changed its price."""
+    return habits.price_changes(charges_of(inputs.transactions(spark, data_dir)))
+
+
 def unusual_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag charges far above what their owner usually pays in the category."""
     return habits.unusual_spend(charges_of(inputs.labelled(spark, data_dir)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import year_and_month
 from tallyhouse.functions.money import as_total, ratio, total
 from tallyhouse.functions.text import matches
+from tallyhouse.operators.partitioning import balanced_join
 from tallyhouse.operators.rules import (
     UNCLASSIFIED,
     RuleSet,
@@ -16,6 +17,7 @@ from tallyhouse.operators.rules import (
     with_holding_rules,
 )
 from tallyhouse.operators.shaping import evaluate_once
+from tallyhouse.plans.ledger.corrections import REVIEW_KEY, reviews_in_force, verdicts_of
 
 
 def search(rows: DataFrame, any_of: Sequence[str], none_of: Sequence[str] = ()) -> DataFrame:
@@ -95,6 +97,30 @@ def conflicts(transactions: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
+def review_agreement(transactions: DataFrame, reviews: DataFrame, rules: RuleSet) -> DataFrame:
+    """Measure each rule against the owners' own labels, to find rules that are often wrong.
+
+    Of the transactions that a rule wins, ``reviewed`` counts those with a review in force and
+    ``confirmed`` those where it agrees. ``usual_correction`` is the commonest other category.
+    """
+    verdicts = verdicts_of(reviews_in_force(reviews))
+    agrees, count = F.col("verdict") == F.col("category"), F.col("count")
+    strongest_objection = F.min(F.when(~agrees, F.struct(-count, "verdict")))
+    return (
+        trace(balanced_join(transactions, verdicts, REVIEW_KEY), rules)
+        .where(F.col("rule_id").isNotNull())
+        .groupBy("rule_id", "category", "verdict")
+        .count()
+        .groupBy("rule_id", "category")
+        .agg(
+            F.sum(count).alias("reviewed"),
+            F.sum(F.when(agrees, count).otherwise(0)).alias("confirmed"),
+            strongest_objection["verdict"].alias("usual_correction"),
+        )
+        .withColumn("agreement", F.col("confirmed") / F.col("reviewed"))
+    )
+
+
 def disagreement(rows: DataFrame, sets: Mapping[str, RuleSet]) -> DataFrame:
     """Cross-tabulate the categories that several lists give, as ``<list>_category`` columns."""
     columns = {f"{name}_category": rules for name, rules in sets.items()}

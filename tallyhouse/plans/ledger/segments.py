@@ -39,7 +39,8 @@ def segment_owners(profiles: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     if points.isEmpty():
         placed = points.withColumn("segment", F.lit(0))
     else:
-        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-5, predictionCol="segment")
+        # The block solver fails when there are fewer different profiles than segments.
+        k_means = KMeans(k=segments, seed=seed, maxIter=100, solver="row", predictionCol="segment")
         placed = _fill_unused(k_means.fit(points).transform(points).drop("features"), segments)
     return _with_distance(placed).select(
         "owner_id", "total_spend", (F.col("segment") + 1).alias("segment"), "distance"

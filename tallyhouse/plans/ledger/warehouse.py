@@ -84,7 +84,7 @@ class LedgerWarehouse:
         pending = self._pending()
         if pending is not None:
             origin = {"source": F.lit(BY_RULE), "rule_category": F.col("category")}
-            self.labelled.append(labelling(pending).withColumns(origin))
+            self.labelled.append(labelling(pending).withColumns(origin), clustered=True)
 
     def publish(self, folder: str) -> DataFrame:
         """Replace the CSV export of the labelled table, and return a scan of it."""

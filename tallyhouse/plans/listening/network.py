@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import floor_time, micros, micros_between
+from tallyhouse.functions.clock import micros
 from tallyhouse.operators.graph import page_rank, with_component
 from tallyhouse.operators.overlap import similar_sets, strongest_partners
 from tallyhouse.operators.partitioning import balanced_join
-from tallyhouse.operators.sequences import with_previous
+from tallyhouse.operators.sequences import with_previous_nearby
 from tallyhouse.operators.shaping import drop_incomplete
 from tallyhouse.plans.listening.items import items_of, plays_of, usable_items
 from tallyhouse.plans.listening.sessions import MAX_PAUSE
@@ -52,19 +52,19 @@ def collaboration_groups(pages: DataFrame) -> DataFrame:
 def flow_rank(pages: DataFrame, steps: int = 20, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
     """Score artists by PageRank over the moves that listeners make from one play to the next."""
     plays = plays_of(pages, ["artist_id"]).drop("unique_identifier")
-    ordered = with_previous(
+    ordered = with_previous_nearby(
         plays,
         key=["listener_id"],
         order=["played_at", "song_id"],
-        block=floor_time("played_at", timedelta(hours=6)),
-        columns=["played_at", "artist_id"],
+        clock=F.unix_micros("played_at"),
+        reach=micros(max_pause),
+        columns=["artist_id"],
     )
-    soon = micros_between("previous.played_at", "played_at") <= micros(max_pause)
     source, target = F.col("previous.artist_id"), F.col("artist_id")
     # A play that is no move has a null source, which still makes its artist a node.
     arrivals = materialize(
         ordered.where(target.isNotNull())
-        .groupBy(F.when(soon & (source != target), source).alias("source"), target.alias("target"))
+        .groupBy(F.when(source != target, source).alias("source"), target.alias("target"))
         .agg(F.count("*").alias("weight")),
         "moves",
     )

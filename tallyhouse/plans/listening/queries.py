@@ -5,16 +5,11 @@ Those that write a table put it into ``database``, or into a scratch database wi
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.listening import audit, history, network, recommend, reports, sessions
-from tallyhouse.sources.datasets import read_spread
+from tallyhouse.plans.listening import audit, habits, history, network, recommend, reports, sessions
+from tallyhouse.plans.listening.inputs import play_pages, play_responses
 from tallyhouse.sources.tables import Database, scratch_database
 
 
-def play_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every decoded poll."""
-    return read_spread(spark, data_dir, "play_pages")
-
-
 def latest_plays_per_listener(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every listener's 50 most recent plays."""
     return reports.latest_plays(play_pages(spark, data_dir))
@@ -35,6 +30,21 @@ def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.listening_sessions(play_pages(spark, data_dir))
 
 
+def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each listener's active days and longest run of them."""
+    return habits.streaks(play_pages(spark, data_dir))
+
+
+def monthly_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each listener's month went to artists new to them."""
+    return habits.monthly_discoveries(play_pages(spark, data_dir))
+
+
+def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how often each song is skipped, from how soon the next play follows."""
+    return habits.skip_rates(play_pages(spark, data_dir))
+
+
 def album_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each album a listener has heard."""
     return reports.album_completion(play_pages(spark, data_dir))
@@ -74,7 +84,7 @@ def play_response_checks(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Check every raw answer before loading, and quarantine the broken and empty ones."""
-    responses = read_spread(spark, data_dir, "play_responses")
+    responses = play_responses(spark, data_dir)
     return audit.check_responses(responses, database or scratch_database(spark))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock
 from tallyhouse.operators.ranking import top_per_key
+from tallyhouse.plans.listening.inputs import play_pages, play_responses
 from tallyhouse.plans.listening.items import (
     ALBUM_FIELDS,
     LOCAL_ZONE,
@@ -14,14 +15,12 @@ from tallyhouse.plans.listening.items import (
     plays_of,
     with_play_key,
 )
-from tallyhouse.plans.listening.queries import play_pages
-from tallyhouse.sources.datasets import read_spread
 from tallyhouse.sources.responses import decode_responses
 
 
 def extract_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the song's and the album's fields out of every item of the raw answers."""
-    pages = decode_responses(read_spread(spark, data_dir, "play_responses"))
+    pages = decode_responses(play_responses(spark, data_dir))
     fields = ["song_id", "song_name", "duration_ms", "popularity", "url", *ALBUM_FIELDS]
     return items_of(pages, fields).select("page_id", "item_no", *fields)
 

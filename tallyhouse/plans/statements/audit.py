@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import month_start
 from tallyhouse.functions.csv_text import field_at, split_fields
 from tallyhouse.functions.money import as_total, total
 from tallyhouse.functions.parsing import parse_amount
+from tallyhouse.operators.dedup import keep_last
 from tallyhouse.operators.sequences import with_previous
 from tallyhouse.plans.ledger.entries import ACCOUNT_KEY, is_valid
 from tallyhouse.sources.statements import (
@@ -20,6 +22,7 @@ from tallyhouse.sources.statements import (
     Layout,
     entries_of,
     is_data_line,
+    position,
     with_fields,
 )
 from tallyhouse.sources.tables import Database
@@ -48,7 +51,7 @@ def inventory(lines: DataFrame) -> DataFrame:
 
 def header_variants(described_files: DataFrame) -> DataFrame:
     """Count the files of each exact header, and say whether it has the columns that loads need."""
-    loadable = F.least(*(F.col("positions")[name] for name in REQUIRED_FIELDS)) > 0
+    loadable = F.least(*map(position, REQUIRED_FIELDS)) > 0
     return (
         described_files.where(F.col("layout").isNotNull())
         .groupBy("layout", "header")
@@ -118,15 +121,9 @@ def balance_check(lines: DataFrame, layout: Layout = PREAMBLE) -> DataFrame:
 
 def balance_breaks(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Find the lines whose balance is not the balance before plus their own amount."""
-    with_balance = [layout for layout in layouts if "balance" in layout.columns]
-    backwards = F.col("layout").isin([layout.name for layout in with_balance if layout.newest_first])
-    entries = entries_of(
-        lines.where(F.col("layout").isin([layout.name for layout in with_balance])),
-        ["amount", "balance"],
-    )
-    step = F.when(backwards, -F.col("line_no")).otherwise(F.col("line_no")).alias("step")
+    entries = _with_balances(lines, "amount", layouts)
     ordered = with_previous(
-        entries.where(F.isnotnull("balance")).select("file_id", "line_no", "amount", "balance", step),
+        entries.select("file_id", "line_no", "amount", "balance", "step"),
         key=["file_id"],
         order=["step"],
         block=F.floor(F.col("step") / _LINES_PER_BLOCK),
@@ -142,6 +139,27 @@ def balance_breaks(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Dat
     )
 
 
+def month_end_balances(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """Give each account's last stated balance of every month. The latest download of a day counts."""
+    dated = _with_balances(lines, "date", layouts).where(F.isnotnull("date"))
+    return keep_last(
+        dated.withColumn("month_start", month_start("date")),
+        key=["owner_id", "account_id", "month_start"],
+        order=["date", "landed_at", "file_id", "step"],
+        values=["date", "balance", "file_id"],
+    )
+
+
+def _with_balances(lines: DataFrame, field: str, layouts: Sequence[Layout]) -> DataFrame:
+    """Return the entries that state a balance, with one more field. ``step`` rises with time."""
+    stating = [layout for layout in layouts if "balance" in layout.columns]
+    backwards = F.col("layout").isin([layout.name for layout in stating if layout.newest_first])
+    wanted = lines.where(F.col("layout").isin([layout.name for layout in stating]))
+    step = F.when(backwards, -F.col("line_no")).otherwise(F.col("line_no"))
+    entries = entries_of(wanted, [field, "balance"])
+    return entries.where(F.isnotnull("balance")).withColumn("step", step)
+
+
 def coverage_gaps(lines: DataFrame, min_days: int = 14) -> DataFrame:
     """Find the runs of days, between two covered ones, that no statement of an account covers."""
     account = ["owner_id", "account_id"]

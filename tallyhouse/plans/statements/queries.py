@@ -3,16 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.statements import audit
-from tallyhouse.sources.datasets import read_spread, read_table
-from tallyhouse.sources.statements import describe_files, lines_of
+from tallyhouse.plans.statements.inputs import statement_files, statement_lines
+from tallyhouse.sources.statements import describe_files
 from tallyhouse.sources.tables import Database, scratch_database
 
 
-def statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of every downloaded file."""
-    return lines_of(read_table(spark, data_dir, "statement_files"))
-
-
 def statement_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every downloaded file with its layout, its size and the period that it covers."""
     return audit.inventory(statement_lines(spark, data_dir))
@@ -20,7 +15,7 @@ def statement_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the banks' header variants, and which of them lack a column that loads need."""
-    return audit.header_variants(describe_files(read_spread(spark, data_dir, "statement_files")))
+    return audit.header_variants(describe_files(statement_files(spark, data_dir)))
 
 
 def statement_rejects(
@@ -45,6 +40,11 @@ def running_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.balance_breaks(statement_lines(spark, data_dir))
 
 
+def account_month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track what each account held at the end of every month, by its statements' own balances."""
+    return audit.month_end_balances(statement_lines(spark, data_dir))
+
+
 def statement_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell owners which periods of an account no downloaded statement covers."""
     return audit.coverage_gaps(statement_lines(spark, data_dir))

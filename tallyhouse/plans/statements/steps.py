@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import shaping
-from tallyhouse.plans.statements.queries import statement_lines
+from tallyhouse.plans.statements.inputs import statement_lines
 from tallyhouse.sources.statements import (
     LAYOUTS,
     NO_BANK_CATEGORY,

@@ -22,7 +22,16 @@ def build_session(
 ) -> SparkSession:
     """Return a tuned session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**TUNING, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in listing_settings(spark).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List folders with two tasks per core unless told otherwise, and not with one per folder."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return {key: spark.conf.get(key, None) or str(2 * core_count(spark))}
 
 
 @contextmanager

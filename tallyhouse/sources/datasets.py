@@ -41,7 +41,15 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_file(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_file(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan a table from any path: JSON Lines, which suits rules kept by hand, or else Parquet."""
+    reader = spark.read.schema(SCHEMAS[name])
+    if path.endswith((".json", ".jsonl")):
+        return reader.option("timeZone", "UTC").json(path, mode="FAILFAST")
+    return reader.parquet(path)
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import field_at, position_of, split_fields
+from tallyhouse.functions.csv_text import field_at, positions_of, split_fields
 from tallyhouse.operators.shaping import evaluate_once
 from tallyhouse.sources import text_files
 
@@ -33,7 +33,10 @@ def is_contact() -> Column:
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add the contact fields to each line. One that is empty or that the file lacks is null."""
     split = evaluate_once(lines, _cells=F.when(is_contact(), split_fields(F.col("line"))))
-    values = {name: field_at(F.col("_cells"), F.col("positions")[name]) for name in CONTACT_FIELDS}
+    values = {
+        name: field_at(F.col("_cells"), F.get("positions", index))
+        for index, name in enumerate(CONTACT_FIELDS)
+    }
     return split.withColumns(values).drop("_cells")
 
 
@@ -43,6 +46,6 @@ def contacts_of(lines: DataFrame) -> DataFrame:
 
 
 def _locate_fields(heads: DataFrame) -> DataFrame:
-    positions = (position_of(F.col("_names"), F.lit(name)).alias(name) for name in CONTACT_FIELDS)
     named = evaluate_once(heads, _names=split_fields(F.get("head", 0)))
-    return named.withColumn("positions", F.struct(*positions)).drop("_names")
+    positions = positions_of(F.col("_names"), F.lit(list(CONTACT_FIELDS)))
+    return named.withColumn("positions", positions).drop("_names")

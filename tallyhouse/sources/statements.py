@@ -6,12 +6,12 @@ that the path does not state is 0, so one person's plain download folder works t
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import field_at, position_of, split_fields
+from tallyhouse.functions.csv_text import field_at, positions_of, split_fields, unquote
 from tallyhouse.functions.nested import constant
 from tallyhouse.functions.parsing import parse_amount, parse_us_date
 from tallyhouse.operators.shaping import evaluate_once
@@ -66,9 +66,10 @@ class Layout:
     marker_column: str | None = None
     newest_first: bool = True
 
-    def header(self) -> Column:
-        """Return the header line of a file, given its ``head``; empty if the file ends before."""
-        return F.coalesce(F.get("head", self.header_line - 1), F.lit(""))
+    @property
+    def schema(self) -> list[str | None]:
+        """The header name of each of ``FIELDS``, or ``None`` if the layout has no such column."""
+        return [self.columns.get(name, _COMMON_COLUMNS.get(name)) for name in FIELDS]
 
     def fits(self) -> Column:
         """Test a file, given its ``file_name`` and ``head``."""
@@ -77,7 +78,8 @@ class Layout:
             named |= F.col("file_name").contains(token)
         if self.marker_column is None:
             return named
-        return named & (position_of(split_fields(self.header()), F.lit(self.marker_column)) > 0)
+        names = F.transform(split_fields(_line_of_head(self.header_line)), unquote)
+        return named & F.array_contains(names, self.marker_column)
 
 
 CHECKING = Layout(
@@ -102,6 +104,12 @@ PREAMBLE = Layout(
 LAYOUTS = (CHECKING, CARD, PREAMBLE)
 
 
+def layouts_named(bank_tokens: Sequence[str], preamble_tokens: Sequence[str]) -> list[Layout]:
+    """Return the standard layouts for banks that put other words into their file names."""
+    tokens = bank_tokens, bank_tokens, preamble_tokens
+    return [replace(layout, name_tokens=tuple(words)) for layout, words in zip(LAYOUTS, tokens)]
+
+
 def name_glob(layouts: Sequence[Layout] = LAYOUTS) -> str:
     """Return a glob for the file names that can be statements, so that no other is opened."""
     tokens = sorted({token for layout in layouts for token in layout.name_tokens})
@@ -111,7 +119,7 @@ def name_glob(layouts: Sequence[Layout] = LAYOUTS) -> str:
 def describe_files(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Give each row of a file table its ``layout``, ``header`` and the ``positions`` of its fields.
 
-    The layout is null for a file that is no statement. A field that the file lacks is at 0.
+    The layout is null for a file that is no statement.
     """
     heads = text_files.with_head(files, _head_lines(layouts)).drop("lines")
     return _detect(heads, layouts).drop("head")
@@ -147,10 +155,15 @@ def is_data_line() -> Column:
     return below_header & (F.col("line") != "")
 
 
+def position(name: str) -> Column:
+    """Return where a file's header puts a field, from 1; 0 if it lacks the column."""
+    return F.get("positions", FIELDS.index(name))
+
+
 def with_fields(lines: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """Add typed fields to each line. One that is empty, missing or unreadable is null."""
     cells = F.when(is_data_line(), split_fields(F.col("line")))
-    texts = {name: field_at(F.col("_cells"), F.col("positions")[name]) for name in fields}
+    texts = {name: field_at(F.col("_cells"), position(name)) for name in fields}
     if "bank_category" in texts:
         own = F.when(F.col("has_bank_category"), texts["bank_category"])
         texts["bank_category"] = own.otherwise(NO_BANK_CATEGORY)
@@ -169,28 +182,24 @@ def _head_lines(layouts: Sequence[Layout]) -> int:
 
 
 def _detect(heads: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    names = ", ".join(f"{name}: STRING" for name in FIELDS)
     declared = constant(
-        [
-            {"layout": layout.name, "line": layout.header_line, **_COMMON_COLUMNS, **layout.columns}
-            for layout in layouts
-        ],
-        f"ARRAY<STRUCT<layout: STRING, line: INT, {names}>>",
+        [{"name": one.name, "line": one.header_line, "columns": one.schema} for one in layouts],
+        "ARRAY<STRUCT<name: STRING, line: INT, columns: ARRAY<STRING>>>",
     )
     first_fit = F.coalesce(*(F.when(layout.fits(), index) for index, layout in enumerate(layouts)))
-    chosen = F.col("_chosen")
-    header = F.coalesce(F.get("head", chosen["line"] - 1), F.lit(""))
-    found = evaluate_once(heads, _chosen=F.get(declared, first_fit)).withColumn("header", header)
-    found = evaluate_once(found, _names=split_fields(F.col("header")))
-    positions = (
-        F.coalesce(position_of(F.col("_names"), chosen[name]), F.lit(0)).alias(name)
-        for name in FIELDS
-    )
-    return found.withColumns(
+    chosen = evaluate_once(heads, _layout=F.get(declared, first_fit))
+    chosen = chosen.withColumn("header", _line_of_head(F.col("_layout.line")))
+    columns = F.col("_layout.columns")
+    described = evaluate_once(chosen, _names=split_fields(F.col("header"))).withColumns(
         {
-            "layout": chosen["layout"],
-            "header_line": chosen["line"],
-            "has_bank_category": chosen["bank_category"].isNotNull(),
-            "positions": F.struct(*positions),
+            "layout": F.col("_layout.name"),
+            "header_line": F.col("_layout.line"),
+            "has_bank_category": F.get(columns, FIELDS.index("bank_category")).isNotNull(),
+            "positions": positions_of(F.col("_names"), columns),
         }
-    ).drop("_chosen", "_names")
+    )
+    return described.drop("_layout", "_names")
+
+
+def _line_of_head(line_no: Column | int) -> Column:
+    return F.coalesce(F.get("head", line_no - 1), F.lit(""))

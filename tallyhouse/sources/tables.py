@@ -19,7 +19,8 @@ PARTITION = "part_no"
 
 # Spark's default timestamp encoding has no statistics, so filters on stamps could skip nothing.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-_REPLACES = "tallyhouse.replaces"
+# Marks a staging table as complete, and lists the partitions that it leaves without rows.
+_EMPTIES = "tallyhouse.empties"
 
 
 class TableExistsError(RuntimeError):
@@ -132,7 +133,8 @@ class Table:
             self._create()
             return
         # A run can stop after committing files but before registering their partition.
-        self.database.spark.catalog.recoverPartitions(self._qualified)
+        with session_settings(self.database.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+            self.database.spark.catalog.recoverPartitions(self._qualified)
         if self.database.exists(self._staging.name):
             self._finish_rewrite()
 
@@ -143,55 +145,61 @@ class Table:
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """Scan the table, or only some of its partitions."""
-        number = F.col(PARTITION)
         # Any filter on the partition column makes Spark size the scan by its actual files.
-        wanted = number.isNotNull() if partitions is None else number.isin(list(partitions))
+        wanted = F.isnotnull(PARTITION) if partitions is None else _among(PARTITION, partitions)
         return self.database.read(self.name).where(wanted).drop(PARTITION)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns by name, with the table's types."""
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
+        casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields)
+        return rows.selectExpr(*casts)
 
     def within(self, partitions: Iterable[int]) -> Column:
         """Test whether a row, stored or not, belongs in one of the partitions."""
-        return self._partition.isin(list(partitions))
+        return _among(self._partition, partitions)
 
     def partition_sizes(self, rows: DataFrame) -> dict[int, int]:
         """Count how many of the rows belong in each partition."""
-        return dict(rows.groupBy(self._partition.alias(PARTITION)).count().collect())
+        return dict(rows.groupBy(F.expr(self._partition)).count().collect())
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, matching their columns by name."""
-        self._insert(self._laid_out(rows), overwrite=False)
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Add rows, matching their columns by name.
+
+        Pass ``clustered`` for rows that come unshuffled from a table with the same partitions.
+        They already fill few files, so they are written without a shuffle.
+        """
+        numbered = self.conform(rows).withColumn(PARTITION, F.expr(self._partition))
+        self._insert(numbered if clustered else self._gathered(numbered), overwrite=False)
 
     def insert_values(self, **values: Column) -> None:
         """Add one row of constants. Columns that are not named are null."""
         row = {field.name: F.lit(None) for field in self._fields} | values
         self.append(self.database.spark.range(1, numPartitions=1).withColumns(row))
 
-    def rewrite(self, partitions: Iterable[int], rows: DataFrame) -> None:
+    def rewrite(self, partitions: Iterable[int], rows: DataFrame, clustered: bool = False) -> None:
         """Replace whole partitions by ``rows``, which may be computed from those partitions.
 
         The rows go to a staging table first, which is then marked as complete. If the run stops
         before that mark, the table is unchanged; if it stops later, ``open`` finishes the work.
         """
-        self._staging._create()
-        self._staging.append(rows)
-        self.database.spark.sql(
-            f"ALTER TABLE {self._staging._qualified} "
-            f"SET TBLPROPERTIES ('{_REPLACES}' = '{json.dumps(sorted(partitions))}')"
-        )
+        spark, staging = self.database.spark, self._staging
+        staging._create()
+        staging.append(rows, clustered)
+        filled = {row[0] for row in spark.sql(f"SHOW PARTITIONS {staging._qualified}").collect()}
+        emptied = [number for number in partitions if f"{PARTITION}={number}" not in filled]
+        mark = f"'{_EMPTIES}' = '{json.dumps(emptied)}'"
+        spark.sql(f"ALTER TABLE {staging._qualified} SET TBLPROPERTIES ({mark})")
         self._finish_rewrite()
 
     def _finish_rewrite(self) -> None:
+        """Apply a complete staging table, or discard an incomplete one. Either can be repeated."""
         spark, staging = self.database.spark, self._staging
         properties = dict(spark.sql(f"SHOW TBLPROPERTIES {staging._qualified}").collect())
-        if _REPLACES in properties:
+        if _EMPTIES in properties:
             self._insert(self.database.read(staging.name), overwrite=True)
-            filled = {row[0] for row in spark.sql(f"SHOW PARTITIONS {staging._qualified}").collect()}
-            replaced = {f"{PARTITION}={number}" for number in json.loads(properties[_REPLACES])}
-            for emptied in replaced - filled:
-                spark.sql(f"ALTER TABLE {self._qualified} DROP IF EXISTS PARTITION ({emptied})")
+            for number in json.loads(properties[_EMPTIES]):
+                emptied = f"PARTITION ({PARTITION} = {number})"
+                spark.sql(f"ALTER TABLE {self._qualified} DROP IF EXISTS {emptied}")
         self.database.drop(staging.name)
 
     def _create(self) -> None:
@@ -203,9 +211,8 @@ class Table:
             f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({PARTITION}) {bucketing}"
         )
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _gathered(self, numbered: DataFrame) -> DataFrame:
         """Gather rows into few, well-filled files. Rebalancing splits a partition that is large."""
-        numbered = self.conform(rows).withColumn(PARTITION, self._partition)
         if self.buckets:
             return numbered.repartition(self.buckets, *self.key)
         return numbered.hint("rebalance", PARTITION)
@@ -219,8 +226,8 @@ class Table:
         return self.database.qualified(self.name)
 
     @property
-    def _partition(self) -> Column:
-        return F.expr(f"coalesce(int({self.partitioning}), 0)")
+    def _partition(self) -> str:
+        return f"coalesce(int({self.partitioning}), 0)"
 
     @cached_property
     def _staging(self) -> "Table":
@@ -231,5 +238,10 @@ class Table:
         return StructType.fromDDL(self.schema)
 
 
+def _among(expression: str, numbers: Iterable[int]) -> Column:
+    listed = ", ".join(map(str, numbers))
+    return F.expr(f"{expression} IN ({listed})" if listed else "false")
+
+
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

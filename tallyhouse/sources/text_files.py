@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.partitioning import balanced_join, estimated_bytes, spread_if_small
 from tallyhouse.operators.shaping import evaluate_once
 from tallyhouse.scratch import materialize
-from tallyhouse.session import core_count, session_settings
+from tallyhouse.session import listing_settings, session_settings
 
 Describe = Callable[[DataFrame], DataFrame]
 
@@ -23,12 +23,15 @@ Describe = Callable[[DataFrame], DataFrame]
 WHOLE_FILE_BYTES = 16 << 20
 BLOCK_LINES = 1_000
 _FULL_SPLIT_BYTES = 128 << 20
+# A file is text whatever its extension, but Spark's splitting reader would try to unpack these.
+_ARCHIVE_NAME = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 
 def with_head(files: DataFrame, head_lines: int) -> DataFrame:
     """Replace ``file_text`` by the arrays ``lines`` and ``head``."""
     text = F.col("file_text")
-    unmarked = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+    marked = text.startswith("\N{BYTE ORDER MARK}")
+    unmarked = F.when(marked, F.substr(text, F.lit(2))).otherwise(text)
     lines = F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
     split = evaluate_once(files, lines=lines).drop("file_text")
     return split.withColumn("head", F.slice("lines", 1, head_lines))
@@ -58,11 +61,12 @@ def read_lines(
 ) -> DataFrame:
     """Return the lines of the files in or below ``paths``, with ``file_path`` and ``file_name``."""
     files = list_files(spark, paths, name_glob)
-    small = files.where(F.col("file_bytes") <= WHOLE_FILE_BYTES).drop("file_bytes")
-    lines = _explode_lines(describe(with_head(small, head_lines)).drop("head"), F.lit(1))
-    if files.where(F.col("file_bytes") > WHOLE_FILE_BYTES).isEmpty():
+    whole = files.where(~_is_split()).drop("file_bytes")
+    lines = _explode_lines(describe(with_head(whole, head_lines)).drop("head"), F.lit(1))
+    if files.where(_is_split()).isEmpty():
         return lines
-    return lines.unionByName(_large_file_lines(spark, paths, describe, head_lines, name_glob))
+    text = _scan(spark, paths, name_glob, format="text", lineSep="\n")
+    return lines.unionByName(_large_file_lines(text, describe, head_lines))
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str], name_glob: str = "*") -> DataFrame:
@@ -70,25 +74,13 @@ def list_files(spark: SparkSession, paths: str | Sequence[str], name_glob: str =
 
     As everywhere in Spark, names that start with ``.`` or ``_`` are hidden.
     """
-    with session_settings(spark, listing_settings(spark)):
-        files = spark.read.load(paths, "binaryFile", **file_options(name_glob))
-    return files.select(
+    return _scan(spark, paths, name_glob, format="binaryFile").select(
         *_file_columns(),
         F.col("_metadata.file_size").alias("file_bytes"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )
 
 
-def file_options(name_glob: str = "*") -> dict[str, str]:
-    """Return the reader options that select files by name at any depth."""
-    return {"pathGlobFilter": name_glob, "recursiveFileLookup": "true"}
-
-
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List folders with a few tasks per core, instead of one task for each small folder."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * core_count(spark))}
-
-
 def escape_glob(text: str) -> str:
     """Make text match itself where Spark expects a glob, as it does in every path."""
     return "".join(f"\\{char}" if char in "\\*?[]{}," else char for char in text)
@@ -99,6 +91,19 @@ def path_number(name: str) -> Column:
     return F.regexp_extract("file_path", rf".*/{name}=(-?[0-9]+)/", 1).try_cast("bigint")
 
 
+def _scan(
+    spark: SparkSession, paths: str | Sequence[str], name_glob: str, **options: str
+) -> DataFrame:
+    roots = [paths] if isinstance(paths, str) else list(paths)
+    with session_settings(spark, listing_settings(spark)):
+        return spark.read.load(roots, pathGlobFilter=name_glob, recursiveFileLookup=True, **options)
+
+
+def _is_split() -> Column:
+    large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    return large & ~F.col("_metadata.file_name").rlike(_ARCHIVE_NAME)
+
+
 def _file_columns() -> list[Column]:
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return [F.col("_metadata.file_path").alias("file_path"), name.alias("file_name")]
@@ -109,19 +114,11 @@ def _explode_lines(files: DataFrame, first_line_no: Column) -> DataFrame:
     return lines.withColumn("line_no", first_line_no + F.col("_index")).drop("lines", "_index")
 
 
-def _large_file_lines(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    describe: Describe,
-    head_lines: int,
-    name_glob: str,
-) -> DataFrame:
+def _large_file_lines(text: DataFrame, describe: Describe, head_lines: int) -> DataFrame:
     """Number the lines within each split, then shift them by the lines of the splits before."""
-    with session_settings(spark, listing_settings(spark)):
-        text = spark.read.load(paths, "text", lineSep="\n", **file_options(name_glob))
     # The sequence numbers are stored, so that both of their uses see the same ones.
     scanned = materialize(
-        text.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).select(
+        text.where(_is_split()).select(
             *_file_columns(),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_sequence"),
