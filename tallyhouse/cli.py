@@ -217,8 +217,11 @@ def _file_options(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("folder", help="folder of bank exports")
     add("--stamp", type=datetime.fromisoformat, default=datetime.now(UTC), help="load time")
-    add("--bank-names", nargs="+", default=CARD.name_tokens, help="words in card and checking names")
-    add("--preamble-names", nargs="+", default=PREAMBLE.name_tokens, help="words in the others'")
+    for option, layout, kind in (
+        ("--bank-names", CARD, "card and checking files"),
+        ("--preamble-names", PREAMBLE, "files with a summary above the header"),
+    ):
+        add(option, nargs="+", default=layout.name_tokens, help=f"words in the names of {kind}")
 
 
 def _layouts(args: Namespace) -> list[Layout]:

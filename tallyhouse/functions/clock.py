@@ -29,6 +29,11 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """Count the whole seconds, rounded down, from one instant to another."""
+    return F.unix_seconds(F.timestamp_micros(micros_between(earlier, later)))
+
+
 def floor_time(instant: Column | str, length: timedelta) -> Column:
     """Round an instant down to a multiple of ``length`` since 1970-01-01 00:00 UTC."""
     since_epoch = F.unix_micros(instant)

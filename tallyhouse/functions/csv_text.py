@@ -7,7 +7,7 @@ into an array, so that each file's own header can say where a column is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted or a bare field, and its comma. Possessive, so that long fields cannot cause backtracking.
+# A quoted or a bare field, and its comma. Possessive, so long fields cause no backtracking.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 

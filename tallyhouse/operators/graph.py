@@ -19,8 +19,7 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which needs about
     log n passes even for one long chain. Each pass ends in a stored table.
     """
-    first, second = links.columns
-    edges = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("to"))
+    edges = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "to")
     edges = edges.where(F.col("node") != F.col("to"))
     while True:
         edges = materialize(_shorten_within_batches(edges.distinct()), "components")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import EPOCH, instant_literal
 from tallyhouse.operators.partitioning import estimated_bytes
 from tallyhouse.operators.shaping import STAMP, drop_incomplete
-from tallyhouse.scratch import cached
+from tallyhouse.scratch import cached, materialized
 from tallyhouse.sources.tables import Table
 
 LOAD_NO = "load_no"
@@ -66,10 +66,10 @@ def upsert(table: Table, updates: DataFrame, combine: Callable[[DataFrame], Data
     ``combine`` receives those partitions' rows together with the updates, and returns one row per
     key.
     """
-    with cached(updates):
-        touched = table.partition_sizes(updates)
+    with materialized(table.conform(updates), "updates") as settled:
+        touched = table.partition_sizes(settled)
         if touched:
-            table.rewrite(touched, combine(table.read(touched).unionByName(table.conform(updates))))
+            table.rewrite(touched, combine(table.read(touched).unionByName(settled)))
 
 
 def rows_to_fold(journal: Table, summary: Table, batch: DataFrame) -> DataFrame:

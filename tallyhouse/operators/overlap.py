@@ -133,7 +133,8 @@ def _expand_twins(pairs: DataFrame, twins: DataFrame) -> DataFrame:
     copied = twins.where(F.col("set_id") != F.col("original"))
     pairs = pairs.union(copied.select("original", "original", "size", F.lit(1.0)).distinct())
     for original, copy in (("first", "x"), ("second", "y")):
-        pairs = balanced_join(twins.select("original", "set_id").toDF(original, copy), pairs, [original])
+        copies = twins.select("original", "set_id").toDF(original, copy)
+        pairs = balanced_join(copies, pairs, [original])
     once = (F.col("first") != F.col("second")) | (F.col("x") < F.col("y"))
     ends = F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
     return pairs.where(once).select(*ends, "shared", "jaccard")
@@ -155,6 +156,7 @@ def _tiled_pairs(rows: DataFrame) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select("group", "tile", "other", "items")
     )
-    meetings = tiles.join(tiles.toDF("group", "other", "tile", "others"), ["group", "tile", "other"])
+    mirrored = tiles.toDF("group", "other", "tile", "others")
+    meetings = tiles.join(mirrored, ["group", "tile", "other"])
     pairs = meetings.select(F.explode("items").alias("a"), "others")
     return pairs.select("a", F.explode("others").alias("b")).where(F.col("a") < F.col("b"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.shaping import evaluate_once
 from tallyhouse.session import core_count
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Return Spark's size estimate without running anything. For a scan it follows the files."""
@@ -23,6 +25,11 @@ def spread_if_small(rows: DataFrame, by: Column, size: int, bytes_per_core: int)
     return rows.repartition(cores, by) if size < cores * bytes_per_core else rows
 
 
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Broadcast narrow rows if a known bound on their number is low, and else shuffle them."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
+
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -24,7 +24,7 @@ def lower_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     ranged = rows.where(number.isNotNull()).select(*key, value, value_range.alias("_range"))
 
     def containing(frame: DataFrame, order: str) -> DataFrame:
-        """Keep the row in which position ``_wanted`` falls, and make the position relative to it."""
+        """Keep the row in which position ``_wanted`` falls, and count that from its start."""
         before = F.sum("count").over(Window.partitionBy(*key).orderBy(order)) - F.col("count")
         relative = frame.withColumn("_wanted", F.col("_wanted") - before)
         return relative.where(F.col("_wanted").between(1, F.col("count")))

@@ -132,8 +132,9 @@ def with_levels(rows: DataFrame, levels: DataFrame) -> DataFrame:
         mappings.setdefault(row.category, row)
 
     def coarser(level: str) -> Column:
-        labels = constant({name: row[level] for name, row in mappings.items()}, "MAP<STRING,STRING>")
-        return F.coalesce(F.try_element_at(labels, "category"), "category")
+        labels = {category: row[level] for category, row in mappings.items()}
+        mapped = F.try_element_at(constant(labels, "MAP<STRING, STRING>"), "category")
+        return F.coalesce(mapped, "category")
 
     return rows.withColumns({level: coarser(level) for level in LEVELS})
 

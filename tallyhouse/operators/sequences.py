@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import Order
 
+_ALL_BEFORE = Window.unboundedPreceding, -1
 _REACHES_PER_BLOCK = 8
 
 
@@ -27,8 +28,9 @@ def with_previous(
     )
     opens = F.col("_near").isNull()
     inner = marked.where(~opens).withColumn("previous", F.col("_near"))
-    edges = marked.where(opens | F.col("_closes")).withColumn("previous", before.over(across_blocks))
-    return inner.unionByName(edges.where(opens)).select(*rows.columns, "previous")
+    edges = marked.where(opens | F.col("_closes"))
+    openers = edges.withColumn("previous", before.over(across_blocks)).where(opens)
+    return inner.unionByName(openers).select(*rows.columns, "previous")
 
 
 def with_previous_nearby(
@@ -64,9 +66,8 @@ def with_earlier_max(
 
     ``rows`` is read twice, so materialize it first if it is costly.
     """
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*key, "_block").orderBy(*order).rowsBetween(*earlier)
-    earlier_blocks = Window.partitionBy(*key).orderBy("_block").rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(*key, "_block").orderBy(*order).rowsBetween(*_ALL_BEFORE)
+    earlier_blocks = Window.partitionBy(*key).orderBy("_block").rowsBetween(*_ALL_BEFORE)
     blocked = rows.withColumn("_block", block)
     carried = (
         blocked.groupBy(*key, "_block")
@@ -97,10 +98,11 @@ def number_islands(
     already reduced to a few per day or time slot: then the calendar bounds a key's rows.
     """
     in_order = Window.partitionBy(*key).orderBy("_start", "_end")
-    reach = F.max("_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reach = F.max("_end").over(in_order.rowsBetween(*_ALL_BEFORE))
     opens = F.coalesce(F.col("_start") - reach > max_gap, F.lit(True))
     marked = spans.withColumns({"_start": start, "_end": end}).withColumn("_opens", opens)
-    return marked.select(*spans.columns, F.count_if("_opens").over(in_order).cast("int").alias(name))
+    number = F.count_if("_opens").over(in_order).cast("int")
+    return marked.select(*spans.columns, number.alias(name))
 
 
 def version_history(
@@ -146,9 +148,7 @@ def _block_seams(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     ``_offset`` turns a place in the block into a version, and ``_next_change`` ends its last one.
     """
     forwards = Window.partitionBy(*key).orderBy("_block")
-    later_blocks = (
-        Window.partitionBy(*key).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    later_blocks = Window.partitionBy(*key).orderBy(F.desc("_block")).rowsBetween(*_ALL_BEFORE)
     blocks = changes.groupBy(*key, "_block").agg(
         F.count("*").alias("_rows"),
         F.min_by("_state", "_place").alias("_opening"),

@@ -9,7 +9,7 @@ from tallyhouse.operators.partitioning import balanced_join
 from tallyhouse.operators.rules import RuleSet
 from tallyhouse.operators.shaping import STAMP, drop_incomplete
 from tallyhouse.plans.ledger.warehouse import BY_REVIEW, BY_RULE, LedgerWarehouse, ledger_schema
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialized
 from tallyhouse.sources.tables import Table, by_hash, by_month
 
 REVIEW_KEY = ("owner_id", "description")
@@ -36,16 +36,15 @@ def relabel(warehouse: LedgerWarehouse, rules: RuleSet, revision: str) -> DataFr
     labelled, log = warehouse.labelled, change_log(warehouse)
     labelled.open()
     log.open()
-    changes = materialize(
+    changed = (
         rules.label(labelled.read(), "new_category")
         .where(F.col("new_category") != F.col("rule_category"))
         .withColumns({"old_category": F.col("rule_category"), "revision": F.lit(revision)})
-        .transform(log.conform),
-        "changes",
     )
-    months = labelled.partition_sizes(changes)
-    if months:
+    with materialized(log.conform(changed), "changes") as changes:
         insert_new(log, changes)
+        months = labelled.partition_sizes(changes)
+    if months:
         # The seed row has no source and stays without a label.
         new_category = F.when(F.col("source").isNotNull(), F.col("new_category"))
         in_force = F.when(F.col("source") == BY_REVIEW, F.col("category")).otherwise(new_category)

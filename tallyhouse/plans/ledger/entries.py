@@ -23,7 +23,9 @@ BANK_CATEGORY_KEY = ("owner_id", "date", "description", "bank_category", "amount
 
 def typed_entries(staged: DataFrame) -> DataFrame:
     """Add ``date`` and ``amount`` to rows that hold them as ``date_text`` and ``amount_text``."""
-    return evaluate_once(staged, date=parse_us_date("date_text"), amount=parse_amount("amount_text"))
+    return evaluate_once(
+        staged, date=parse_us_date("date_text"), amount=parse_amount("amount_text")
+    )
 
 
 def is_valid() -> Column:

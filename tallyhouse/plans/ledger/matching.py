@@ -109,7 +109,7 @@ def _with_days_in_reach(
 
 
 def double_charges(charges: DataFrame, max_days: int = 3) -> DataFrame:
-    """Flag a charge that repeats one of at most ``max_days`` before, case and outer spaces aside."""
+    """Flag a charge that repeats one at most ``max_days`` older, case and outer spaces aside."""
     ordered = with_previous_nearby(
         charges.select(*TRANSACTION_KEY, F.trim(F.lower("description")).alias("text")),
         key=["amount", "owner_id", "text"],

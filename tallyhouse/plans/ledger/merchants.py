@@ -13,7 +13,12 @@ from tallyhouse.scratch import materialize
 
 # An optional processor's tag such as "PX *", then the name up to its first store number.
 _NAME_PART = r"\A\s*(?:\p{L}{1,6} ?\*)?\s*([0-9]*[^0-9#]*)"
-_WEB_ADDRESS_TAIL = r"(?<=.)\.(?:com|net|org|example)\b.*"
+# Endings that are no part of a name: a web domain, words for the kind of payment, punctuation.
+_NAME_ENDINGS = (
+    r"(?<=.)\.(?:com|net|org|example)\b.*",
+    r"(?: (?:bill|dues|id|invoice|monthly plan|payroll|ref|wages))+\z",
+    r"[\s,&*.-]+\z",
+)
 
 
 def top_merchants(charges: DataFrame, count: int = 3) -> DataFrame:
@@ -37,7 +42,7 @@ def busiest_merchants(transactions: DataFrame, count: int = 100) -> DataFrame:
 
 
 def frequent_merchants(transactions: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """Return the merchants that have at least ``min_share`` of all transactions, counted exactly."""
+    """Return the merchants with at least ``min_share`` of all transactions, counted exactly."""
     counts = materialize(_merchant_counts(transactions), "merchants")
     everything = counts.agg(F.sum("transactions")).scalar()
     return counts.where(F.col("transactions") / everything >= min_share)
@@ -130,9 +135,11 @@ def _completed(stems: DataFrame, min_stem: int) -> DataFrame:
 
 
 def _display_name(spelling: Column) -> Column:
-    plain = F.regexp_replace(F.regexp_replace(spelling, _WEB_ADDRESS_TAIL, ""), r"[\s,&*.-]+\z", "")
+    for ending in _NAME_ENDINGS:
+        spelling = F.regexp_replace(spelling, ending, "")
     # ``initcap`` starts words only at spaces, so text after a quote or hyphen is handled apart.
-    return F.array_join(F.transform(F.split(plain, r'(?<=["(-])'), lambda part: F.initcap(part)), "")
+    parts = F.split(spelling, r'(?<=["(-])')
+    return F.array_join(F.transform(parts, lambda part: F.initcap(part)), "")
 
 
 def _merchant() -> Column:

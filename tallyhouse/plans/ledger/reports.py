@@ -48,10 +48,8 @@ def monthly_category_report(
 
 def month_pivot(labelled: DataFrame) -> DataFrame:
     """Lay out each owner's year as a budget sheet. A month without transactions is null."""
-    months = (
-        F.sum(F.when(F.col("month") == month, F.col("amount_sum"))).cast(TOTAL).alias(f"m{month:02}")
-        for month in range(1, 13)
-    )
+    sums = {n: F.sum(F.when(F.col("month") == n, F.col("amount_sum"))) for n in range(1, 13)}
+    months = (amount.cast(TOTAL).alias(f"m{month:02}") for month, amount in sums.items())
     years = monthly_totals(labelled).groupBy("owner_id", "year", "category")
     return years.agg(*months, total("amount_sum").alias("year_sum"))
 

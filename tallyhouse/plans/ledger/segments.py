@@ -12,7 +12,7 @@ from tallyhouse.scratch import materialize
 
 
 def spending_profiles(charges: DataFrame, rules: RuleSet) -> DataFrame:
-    """Give each owner ``total_spend`` and ``profile``: the share of each of the rules' categories."""
+    """Give each owner ``total_spend`` and ``profile``: its share in each of the categories."""
 
     def share(category: Column) -> Column:
         spend = F.coalesce(F.try_element_at("by_category", category), F.lit(0))

@@ -14,7 +14,7 @@ WITH RECURSIVE merchants AS (
     WHERE length(a.merchant) - length(b.merchant) IN (0, 1) AND a.merchant <> b.merchant
         AND list_bool_or(list_transform(generate_series(1, length(a.merchant)), lambda i:
             left(a.merchant, i - 1) = left(b.merchant, i - 1)
-            AND right(a.merchant, length(a.merchant) - i) = right(b.merchant, length(a.merchant) - i)
+            AND substr(a.merchant, i + 1) = right(b.merchant, length(a.merchant) - i)
         ))
 ), reach AS (
     SELECT merchant, merchant AS other FROM merchants

@@ -14,5 +14,6 @@ WITH calendar AS (
     LEFT JOIN reported r ON r.owner_id = c.owner_id AND make_date(year, month, 1) = month_start
     GROUP BY ALL
 )
-SELECT *, (sum(net) OVER (PARTITION BY owner_id ORDER BY month_start))::DECIMAL(28, 2) AS running_net
+SELECT *,
+    (sum(net) OVER (PARTITION BY owner_id ORDER BY month_start))::DECIMAL(28, 2) AS running_net
 FROM flows

@@ -11,7 +11,6 @@ from tallyhouse.functions.text import matches
 from tallyhouse.operators import incremental, shaping
 from tallyhouse.operators.adhoc import run_sql
 from tallyhouse.operators.rules import RuleSet, with_categories
-from tallyhouse.operators.shaping import STAMP
 from tallyhouse.plans.ledger import inputs, load_audit, reports
 from tallyhouse.plans.ledger.entries import BANK_CATEGORY_KEY, TRANSACTION_KEY, first_copies
 from tallyhouse.plans.ledger.inputs import STATELESS_RULES

@@ -23,8 +23,8 @@ REPORT_KEY = ("owner_id", "year", "month", "category")
 class StoredReport:
     """Monthly totals per owner and category, to which each transaction is added exactly once.
 
-    A batch costs work in proportion to its own size: only its unseen transactions are labelled,
-    and only the months that they fall into are rewritten. Batches may come in any order.
+    Only a batch's unseen transactions are labelled, and only the months that they fall into are
+    rewritten. Batches may come in any order.
     """
 
     database: Database
@@ -44,7 +44,8 @@ class StoredReport:
     def counted(self) -> Table:
         """The transactions that have been seen."""
         schema = f"{ledger_schema([*TRANSACTION_KEY, STAMP])}, {LOAD_NO} BIGINT"
-        return Table(self.database, f"{self.name}_counted", schema, TRANSACTION_KEY, by_month("date"))
+        name = f"{self.name}_counted"
+        return Table(self.database, name, schema, TRANSACTION_KEY, by_month("date"))
 
     def add(self, entries: DataFrame) -> None:
         """Count the unseen transactions among stamped entries, and any that a stopped run left."""

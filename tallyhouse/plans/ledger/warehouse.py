@@ -130,7 +130,8 @@ class LedgerWarehouse:
         at, stored, done = F.col("at"), F.col("stored"), F.col("done")
         # The seed row could make a batch of 1970 look complete.
         short = F.when((stored > done) | ((stored > 0) & (at == 0)), at)
-        mark, first, last = batches.agg(F.max(F.when(done > 0, at)), F.min(short), F.max(short)).first()
+        high_water = F.max(F.when(done > 0, at))
+        mark, first, last = batches.agg(high_water, F.min(short), F.max(short)).first()
         if first is None:
             return None
 
@@ -145,10 +146,11 @@ class LedgerWarehouse:
         return missed.unionByName(stamped(raw, mark + 1, last))
 
     def _table(self, name: str, *more_columns: str) -> Table:
-        columns = ledger_schema([*self.key, STAMP, *self.carry]), *filter(None, more_columns)
-        return Table(self.database, name, ", ".join(columns), self.key, by_month("date"), self.buckets)
+        entry_columns = ledger_schema([*self.key, STAMP, *self.carry])
+        schema = ", ".join([entry_columns, *filter(None, more_columns)])
+        return Table(self.database, name, schema, self.key, by_month("date"), self.buckets)
 
 
 def publish_ledger(labelled: DataFrame, folder: str) -> DataFrame:
-    """Export labelled rows without exact repeats or nulls, replacing the folder's earlier export."""
+    """Export labelled rows without exact repeats or nulls, replacing the earlier export."""
     return write_export(drop_incomplete(labelled.select(*LEDGER_COLUMNS)).distinct(), folder)

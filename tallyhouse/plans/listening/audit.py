@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import floor_time, micros, micros_between
+from tallyhouse.functions.clock import floor_time, seconds_between
 from tallyhouse.functions.nested import length_of
 from tallyhouse.operators.partitioning import balanced_join
 from tallyhouse.operators.sequences import with_earlier_max
@@ -24,7 +24,6 @@ from tallyhouse.sources.tables import Database
 
 # The most items that the service returns for one poll.
 PAGE_SIZE = 50
-_SECOND = micros(timedelta(seconds=1))
 
 
 def check_responses(
@@ -67,7 +66,7 @@ def key_collisions(pages: DataFrame) -> DataFrame:
             F.max("played_at").alias("last_played_at"),
         )
         .where(F.col("instants") > 1)
-        .withColumn("clock_change", micros_between("first_played_at", "last_played_at") >= _SECOND)
+        .withColumn("clock_change", seconds_between("first_played_at", "last_played_at") >= 1)
     )
 
 
@@ -89,9 +88,10 @@ def poll_gaps(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         value="latest",
         name="gap_start",
     )
-    seconds = F.floor(micros_between("gap_start", "gap_end").cast("decimal(20,0)") / _SECOND)
-    return reached.where(F.col("is_full") & (F.col("gap_end") > F.col("gap_start"))).select(
-        "page_id", "listener_id", "gap_start", "gap_end", seconds.cast("bigint").alias("gap_seconds")
+    return (
+        reached.where(F.col("is_full") & (F.col("gap_end") > F.col("gap_start")))
+        .select("page_id", "listener_id", "gap_start", "gap_end")
+        .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
     )
 
 

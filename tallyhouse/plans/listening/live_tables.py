@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import floor_time, micros
 from tallyhouse.operators.dedup import keep_last
 from tallyhouse.operators.incremental import LOAD_NO, rows_to_fold, upsert
+from tallyhouse.operators.partitioning import broadcast_if_few
 from tallyhouse.plans.listening.items import usable_items
 from tallyhouse.plans.listening.sessions import MAX_PAUSE, number_sessions
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialized
 from tallyhouse.sources.tables import Database, Table, by_utc_month
 
 _TRIPLE = ("listener_id", "song_id", "played_at")
@@ -40,14 +41,16 @@ class HourlyPlays:
         """Count the unseen plays of some pages.
 
         Distinct listeners cannot be added up, so the hours that gained a play are counted again
-        from the journal. The calendar bounds the list of those hours, which is broadcast.
+        from the journal.
         """
         journal, hour = _journal(self.counts), floor_time("played_at", _HOUR).alias("hour_start")
         fresh = _fresh_plays(self.counts, pages)
+        months = journal.partition_sizes(fresh)
+        hours = broadcast_if_few(fresh.select(hour).distinct(), at_most=len(months) * 31 * 24)
         recounted = (
-            journal.read(journal.partition_sizes(fresh))
+            journal.read(months)
             .select(hour, "listener_id", LOAD_NO)
-            .join(F.broadcast(fresh.select(hour).distinct()), "hour_start", "left_semi")
+            .join(hours, "hour_start", "left_semi")
             .groupBy("hour_start")
             .agg(
                 F.count("*").alias("plays"),
@@ -89,11 +92,12 @@ class StoredSessions:
             LOAD_NO,
             floor_time("played_at", self.max_pause).alias("slot"),
         )
-        slots = materialize(_merged(plays, "slot"), "slots")
-        months = self._months_in_reach(slots)
-        if months:
-            spans = number_sessions(self.sessions.read(months).unionByName(slots), self.max_pause)
-            self.sessions.rewrite(months, _merged(spans, "session_no"))
+        with materialized(_merged(plays, "slot"), "slots") as slots:
+            months = self._months_in_reach(slots)
+            if months:
+                spans = self.sessions.read(months).unionByName(slots)
+                numbered = number_sessions(spans, self.max_pause)
+                self.sessions.rewrite(months, _merged(numbered, "session_no"))
 
     def read(self) -> DataFrame:
         """Scan the current sessions, also those that may still go on."""

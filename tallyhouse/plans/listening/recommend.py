@@ -22,7 +22,7 @@ _KNOWN = ["listener_id", "artist_id"]
 
 
 def discoveries_of(pages: DataFrame) -> DataFrame:
-    """Return one row per listener and artist, with the instant of the first play as ``found_at``."""
+    """Return one row per listener and artist, with the time of the first play as ``found_at``."""
     plays = plays_of(pages, ["artist_id"]).where(F.col("artist_id").isNotNull())
     return plays.groupBy(*_KNOWN).agg(F.min("played_at").alias("found_at"))
 
@@ -30,7 +30,8 @@ def discoveries_of(pages: DataFrame) -> DataFrame:
 def hold_out_latest(discoveries: DataFrame, min_artists: int = 5) -> tuple[DataFrame, DataFrame]:
     """Split discoveries into those to learn from and those to test on.
 
-    The latest one of each listener with at least ``min_artists`` is hidden; on ties, the largest id.
+    The latest one of each listener with at least ``min_artists`` is hidden. Ties go to the
+    largest id.
     """
     discoveries = materialize(discoveries, "discoveries")
     latest = F.max(F.struct("found_at", "artist_id"))["artist_id"].alias("artist_id")
@@ -82,10 +83,10 @@ class Recommender:
         ahead = F.sequence(F.col("position") + 1, F.col("position") + self.reach)
         earlier = known.select("listener_id", F.explode(ahead).alias("position"), "artist_id")
         later = known.withColumnRenamed("artist_id", "related")
-        backwards = F.struct(F.col("related").alias("artist_id"), F.col("artist_id").alias("related"))
+        swapped = F.struct(F.col("related").alias("artist_id"), F.col("artist_id").alias("related"))
         counts = (
             earlier.join(later, ["listener_id", "position"])
-            .select(F.inline(F.array(F.struct("artist_id", "related"), backwards)))
+            .select(F.inline(F.array(F.struct("artist_id", "related"), swapped)))
             .groupBy("artist_id", "related")
             .count()
         )
@@ -94,7 +95,8 @@ class Recommender:
         damping = F.pow("audience", 1 - self.novelty) * F.pow("their_audience", self.novelty)
         # Whole numbers add up the same in any order, so ties break the same way on every run.
         scored = counts.withColumn("score", F.ceil(F.col("count") / damping * 1e9))
-        strongest = top_per_key(scored, ["artist_id"], [F.desc("score"), "related"], self.neighbours)
+        order = [F.desc("score"), "related"]
+        strongest = top_per_key(scored, ["artist_id"], order, self.neighbours)
         return strongest.select("artist_id", "related", "score")
 
 

@@ -49,11 +49,12 @@ def top_songs(pages: DataFrame, count: int = 10) -> DataFrame:
 def listening_clock(pages: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Count each listener's plays by local weekday, from 1 for Monday, and hour."""
     local = wall_clock("played_at", zone)
+    weekday, hour = F.weekday(local) + 1, F.hour(local)
     # A listener has at most 7 times 24 rows in this window.
     all_plays = F.sum("plays").over(Window.partitionBy("listener_id"))
     return (
         plays_of(pages, ["duration_ms"], zone)
-        .groupBy("listener_id", (F.weekday(local) + 1).alias("weekday"), F.hour(local).alias("hour"))
+        .groupBy("listener_id", weekday.alias("weekday"), hour.alias("hour"))
         .agg(F.count("*").alias("plays"), listened_ms())
         .withColumn("play_share", F.col("plays") / all_plays)
     )

@@ -1,7 +1,8 @@
 -- uses: plays, first_artists
 WITH standings AS (
     SELECT month_start, artist_id, count(*) AS plays, count(DISTINCT listener_id) AS listeners,
-        (row_number() OVER (PARTITION BY month_start ORDER BY count(*) DESC, artist_id))::INT AS rank
+        (row_number() OVER (PARTITION BY month_start ORDER BY count(*) DESC, artist_id))::INT
+            AS rank
     FROM (SELECT *, date_trunc('month', local_time)::DATE AS month_start FROM plays)
     WHERE artist_id IS NOT NULL
     GROUP BY 1, 2

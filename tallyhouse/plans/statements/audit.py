@@ -67,8 +67,8 @@ def header_variants(described_files: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Return the data lines that loads drop, each with the first field that is at fault."""
     reason = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in REQUIRED_FIELDS))
-    invalid = entries_of(lines).where(~is_valid())
-    return invalid.select("file_id", "line_no", reason.alias("reason"), F.col("line").alias("line_text"))
+    invalid = entries_of(lines).where(~is_valid()).withColumnRenamed("line", "line_text")
+    return invalid.select("file_id", "line_no", reason.alias("reason"), "line_text")
 
 
 def quarantine(lines: DataFrame, database: Database, table: str = "statement_rejects") -> DataFrame:
@@ -140,7 +140,7 @@ def balance_breaks(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Dat
 
 
 def month_end_balances(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Give each account's last stated balance of every month. The latest download of a day counts."""
+    """Give each account's last stated balance of every month, from the latest download."""
     dated = _with_balances(lines, "date", layouts).where(F.isnotnull("date"))
     return keep_last(
         dated.withColumn("month_start", month_start("date")),

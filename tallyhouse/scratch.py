@@ -21,10 +21,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` now and return a scan of the result, with the lineage cut."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str = "rows") -> Iterator[DataFrame]:
+    """Materialize ``rows`` for a ``with`` block only, so that a load leaves nothing behind."""
+    path = scratch_path(rows.sparkSession, label)
+    try:
+        yield _store(rows, path)
+    finally:
+        _remove_own(rows.sparkSession, path)
 
 
 @contextmanager
@@ -39,8 +46,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove this process's own subfolder. Materialized frames are unreadable afterwards."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(_run_root(spark))
-    root.getFileSystem(spark._jsc.hadoopConfiguration()).delete(root, True)
+    _remove_own(spark, _run_root(spark))
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder whose name this module made up earlier in this process."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _run_root(spark: SparkSession) -> str:

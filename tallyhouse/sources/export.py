@@ -34,7 +34,8 @@ def write_export(rows: DataFrame, folder: str) -> DataFrame:
     """
     spark, exported = rows.sparkSession, for_export(rows)
     _require_export_folder(spark, folder)
-    exported.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder, mode="overwrite")
+    writer = exported.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(folder, mode="overwrite")
     return read_export(spark, folder, exported.schema)
 
 

@@ -51,8 +51,9 @@ class Database:
 
     def create(self) -> None:
         """Create the database if it is missing."""
+        name = f"IDENTIFIER({_sql_string(self.name)})"
         clause = f" LOCATION {_sql_string(self.location)}" if self.location else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({_sql_string(self.name)}){clause}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{clause}")
 
     def exists(self, table: str) -> bool:
         """Say whether the catalog has the table."""

@@ -16,7 +16,9 @@ _TIMES_ONLY = """
     play_items ARRAY<STRUCT<played_at: STRING, track: STRUCT<id: STRING>>>"""
 
 
-def page_stream(spark: SparkSession, watch: Watch, schema: str = SCHEMAS["play_pages"]) -> DataFrame:
+def page_stream(
+    spark: SparkSession, watch: Watch, schema: str = SCHEMAS["play_pages"]
+) -> DataFrame:
     """Read decoded pages that land as Parquet files."""
     return watch.reader(spark, schema).parquet(watch.folder)
 

@@ -16,19 +16,24 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources.datasets import SCHEMAS
 
 BOM = "\N{BYTE ORDER MARK}"
-ONE_LINE_TEXTS = (
-    "OLD MILL DINER|old mill diner| Old Mill Diner |OLD MILL DINER #12 FALLS|OLD MILL DINE|"
-    'OLD MILL DIN|OLD HILL DINER 7|COLD GEAR|BOLT, NUT "AND" CO|"|""|100% PETROL_1|back\\slash|'
-    "CRÊPE STAND|shop.EXAMPLE|shop.example |shopXexample|ANVIL SAVINGS|#1|rod #1|rod #12|| |"
-    "🙂 emoji store|🙃 emoji store|Ａ wide letter|null|\\N|tab\there"
-).split("|")
-DESCRIPTIONS = [*ONE_LINE_TEXTS, None, "two\nlines", "cr\r\nlf\r", "long " * 300]
-GOOD_DATES = "1/5/2022|01/05/2022| 1/6/2022 |1/8/2022|1/9/2022|3/6/2022|3/7/2022|12/31/2021".split("|")
-RARE_DATES = "2/29/2020|1/5/2021|11/30/2022|12/1/2022|12/31/1969|10/2/2022".split("|")
-BAD_DATES = [None, *"|2/30/2022|13/1/2022|2022-01-05|1/5/22|1/5/2022\t|١/5/2022".split("|")]
+SPELLINGS = ["OLD MILL DINER", "old mill diner", " Old Mill Diner ", "OLD MILL DINER #12 FALLS"]
+NEAR_MISSES = ["OLD MILL DINE", "OLD MILL DIN", "OLD HILL DINER 7", "COLD GEAR"]
+PUNCTUATED = ['BOLT, NUT "AND" CO', '"', '""', "100% PETROL_1", "back\\slash"]
+FOR_PATTERNS = ["CRÊPE STAND", "shop.EXAMPLE", "shop.example ", "shopXexample", "ANVIL SAVINGS"]
+NEARLY_BLANK = ["#1", "rod #1", "rod #12", "", " "]
+UNUSUAL = ["🙂 emoji store", "🙃 emoji store", "Ａ wide letter", "null", "\\N", "tab\there"]
+FILE_TEXTS = [*SPELLINGS, *NEAR_MISSES, *PUNCTUATED, "Groceries", ""]
+DESCRIPTIONS = [
+    *(SPELLINGS + NEAR_MISSES + PUNCTUATED + FOR_PATTERNS + NEARLY_BLANK + UNUSUAL),
+    *(None, "two\nlines", "cr\r\nlf\r", "long " * 300),
+]
+CLOSE_DATES = ["1/5/2022", "01/05/2022", " 1/6/2022 ", "1/8/2022", "1/9/2022"]
+GOOD_DATES = [*CLOSE_DATES, "3/6/2022", "3/7/2022", "12/31/2021"]
+RARE_DATES = ["2/29/2020", "1/5/2021", "11/30/2022", "12/1/2022", "12/31/1969", "10/2/2022"]
+BAD_DATES = [None, "", "2/30/2022", "13/1/2022", "2022-01-05", "1/5/22", "1/5/2022\t", "１/5/2022"]
 GOOD_AMOUNTS = ["-12.5", "-12.50", " -12.495", "12.50", "+12.5", "-3", "3.004"]
 RARE_AMOUNTS = ["0", "-0.004", "-1,234.50", "1,2,3", "-999999999999999.99", "-999999999999999.97"]
-BAD_AMOUNTS = [None, *"|.5|5.|1e3|$4.50|(1.00)|- 1|1234567890123456|NaN|3\t".split("|")]
+BAD_AMOUNTS = [None, "", ".5", "5.", "1e3", "$4.50", "(1.00)", "- 1", "1" * 16, "NaN", "3\t"]
 TIMES = [
     datetime(1970, 1, 1, tzinfo=UTC),
     datetime(2021, 12, 31, 23, 59, 59, 999_999, UTC),
@@ -88,6 +93,7 @@ def all_tables(seed: int = 1) -> dict[str, list[tuple]]:
     random = Random(seed)
     pick = random.choice
     names = ["Ada One\nJuly 1", "Ada Two", "ada\nJuly 2", "Bo Two\nJuly", " Cy", "\nx", "", None]
+    boxes = ["box-a", "box-b", None]
     return {
         "staged_transactions": [_staged_row(random) for _ in range(2_500)] + _subscription(),
         "statement_files": [_statement_file(random, number) for number in range(45)],
@@ -115,7 +121,7 @@ def all_tables(seed: int = 1) -> dict[str, list[tuple]]:
             )
         ],
         "birthday_boards": [
-            (number, pick([1, 2]), TIMES[2], _some(random, names, 7), _some(random, [*"ab", None], 5))
+            (number, pick([1, 2]), TIMES[2], _some(random, names, 7), _some(random, boxes, 5))
             for number in range(60)
         ],
         "greeting_choices": [(1, "Ada"), (1, "Ada"), (1, None), (1, ""), (2, "ada"), (2, "Ada ")],
@@ -176,7 +182,7 @@ def _statement_file(random: Random, number: int) -> tuple:
         if "Date" in column:
             return random.choice([day, _date(random)]) if number % 2 else day
         is_money = column in ("Amount", "Balance", "Running Bal.")
-        return _amount(random) if is_money else random.choice([*ONE_LINE_TEXTS[:12], "Groceries", ""])
+        return _amount(random) if is_money else random.choice(FILE_TEXTS)
 
     day, columns = _date(random), HEADERS[number % 3]
     header = _damaged(random, random.sample(columns, len(columns)))
@@ -219,7 +225,9 @@ def _item(random: Random, start: datetime) -> dict | None:
         return {"id": maybe(f"{prefix}{number}"), "name": name, "external_urls": links}
 
     def artists(numbers: range) -> list | None:
-        return maybe([maybe(named("a", random.choice(numbers))) for _ in range(random.randint(0, 3))])
+        return maybe(
+            [maybe(named("a", random.choice(numbers))) for _ in range(random.randint(0, 3))]
+        )
 
     offset = timedelta(minutes=random.choice([0, 30, 60, 90, 200]))
     instant = start + offset + timedelta(microseconds=random.choice([0, 0, 1, 900_000]))

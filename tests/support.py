@@ -100,10 +100,15 @@ def batch(spark: SparkSession, day: int, *entries: tuple[str | None, str | None,
     return spark.createDataFrame(stamped, schema)
 
 
-def item(played_at: str, song: str | None = "s1", album_name: str = "First", **track: object) -> dict:
+def item(
+    played_at: str, song: str | None = "s1", album_name: str = "First", **track: object
+) -> dict:
     album = {"id": "b1", "name": album_name, "release_date": "2016", "artists": [{"id": "a1"}]}
     artists = [{"id": "a1", "name": "Ann"}, {"id": "a2", "name": "Bob"}]
-    return {"played_at": played_at, "track": {"id": song, "album": album, "artists": artists, **track}}
+    return {
+        "played_at": played_at,
+        "track": {"id": song, "album": album, "artists": artists, **track},
+    }
 
 
 def page(spark: SparkSession, number: int, *items: dict, listener: int = 1) -> DataFrame:

@@ -81,7 +81,9 @@ def test_plays_are_loaded_in_the_given_zone(run, database, target, tmp_path):
     answer = json.dumps({"items": [item("1970-01-01T00:00:05Z")]})
     envelope = {"page_id": 1, "listener_id": 1, "fetched_at": "2023-01-01T00:00:00Z"}
     folder = json_lines(tmp_path / "in/1.json", envelope | {"json_text": answer}).parent
-    run("load-plays", folder, "--zone", "Asia/Tokyo", "--checkpoint", tmp_path / "progress", *target)
+    run(
+        "load-plays", folder, "--zone", "Asia/Tokyo", "--checkpoint", tmp_path / "progress", *target
+    )
     run("load-plays", folder, "--zone", "Asia/Tokyo", *target)
     assert_rows(database.read("plays").select("unique_identifier"), [("s1-32405",)])
 

@@ -33,7 +33,9 @@ def truth(data_dir: str, uses: str, statement: str) -> list[tuple]:
 @pytest.mark.parametrize("words_per_pass", [3, 14])
 def test_keywords_equal_a_plain_greedy_cover(spark, data_dir, monkeypatch, words_per_pass):
     monkeypatch.setattr(keyword_mining, "_WORDS_PER_PASS", words_per_pass)
-    texts = truth(data_dir, "labelled", "SELECT description FROM labelled WHERE category = 'UNCLASSIFIED'")
+    texts = truth(
+        data_dir, "labelled", "SELECT description FROM labelled WHERE category = 'UNCLASSIFIED'"
+    )
     left, expected = [set(re.findall("[a-z]{4,}", text.lower())) for (text,) in texts], []
     while len(expected) < 20 and any(left):
         counts = Counter(word for words in left for word in words)
@@ -44,7 +46,8 @@ def test_keywords_equal_a_plain_greedy_cover(spark, data_dir, monkeypatch, words
 
 
 def test_spend_quantiles_are_spends_of_nearly_the_right_rank(spark, data_dir):
-    statement = "SELECT category, year(date), list(-amount) FROM labelled WHERE amount < 0 GROUP BY ALL"
+    statement = """
+        SELECT category, year(date), list(-amount) FROM labelled WHERE amount < 0 GROUP BY ALL"""
     groups = {row[:2]: sorted(row[2]) for row in truth(data_dir, "labelled", statement)}
     estimates = rows(ledger.approx_spend_quantiles(spark, data_dir))
     assert sorted(row[:2] for row in estimates) == sorted(groups)
@@ -121,7 +124,9 @@ def test_suggestions_cover_the_unlabelled_charges_and_agree_with_later_reviews(s
         SELECT description, count(*) FROM labelled
         WHERE category = 'UNCLASSIFIED' AND amount < 0 GROUP BY ALL"""
     suggestions = rows(ledger.suggest_missing_categories(spark, small_data))
-    assert sorted(row[:2] for row in suggestions) == sorted(truth(small_data, "labelled", statement))
+    assert sorted(row[:2] for row in suggestions) == sorted(
+        truth(small_data, "labelled", statement)
+    )
     assert all(0 <= row[3] <= 1 for row in suggestions)
     suggested = {row[0]: row[2] for row in suggestions}
     statement = """
@@ -137,7 +142,13 @@ def test_a_saved_model_ignores_case_and_answers_for_any_text(spark, tmp_path):
     reviews = [(n, 1, utc(2022, 1, 1), *example) for n, example in enumerate(examples)]
     resent = spark.createDataFrame(reviews + [reviews[2]] * 5, SCHEMAS["category_reviews"])
     CategoryModel.fit(resent).save(str(tmp_path / "model"))
-    cases = {"NEW DINER": "DINING", "STRASSE": "FUEL", "lake petr": "FUEL", "": "DINING", None: "DINING"}
+    cases = {
+        "NEW DINER": "DINING",
+        "STRASSE": "FUEL",
+        "lake petr": "FUEL",
+        "": "DINING",
+        None: "DINING",
+    }
     texts = spark.createDataFrame([(text,) for text in cases], "description STRING")
     predicted = CategoryModel.load(spark, str(tmp_path / "model")).predict(texts)
     assert_rows(predicted.drop("confidence"), cases.items())
@@ -158,7 +169,8 @@ def test_the_forecast_beats_repeating_last_month_and_never_sees_its_own(spark, s
 
 
 def test_segments_are_tight_and_distances_exact(spark, data_dir):
-    statement = "SELECT owner_id, category, sum(-amount) FROM labelled WHERE amount < 0 GROUP BY ALL"
+    statement = """
+        SELECT owner_id, category, sum(-amount) FROM labelled WHERE amount < 0 GROUP BY ALL"""
     spends = {row[:2]: row[2] for row in truth(data_dir, "labelled", statement)}
     owners, totals, labels, distances = zip(*rows(ledger.owner_spending_segments(spark, data_dir)))
     assert sorted(owners) == sorted({owner for owner, _ in spends})
@@ -168,7 +180,9 @@ def test_segments_are_tight_and_distances_exact(spark, data_dir):
     profiles, labels = np.array(table, float) / np.array(totals, float)[:, None], np.array(labels)
     assert set(labels) <= {1, 2, 3, 4, 5}
     assert len(set(labels)) == min(5, len(np.unique(profiles, axis=0)))
-    to_centre = {n: np.linalg.norm(profiles - profiles[labels == n].mean(0), axis=1) for n in labels}
+    to_centre = {
+        n: np.linalg.norm(profiles - profiles[labels == n].mean(0), axis=1) for n in labels
+    }
     own = np.array([to_centre[label][row] for row, label in enumerate(labels)])
     assert distances == pytest.approx(own, abs=1e-9)
     assert np.mean(own <= np.min(list(to_centre.values()), axis=0)) >= 0.95
@@ -192,12 +206,17 @@ def test_spellings_of_one_business_resolve_to_one_name(spark):
         "Harbour Tea": ["HARBOUR TEA"],
         "Harbour Tyres": ["HARBOUR TYRES", "HARBOUR TY"],
         "Harbour T": ["HARBOUR T"],
+        "Acme Ltd": ["ACME LTD WAGES ID 1342039", "acme ltd wages id 7"],
         "7 Seas": ["7 SEAS #4"],
         None: ["", "#99"],
     }
     expected = [(text, name) for name, texts in businesses.items() for text in texts]
-    entries = spark.createDataFrame([row[:1] for row in expected] * 2 + [(None,)], "description STRING")
-    assert_rows(merchants.resolve_businesses(entries).select("description", "business_name"), expected)
+    entries = spark.createDataFrame(
+        [row[:1] for row in expected] * 2 + [(None,)], "description STRING"
+    )
+    assert_rows(
+        merchants.resolve_businesses(entries).select("description", "business_name"), expected
+    )
 
 
 def test_every_description_is_resolved_once(spark, data_dir):

@@ -22,7 +22,13 @@ def assert_maps(spark, function, cases: dict) -> None:
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_amounts_round_half_away_from_zero_and_reject_other_forms(spark, ansi):
-    readable = {"1,234.50": "1234.5", " -12.5 ": "-12.5", "+7": "7", "0.005": "0.01", "-2.675": "-2.68"}
+    readable = {
+        "1,234.50": "1234.5",
+        " -12.5 ": "-12.5",
+        "+7": "7",
+        "0.005": "0.01",
+        "-2.675": "-2.68",
+    }
     unreadable = [None, "", ".5", "5.", "1e3", "$4", "(4)", "4\n", "4\t", "1" * 16]
     cases = {key: Decimal(value) for key, value in readable.items()} | dict.fromkeys(unreadable)
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
@@ -31,7 +37,16 @@ def test_amounts_round_half_away_from_zero_and_reject_other_forms(spark, ansi):
 
 def test_dates_must_name_a_real_day(spark):
     readable = {"1/5/2022": date(2022, 1, 5), " 02/29/2020 ": date(2020, 2, 29)}
-    unreadable = [None, "", "2/29/2022", "13/1/2022", "1/5/22", "2022-01-05", "1/1/0000", "1/5/2022\n"]
+    unreadable = [
+        None,
+        "",
+        "2/29/2022",
+        "13/1/2022",
+        "1/5/22",
+        "2022-01-05",
+        "1/1/0000",
+        "1/5/2022\n",
+    ]
     assert_maps(spark, parsing.parse_us_date, readable | dict.fromkeys(unreadable))
 
 
@@ -40,16 +55,29 @@ def test_instants_must_state_their_offset(spark):
         "2022-07-01T16:00:56Z": utc(2022, 7, 1, 16, 0, 56),
         "2022-07-01T18:00:56.25+02:00": utc(2022, 7, 1, 16, 0, 56, 250_000),
     }
-    unreadable = ["2022-07-01T16:00:56", "2022-07-01T16:00:60Z", "2022-07-01T16:00:56.1234567Z", None]
+    unreadable = [
+        "2022-07-01T16:00:56",
+        "2022-07-01T16:00:60Z",
+        "2022-07-01T16:00:56.1234567Z",
+        None,
+    ]
     assert_maps(spark, parsing.parse_instant, readable | dict.fromkeys(unreadable))
 
 
 @pytest.mark.parametrize("session_zone", ["UTC", "America/Los_Angeles"])
 def test_local_time_and_key_follow_daylight_saving(spark, session_zone):
     cases = [
-        (utc(2022, 1, 15, 3, 0, 7, 250_000), datetime(2022, 1, 14, 22, 0, 7, 250_000), "s-1642197607"),
+        (
+            utc(2022, 1, 15, 3, 0, 7, 250_000),
+            datetime(2022, 1, 14, 22, 0, 7, 250_000),
+            "s-1642197607",
+        ),
         (utc(2022, 7, 1, 16, 0, 56), datetime(2022, 7, 1, 12, 0, 56), "s-1656676856"),
-        (utc(2022, 11, 6, 5, 30, 0, 900_000), datetime(2022, 11, 6, 1, 30, 0, 900_000), "s-1667698200"),
+        (
+            utc(2022, 11, 6, 5, 30, 0, 900_000),
+            datetime(2022, 11, 6, 1, 30, 0, 900_000),
+            "s-1667698200",
+        ),
         (utc(2022, 11, 6, 6, 30), datetime(2022, 11, 6, 1, 30), "s-1667698200"),
         (utc(1970, 1, 1, 4, 59, 59, 1), datetime(1969, 12, 31, 23, 59, 59, 1), "s--1"),
     ]
@@ -74,7 +102,13 @@ def test_merchant_ends_at_the_store_number(spark):
 
 
 def test_first_token_ends_at_a_space_or_line_break(spark):
-    cases = {"Ada One\nJuly": "Ada", "Ada\nJuly 1": "Ada", " Ada": "", "A\xa0B C": "A\xa0B", None: None}
+    cases = {
+        "Ada One\nJuly": "Ada",
+        "Ada\nJuly 1": "Ada",
+        " Ada": "",
+        "A\xa0B C": "A\xa0B",
+        None: None,
+    }
     assert_maps(spark, text.first_token, cases)
 
 
@@ -89,7 +123,9 @@ def test_templates_fill_named_placeholders(spark):
 def test_csv_fields_survive_a_round_trip(spark, records):
     written = io.StringIO()
     csv.writer(written).writerows(records)
-    lines = spark.createDataFrame([(line,) for line in written.getvalue().splitlines()], "line STRING")
+    lines = spark.createDataFrame(
+        [(line,) for line in written.getvalue().splitlines()], "line STRING"
+    )
     fields = csv_text.split_fields(F.col("line"))
     read = lines.select(*(csv_text.field_at(fields, position) for position in (1, 2, 3, 4)))
     assert rows(read) == [(*(field or None for field in record), None) for record in records]
@@ -102,6 +138,14 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 def test_only_one_complete_json_object_is_read(spark):
     # The damaged texts are made up for the test.
-    damaged = ['{"n": 1', '{"n": 1} x', '{"n": 1}{"n": 2}', '{"n": 1}]', '[{"n": 1}]', "{'n': 1}", ""]
+    damaged = [
+        '{"n": 1',
+        '{"n": 1} x',
+        '{"n": 1}{"n": 2}',
+        '{"n": 1}]',
+        '[{"n": 1}]',
+        "{'n': 1}",
+        "",
+    ]
     cases = {' {"other": [], "n": 1}\n': {"n": 1}, "{}": {"n": None}} | dict.fromkeys(damaged)
     assert_maps(spark, lambda value: nested.parse_json_object(value, "n: INT"), cases)

@@ -16,7 +16,9 @@ from tallyhouse.sources.jdbc import Connection
 from tallyhouse.sources.tables import Table
 from tests.support import RULES, Interrupted, assert_rows, batch, interrupt, rows, utc
 
-DINER, BOLT, PROMO = ("2022-01-05", "old", -1), ("2022-02-05", "bolt", -2), ("2021-02-05", "promo", -4)
+DINER = "2022-01-05", "old", -1
+BOLT = "2022-02-05", "bolt", -2
+PROMO = "2021-02-05", "promo", -4
 NEW_RULES = RuleSet([Rule(1, "TOOLS", "%bolt%"), Rule(2, "DINING", "%old%")])
 
 
@@ -69,7 +71,8 @@ def test_a_batch_stamped_before_the_mark_is_still_labelled(spark, ledger):
 
 
 def test_a_wider_key_keeps_equal_purchases_of_two_accounts(spark, database):
-    variants = "inline(array((1, NULL), (1, 'b'), (1, 'a'), (2, NULL))) AS (account_id, bank_category)"
+    copies = "array((1, NULL), (1, 'b'), (1, 'a'), (2, NULL))"
+    variants = f"inline({copies}) AS (account_id, bank_category)"
     ledger = LedgerWarehouse(database, key=ACCOUNT_KEY, carry=("bank_category",))
     ledger.store_new(batch(spark, 1, DINER).selectExpr("*", variants))
     assert_rows(ledger.raw.read().select("account_id", "bank_category"), [(1, "a"), (2, None)])
@@ -91,14 +94,20 @@ def test_relabelling_survives_a_stop_and_logs_each_change_once(spark, ledger, mo
         corrections.relabel(ledger, NEW_RULES, "second")
     log = corrections.relabel(ledger, NEW_RULES, "second").select("old_category", "new_category")
     assert_rows(log, [("HOME", "TOOLS"), ("SHOPPING", "UNCLASSIFIED")])
-    assert labels(ledger) == [("bolt", 1, "TOOLS"), ("old", 1, "DINING"), ("promo", 1, "UNCLASSIFIED")]
+    assert labels(ledger) == [
+        ("bolt", 1, "TOOLS"),
+        ("old", 1, "DINING"),
+        ("promo", 1, "UNCLASSIFIED"),
+    ]
     assert corrections.relabel(ledger, NEW_RULES, "third").isEmpty()
 
 
 def test_the_latest_review_outranks_rules_until_it_is_cleared(spark, ledger):
     def category_after(review_id: int, day: int, category: str | None) -> tuple:
         reviews = [(review_id, 1, utc(2023, 2, day), "bolt", category)]
-        corrections.merge_reviews(ledger, spark.createDataFrame(reviews, SCHEMAS["category_reviews"]))
+        corrections.merge_reviews(
+            ledger, spark.createDataFrame(reviews, SCHEMAS["category_reviews"])
+        )
         (only_row,) = rows(ledger.labelled.read(), "category", "source")
         return only_row
 
@@ -121,7 +130,10 @@ def test_the_stored_report_counts_nothing_twice_after_a_stop(spark, database, mo
     report.add(late)
     assert_rows(
         report.read(),
-        [(1, 2022, 1, "DINING", 2, -11, utc(2023, 1, 2)), (1, 2022, 2, "HOME", 1, -2, utc(2023, 1, 1))],
+        [
+            (1, 2022, 1, "DINING", 2, -11, utc(2023, 1, 2)),
+            (1, 2022, 2, "HOME", 1, -2, utc(2023, 1, 1)),
+        ],
     )
 
 

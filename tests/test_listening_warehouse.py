@@ -20,7 +20,9 @@ def test_the_first_version_of_every_row_stays(spark, database):
     star.load(page(spark, 1, item(NOON, popularity=None), item(NOON, popularity=9)))
     star.load(page(spark, 2, item("2022-07-01T18:00:56+02:00", album_name="Renamed", popularity=7)))
     star.load(page(spark, 3))
-    facts = star.named_plays().select("unique_identifier", "date_time_played", "popularity", "album_name")
+    facts = star.named_plays().select(
+        "unique_identifier", "date_time_played", "popularity", "album_name"
+    )
     assert_rows(facts, [("s1-1656676856", datetime(2022, 7, 1, 12, 0, 56), None, "First")])
     assert_rows(star.artists.read(), [("a1", "Ann", None), ("a2", "Bob", None)])
 
@@ -78,7 +80,9 @@ def test_a_late_play_joins_two_sessions_across_a_month_end(spark, database, monk
 def test_hourly_listeners_are_distinct_over_all_batches(spark, database):
     hourly = HourlyPlays(database)
     hourly.add(page(spark, 1, item(NOON), item(LATER)))
-    second = page(spark, 2, item(NOON), item(NOON, "s2")).union(page(spark, 3, item(NOON), listener=2))
+    second = page(spark, 2, item(NOON), item(NOON, "s2")).union(
+        page(spark, 3, item(NOON), listener=2)
+    )
     for _ in range(2):
         hourly.add(second)
     assert_rows(hourly.read(), [(utc(2022, 7, 1, 16), 3, 2), (utc(2022, 7, 1, 17), 1, 1)])
@@ -87,7 +91,11 @@ def test_hourly_listeners_are_distinct_over_all_batches(spark, database):
 def test_failed_answers_are_quarantined_with_their_text(spark, database):
     # The answers are made up for the test.
     statuses = {'{"items": [{': "unreadable", '{"error": 1}': "no_items", '{"items": []}': "empty"}
-    answers = [(n, 1, utc(2023, 1, 1), text) for n, text in enumerate([*statuses, '{"items": [{}]}'])]
+    answers = [
+        (n, 1, utc(2023, 1, 1), text) for n, text in enumerate([*statuses, '{"items": [{}]}'])
+    ]
     checked = check_responses(spark.createDataFrame(answers, RESPONSE_SCHEMA), database)
     assert_rows(checked.where("passed").select("item_count", "usable_items"), [(1, 0)])
-    assert_rows(database.read("response_quarantine").select("json_text", "status"), statuses.items())
+    assert_rows(
+        database.read("response_quarantine").select("json_text", "status"), statuses.items()
+    )

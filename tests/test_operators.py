@@ -95,8 +95,7 @@ def test_lower_median_is_exact(frame, series):
 
 
 def test_approximate_quantiles_keep_every_digit(spark):
-    texts = "0.01", "22517998136852.47", "22517998136852.48", "999999999999999.97", "999999999999999.99"
-    amounts = list(map(Decimal, texts))
+    amounts = [Decimal(cents) / 100 for cents in (1, 2**51 - 1, 2**51, 10**17 - 3, 10**17 - 1)]
     frame = spark.createDataFrame([(amount,) for amount in amounts], "amount DECIMAL(18, 2)")
     estimates = approx_amount_quantiles("amount", [0.1, 0.3, 0.5, 0.7, 0.9], 10_000)
     assert rows(frame.agg(estimates)) == [(amounts,)]
@@ -177,6 +176,6 @@ def test_similar_sets_finds_copies_and_near_copies(spark):
 
 def test_sql_over_frames_keeps_other_braces_and_leaves_no_view(spark):
     before = spark.catalog.listTables()
-    text = "WITH t AS (SELECT string(id) AS s FROM {numbers}) SELECT s FROM t WHERE s RLIKE '^1{2}$'"
-    assert rows(run_sql(text, numbers=spark.range(200))) == [("11",)]
+    text = "WITH t AS (SELECT string(id) AS s FROM {ids}) SELECT s FROM t WHERE s RLIKE '^1{2}$'"
+    assert rows(run_sql(text, ids=spark.range(200))) == [("11",)]
     assert spark.catalog.listTables() == before

@@ -51,7 +51,9 @@ def test_patterns_agree_with_regular_expressions(spark, texts, patterns):
     patterns = patterns + [f"%{pattern}%" for pattern in patterns]
     rule_set = RuleSet(Rule(index, "X", pattern) for index, pattern in enumerate(patterns))
     frame = spark.createDataFrame([(text, None, None) for text in texts], ROW_SCHEMA)
-    for text, found in rows(rules.with_holding_rules(frame, found=rule_set), "description", "found"):
+    for text, found in rows(
+        rules.with_holding_rules(frame, found=rule_set), "description", "found"
+    ):
         assert sorted(found) == [i for i, pattern in enumerate(patterns) if holds(pattern, text)]
 
 

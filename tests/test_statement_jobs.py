@@ -73,7 +73,10 @@ def test_small_and_split_files_are_archived_alike(
     files = odd_tables.all_tables()["statement_files"]
     folder = write_files(tmp_path, {f"file_id={row[0]}/{row[4]}": row[5] for row in files})
     statement = f"-- uses: file_entries\nSELECT {', '.join(jobs.ARCHIVE_COLUMNS)} FROM file_entries"
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    tiny_splits = {
+        "spark.sql.files.maxPartitionBytes": "700",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with session_settings(spark, tiny_splits):
         archive = jobs.archive_statements(folder, database)
     assert_same_rows(archive, run_in_duckdb(with_subqueries(statement), odd_data))
@@ -81,8 +84,9 @@ def test_small_and_split_files_are_archived_alike(
 
 def test_rosters_are_read_by_header_name_as_text(spark, tmp_path):
     # The contacts are made up for the test.
+    header = "first_name,last_name,email,phone1,zip"
     files = {
-        "roster_id=1/a.csv": "first_name,last_name,email,phone1,zip\nAda,One,ada@example.com,,07001",
+        "roster_id=1/a.csv": f"{header}\nAda,One,ada@example.com,,07001",
         "roster_id=2/a.csv": 'zip,city,first_name\r\n\r\n00100,Town,"Bo, Jr."\r\n',
         "roster_id=3/a.csv": "",
     }

@@ -59,7 +59,9 @@ def test_monthly_totals_are_current_after_every_arrival(spark, database, watch):
         (listening.stream_sessions, StoredSessions, StoredSessions.read),
     ],
 )
-def test_no_play_is_lost_for_being_late_and_none_repeats(spark, database, watch, start, target, read):
+def test_no_play_is_lost_for_being_late_and_none_repeats(
+    spark, database, watch, start, target, read
+):
     tables = target(database)
     for number, times in enumerate(([RECENT], [RECENT, A_YEAR_LATE]), 1):
         page(spark, number, *map(item, times)).write.mode("append").parquet(watch.folder)

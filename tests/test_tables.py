@@ -85,7 +85,9 @@ def test_files_of_an_unregistered_partition_are_not_loaded_again(spark, table):
 
 
 @pytest.mark.parametrize("small_bytes, hashes", [(1 << 30, 0), (0, 0), (0, 4), (0, 1000)])
-def test_insert_new_gives_the_same_rows_by_every_route(spark, table, monkeypatch, small_bytes, hashes):
+def test_insert_new_gives_the_same_rows_by_every_route(
+    spark, table, monkeypatch, small_bytes, hashes
+):
     monkeypatch.setattr(incremental, "SMALL_TABLE_BYTES", small_bytes)
     monkeypatch.setattr(incremental, "MAX_BROADCAST_HASHES", hashes)
     keyless = spark.createDataFrame([(None, "new")], table.schema)
@@ -131,8 +133,9 @@ def test_an_export_refuses_a_folder_with_other_files(spark, tmp_path):
 def test_scratch_data_lives_in_its_own_subfolder_of_the_shared_one(spark, tmp_path):
     (tmp_path / "theirs").write_text("another job's file")
     # Core settings can be changed in a running session only behind this switch.
-    shared = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with session_settings(spark, shared), session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    switch = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    shared = {"spark.checkpoint.dir": str(tmp_path)}
+    with session_settings(spark, switch), session_settings(spark, shared):
         stored = materialize(spark.range(3))
         assert all(str(tmp_path) in path for path in stored.inputFiles())
         release_scratch(spark)
