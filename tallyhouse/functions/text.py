@@ -19,6 +19,11 @@ def merchant_of(description: Column | str) -> Column:
     return F.trim(F.lower(F.regexp_extract(description, r"\A[^0-9#]*", 0)))
 
 
+def digest(text: Column | str) -> Column:
+    """Return 16 bytes that stand for a text of any length, as a key to shuffle in its place."""
+    return F.unhex(F.md5(text))
+
+
 def first_token(text: Column | str) -> Column:
     """Return the first word of the first line; empty if the text starts with a separator."""
     return F.substring_index(F.substring_index(text, "\n", 1), " ", 1)

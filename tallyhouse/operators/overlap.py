@@ -6,7 +6,7 @@ Both operators take *memberships*: distinct rows of ``set_id`` and ``member``, w
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.partitioning import balanced_join
+from tallyhouse.operators.partitioning import balanced_join, spread_scan
 from tallyhouse.operators.ranking import top_per_key
 from tallyhouse.scratch import materialize
 
@@ -90,7 +90,8 @@ def similar_sets(
     memberships = materialize(memberships.hint("rebalance", "set_id"), "memberships")
     twins = materialize(_identical_sets(memberships), "twins")
     originals = twins.where(F.col("set_id") == F.col("original")).select("set_id", "size")
-    keyed = _band_keys(memberships, bands, band_size).join(originals, "set_id")
+    to_hash = spread_scan(memberships, run_length=1_024)
+    keyed = _band_keys(to_hash, bands, band_size).join(originals, "set_id")
     proposed = _tiled_pairs(keyed.select("group", F.struct("size", "set_id").alias("item")))
     # Items sort by size, and a much smaller set cannot reach the threshold.
     candidates = proposed.where(F.col("a.size") >= threshold * F.col("b.size")).distinct()

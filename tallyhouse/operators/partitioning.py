@@ -9,6 +9,8 @@ from tallyhouse.operators.shaping import evaluate_once
 from tallyhouse.session import core_count
 
 MAX_BROADCAST_ROWS = 1_000_000
+# Spark does not cut files into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -25,6 +27,12 @@ def spread_if_small(rows: DataFrame, by: Column, size: int, bytes_per_core: int)
     return rows.repartition(cores, by) if size < cores * bytes_per_core else rows
 
 
+def spread_scan(scan: DataFrame, run_length: int = 1) -> DataFrame:
+    """Deal out a small Parquet scan whose rows are costly, keeping runs of neighbours together."""
+    run = F.floor(F.col("_metadata.row_index") / run_length)
+    return spread_if_small(scan, run, estimated_bytes(scan), _SMALLEST_SPLIT_BYTES)
+
+
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     """Broadcast narrow rows if a known bound on their number is low, and else shuffle them."""
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows

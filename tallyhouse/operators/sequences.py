@@ -10,12 +10,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nested import constant
 from tallyhouse.operators.dedup import Order
 
 _ALL_BEFORE = Window.unboundedPreceding, -1
+_MAX_CUTS = 16_384
 _REACHES_PER_BLOCK = 8
 
 
+def even_blocks(rows: DataFrame, order: Sequence[Column]) -> Column:
+    """Return a block expression that cuts an order into parts of similar size.
+
+    Unlike a fixed period, this also divides a flood of rows with one timestamp. ``order`` is made
+    of whole numbers. A few rows are drawn as cut points; they affect the balance, never a result.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    point = F.array(*(part.cast("bigint") for part in order))
+    drawn = rows.select(point.alias("point")).orderBy(F.xxhash64("point"))
+    cuts = sorted(row.point for row in drawn.take(min(4 * partitions, _MAX_CUTS)))
+    sorted_cuts = constant(cuts, "ARRAY<ARRAY<BIGINT>>")
+    strides = [1 << power for power in reversed(range(len(cuts).bit_length()))]
+
+    def bisect(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.get(sorted_cuts, further - 1) <= point, further).otherwise(passed)
+
+    return F.aggregate(constant(strides, "ARRAY<INT>"), F.lit(0), bisect)
+
+
 def with_previous(
     rows: DataFrame, key: Sequence[str], order: Order, block: Column, columns: Sequence[str]
 ) -> DataFrame:

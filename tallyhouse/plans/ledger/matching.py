@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import merchant_of
-from tallyhouse.operators.dedup import keep_first
+from tallyhouse.operators.dedup import keep_last
 from tallyhouse.operators.partitioning import balanced_join
 from tallyhouse.operators.ranking import top_per_key
 from tallyhouse.operators.sequences import with_previous_nearby
@@ -25,6 +25,38 @@ from tallyhouse.plans.ledger.entries import (
 from tallyhouse.scratch import materialize
 
 
+class _DayIndex:
+    """The days ``to_date`` of each deal, for rows dated ``earliest`` to ``latest`` days before.
+
+    This makes a range join an equi-join. Time is cut into periods, and each period lists the
+    bounded number of days that its rows can reach.
+    """
+
+    def __init__(self, incoming: DataFrame, deal: Sequence[str], earliest: int, latest: int):
+        length = 4 * (latest - earliest + 1)
+        periods = (F.floor((F.unix_date("to_date") - days) / length) for days in (latest, earliest))
+        self._key = [*deal, "period"]
+        self._period = F.floor(F.unix_date("date") / length)
+        self._in_reach = F.datediff("to_date", "date").between(earliest, latest)
+        self._lists = (
+            incoming.withColumn("period", F.explode(F.sequence(*periods)))
+            .groupBy(*self._key)
+            .agg(F.collect_set("to_date").alias("days"))
+        )
+
+    def nearby(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows that cannot reach any day. Merge the rest before calling ``with_days``."""
+        return self._joined(rows, "left_semi").select(*rows.columns)
+
+    def with_days(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every ``to_date`` in its reach."""
+        days = F.explode("days").alias("to_date")
+        return self._joined(rows, "inner").select(*rows.columns, days).where(self._in_reach)
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return balanced_join(rows.withColumn("period", self._period), self._lists, self._key, how)
+
+
 def own_transfers(entries: DataFrame, max_days: int = 3) -> DataFrame:
     """Match money leaving an account with the same sum reaching another account of its owner.
 
@@ -49,8 +81,8 @@ def own_transfers(entries: DataFrame, max_days: int = 3) -> DataFrame:
         .join(accounts.groupBy(*day).agg(F.sum("legs").alias("all_legs")), day)
     )
     outgoing = charges_of(drop_incomplete(entries.select(*ACCOUNT_KEY)))
-    probes = _with_days_in_reach(outgoing, accounts, deal, -max_days, max_days).distinct()
-    probes = balanced_join(probes, days, day)
+    reach = _DayIndex(accounts, deal, -max_days, max_days)
+    probes = balanced_join(reach.with_days(reach.nearby(outgoing).distinct()), days, day)
     probes = balanced_join(probes, accounts, [*day, "account_id"], "left")
 
     elsewhere = F.col("all_legs") - F.coalesce("legs", F.lit(0))
@@ -75,36 +107,18 @@ def refunds(entries: DataFrame, max_days: int = 60) -> DataFrame:
     rows = rows.withColumn("merchant", merchant_of("description"))
     incoming = materialize(rows.where(F.col("amount") > 0).distinct(), "incoming")
     incoming = incoming.withColumns({"spend": F.col("amount"), "to_date": F.col("date")})
-    purchases = _with_days_in_reach(charges_of(rows), incoming, deal, 0, max_days).select(
-        *deal,
-        "to_date",
-        F.col("date").alias("purchase_date"),
-        F.col("description").alias("purchase_description"),
-        F.datediff("to_date", "date").alias("days_after"),
-    )
-    latest = keep_first(purchases, [*deal, "to_date"], ["days_after", "purchase_description"])
-    return balanced_join(incoming, latest, [*deal, "to_date"]).select(
-        *TRANSACTION_KEY, "purchase_date", "purchase_description", "days_after"
+    reach = _DayIndex(incoming, deal, 0, max_days)
+    purchase_days = (
+        reach.nearby(charges_of(rows))
+        .groupBy(*deal, "date")
+        .agg(F.min("description").alias("purchase_description"))
     )
-
-
-def _with_days_in_reach(
-    charges: DataFrame, incoming: DataFrame, deal: Sequence[str], earliest: int, latest: int
-) -> DataFrame:
-    """Repeat a charge for each ``to_date`` of its deal from ``earliest`` to ``latest`` days later.
-
-    This is a range join made into an equi-join. Time is cut into periods, and each period lists
-    the few days that its charges can reach.
-    """
-    length = 4 * (latest - earliest + 1)
-    first, last = (F.floor((F.unix_date("to_date") - days) / length) for days in (latest, earliest))
-    periods = incoming.withColumn("period", F.explode(F.sequence(first, last)))
-    lists = periods.groupBy(*deal, "period").agg(F.collect_set("to_date").alias("days"))
-    dated = charges.withColumn("period", F.floor(F.unix_date("date") / length))
+    latest = keep_last(reach.with_days(purchase_days), [*deal, "to_date"], ["date"])
+    latest = latest.withColumnRenamed("date", "purchase_date")
     return (
-        balanced_join(dated, lists, [*deal, "period"])
-        .select(*charges.columns, F.explode("days").alias("to_date"))
-        .where(F.datediff("to_date", "date").between(earliest, latest))
+        balanced_join(incoming, latest, [*deal, "to_date"])
+        .select(*TRANSACTION_KEY, "purchase_date", "purchase_description")
+        .withColumn("days_after", F.datediff("date", "purchase_date"))
     )
 
 

@@ -1,10 +1,10 @@
 """Merchants: where the money goes, and which spellings are the same business."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.functions.text import merchant_of
+from tallyhouse.functions.text import digest, merchant_of
 from tallyhouse.operators.graph import with_component
 from tallyhouse.operators.partitioning import balanced_join
 from tallyhouse.operators.ranking import top_overall, top_per_key
@@ -52,25 +52,21 @@ def name_groups(transactions: DataFrame, min_length: int = 8) -> DataFrame:
     """Group merchants that chains of single-character edits connect, under the busiest name.
 
     Two names are one edit apart exactly if they share a *gap*: the same text before and after at
-    most one character. All names of a gap are linked to its smallest, so none are compared in
+    most one character. All names of a gap are linked to one of them, so none are compared in
     pairs and the work is linear in the number of names.
     """
-    merchants = materialize(_merchant_counts(transactions), "merchants")
-    name, cut = F.col("merchant"), F.col("cut")
+    name, cut, skip = F.col("merchant"), F.col("cut"), F.col("skip")
+    merchants = materialize(_merchant_counts(transactions).withColumn("id", digest(name)), "names")
     gaps = (
         merchants.where(F.length(name) >= min_length)
-        .select(name, F.explode(F.sequence(F.lit(0), F.length(name))).alias("cut"))
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))
         .withColumn("skip", F.explode(F.array(F.lit(0), F.lit(1))))
-        .where(cut + F.col("skip") <= F.length(name))
-        .select(name, cut, F.overlay(name, F.lit(""), cut + 1, F.col("skip")).alias("rest"))
+        .where(cut + skip <= F.length(name))
+        .select("id", cut, digest(F.overlay(name, F.lit(""), cut + 1, skip)).alias("rest"))
     )
-    shared_gaps = (
-        gaps.groupBy("cut", "rest")
-        .agg(F.min(name).alias("anchor"), F.count("*").alias("names"))
-        .where(F.col("names") > 1)
-    )
-    links = gaps.join(shared_gaps, ["cut", "rest"]).select(name, "anchor")
-    grouped = with_component(merchants, "merchant", links, "group")
+    # The names of one gap differ in a single character, so the alphabet bounds this window.
+    links = gaps.select("id", F.min("id").over(Window.partitionBy("rest", "cut")).alias("anchor"))
+    grouped = with_component(merchants, "id", links, "group").drop("id")
     groups = grouped.groupBy("group").agg(
         F.min_by(name, F.struct(-F.col("transactions"), name)).alias("group_name"),
         F.count("*").alias("group_size"),
@@ -116,22 +112,23 @@ def resolve_businesses(entries: DataFrame, min_stem: int = 6) -> DataFrame:
 
 def _completed(stems: DataFrame, min_stem: int) -> DataFrame:
     """Add ``full``: the one complete name that a stem is the start of, or else the stem's own."""
-    lengths = F.sequence(F.lit(min_stem), F.length("stem") - 1)
     own = F.struct("stem", "spelling")
-    cut_off = (
-        stems.where(F.length("stem") > min_stem)
-        .select(own.alias("longer"), F.explode(lengths).alias("length"))
-        .select("longer", F.left("longer.stem", "length").alias("stem"))
+    named = stems.withColumn("id", digest("stem"))
+    starts = (
+        named.where(F.length("stem") > min_stem)
+        .withColumn("length", F.explode(F.sequence(F.lit(min_stem), F.length("stem") - 1)))
+        .withColumnRenamed("id", "longer")
     )
-    cut_off = balanced_join(cut_off, stems, ["stem"], "left_semi")
-    incomplete = cut_off.select(F.col("stem").alias("continued")).distinct()
+    starts = evaluate_once(starts, id=digest(F.left("stem", "length"))).select("id", "longer")
+    cut_off = balanced_join(starts, named, ["id"], "left_semi")
     completions = (
-        cut_off.join(incomplete, F.col("longer.stem") == F.col("continued"), "left_anti")
-        .groupBy("stem")
-        .agg(F.min("longer").alias("full"), F.count("*").alias("choices"))
+        cut_off.join(cut_off.select(F.col("id").alias("longer")).distinct(), "longer", "left_anti")
+        .groupBy("id")
+        .agg(F.min("longer").alias("longer"), F.count("*").alias("choices"))
         .where(F.col("choices") == 1)
+        .join(named.select("id", own).toDF("longer", "full"), "longer")
     )
-    return stems.join(completions, "stem", "left").withColumn("full", F.coalesce("full", own))
+    return named.join(completions, "id", "left").withColumn("full", F.coalesce("full", own))
 
 
 def _display_name(spelling: Column) -> Column:

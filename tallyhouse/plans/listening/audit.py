@@ -1,11 +1,9 @@
 """Checks on the polled history: broken answers, merged plays, missed plays and dangling ids."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import floor_time, seconds_between
+from tallyhouse.functions.clock import seconds_between
 from tallyhouse.functions.nested import length_of
 from tallyhouse.operators.partitioning import balanced_join
 from tallyhouse.operators.sequences import with_earlier_max
@@ -13,6 +11,7 @@ from tallyhouse.operators.shaping import evaluate_once
 from tallyhouse.plans.listening.items import (
     PLAY_KEY,
     credits_of,
+    page_blocks,
     plays_of,
     usable_instants,
     usable_items,
@@ -80,11 +79,12 @@ def poll_gaps(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         F.array_min("instants").alias("gap_end"),
         F.array_max("instants").alias("latest"),
     )
+    spans = materialize(spans, "page-spans")
     reached = with_earlier_max(
-        materialize(spans, "page-spans"),
+        spans,
         key=["listener_id"],
         order=["fetched_at", "page_id"],
-        block=floor_time("fetched_at", timedelta(days=1)),
+        block=page_blocks(spans),
         value="latest",
         name="gap_start",
     )

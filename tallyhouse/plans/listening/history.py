@@ -1,14 +1,11 @@
 """What the star schema leaves out: every artist of a play, and every version of an album."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import floor_time
 from tallyhouse.operators.sequences import version_history
-from tallyhouse.operators.shaping import drop_incomplete
-from tallyhouse.plans.listening.items import PAGE_ORDER, PLAY_KEY, items_of, plays_of
+from tallyhouse.operators.shaping import drop_incomplete, evaluate_once
+from tallyhouse.plans.listening.items import PAGE_ORDER, PLAY_KEY, items_of, page_blocks, plays_of
 
 
 def artist_credits(pages: DataFrame) -> DataFrame:
@@ -30,11 +27,12 @@ def artist_credits(pages: DataFrame) -> DataFrame:
 
 def album_versions(pages: DataFrame) -> DataFrame:
     """Return one row per version of each album, with the period of polls in which it held."""
-    items = items_of(pages, ["album_id", "album_name", "release_date", "total_tracks"])
+    fields = "album_id", "album_name", "release_date", "total_tracks"
+    items = items_of(evaluate_once(pages, block=page_blocks(pages)), fields, carry=["block"])
     return version_history(
-        drop_incomplete(items, ["album_id", "fetched_at"]).withColumnRenamed("album_name", "name"),
+        drop_incomplete(items, ["album_id", "block"]).withColumnRenamed("album_name", "name"),
         key=["album_id"],
         order=PAGE_ORDER,
-        block=floor_time("fetched_at", timedelta(hours=1)),
+        block=F.col("block"),
         values=["name", "release_date", "total_tracks"],
     )

@@ -14,6 +14,7 @@ from tallyhouse.functions.clock import event_key
 from tallyhouse.functions.nested import first_element
 from tallyhouse.functions.parsing import parse_instant
 from tallyhouse.operators.dedup import keep_first
+from tallyhouse.operators.sequences import even_blocks
 from tallyhouse.operators.shaping import drop_incomplete, evaluate_once
 
 LOCAL_ZONE = "America/New_York"
@@ -40,19 +41,19 @@ _PATHS = {
 ALBUM_FIELDS = ("album_id", "album_name", "release_date", "total_tracks", "album_url")
 
 
-def items_of(pages: DataFrame, fields: Sequence[str], url_key: str = URL_KEY) -> DataFrame:
+def items_of(
+    pages: DataFrame, fields: Sequence[str], url_key: str = URL_KEY, carry: Sequence[str] = ()
+) -> DataFrame:
     """Return one row per item, with its listener, its place in page order and some flat fields.
 
     ``played_at`` is an instant, and ``artist_id`` is the album's first artist. The fields are
-    picked before the items are exploded, so a columnar source reads only those.
+    picked before the items are exploded, so a columnar source reads only those. ``carry`` names
+    further columns of the page to keep.
     """
+    of_page = "listener_id", "fetched_at", "page_id", *carry
     picked = (F.col(f"play_items.{_PATHS[name]}").alias(name) for name in fields)
-    exploded = pages.select("listener_id", "fetched_at", "page_id", *picked).select(
-        "listener_id",
-        "fetched_at",
-        "page_id",
-        F.posexplode(F.arrays_zip(*fields)).alias("item_no", "item"),
-    )
+    items = F.posexplode(F.arrays_zip(*fields)).alias("item_no", "item")
+    exploded = pages.select(*of_page, *picked).select(*of_page, items)
 
     def flat(name: str) -> Column:
         value = F.col("item")[name]
@@ -113,6 +114,11 @@ def artists_of(pages: DataFrame, url_key: str = URL_KEY) -> DataFrame:
     return keep_first(credits, ["artist_id"], [*PAGE_ORDER, "artist_no"], ["name", "url"])
 
 
+def page_blocks(pages: DataFrame) -> Column:
+    """Return an expression that cuts page order into blocks with similar numbers of pages."""
+    return even_blocks(pages, [F.unix_micros("fetched_at"), F.col("page_id")])
+
+
 def usable_instants() -> Column:
     """Return the instants of a page's usable items, as an array within the page's own row."""
 

@@ -5,10 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results are the same without these; they only make the jobs faster.
+# Results are the same without these. They make the jobs faster and quieter.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.partitioning import estimated_bytes, spread_if_small
+from tallyhouse.operators.partitioning import spread_scan
 from tallyhouse.operators.rules import RuleSet, rule_sets
 from tallyhouse.sources.responses import RESPONSE_SCHEMA, items_type
 
@@ -35,9 +34,6 @@ SCHEMAS = {
     "roster_files": "roster_id BIGINT, file_text STRING",
 }
 
-# Spark does not cut files into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema."""
@@ -54,9 +50,7 @@ def read_file(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table whose rows are costly to process, using all cores even if it is one split."""
-    rows = read_table(spark, data_dir, name)
-    position = F.col("_metadata.row_index")
-    return spread_if_small(rows, position, estimated_bytes(rows), _SMALLEST_SPLIT_BYTES)
+    return spread_scan(read_table(spark, data_dir, name))
 
 
 def read_rule_sets(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, RuleSet]:

@@ -1,6 +1,6 @@
 """The skew-safe operators against brute force, on random rows with one hot key."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations, groupby, pairwise
 from random import Random
@@ -53,6 +53,14 @@ def test_top_per_key_below_and_above_the_limit_that_spark_pushes_down(frame, ser
         assert_rows(top_per_key(frame, ["key"], ["step"], 5), expected)
 
 
+def test_even_blocks_follow_the_order_and_divide_equal_times(spark):
+    flood = spark.range(3_000).withColumn("time", F.least("id", F.lit(100)))
+    blocks = sequences.even_blocks(flood, [F.col("time"), F.col("id")])
+    numbers = [number for (number,) in rows(flood.select(blocks))]
+    assert numbers == sorted(numbers)
+    assert max(Counter(numbers).values()) < 600
+
+
 def test_previous_row_across_blocks(frame, series):
     result = sequences.with_previous(frame, ["key"], ["step"], block(), ["step"])
     expected = [(k, b[0], a[0]) for k, p in series.items() for a, b in pairwise([(None,), *p])]
