@@ -1,9 +1,11 @@
 """Run the ledger, listening and contact jobs from the command line."""
 
 import inspect
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,21 +13,37 @@ from tallyhouse.catalog import named_queries
 from tallyhouse.operators.adhoc import run_sql
 from tallyhouse.operators.rules import RuleSet, rule_sets
 from tallyhouse.plans.ledger import corrections, reports
+from tallyhouse.plans.ledger.entries import typed_entries
+from tallyhouse.plans.ledger.relational import RelationalLedger
+from tallyhouse.plans.ledger.stored_report import StoredReport
 from tallyhouse.plans.ledger.warehouse import LedgerWarehouse
 from tallyhouse.plans.listening.items import LOCAL_ZONE, URL_KEY
+from tallyhouse.plans.listening.live_tables import HourlyPlays, StoredSessions
 from tallyhouse.plans.listening.warehouse import PlayWarehouse
 from tallyhouse.plans.statements import jobs
 from tallyhouse.scratch import release_scratch
 from tallyhouse.session import build_session
 from tallyhouse.sources.datasets import read_file
 from tallyhouse.sources.export import write_export
+from tallyhouse.sources.jdbc import Connection
 from tallyhouse.sources.rosters import read_rosters
 from tallyhouse.sources.statements import CARD, PREAMBLE, Layout, layouts_named
 from tallyhouse.sources.tables import WRITE_MODES, Database
-from tallyhouse.streaming.ledger import stream_statements
-from tallyhouse.streaming.listening import stream_star_schema
+from tallyhouse.streaming.ledger import stream_monthly_totals, stream_statements
+from tallyhouse.streaming.listening import (
+    stream_hourly_counts,
+    stream_plays,
+    stream_sessions,
+    stream_star_schema,
+)
 from tallyhouse.streaming.runner import Watch
 
+_LISTENING_STREAMS = {
+    "plays": (stream_plays, PlayWarehouse),
+    "sessions": (stream_sessions, StoredSessions),
+    "hours": (stream_hourly_counts, HourlyPlays),
+}
+
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""
@@ -43,6 +61,12 @@ def load_statements(spark: SparkSession, args: Namespace) -> None:
         ledger.publish(args.export)
 
 
+def load_staged(spark: SparkSession, args: Namespace) -> None:
+    """Add the unseen transactions among rows that another system staged to the stored ledger."""
+    staged = read_file(spark, args.staged, "staged_transactions")
+    _ledger(spark, args).load(typed_entries(staged), _rules(spark, args).label)
+
+
 def categorize(spark: SparkSession, args: Namespace) -> None:
     """Label a folder of bank exports at three levels and export it, keeping no state."""
     rules, levels = _rules(spark, args), read_file(spark, args.levels, "category_levels")
@@ -77,6 +101,13 @@ def merge_reviews(spark: SparkSession, args: Namespace) -> None:
     corrections.merge_reviews(_ledger(spark, args), reviews)
 
 
+def mirror(spark: SparkSession, args: Namespace) -> None:
+    """Append the stored transactions that a table in a relational database lacks."""
+    options = json.loads(args.connection.read_text(encoding="utf-8"))
+    connection = Connection(options.pop("url"), options)
+    RelationalLedger(spark, connection, args.table).load(_ledger(spark, args).raw.read())
+
+
 def status(spark: SparkSession, args: Namespace) -> None:
     """Show the size and the latest stamp of the ledger's tables."""
     _deliver(_ledger(spark, args).status(), args)
@@ -96,6 +127,18 @@ def load_plays(spark: SparkSession, args: Namespace) -> None:
         star.load_folder(args.folder)
 
 
+def live_report(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of monthly totals current from a folder of staged rows."""
+    report = StoredReport(_database(spark, args), _rules(spark, args), args.exclude)
+    stream_monthly_totals(_watch(args), report).awaitTermination()
+
+
+def live_listening(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of plays, sessions or hourly counts current from a folder of decoded polls."""
+    start, tables = _LISTENING_STREAMS[args.table]
+    start(_watch(args), tables(_database(spark, args))).awaitTermination()
+
+
 def import_rosters(spark: SparkSession, args: Namespace) -> None:
     """Write the contacts of a folder of CSV files to a table."""
     _database(spark, args).write(read_rosters(spark, args.folder), args.table, args.mode)
@@ -122,6 +165,9 @@ def build_parser() -> ArgumentParser:
     add = command(load_statements, _file_options, _rule_options, _database_options, _watch_options)
     add("--export", help="folder to publish the ledger to afterwards")
 
+    add = command(load_staged, _rule_options, _database_options)
+    add("staged", help="table of stamped rows, as Parquet or JSON Lines")
+
     add = command(categorize, _file_options, _rule_options)
     add("--levels", required=True, help="table of coarser labels, as Parquet or JSON Lines")
     add("--export", required=True, help="folder of the CSV export")
@@ -141,6 +187,10 @@ def build_parser() -> ArgumentParser:
     add = command(merge_reviews, _database_options)
     add("reviews", help="table of reviews, as Parquet or JSON Lines")
 
+    add = command(mirror, _database_options)
+    add("connection", type=Path, help="JSON file with the JDBC 'url' and options such as 'user'")
+    add("--table", default="raw_ledger")
+
     command(status, _database_options, _output_options)
     command(reset, _database_options)
 
@@ -150,6 +200,14 @@ def build_parser() -> ArgumentParser:
     add("--key-basis", choices=("local", "utc"), default="local", help="clock of the play key")
     add("--url-key", default=URL_KEY, help="which of an item's external URLs to keep")
 
+    add = command(live_report, _rule_options, _database_options, _watch_options)
+    add("folder", help="folder in which staged rows land as Parquet")
+    add("--exclude", default=reports.EXTERNAL_TRANSFER, help="category to leave out")
+
+    add = command(live_listening, _database_options, _watch_options)
+    add("table", choices=_LISTENING_STREAMS)
+    add("folder", help="folder in which decoded polls land as Parquet")
+
     add = command(import_rosters, _database_options)
     add("folder", help="folder of contact lists")
     add("--table", default="contacts")
@@ -234,4 +292,6 @@ def _watch_options(parser: ArgumentParser) -> None:
 
 
 def _watch(args: Namespace) -> Watch:
+    if not args.checkpoint:
+        raise SystemExit("Watching a folder needs --checkpoint.")
     return Watch(args.folder, args.checkpoint, args.interval)

@@ -1,3 +1 @@
-SELECT owner_id, account_id, dwh_insert_date, date_text AS "Date", description AS "Description",
-    bank_category AS "Category", amount_text AS "Amount"
-FROM staged_transactions
+SELECT * RENAME (date_text AS date, amount_text AS amount) FROM staged_transactions

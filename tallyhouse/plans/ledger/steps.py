@@ -18,13 +18,13 @@ from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.datasets import read_rule_set, read_table
 from tallyhouse.sources.export import for_export, write_export
 
-# The headings that banks use for the staged columns.
-STATEMENT_HEADINGS = {
-    "date_text": "Date",
-    "description": "Description",
-    "bank_category": "Category",
-    "amount_text": "Amount",
-    "balance_text": "Balance",
+# The ledger's names for the columns of staged rows and of banks' exports.
+LEDGER_NAMES = {
+    "date_text": "date",
+    "amount_text": "amount",
+    "Transaction Date": "date",
+    "Posting Date": "date",
+    "Category": "bank_category",
 }
 
 LARGEST_CHARGES = """
@@ -38,8 +38,8 @@ LARGEST_CHARGES = """
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the staged rows under a statement's headings. Names that are absent are ignored."""
-    return _staged(spark, data_dir).withColumnsRenamed(STATEMENT_HEADINGS)
+    """Give the staged columns the ledger's names. Names that are absent are ignored."""
+    return _staged(spark, data_dir).withColumnsRenamed(LEDGER_NAMES)
 
 
 def normalize_amount(spark: SparkSession, data_dir: str) -> DataFrame:

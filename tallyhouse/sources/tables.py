@@ -232,7 +232,8 @@ class Table:
 
     @cached_property
     def _staging(self) -> "Table":
-        return replace(self, name=f"{self.name}_staging")
+        """The twin that a rewrite fills first. Its name cannot be mistaken for a user's table."""
+        return replace(self, name=f"tallyhouse_staging_{self.name}")
 
     @cached_property
     def _fields(self) -> StructType:

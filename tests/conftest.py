@@ -48,6 +48,14 @@ def database(spark: SparkSession) -> Database:
     return scratch_database(spark)
 
 
+@pytest.fixture
+def jdbc_url(spark: SparkSession, tmp_path: Path) -> str:
+    """An empty Derby database in the memory of Spark's own process."""
+    log = str(tmp_path / "derby.log")
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", log)
+    return f"jdbc:derby:memory:{tmp_path.name};create=true"
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -5,7 +5,10 @@ import json
 import pytest
 
 from tallyhouse import cli
-from tests.support import STATEMENTS, assert_rows, item, write_files
+from tallyhouse.plans.ledger.relational import RelationalLedger
+from tallyhouse.sources.datasets import SCHEMAS
+from tallyhouse.sources.jdbc import Connection
+from tests.support import STATEMENTS, assert_rows, item, page, utc, write_files
 
 
 @pytest.fixture
@@ -66,6 +69,28 @@ def test_the_life_of_a_ledger(spark, run, target, rules, tmp_path, capsys):
         assert shown in capsys.readouterr().out
 
 
+def test_staged_rows_are_loaded_mirrored_and_totalled(
+    spark, run, database, target, rules, jdbc_url, tmp_path
+):
+    folder = str(tmp_path / "staged")
+    staged = [(1, 1, utc(2023, 1, 1), "1/5/2022", "Mill Diner", None, "-2")] * 2
+    spark.createDataFrame(staged, SCHEMAS["staged_transactions"]).write.parquet(folder)
+    run("load-staged", folder, *rules, "food", *target)
+    run("mirror", json_lines(tmp_path / "connection.json", {"url": jdbc_url}), *target)
+    assert_rows(RelationalLedger(spark, Connection(jdbc_url)).read().select("amount"), [(-2,)])
+    run("live-report", folder, *rules, "food", "--checkpoint", tmp_path / "progress", *target)
+    assert_rows(database.read("monthly_report").select("category", "amount_sum"), [("FOOD", -2)])
+
+
+def test_a_live_table_needs_a_checkpoint(spark, run, database, target, tmp_path):
+    command = ["live-listening", "hours", tmp_path / "polls", *target]
+    page(spark, 1, item("2022-07-01T16:00:56Z")).write.parquet(str(tmp_path / "polls"))
+    with pytest.raises(SystemExit, match="needs --checkpoint"):
+        run(*command)
+    run(*command, "--checkpoint", tmp_path / "progress")
+    assert_rows(database.read("hourly_plays").select("hour_start"), [(utc(2022, 7, 1, 16),)])
+
+
 def test_categorize_exports_levels_and_refuses_an_unknown_rule_set(spark, run, rules, tmp_path):
     level = {"mapping_id": 1, "category": "FOOD", "general_categories": "G", "needs_vs_wants": "N"}
     command = ["categorize", write_files(tmp_path / "in", STATEMENTS), "--export", tmp_path / "out"]

@@ -137,9 +137,8 @@ def test_the_stored_report_counts_nothing_twice_after_a_stop(spark, database, mo
     )
 
 
-def test_a_relational_ledger_compares_and_keeps_descriptions_exactly(spark, tmp_path):
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    ledger = RelationalLedger(spark, Connection(f"jdbc:derby:memory:{tmp_path.name};create=true"))
+def test_a_relational_ledger_compares_and_keeps_descriptions_exactly(spark, jdbc_url):
+    ledger = RelationalLedger(spark, Connection(jdbc_url))
     texts = ["old", "old ", "OLD", "", "山" * 40_000]
     ledger.load(batch(spark, 1))
     ledger.load(batch(spark, 1, DINER, DINER))

@@ -11,7 +11,7 @@ from tallyhouse.plans.ledger.warehouse import LedgerWarehouse
 from tallyhouse.plans.statements import jobs
 from tallyhouse.session import session_settings
 from tallyhouse.sources import text_files
-from tallyhouse.sources.datasets import SCHEMAS
+from tallyhouse.sources.datasets import SCHEMAS, read_rule_set
 from tallyhouse.sources.rosters import read_rosters
 from tallyhouse.sources.statements import layouts_named
 from tests import odd_tables
@@ -21,6 +21,16 @@ from tests.support import RULES, STATEMENTS, assert_rows, rows, utc, write_files
 STAMP = utc(2023, 3, 1)
 
 
+@pytest.fixture
+def odd_folder(tmp_path) -> str:
+    """The odd statement files, on disk."""
+    files = {
+        f"owner_id={owner}/file_id={number}/{name}": text
+        for number, owner, _, _, name, text in odd_tables.all_tables()["statement_files"]
+    }
+    return write_files(tmp_path / "odd", files)
+
+
 def test_three_layouts_become_one_ledger_and_one_report(spark, tmp_path):
     ignored = {"BANK.csv": STATEMENTS["bank_checking.csv"].replace("ANVIL", "OTHER"), "stmt": ""}
     ledger = jobs.unify_statements(spark, write_files(tmp_path, STATEMENTS | ignored), STAMP)
@@ -65,20 +75,26 @@ def test_the_warehouse_run_can_be_repeated_and_run_without_files(database, tmp_p
         assert rows(exported, "dwh_insert_date") == [("2023-03-01 00:00:00.000000",)] * 5
 
 
+def test_the_published_ledger_of_odd_files_matches_sql(database, odd_data, odd_folder, tmp_path):
+    rules, export = read_rule_set(database.spark, odd_data, "warehouse"), str(tmp_path / "out")
+    published = jobs.run_warehouse(odd_folder, STAMP, rules, LedgerWarehouse(database), export)
+    statement = "-- uses: file_transactions\nSELECT * EXCLUDE (landed_at) FROM file_transactions"
+    expected = run_in_duckdb(with_subqueries(statement), odd_data)
+    assert_same_rows(published.drop("dwh_insert_date"), expected)
+
+
 @pytest.mark.parametrize("whole_file_bytes", [1 << 20, 500])
 def test_small_and_split_files_are_archived_alike(
-    spark, database, odd_data, tmp_path, monkeypatch, whole_file_bytes
+    spark, database, odd_data, odd_folder, monkeypatch, whole_file_bytes
 ):
     monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", whole_file_bytes)
-    files = odd_tables.all_tables()["statement_files"]
-    folder = write_files(tmp_path, {f"file_id={row[0]}/{row[4]}": row[5] for row in files})
     statement = f"-- uses: file_entries\nSELECT {', '.join(jobs.ARCHIVE_COLUMNS)} FROM file_entries"
     tiny_splits = {
         "spark.sql.files.maxPartitionBytes": "700",
         "spark.sql.files.openCostInBytes": "1",
     }
     with session_settings(spark, tiny_splits):
-        archive = jobs.archive_statements(folder, database)
+        archive = jobs.archive_statements(odd_folder, database)
     assert_same_rows(archive, run_in_duckdb(with_subqueries(statement), odd_data))
 
 

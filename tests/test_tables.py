@@ -17,6 +17,10 @@ def numbered(spark, ids: range, note: str):
     return spark.range(ids.start, ids.stop, ids.step).withColumn("note", F.lit(note))
 
 
+def table_names(table: Table) -> list[str]:
+    return [found.name for found in table.database.spark.catalog.listTables(table.database.name)]
+
+
 @pytest.fixture
 def table(spark, database) -> Table:
     """Ids 0 to 29, ten to a partition."""
@@ -56,7 +60,7 @@ def test_a_snapshot_stays_as_it_was_and_can_be_dropped(spark, database):
 def test_rewrite_touches_only_the_named_partitions_and_can_empty_one(table):
     table.rewrite([0, 1], table.read([0]).withColumn("note", F.lit("new")))
     assert_rows(table.read(), [(n, "new") for n in range(10)] + [(n, "old") for n in range(20, 30)])
-    assert not table.database.exists("notes_staging")
+    assert table_names(table) == ["notes"]
 
 
 def test_a_rewrite_that_stops_while_staging_changes_nothing(table):
@@ -64,7 +68,7 @@ def test_a_rewrite_that_stops_while_staging_changes_nothing(table):
         table.rewrite([0], table.read([0]).withColumn("note", F.raise_error("made-up fault")))
     table.open()
     assert_rows(table.read(), [(n, "old") for n in range(30)])
-    assert not table.database.exists("notes_staging")
+    assert table_names(table) == ["notes"]
 
 
 def test_a_rewrite_that_stops_with_a_partition_gone_is_finished_later(spark, table, monkeypatch):
