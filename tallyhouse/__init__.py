@@ -1,3 +1,28 @@
 """Spark jobs that turn bank exports, play histories and contact lists into clean tables."""
 
+from tallyhouse.operators.rules import Rule, RuleSet
+from tallyhouse.plans.ledger.reports import monthly_category_report
+from tallyhouse.plans.ledger.warehouse import LedgerWarehouse
+from tallyhouse.plans.listening.warehouse import PlayWarehouse
+from tallyhouse.plans.statements.jobs import categorize_ledger, run_warehouse, unify_statements
+from tallyhouse.scratch import release_scratch
+from tallyhouse.session import build_session
+from tallyhouse.sources.statements import Layout
+from tallyhouse.sources.tables import Database
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "Database",
+    "Layout",
+    "LedgerWarehouse",
+    "PlayWarehouse",
+    "Rule",
+    "RuleSet",
+    "build_session",
+    "categorize_ledger",
+    "monthly_category_report",
+    "release_scratch",
+    "run_warehouse",
+    "unify_statements",
+]

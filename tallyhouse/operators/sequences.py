@@ -14,7 +14,8 @@ from tallyhouse.functions.nested import constant
 from tallyhouse.operators.dedup import Order
 
 _ALL_BEFORE = Window.unboundedPreceding, -1
-_MAX_CUTS = 16_384
+_MAX_CUTS = 8_192
+_DRAWS_PER_CUT = 16
 _REACHES_PER_BLOCK = 8
 
 
@@ -22,12 +23,14 @@ def even_blocks(rows: DataFrame, order: Sequence[Column]) -> Column:
     """Return a block expression that cuts an order into parts of similar size.
 
     Unlike a fixed period, this also divides a flood of rows with one timestamp. ``order`` is made
-    of whole numbers. A few rows are drawn as cut points; they affect the balance, never a result.
+    of whole numbers. As in Spark's own range partitioning, the cut points come from a sample of
+    bounded size. They affect only the balance, never a result.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draws = min(4 * partitions, _MAX_CUTS) * _DRAWS_PER_CUT
     point = F.array(*(part.cast("bigint") for part in order))
-    drawn = rows.select(point.alias("point")).orderBy(F.xxhash64("point"))
-    cuts = sorted(row.point for row in drawn.take(min(4 * partitions, _MAX_CUTS)))
+    drawn = rows.select(point.alias("point")).sample(draws / max(rows.count(), draws), seed=1)
+    cuts = sorted(row.point for row in drawn.collect())[::_DRAWS_PER_CUT]
     sorted_cuts = constant(cuts, "ARRAY<ARRAY<BIGINT>>")
     strides = [1 << power for power in reversed(range(len(cuts).bit_length()))]
 
