@@ -13,7 +13,12 @@ from tallyhouse.operators.shaping import evaluate_once
 RESPONSE_SCHEMA = "page_id BIGINT, listener_id BIGINT, fetched_at TIMESTAMP, json_text STRING"
 
 # A damaged envelope is a fault of the poller and not of the service, so it stops the job.
-ENVELOPE_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC", "recursiveFileLookup": "true"}
+ENVELOPE_OPTIONS = {
+    "mode": "FAILFAST",
+    "timeZone": "UTC",
+    "recursiveFileLookup": "true",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def items_type(urls: str = "MAP<STRING, STRING>") -> str:

@@ -8,6 +8,7 @@ Lines end in LF or CRLF, count from 1 as ``line_no``, and lose a leading byte or
 """
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.partitioning import balanced_join, estimated_bytes, spread_if_small
 from tallyhouse.operators.shaping import evaluate_once
 from tallyhouse.scratch import materialize
-from tallyhouse.session import listing_settings, session_settings
+from tallyhouse.session import core_count, listing_settings, session_settings
 
 Describe = Callable[[DataFrame], DataFrame]
 
 # A file up to this size is read by one task. A larger one is read in parallel splits.
 WHOLE_FILE_BYTES = 16 << 20
+# So many large files are opened by name. With more, their folder is listed a second time.
+_MAX_NAMED_FILES = 1_000
 BLOCK_LINES = 1_000
 _FULL_SPLIT_BYTES = 128 << 20
 # A file is text whatever its extension, but Spark's splitting reader would try to unpack these.
@@ -61,10 +64,13 @@ def read_lines(
 ) -> DataFrame:
     """Return the lines of the files in or below ``paths``, with ``file_path`` and ``file_name``."""
     files = list_files(spark, paths, name_glob)
-    whole = files.where(~_is_split()).drop("file_bytes")
+    whole = _in_fuller_tasks(files.where(~_is_split()).drop("file_bytes"))
     lines = _explode_lines(describe(with_head(whole, head_lines)).drop("head"), F.lit(1))
-    if files.where(_is_split()).isEmpty():
+    large = files.where(_is_split()).select("file_path").take(_MAX_NAMED_FILES + 1)
+    if not large:
         return lines
+    if len(large) <= _MAX_NAMED_FILES:
+        paths = [escape_glob(unquote(row.file_path)) for row in large]
     text = _scan(spark, paths, name_glob, format="text", lineSep="\n")
     return lines.unionByName(_large_file_lines(text, describe, head_lines))
 
@@ -72,7 +78,8 @@ def read_lines(
 def list_files(spark: SparkSession, paths: str | Sequence[str], name_glob: str = "*") -> DataFrame:
     """Return one row per non-empty file whose name fits. Its text is read only if it is used.
 
-    As everywhere in Spark, names that start with ``.`` or ``_`` are hidden.
+    As everywhere in Spark, names that start with ``.`` or ``_`` are hidden, and so are Hadoop's
+    unfinished copies, which end in ``._COPYING_``.
     """
     return _scan(spark, paths, name_glob, format="binaryFile").select(
         *_file_columns(),
@@ -99,6 +106,13 @@ def _scan(
         return spark.read.load(roots, pathGlobFilter=name_glob, recursiveFileLookup=True, **options)
 
 
+def _in_fuller_tasks(files: DataFrame) -> DataFrame:
+    """Merge the tasks of tiny files. Spark gives each a few dozen, too little to pay for a task."""
+    tasks = files.rdd.getNumPartitions()
+    by_size = estimated_bytes(files) // WHOLE_FILE_BYTES
+    return files.coalesce(max(tasks // 8, min(tasks, by_size), 2 * core_count(files.sparkSession)))
+
+
 def _is_split() -> Column:
     large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
     return large & ~F.col("_metadata.file_name").rlike(_ARCHIVE_NAME)

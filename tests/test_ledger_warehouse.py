@@ -149,6 +149,16 @@ def test_a_relational_ledger_compares_and_keeps_descriptions_exactly(spark, jdbc
     assert rows(stored.select(F.count("*"))) == [(len(texts),)]
 
 
+def test_a_relational_ledger_keeps_dates_of_any_century(spark, jdbc_url):
+    ledger = RelationalLedger(spark, Connection(jdbc_url))
+    entries = batch(
+        spark, 1, *((day, "x", 1) for day in ("0001-01-01", "0202-03-01", "9999-12-31"))
+    )
+    for _ in range(2):
+        ledger.load(entries)
+    assert_rows(ledger.read().select("date"), rows(entries, "date"))
+
+
 def test_connection_settings_stay_out_of_logs():
     # The credentials are made up for the test.
     assert "hush" not in repr(Connection("jdbc:x://host?password=hush", {"password": "hush"}))

@@ -60,7 +60,7 @@ def test_patterns_agree_with_regular_expressions(spark, texts, patterns):
 @pytest.mark.parametrize("find", [keywords.hits_by_search, keywords.hits_by_automaton])
 def test_keywords_are_found_where_they_overlap_or_repeat(spark, find):
     tags = {"old": [0, 5], "cold": [1], "colder": [2], "🙂": [3], "der c": [4]}
-    cases = {"colder cold": [0, 1, 2, 4, 5], "a🙂": [3], "ol d": [], "": [], None: []}
+    cases = {"colder cold": [0, 1, 2, 4, 5], "\0🙂": [3], "ol d": [], "": [], None: []}
     frame = spark.createDataFrame([(text,) for text in cases], "text STRING")
     assert dict(rows(frame.select("text", F.sort_array(find(F.col("text"), tags))))) == cases
 

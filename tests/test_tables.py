@@ -121,7 +121,7 @@ def test_the_mark_is_exact_to_the_microsecond_and_reaches_the_scan(spark, databa
 
 
 def test_an_export_keeps_texts_exactly_and_replaces_a_longer_one(spark, tmp_path):
-    texts = [None, "", " a ", 'b,"c"', "d\\", "e\r\nf\r", "#g", "山", "\\N"]
+    texts = [None, "", " a ", 'b,"c"', "d\\", "e\r\nf\r", "#g", "山", "\\N", "\0", "h\0i"]
     frame = spark.createDataFrame([(text, 1) for text in texts], "text STRING, n INT")
     assert_rows(write_export(frame, str(tmp_path)), [(text, 1) for text in texts])
     assert_rows(write_export(frame.where("text = '#g'"), str(tmp_path)), [("#g", 1)])
