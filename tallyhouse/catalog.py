@@ -24,3 +24,9 @@ def named_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def parameters_of(query: Query) -> dict[str, object]:
+    """Return the names and types of a query's parameters after the session and the folder."""
+    _, _, *optional = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.annotation for parameter in optional}

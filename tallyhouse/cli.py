@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -9,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.catalog import named_queries
+from tallyhouse.catalog import Query, named_queries, parameters_of
 from tallyhouse.operators.adhoc import run_sql
 from tallyhouse.operators.rules import RuleSet, rule_sets
 from tallyhouse.plans.ledger import corrections, reports
@@ -47,7 +48,8 @@ _LISTENING_STREAMS = {
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""
-    _deliver(named_queries()[args.name](spark, args.data), args)
+    chosen = named_queries()[args.name]
+    _deliver(chosen(spark, args.data, **_query_arguments(spark, chosen, args.set)), args)
 
 
 def load_statements(spark: SparkSession, args: Namespace) -> None:
@@ -161,6 +163,14 @@ def build_parser() -> ArgumentParser:
     add = command(query, _output_options)
     add("name", choices=named_queries(), metavar="name", help="see the command 'list'")
     add("--data", required=True, help="folder with one <table>.parquet per input table")
+    add(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("PARAMETER", "VALUE"),
+        help="override one of the query's defaults; write lists, numbers and booleans as JSON",
+    )
 
     add = command(load_statements, _file_options, _rule_options, _database_options, _watch_options)
     add("--export", help="folder to publish the ledger to afterwards")
@@ -220,8 +230,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.run is None:
         for name, function in named_queries().items():
-            print(f"{name:<30}{inspect.getdoc(function).splitlines()[0]}")
+            settable = "".join(f" [{parameter}]" for parameter in parameters_of(function))
+            print(f"{name:<30}{inspect.getdoc(function).splitlines()[0]}{settable}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     # Spark's default catalog forgets its tables when the process ends.
     settings = {"spark.sql.catalogImplementation": "hive"} if "database" in args else {}
     with build_session(settings=settings) as spark:
@@ -231,6 +244,21 @@ def main(argv: Sequence[str] | None = None) -> None:
             release_scratch(spark)
 
 
+def _query_arguments(spark: SparkSession, chosen: Query, given: list[list[str]]) -> dict:
+    """Convert ``--set`` values to the types that the query declares."""
+    readers = {
+        str: str,
+        str | None: str,
+        datetime: datetime.fromisoformat,
+        Database | None: lambda name: Database(spark, name),
+    }
+    declared = parameters_of(chosen)
+    for name, _ in given:
+        if name not in declared:
+            raise SystemExit(f"{chosen.__name__} has no parameter {name!r}, only {list(declared)}.")
+    return {name: readers.get(declared[name], json.loads)(value) for name, value in given}
+
+
 def _output_options(parser: ArgumentParser) -> None:
     target = parser.add_mutually_exclusive_group()
     target.add_argument("--export", help="folder for the result as CSV; without one, a preview")

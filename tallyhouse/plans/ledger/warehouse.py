@@ -56,6 +56,10 @@ class LedgerWarehouse:
     label_schema: str = ""
     buckets: int | None = None
 
+    def __post_init__(self) -> None:
+        if not set(TRANSACTION_KEY) <= set(self.key):
+            raise ValueError(f"The key must include {TRANSACTION_KEY}.")
+
     @cached_property
     def raw(self) -> Table:
         """Every transaction once, with the stamp of the batch that first brought it."""

@@ -123,7 +123,13 @@ def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.similar_listeners(play_pages(spark, data_dir))
 
 
-def recommend_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend ten new artists to each listener, with the latest discovery hidden as a test."""
-    known, hidden = recommend.hold_out_latest(recommend.discoveries_of(play_pages(spark, data_dir)))
-    return recommend.Recommender().recommend(known, listeners=hidden)
+def recommend_artists(spark: SparkSession, data_dir: str, hide_latest: bool = True) -> DataFrame:
+    """Recommend ten new artists to each listener.
+
+    With ``hide_latest``, the model does not see a listener's latest discovery, so that finding it
+    tests the model. Turn that off to recommend to everyone from the whole history.
+    """
+    discoveries = recommend.discoveries_of(play_pages(spark, data_dir))
+    if hide_latest:
+        return recommend.Recommender().recommend(*recommend.hold_out_latest(discoveries))
+    return recommend.Recommender().recommend(discoveries)

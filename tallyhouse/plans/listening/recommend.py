@@ -53,8 +53,10 @@ class Recommender:
     neighbours: int = 40
     novelty: float = 0.25
 
-    def recommend(self, discoveries: DataFrame, listeners: DataFrame, count: int = 10) -> DataFrame:
-        """Rank ``count`` new artists for each of ``listeners``, or all that exist if fewer do.
+    def recommend(
+        self, discoveries: DataFrame, listeners: DataFrame | None = None, count: int = 10
+    ) -> DataFrame:
+        """Rank up to ``count`` new artists for each of ``listeners``, by default for everyone.
 
         Where the relations offer too few, the most widely played artists fill the list.
         """
@@ -62,7 +64,7 @@ class Recommender:
         numbered = with_position(discoveries, ["listener_id"], ["found_at", "artist_id"], block)
         known = materialize(numbered.drop("found_at"), "known")
         audiences = known.groupBy("artist_id").agg(F.count("*").alias("audience"))
-        listeners = listeners.select("listener_id")
+        listeners = (known if listeners is None else listeners).select("listener_id").distinct()
         wanted = balanced_join(known, listeners, ["listener_id"], "left_semi")
 
         def best_new(offers: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Parquet tables in the session's catalog. Each table must have one writer at a time."""
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Sequence
@@ -22,6 +23,8 @@ _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Marks a staging table as complete, and lists the partitions that it leaves without rows.
 _EMPTIES = "tallyhouse.empties"
 
+_log = logging.getLogger(__name__)
+
 
 class TableExistsError(RuntimeError):
     """A write in the mode ``fail`` found its table already there."""
@@ -75,6 +78,7 @@ class Database:
             raise TableExistsError(f"{self.qualified(table)} already exists.")
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             writer.saveAsTable(self.qualified(table))
+        _log.info("Wrote %s in the mode %s", self.qualified(table), mode)
 
     def replace(self, rows: DataFrame, table: str) -> DataFrame:
         """Write a table that is derived afresh on every run, and return a scan of it."""
@@ -90,6 +94,7 @@ class Database:
         """Drop a table if it is there."""
         if self.exists(table):
             self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+            _log.info("Dropped %s", self.qualified(table))
 
 
 def scratch_database(spark: SparkSession) -> Database:
@@ -137,6 +142,7 @@ class Table:
         with session_settings(self.database.spark, {"spark.sql.hive.gatherFastStats": "false"}):
             self.database.spark.catalog.recoverPartitions(self._qualified)
         if self.database.exists(self._staging.name):
+            _log.warning("Resolving an interrupted rewrite of %s", self._qualified)
             self._finish_rewrite()
 
     def drop(self) -> None:
@@ -221,6 +227,7 @@ class Table:
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             rows.write.insertInto(self._qualified, overwrite)
+        _log.info("%s %s", "Rewrote part of" if overwrite else "Appended to", self._qualified)
 
     @property
     def _qualified(self) -> str:

@@ -21,7 +21,7 @@ from tallyhouse.session import core_count, listing_settings, session_settings
 Describe = Callable[[DataFrame], DataFrame]
 
 # A file up to this size is read by one task. A larger one is read in parallel splits.
-WHOLE_FILE_BYTES = 16 << 20
+WHOLE_FILE_BYTES = 8 << 20
 # So many large files are opened by name. With more, their folder is listed a second time.
 _MAX_NAMED_FILES = 1_000
 BLOCK_LINES = 1_000

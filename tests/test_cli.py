@@ -43,9 +43,13 @@ def test_list_describes_every_query(capsys):
     assert "monthly_category_report       Total each owner's ledger" in capsys.readouterr().out
 
 
-def test_a_query_is_written_as_parquet(spark, run, small_data, tmp_path):
-    run("query", "birthday_board_checks", "--data", small_data, "--parquet", tmp_path / "out")
-    assert "passed" in spark.read.parquet(str(tmp_path / "out")).columns
+def test_a_query_takes_parameters_and_is_written_as_parquet(spark, run, odd_data, tmp_path):
+    command = "query", "transaction_search", "--data", odd_data, "--parquet", tmp_path / "out"
+    with pytest.raises(SystemExit, match="no parameter 'typo'"):
+        run(*command, "--set", "typo", "1")
+    run(*command, "--set", "any_of", '["%gear"]')
+    found = spark.read.parquet(str(tmp_path / "out")).select("description").distinct()
+    assert_rows(found, [("COLD GEAR",)])
 
 
 def test_the_life_of_a_ledger(spark, run, target, rules, tmp_path, capsys):

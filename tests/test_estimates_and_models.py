@@ -15,6 +15,7 @@ from tallyhouse.plans.ledger import queries as ledger
 from tallyhouse.plans.ledger.entries import charges_of
 from tallyhouse.plans.ledger.learning import CategoryModel
 from tallyhouse.plans.listening import queries as listening
+from tallyhouse.plans.listening.recommend import Recommender
 from tallyhouse.sources.datasets import SCHEMAS
 from tests.comparison import assert_same_rows, run_in_duckdb
 from tests.support import assert_rows, rows, utc
@@ -113,6 +114,16 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, request, fo
     assert hits >= lift * popular_hits
 
 
+def test_everyone_gets_recommendations_from_the_whole_history(spark):
+    histories = {1: "ab", 2: "ab", 3: "a", 4: "z", 5: "z", 6: "z"}
+    found = [(who, name, utc(2022, 1, 1)) for who in histories for name in histories[who]]
+    schema = "listener_id INT, artist_id STRING, found_at TIMESTAMP"
+    offered = Recommender().recommend(spark.createDataFrame(found, schema))
+    assert_rows(
+        offered.where("listener_id <= 3"), [(1, 1, "z"), (2, 1, "z"), (3, 1, "b"), (3, 2, "z")]
+    )
+
+
 def test_learned_categories_agree_with_later_reviews(spark, small_data):
     tested = rows(ledger.learn_categories(spark, small_data))
     assert len({row[0] for row in tested}) == len(tested) > 400
