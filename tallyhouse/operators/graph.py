@@ -10,6 +10,7 @@ from tallyhouse.operators.partitioning import balanced_join
 from tallyhouse.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 5
+_POOL = -1
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
@@ -86,42 +87,38 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float = 0
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))
     outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
-    nodes = materialize(nodes.join(outflow, "node", "left"), "nodes")
+    numbered = nodes.join(outflow, "node", "left").withColumn("id", F.monotonically_increasing_id())
+    nodes = materialize(numbered, "nodes")
     flows = materialize(_flows_with_pool(nodes, edges, size, damping), "flows")
 
     stuck = F.count_if(F.col("outflow").isNull()) / size
-    pool = nodes.agg(((1 - damping + damping * stuck) / size).alias("score"))
-    scores = nodes.select("node", F.lit(1 / size).alias("score"))
-    # A struct lets the pool's null take part in joins.
-    scores = scores.unionByName(pool, allowMissingColumns=True)
-    scores = scores.select(F.struct("node").alias("source"), "score")
+    pool = nodes.agg(F.lit(_POOL), (1 - damping + damping * stuck) / size)
+    scores = nodes.select("id", F.lit(1 / size).alias("score")).union(pool)
     for step in range(1, steps + 1):
-        received = balanced_join(flows, scores, ["source"]).groupBy(F.col("target").alias("source"))
+        received = balanced_join(flows, scores, ["id"]).groupBy(F.col("to").alias("id"))
         scores = received.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
         if step % _STEPS_PER_CHECKPOINT == 0 and step < steps:
             scores = materialize(scores, "scores")
-    return scores.select("source.node", "score").where(F.col("node").isNotNull())
+    return nodes.join(scores, "id").select("node", "score")
 
 
 def _flows_with_pool(nodes: DataFrame, edges: DataFrame, size: int, damping: float) -> DataFrame:
-    """Return which share of each source's score goes to each target. The pool is the null node.
+    """Return which ``share`` of its score each ``id`` hands ``to`` another.
 
     The pool pays out its whole score to every node. For the next step it collects the undamped
     part of all scores, and the damped part of whatever now flows into a node without outflow.
     """
-    sources, targets = (nodes.withColumnRenamed("node", end) for end in ("source", "target"))
-    along_edges = balanced_join(edges, sources, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
-    )
-    paid_out = targets.select("target", F.lit(1.0).alias("share"))
-    flows = along_edges.unionByName(paid_out, allowMissingColumns=True)
-    dead_ends = targets.where(F.col("outflow").isNull())
-    stuck = balanced_join(flows, dead_ends, ["target"], "left_semi")
+    sources = nodes.withColumnRenamed("node", "source")
+    targets = nodes.select("node", "id", F.isnull("outflow")).toDF("target", "to", "dead_end")
+    links = balanced_join(balanced_join(edges, sources, ["source"]), targets, ["target"])
+    share = damping * F.col("weight") / F.col("outflow")
+    paid_out = targets.select(F.lit(_POOL), "to", F.lit(1.0), "dead_end")
+    flows = links.select("id", "to", share.alias("share"), "dead_end").union(paid_out)
     collected = (
-        stuck.select("source", (damping * F.col("share")).alias("share"))
-        .unionByName(sources.select("source", F.lit(1 - damping).alias("share")))
-        .groupBy("source")
-        .agg((F.sum("share") / size).alias("share"))
+        flows.where("dead_end")
+        .select("id", (damping * F.col("share")).alias("share"))
+        .union(nodes.select("id", F.lit(1 - damping)))
+        .groupBy("id")
+        .agg(F.lit(_POOL), F.sum("share") / size)
     )
-    ends = (F.struct(F.col(end).alias("node")).alias(end) for end in ("source", "target"))
-    return flows.unionByName(collected, allowMissingColumns=True).select(*ends, "share")
+    return flows.drop("dead_end").union(collected)

@@ -37,22 +37,30 @@ def strongest_partners(memberships: DataFrame, count: int, min_shared: int) -> D
     )
     narrow = balanced_join(memberships.where(~F.col("member").isin(wide)), sets, ["set_id"])
     meetings = _tiled_pairs(narrow.select(F.col("member").alias("group"), "item"))
-    counted = meetings.groupBy("a", "b").agg(F.count("*").alias("narrow"))
-    mirrored = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    pairs = counted.select(F.inline(F.array(F.struct("a", "b"), mirrored)), "narrow")
+    pair = "set_id", "partner", "sizes", "wide"
+    counted = _flat(meetings).groupBy(*pair).agg(F.count("*").alias("narrow"))
+    mirrored = F.struct(F.col("partner").alias("set_id"), F.col("set_id").alias("partner"))
+    both_ways = F.inline(F.array(F.struct("set_id", "partner"), mirrored))
+    pairs = counted.select(both_ways, "sizes", "wide", "narrow")
     if len(wide) >= min_shared:
-        by_mask = _partners_by_mask(sets, count, min_shared).withColumn("narrow", F.lit(0))
-        pairs = pairs.unionByName(by_mask).groupBy("a", "b").agg(F.max("narrow").alias("narrow"))
+        by_mask = _flat(_partners_by_mask(sets, count, min_shared)).withColumn("narrow", F.lit(0))
+        pairs = pairs.unionByName(by_mask).groupBy(*pair).agg(F.max("narrow").alias("narrow"))
 
-    shared = F.col("narrow") + F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
-    scored = pairs.where(shared >= min_shared).select(
+    shared = F.col("narrow") + F.col("wide")
+    figures = {"shared": shared, "jaccard": shared / (F.col("sizes") - shared)}
+    scored = pairs.where(shared >= min_shared).withColumns(figures)
+    best = top_per_key(scored, ["set_id"], [F.desc("shared"), "partner"], count)
+    return best.select("set_id", "rank", "partner", "shared", "jaccard")
+
+
+def _flat(pairs: DataFrame) -> DataFrame:
+    """Reduce pairs of items to the few values that are worth shuffling."""
+    return pairs.select(
         "a.set_id",
         F.col("b.set_id").alias("partner"),
-        shared.alias("shared"),
-        (shared / (F.col("a.size") + F.col("b.size") - shared)).alias("jaccard"),
+        (F.col("a.size") + F.col("b.size")).alias("sizes"),
+        F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask"))).alias("wide"),
     )
-    best = top_per_key(scored, ["set_id"], [F.desc("shared"), "partner"], count)
-    return best.select("set_id", "rank", "partner", "shared", "jaccard")
 
 
 def _partners_by_mask(sets: DataFrame, count: int, min_shared: int) -> DataFrame:
