@@ -1,4 +1,4 @@
-"""Merchants: where the money goes, and which spellings are the same business."""
+"""Merchants: where the money goes, and which names are nearly the same."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,18 +8,8 @@ from tallyhouse.functions.text import digest, merchant_of
 from tallyhouse.operators.graph import with_component
 from tallyhouse.operators.partitioning import balanced_join
 from tallyhouse.operators.ranking import top_overall, top_per_key
-from tallyhouse.operators.shaping import evaluate_once
 from tallyhouse.scratch import materialize
 
-# An optional processor's tag such as "PX *", then the name up to its first store number.
-_NAME_PART = r"\A\s*(?:\p{L}{1,6} ?\*)?\s*([0-9]*[^0-9#]*)"
-# Endings that are no part of a name: a web domain, words for the kind of payment, punctuation.
-_NAME_ENDINGS = (
-    r"(?<=.)\.(?:com|net|org|example)\b.*",
-    r"(?: (?:bill|dues|id|invoice|monthly plan|payroll|ref|wages))+\z",
-    r"[\s,&*.-]+\z",
-)
-
 
 def top_merchants(charges: DataFrame, count: int = 3) -> DataFrame:
     """Rank each owner's merchants by spend within every category."""
@@ -74,71 +64,6 @@ def name_groups(transactions: DataFrame, min_length: int = 8) -> DataFrame:
     return balanced_join(grouped, groups, ["group"]).drop("group")
 
 
-def resolve_businesses(entries: DataFrame, min_stem: int = 6) -> DataFrame:
-    """Map each distinct description to the business behind it.
-
-    The processor's tag in front is removed, and so is everything from the store number on, which
-    includes the town. Case, spacing and punctuation are ignored. A name of at least ``min_stem``
-    characters that was cut off takes its longest continuation, unless it could continue into two
-    different businesses. Names that merely look alike stay apart, as neighbouring towns' do.
-
-    Returns ``description``, its number of ``entries``, ``business_key`` and ``business_name``.
-    The last two are null for a description that names nothing.
-    """
-    texts = entries.where(F.col("description").isNotNull())
-    counts = texts.groupBy("description").agg(F.count("*").alias("entries"))
-    name = F.lower(F.regexp_extract("description", _NAME_PART, 1))
-    named = evaluate_once(counts, spelling=F.trim(F.regexp_replace(name, r"\s+", " ")))
-    stem = F.nullif(F.regexp_replace("spelling", r"[^\p{L}\p{N}]", ""), F.lit(""))
-    described = materialize(named.withColumn("stem", stem), "descriptions")
-
-    # Of one stem's spellings, the longest has lost no space or punctuation.
-    fullest = F.struct(F.length("spelling"), "entries", "spelling")
-    stems = (
-        described.where(F.col("stem").isNotNull())
-        .groupBy("stem", "spelling")
-        .agg(F.sum("entries").alias("entries"))
-        .groupBy("stem")
-        .agg(F.max(fullest)["spelling"].alias("spelling"))
-    )
-    businesses = _completed(materialize(stems, "stems"), min_stem).select(
-        "stem",
-        F.col("full.stem").alias("business_key"),
-        _display_name(F.col("full.spelling")).alias("business_name"),
-    )
-    resolved = balanced_join(described, businesses, ["stem"], "left")
-    return resolved.select("description", "entries", "business_key", "business_name")
-
-
-def _completed(stems: DataFrame, min_stem: int) -> DataFrame:
-    """Add ``full``: the one complete name that a stem is the start of, or else the stem's own."""
-    own = F.struct("stem", "spelling")
-    named = stems.withColumn("id", digest("stem"))
-    starts = (
-        named.where(F.length("stem") > min_stem)
-        .withColumn("length", F.explode(F.sequence(F.lit(min_stem), F.length("stem") - 1)))
-        .withColumnRenamed("id", "longer")
-    )
-    starts = evaluate_once(starts, id=digest(F.left("stem", "length"))).select("id", "longer")
-    cut_off = balanced_join(starts, named, ["id"], "left_semi")
-    completions = (
-        cut_off.join(cut_off.select(F.col("id").alias("longer")).distinct(), "longer", "left_anti")
-        .groupBy("id")
-        .agg(F.min("longer").alias("longer"), F.count("*").alias("choices"))
-        .where(F.col("choices") == 1)
-        .join(named.select("id", own).toDF("longer", "full"), "longer")
-    )
-    return named.join(completions, "id", "left").withColumn("full", F.coalesce("full", own))
-
-
-def _display_name(spelling: Column) -> Column:
-    for ending in _NAME_ENDINGS:
-        spelling = F.regexp_replace(spelling, ending, "")
-    # ``initcap`` starts words only at spaces, so text after a quote or hyphen is handled apart.
-    parts = F.split(spelling, r'(?<=["(-])')
-    return F.array_join(F.transform(parts, lambda part: F.initcap(part)), "")
-
-
 def _merchant() -> Column:
     return merchant_of("description").alias("merchant")
 

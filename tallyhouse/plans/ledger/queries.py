@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import instant_literal
 from tallyhouse.operators.adhoc import run_sql
 from tallyhouse.plans.ledger import (
+    businesses,
     habits,
     inputs,
     keyword_mining,
@@ -185,7 +186,7 @@ def merchant_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every raw description to the business behind it, with a display name."""
-    return merchants.resolve_businesses(read_table(spark, data_dir, "staged_transactions"))
+    return businesses.resolve_businesses(read_table(spark, data_dir, "staged_transactions"))
 
 
 def own_transfer_matches(spark: SparkSession, data_dir: str) -> DataFrame:

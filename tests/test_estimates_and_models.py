@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plain_sql import with_subqueries
-from tallyhouse.plans.ledger import habits, inputs, keyword_mining, merchants, segments
+from tallyhouse.plans.ledger import habits, inputs, keyword_mining, segments
 from tallyhouse.plans.ledger import queries as ledger
+from tallyhouse.plans.ledger.businesses import resolve_businesses
 from tallyhouse.plans.ledger.entries import charges_of
 from tallyhouse.plans.ledger.learning import CategoryModel
 from tallyhouse.plans.listening import queries as listening
@@ -218,6 +219,9 @@ def test_spellings_of_one_business_resolve_to_one_name(spark):
         "Harbour Tyres": ["HARBOUR TYRES", "HARBOUR TY"],
         "Harbour T": ["HARBOUR T"],
         "Acme Ltd": ["ACME LTD WAGES ID 1342039", "acme ltd wages id 7"],
+        "Quay Books": ["QUAY BOOKS #1 EAST HAM", "QUAY BOOKS EAST HAM"],
+        "Quay Films": ["QUAY FILMS 22 EAST HAM", "Quay Films  East Ham"],
+        "Quay Ham": ["QUAY HAM #3 EAST HAM", "QUAY HAM"],
         "7 Seas": ["7 SEAS #4"],
         None: ["", "#99"],
     }
@@ -226,7 +230,7 @@ def test_spellings_of_one_business_resolve_to_one_name(spark):
         [row[:1] for row in expected] * 2 + [(None,)], "description STRING"
     )
     assert_rows(
-        merchants.resolve_businesses(entries).select("description", "business_name"), expected
+        resolve_businesses(entries).select("description", "business_name"), expected
     )
 
 
