@@ -160,6 +160,12 @@ def build_parser() -> ArgumentParser:
             add_options(own)
         return own.add_argument
 
+    for add_commands in (_query_commands, _ledger_commands, _other_commands):
+        add_commands(command)
+    return parser
+
+
+def _query_commands(command: Callable) -> None:
     add = command(query, _output_options)
     add("name", choices=named_queries(), metavar="name", help="see the command 'list'")
     add("--data", required=True, help="folder with one <table>.parquet per input table")
@@ -172,6 +178,8 @@ def build_parser() -> ArgumentParser:
         help="override one of the query's defaults; write lists, numbers and booleans as JSON",
     )
 
+
+def _ledger_commands(command: Callable) -> None:
     add = command(load_statements, _file_options, _rule_options, _database_options, _watch_options)
     add("--export", help="folder to publish the ledger to afterwards")
 
@@ -188,6 +196,10 @@ def build_parser() -> ArgumentParser:
     add = command(monthly_report, _rule_options, _database_options, _output_options)
     add("--exclude", default=reports.EXTERNAL_TRANSFER, help="category to leave out")
 
+    add = command(live_report, _rule_options, _database_options, _watch_options)
+    add("folder", help="folder in which staged rows land as Parquet")
+    add("--exclude", default=reports.EXTERNAL_TRANSFER, help="category to leave out")
+
     add = command(sql, _database_options, _output_options)
     add("text", help="the statement")
 
@@ -204,16 +216,14 @@ def build_parser() -> ArgumentParser:
     command(status, _database_options, _output_options)
     command(reset, _database_options)
 
+
+def _other_commands(command: Callable) -> None:
     add = command(load_plays, _database_options, _watch_options)
     add("folder", help="folder of answers, as JSON Lines")
     add("--zone", default=LOCAL_ZONE, help="time zone of the local play time")
     add("--key-basis", choices=("local", "utc"), default="local", help="clock of the play key")
     add("--url-key", default=URL_KEY, help="which of an item's external URLs to keep")
 
-    add = command(live_report, _rule_options, _database_options, _watch_options)
-    add("folder", help="folder in which staged rows land as Parquet")
-    add("--exclude", default=reports.EXTERNAL_TRANSFER, help="category to leave out")
-
     add = command(live_listening, _database_options, _watch_options)
     add("table", choices=_LISTENING_STREAMS)
     add("folder", help="folder in which decoded polls land as Parquet")
@@ -222,7 +232,6 @@ def build_parser() -> ArgumentParser:
     add("folder", help="folder of contact lists")
     add("--table", default="contacts")
     add("--mode", choices=WRITE_MODES, default="append")
-    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:

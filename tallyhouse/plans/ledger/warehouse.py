@@ -78,8 +78,9 @@ class LedgerWarehouse:
 
     def store_new(self, entries: DataFrame) -> None:
         """Append unseen transactions to the raw table, however old. Invalid entries are dropped."""
+        stamp = F.coalesce(STAMP, F.raise_error(f"An entry without {STAMP} cannot be loaded."))
         self.raw.open()
-        insert_new(self.raw, first_copies(entries, self.key, self.carry))
+        insert_new(self.raw, first_copies(entries.withColumn(STAMP, stamp), self.key, self.carry))
 
     def label_pending(self, labelling: Labelling) -> None:
         """Label and append the raw rows that the labelled table lacks. Stored labels stay."""
@@ -92,6 +93,7 @@ class LedgerWarehouse:
 
     def publish(self, folder: str) -> DataFrame:
         """Replace the CSV export of the labelled table, and return a scan of it."""
+        self.labelled.require_settled()
         return publish_ledger(self.labelled.read(), folder)
 
     def reset(self) -> None:
@@ -100,7 +102,8 @@ class LedgerWarehouse:
         The seed row gives tools that ask for the latest stamp an answer before the first load. It
         is dated 1970 and has no amount, so it is never published.
         """
-        for table in (self.raw, self.labelled):
+        # In this order, a reset that stops halfway leaves no labelled row without its raw row.
+        for table in (self.labelled, self.raw):
             table.drop()
             table.open()
         self.labelled.insert_values(**{STAMP: instant_literal(EPOCH), "date": F.lit(EPOCH.date())})

@@ -145,6 +145,11 @@ class Table:
             _log.warning("Resolving an interrupted rewrite of %s", self._qualified)
             self._finish_rewrite()
 
+    def require_settled(self) -> None:
+        """Raise an error if a rewrite is under way or was interrupted, as rows may be missing."""
+        if self.database.exists(self._staging.name):
+            raise RuntimeError(f"A rewrite of {self._qualified} is unfinished; run its job again.")
+
     def drop(self) -> None:
         """Drop the table and its staging table, if they are there."""
         self.database.drop(self._staging.name)

@@ -87,6 +87,33 @@ def test_reset_leaves_only_a_seed_row_that_is_never_published(spark, ledger, tmp
     assert_rows(ledger.status(), [("raw", 0, None, 0), ("labelled", 1, utc(1970, 1, 1), 0)])
 
 
+def test_a_reset_that_stops_halfway_leads_to_no_duplicates(spark, ledger, monkeypatch):
+    ledger.load(batch(spark, 1, DINER), RULES.label)
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(Table, "open", interrupt)
+        ledger.reset()
+    ledger.load(batch(spark, 2, DINER), RULES.label)
+    assert labels(ledger) == [("old", 1, "DINING")]
+
+
+def test_unstamped_entries_are_refused(spark, ledger):
+    unstamped = batch(spark, 1, DINER).withColumn("dwh_insert_date", F.lit(None).cast("timestamp"))
+    with pytest.raises(Exception, match="without dwh_insert_date"):
+        ledger.load(unstamped, RULES.label)
+    assert ledger.raw.read().isEmpty()
+
+
+def test_a_half_rewritten_ledger_is_not_published(spark, ledger, monkeypatch, tmp_path):
+    ledger.load(batch(spark, 1, BOLT), RULES.label)
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(Table, "_finish_rewrite", interrupt)
+        corrections.relabel(ledger, NEW_RULES, "second")
+    with pytest.raises(RuntimeError, match="unfinished"):
+        ledger.publish(str(tmp_path))
+    assert corrections.relabel(ledger, NEW_RULES, "second").count() == 1
+    assert rows(ledger.publish(str(tmp_path)), "category") == [("TOOLS",)]
+
+
 def test_relabelling_survives_a_stop_and_logs_each_change_once(spark, ledger, monkeypatch):
     ledger.load(batch(spark, 1, DINER, BOLT, PROMO), RULES.label)
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
