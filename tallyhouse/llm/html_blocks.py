@@ -68,7 +68,7 @@ class Block(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """Return a page's visible blocks in order. Unclosed and stray tags are tolerated."""
     parser = _BlockParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     parser.finish()
     return parser.blocks
 

@@ -1,15 +1,23 @@
 """The corpus operators as functions of ``(spark, data_dir)``, with their production settings."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import personal_data, secret_scan
+from tallyhouse.llm.cotraining import cotrain_quality
+from tallyhouse.llm.decontamination import flag_contamination
+from tallyhouse.llm.fertility import BANDS, judge_fertility, measure_fertility
 from tallyhouse.llm.html_text import extract_main_text
 from tallyhouse.llm.language_id import fit_languages, identify_language
+from tallyhouse.llm.near_duplicates import near_duplicate_classes
 from tallyhouse.llm.packing import pack_pieces, tokenize_into_pieces
 from tallyhouse.llm.sharding import assign_shards
+from tallyhouse.llm.spans import pattern_spans, spans_as_text
 from tallyhouse.operators.partitioning import spread_scan
+from tallyhouse.scratch import materialize
 
 SHARDS = 16
 SEQUENCE_TOKENS = 4096
@@ -42,6 +50,61 @@ def is_held_out() -> Column:
     return remainder.eqNullSafe(1)
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the passwords, keys and random tokens in every document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = secret_scan.fit_secret_model(secret_scan.corpus_samples(docs))
+    return _span_report(secret_scan.find_secrets(docs, model), secret_scan.PATTERN_KINDS)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the contact details, account numbers and names in every document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = personal_data.fit_personal_data_model(personal_data.corpus_examples(docs))
+    return _span_report(personal_data.find_personal_data(docs, model), personal_data.PATTERN_KINDS)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document from its text and from its source, language and size."""
+    size = F.floor(2 * F.log2("n_chars"))
+    return cotrain_quality(
+        read_corpus_table(spark, data_dir, "documents"),
+        spark.read.parquet(f"{data_dir}/labels.parquet"),
+        metadata=["source", "lang", size],
+    )
+
+
+def fertility_verdicts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Reject the documents that are short, repetitive or unusual for tokenizers in their language."""
+    measured = measure_fertility(
+        read_corpus_table(spark, data_dir, "documents").select("doc_id", "lang", "text"),
+        vocabulary_file("piece_bpe_32k.model", tokenizer_dir),
+        vocabulary_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir),
+    )
+    judged = judge_fertility(materialize(measured.drop("text"), "fertility"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    outside = F.array_join("outside", ",").alias("outside")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "script", *BANDS, outside)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether it holds items of the benchmark, and which."""
+    flagged = flag_contamination(
+        read_corpus_table(spark, data_dir, "documents"),
+        spark.read.parquet(f"{data_dir}/benchmark.parquet"),
+    )
+    kept = (~F.col("contaminated")).alias("kept")
+    items = F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("items")
+    return flagged.select("doc_id", "contaminated", kept, "similarity", items)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least three quarters the same."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all documents, in the order of their ids, into 16 shards of nearly equal bytes."""
     return assign_shards(read_corpus_table(spark, data_dir, "documents"), SHARDS).select(
@@ -74,3 +137,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     predicted = identify_language(docs, fit_languages(docs.where(~is_held_out())))
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Count and digest the spans of the patterns, and write down all spans."""
+    spans = F.col("spans")
+    return found.select(
+        "doc_id",
+        *(F.size(pattern_spans(spans, kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(spans_as_text(pattern_spans(spans)), 256).alias("base_sha256"),
+        spans_as_text(spans).alias("spans"),
+    )
