@@ -65,8 +65,8 @@ def extract_main_text(
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """Return the main text of one page."""
-    blocks = split_blocks(html)
-    article = _declared_article([block for block in blocks if not _is_furniture(block)])
+    blocks = [block for block in split_blocks(html) if not _is_furniture(block)]
+    article = _declared_article(blocks)
     blocks = article or blocks
     densities = [_stop_density(block.text, rules.stop_words) for block in blocks]
     if max(densities, default=0) < rules.low_stop_density:
