@@ -41,7 +41,8 @@ class SemiCrf:
                 scores = self._scores(tokens.features(ends[:, first : first + _POSITIONS]))
                 for end in range(first, first + scores.shape[1]):
                     options = entering[:, end : end + MAX_TOKENS][:, ::-1] + scores[:, end - first]
-                    closing[:, end], lengths[:, end] = options.max(axis=1), options.argmax(axis=1) + 1
+                    closing[:, end] = options.max(axis=1)
+                    lengths[:, end] = options.argmax(axis=1) + 1
                     entering[:, end + MAX_TOKENS] = self._onward(closing[:, end]).max(axis=1)
             for row, sequence in enumerate(batch):
                 size = tokens.sizes[sequence]
@@ -51,7 +52,7 @@ class SemiCrf:
     def fit(
         self, tokens: Tokens, entities: Sequence[Sequence[Segment]], epochs: int, rate: float = 0.4
     ) -> None:
-        """Maximise the conditional likelihood of the given entities, with AdaGrad on small batches."""
+        """Maximise the conditional likelihood of the entities, with AdaGrad on small batches."""
         squares, shuffler = np.full_like(self.weights, 0.05), np.random.default_rng(0)
         filled = np.flatnonzero(tokens.sizes)
         for _ in range(epochs):
@@ -77,7 +78,8 @@ class SemiCrf:
         rows, which = np.unique(features[felt].ravel(), return_inverse=True)
         amounts = np.repeat(segments[felt], features.shape[-1], axis=0)
         slopes = np.column_stack([np.bincount(which, each, len(rows)) for each in amounts.T])
-        return np.append(rows, FEATURES + np.arange(len(transitions))), np.vstack([slopes, transitions])
+        rows = np.append(rows, FEATURES + np.arange(len(transitions)))
+        return rows, np.vstack([slopes, transitions])
 
     def _marginals(self, features: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Run forward-backward: each segment's probability, and the expected transitions."""
@@ -99,6 +101,7 @@ class SemiCrf:
             options = entering[:, end : end + MAX_TOKENS][:, ::-1] + scores[:, end]
             segments[:, end] = np.exp(options - closing[:, None, end]) * ending[:, None]
             starting[:, end : end + MAX_TOKENS] += segments[:, end, ::-1]
+        transitions[0] += starting[:, MAX_TOKENS - 1].sum(axis=0)
         return segments, transitions
 
     def _scores(self, features: np.ndarray) -> np.ndarray:
@@ -108,7 +111,7 @@ class SemiCrf:
         return scores
 
     def _tables(self, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return scores for entering a label at token ``i - MAX_TOKENS + 1``, and closing it at ``i``."""
+        """Return scores for entering a label at token i - MAX_TOKENS + 1, and closing it at i."""
         (sequences, steps), labels = ends.shape[:2], self.weights.shape[1]
         entering = np.full((sequences, steps + MAX_TOKENS, labels), _IMPOSSIBLE)
         entering[:, MAX_TOKENS - 1] = self.weights[FEATURES]
