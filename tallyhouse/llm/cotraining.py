@@ -123,7 +123,8 @@ def fit_logistic(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
     def loss(weights: np.ndarray) -> float:
         scores = inputs @ weights
-        return (np.logaddexp(0, scores) - targets * scores).sum() + ((weights - neutral) ** 2).sum() / 2
+        penalty = ((weights - neutral) ** 2).sum() / 2
+        return (np.logaddexp(0, scores) - targets * scores).sum() + penalty
 
     weights = np.zeros_like(neutral)
     for _ in range(30):
@@ -153,11 +154,15 @@ def _features(
 
 
 def _content_features(texts: pa.Array) -> list:
-    """Describe each text by binned shares of kinds of words and of repeats, and its common words."""
+    """Describe each text by binned shares of word kinds and repeats, and its commonest words."""
     words = Words(texts)
     sizes = words.ids.sizes()
     counts = [words.total(pc.match_substring_regex(words.vocabulary, kind)) for kind in _WORD_KINDS]
-    counts += [words.repeated(2), words.repeated(5), words.total(pc.utf8_length(words.vocabulary)) / 12]
+    counts += [
+        words.repeated(2),
+        words.repeated(5),
+        words.total(pc.utf8_length(words.vocabulary)) / 12,
+    ]
 
     pairs, firsts, uses = np.unique(
         words.ids.owners() << 32 | words.ids.values, return_index=True, return_counts=True

@@ -127,7 +127,9 @@ def _candidate_stretches(
     )
     positions = _shingled(docs, text, shingle_words, _digest(text).alias("digest"))
     positions = evaluate_once(positions, shingles=F.size("hashes"), hashes=padded)
-    positions = positions.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("shingles") - 1)))
+    positions = positions.withColumn(
+        "start", F.explode(F.sequence(F.lit(0), F.col("shingles") - 1))
+    )
     keys = [key for n in sizes for key in block_keys(F.col(f"fingerprint_{n}"), F.lit(n))]
     probes = with_window_fingerprints(positions, sizes).withColumn("key", F.explode(F.array(*keys)))
 

@@ -58,8 +58,9 @@ class Language:
     def _transitions(self) -> tuple[np.ndarray, np.ndarray, int]:
         """Expand the edges to a full table in which a failed match starts the next phrase.
 
-        Its first ``width`` rows mean "a phrase has just begun with this symbol", and the automaton's
-        states follow. Symbol 0 stands for every byte that the reference lacks, and 1 for padding.
+        Its first ``width`` rows mean "a phrase has just begun with this symbol", and the
+        automaton's states follow. Symbol 0 stands for every byte that the reference lacks, and 1
+        for padding.
         """
         symbols = np.frombuffer(self.symbols, np.uint8)
         sources, targets = (np.frombuffer(ends, "<i4") for ends in (self.sources, self.targets))
@@ -164,7 +165,7 @@ def phrase_counts(values: Sequence[bytes], languages: Sequence[Language]) -> np.
 
 
 def _automaton_edges(reference: bytes) -> list[tuple[int, int, int]]:
-    """Build the suffix automaton online (Blumer et al., 1985) and list (state, byte, next state)."""
+    """Build the suffix automaton (Blumer et al., 1985) and list (state, byte, next state)."""
     edges: list[dict[int, int]] = [{}]
     links, depths, last = [-1], [0], 0
 

@@ -62,7 +62,8 @@ def near_duplicate_classes(
 
         linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
         sketches = with_sketch(texts, shingle_words, banding).drop("text")
-        sketches = stored(sketches.withColumn("digest", F.when(linkable, F.col("digest"))), "sketches")
+        digest = F.when(linkable, F.col("digest"))
+        sketches = stored(sketches.withColumn("digest", digest), "sketches")
         nodes = stored(_distinct_sets(sketches), "nodes")
         members = stored(_shared_buckets(table_keys(nodes)), "buckets")
         candidates = stored(nodes.join(members.select("node").distinct(), "node"), "candidates")

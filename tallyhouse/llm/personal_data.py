@@ -70,8 +70,8 @@ def corpus_examples(
             yield pa.RecordBatch.from_pylist(made, schema)
 
     texts = docs.select(F.lit("").alias("label"), readable(text).alias("text"))
-    lots = docs.sparkSession.range(examples).groupBy((F.col("id") % sample_documents + 1).alias("rank"))
-    seeds = lots.agg(F.collect_list("id").alias("seeds"))
+    rank = (F.col("id") % sample_documents + 1).alias("rank")
+    seeds = docs.sparkSession.range(examples).groupBy(rank).agg(F.collect_list("id").alias("seeds"))
     sources = seeds.join(sample_texts(texts, sample_documents), "rank", "left")
     return sources.select("text", "seeds").mapInArrow(invent, _EXAMPLES)
 
@@ -81,8 +81,8 @@ def fit_personal_data_model(examples: DataFrame, shards: int = 3, epochs: int =
 
     Each of the ``shards`` trains a field in a task of its own, and their weights are averaged (Mann
     et al., 2009); use more shards for more examples. Spans of other kinds, longer than
-    ``MAX_TOKENS`` tokens or overlapping an earlier one are ignored. Without examples the model finds
-    nothing.
+    ``MAX_TOKENS`` tokens or overlapping an earlier one are ignored. Without examples the model
+    finds nothing.
     """
     labels = len(LEARNED_KINDS) + 1
 
@@ -136,7 +136,8 @@ def model_spans(texts: Sequence[str], model: SemiCrf) -> list[list[Span]]:
     regions = [(number, *ends) for number, value in enumerate(texts) for ends in _regions(value)]
     tokens = Tokens([texts[number][start:end] for number, start, end in regions])
     found: list[list[Span]] = [[] for _ in texts]
-    for (number, offset, _), base, segments in zip(regions, tokens.firsts, model.best_segments(tokens)):
+    decoded = zip(regions, tokens.firsts, model.best_segments(tokens), strict=True)
+    for (number, offset, _), base, segments in decoded:
         for first, length, label in segments:
             start, end = tokens.starts[base + first], tokens.ends[base + first + length - 1]
             kind = LEARNED_KINDS[label - 1]

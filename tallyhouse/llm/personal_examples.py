@@ -1,7 +1,7 @@
 """Invented personal data and look-alikes, planted in real text to make labelled examples.
 
-In the formats below, ``#`` is a digit, ``N`` a digit from 2 to 9, ``%`` a hexadecimal digit, ``^`` a
-capital letter, and a name in braces is filled in by ``_fill``.
+In the formats below, ``#`` is a digit, ``N`` a digit from 2 to 9, ``%`` a hexadecimal digit, ``^``
+a capital letter, and a name in braces is filled in by ``_fill``.
 """
 
 import re
@@ -17,9 +17,9 @@ _GIVEN_NAMES = """
     James Jane Jean Jennifer John José Juan Julia Laura Linda Lucas Maria Marie Mark Mary Michael
     Paul Peter Pierre Robert Sarah Sophie Stefan Susan Thomas William""".split()
 _SURNAMES = """
-    Becker Bernard Brown Davis Doe Dubois Fernández Fischer García González Johnson Jones López Martin
-    Martínez Meyer Miller Moreau Müller Petit Rodríguez Schmidt Schneider Smith Taylor Weber Williams
-    Wilson""".split()
+    Becker Bernard Brown Davis Doe Dubois Fernández Fischer García González Johnson Jones López
+    Martin Martínez Meyer Miller Moreau Müller Petit Rodríguez Schmidt Schneider Smith Taylor Weber
+    Williams Wilson""".split()
 _STREETS = "Ave Avenue Blvd Boulevard Court Drive Lane Rd Road St Street Way".split()
 
 # For each kind of entity: its formats, and words that often stand before it.
@@ -30,7 +30,8 @@ _ENTITIES = {
         "email|e-mail:|mail|write to|contact",
     ),
     "host": (
-        "{octet}.{octet}.{octet}.{octet}|2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%|fe80::%%%%:%%%:%%%%:%%%%",
+        "{octet}.{octet}.{octet}.{octet}"
+        "|2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%|fe80::%%%%:%%%:%%%%:%%%%",
         "from|IP|host|address",
     ),
     "account": (
@@ -57,10 +58,10 @@ _ENTITIES = {
 _DECOYS = """
     version #.#|v#.#.##|#.##.#|20##-0#-1#|1#/0#/20##|1#.0#.19##|1#:##|1#:##:##|$N#.##|N,###,###|19##
     |N# percent|page ###|order ########|no. #####|ISBN 978-#-###-#####-#|N##.N#N#.###.9##|@{word}
-    |###-###|19##-20##|{Word} {Word}|{Word} {Word} {Word}|{repeated}|The {Word} {Word}|{Word} {Word} #.#
-    |# ## ### # ##|#.#####|Chapter N#|N# {word}|{wrong_card}|N# January 20##|March 1#, 20##|{word} @ N
+    |###-###|19##-20##|{Word} {Word}|{Word} {Word} {Word}|The {Word} {Word}|{Word} {Word} #.#
+    |# ## ### # ##|#.#####|Chapter N#|N# {word}|{wrong_card}|N# January 20##|March 1#, 20##
     |New York|United States|{Word} Public License|#.#.#.#.#.#|{word}_N#|(19##)|N# {Word} {word}|[N#]
-    |{repeated}|{checksum}|{checksum}|at {word} at|{word} dot {word}"""
+    |{repeated}|{repeated}|{checksum}|{checksum}|{word} @ N|at {word} at|{word} dot {word}"""
 
 KINDS = tuple(_ENTITIES)
 
@@ -72,10 +73,11 @@ def passes_luhn(digits: str) -> bool:
 
 
 def plant(words: list[str], chance: Random) -> tuple[str, list[Span]]:
-    """Put one or two entities or look-alikes between the words, and return the text and its spans."""
+    """Put one or two entities or look-alikes between words, and return the text and its spans."""
     pieces = [(word, None) for word in words]
     plain = [word.lower() for word in words if word.isalpha()] or ["example"]
-    for place in sorted(chance.choices(range(len(words) + 1), k=chance.randint(1, 2)), reverse=True):
+    places = chance.choices(range(len(words) + 1), k=chance.randint(1, 2))
+    for place in sorted(places, reverse=True):
         pieces[place:place] = _insertion(plain, chance)
     text, spans = "", []
     for piece, kind in pieces:
@@ -123,7 +125,9 @@ def _fill(form: str, words: list[str], chance: Random) -> str:
         "{given}": lambda: chance.choice(_GIVEN_NAMES),
         "{surname}": lambda: chance.choice(_SURNAMES),
         "{street}": lambda: chance.choice(_STREETS),
-        "{user}": lambda: one_of("{word}", "{given}.{surname}", "{word}.##", "{given}_{word}#").lower(),
+        "{user}": lambda: one_of(
+            "{word}", "{given}.{surname}", "{word}.##", "{given}_{word}#"
+        ).lower(),
         "{top}": lambda: one_of("com", "org", "net", "de", "fr", "es", "edu"),
         "{domain}": lambda: one_of("{word}.{top}", "{word}#.{word}.{top}", "{word}-{word}.{top}"),
         "{octet}": lambda: str(chance.randrange(chance.choice([10, 256, 256]))),

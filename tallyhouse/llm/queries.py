@@ -77,7 +77,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def fertility_verdicts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Reject the documents that are short, repetitive or unusual for tokenizers in their language."""
+    """Reject the documents that are short, repetitive or tokenised unlike their language."""
     measured = measure_fertility(
         read_corpus_table(spark, data_dir, "documents").select("doc_id", "lang", "text"),
         vocabulary_file("piece_bpe_32k.model", tokenizer_dir),

@@ -72,15 +72,16 @@ class SecretModel:
 
 
 def fit_secret_model(samples: DataFrame) -> SecretModel:
-    """Train both models from rows of ``sample`` and ``is_secret``, of which there may be any number.
+    """Train both models from any number of rows of ``sample`` and ``is_secret``.
 
     Spark counts the trigrams, and the alphabet bounds what is collected. Other characters than
     those of tokens, and rows with a null, are ignored. Without samples the model finds nothing.
     """
     token = F.concat(F.lit("^^"), F.regexp_replace("sample", "[^A-Za-z0-9+/_-]", ""))
-    tokens = samples.dropna(subset=["sample", "is_secret"]).select("is_secret", token.alias("token"))
     counted = (
-        tokens.where(F.length("token") > 2)
+        samples.dropna(subset=["sample", "is_secret"])
+        .select("is_secret", token.alias("token"))
+        .where(F.length("token") > 2)
         .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("token") - 2)))
         .groupBy(F.col("is_secret").cast("int"), F.substring("token", "at", 3).alias("trigram"))
         .count()
@@ -98,8 +99,8 @@ def corpus_samples(
 ) -> DataFrame:
     """Derive labelled samples from a corpus, for those who have none of their own.
 
-    Up to ``phrases`` runs of three words are drawn from up to ``sample_documents`` texts. Written in
-    the usual naming styles they are identifiers, as are as many runs of common words of source
+    Up to ``phrases`` runs of three words are drawn from up to ``sample_documents`` texts. Written
+    in the usual naming styles they are identifiers, as are as many runs of common words of source
     code. Their hashes, written in the usual encodings of keys, are random strings.
     """
     texts = docs.select(F.lit("").alias("label"), readable(text).alias("text"))
@@ -109,7 +110,9 @@ def corpus_samples(
     prose = prose.orderBy(F.xxhash64("phrase")).limit(phrases)
     picks = (F.pmod(F.hash("id", F.lit(place)), F.lit(len(_CODE_WORDS))) for place in range(3))
     vocabulary = F.split(F.lit(" ".join(_CODE_WORDS)), " ")
-    code = docs.sparkSession.range(phrases).select(F.concat_ws(" ", *(vocabulary[n] for n in picks)))
+    code = docs.sparkSession.range(phrases).select(
+        F.concat_ws(" ", *(vocabulary[n] for n in picks))
+    )
     forms = [
         F.struct(form.alias("sample"), F.lit(is_secret).alias("is_secret"))
         for is_secret, spell in ((False, _naming_styles), (True, _key_encodings))
@@ -125,8 +128,8 @@ def find_secrets(
 
     The patterns are an assignment of at least 8 characters to a name like ``password``, an access
     key id, and at least 32 hexadecimal digits; their matches always stay, and may overlap. A token
-    of at least 16 characters that they do not cover is added as ``random`` if it scores ``min_bits``
-    per character. Plain numbers and tokens of very few distinct characters are not.
+    of at least 16 characters that they do not cover is added as ``random`` if it scores
+    ``min_bits`` per character. Plain numbers and tokens of very few distinct characters are not.
 
     A null or empty text has no spans and stays as it is. Long texts are searched to their end in
     linear time, repeated rows get equal answers, and an empty table gives no rows.
@@ -138,11 +141,11 @@ def find_secrets(
         return varied and model.bits_per_character(token) >= min_bits
 
     def scan(value: str) -> list[Span]:
-        assignments = (match for match in _ASSIGN.finditer(value) if len(match[2]) >= _SHORTEST_VALUE)
-        base, learned = [Span("assign", *match.span()) for match in assignments], []
+        assigned = (m.span() for m in _ASSIGN.finditer(value) if len(m[2]) >= _SHORTEST_VALUE)
+        base, learned = [Span("assign", *ends) for ends in assigned], []
         for token in _TOKEN.finditer(value):
             for kind, pattern in (("access", _ACCESS), ("hex", _HEX)):
-                base += [Span(kind, *match.span()) for match in pattern.finditer(value, *token.span())]
+                base += [Span(kind, *m.span()) for m in pattern.finditer(value, *token.span())]
             if is_random(token[1]):
                 learned.append(Span(LEARNED_KIND, *token.span(), learned=True))
         spans = with_additions(base, learned)
@@ -160,7 +163,8 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
         by_class = np.add.reduceat(by_class, np.cumsum(sizes) - sizes, axis)
     by_class = (by_class + sizes) / (by_class + sizes).sum(axis=2, keepdims=True) / sizes
     general = by_class[np.ix_(class_of, class_of, class_of)]
-    specific = (counts + _PRIOR_COUNT * general) / (counts.sum(axis=2, keepdims=True) + _PRIOR_COUNT)
+    seen = counts.sum(axis=2, keepdims=True)
+    specific = (counts + _PRIOR_COUNT * general) / (seen + _PRIOR_COUNT)
     return (1 - _CLASS_SHARE) * specific + _CLASS_SHARE * general
 
 

@@ -32,7 +32,9 @@ class Tokens:
     def __init__(self, texts: Sequence[str]) -> None:
         numbers, rows, sizes = {"": 0}, [(0, -1, -1)] * MAX_TOKENS, []
         for text in texts:
-            found = [(numbers.setdefault(m[0], len(numbers)), *m.span()) for m in TOKEN.finditer(text)]
+            found = [
+                (numbers.setdefault(m[0], len(numbers)), *m.span()) for m in TOKEN.finditer(text)
+            ]
             rows += [*found, (0, -1, -1)]
             sizes.append(len(found))
         self.sizes = np.array(sizes, np.int64)
@@ -62,9 +64,12 @@ class Tokens:
             "large": bounds_of(np.array([int(each[:4] or 0) > 255 for each in digits])[ids]),
             "repeats": bounds_of(word & (self._words == np.roll(self._words, 1))),
         }
-        values = np.frombuffer("".join(digits[n] for n in ids.tolist()).encode(), np.uint8) - ord("0")
+        all_digits = "".join(digits[number] for number in ids.tolist())
+        values = np.frombuffer(all_digits.encode(), np.uint8) - ord("0")
         odd, doubled = np.arange(len(values)) % 2, np.take(LUHN_DOUBLED, values)
-        self._luhn = np.array([bounds_of(np.where(odd == side, doubled, values)) for side in (0, 1)])
+        self._luhn = np.array(
+            [bounds_of(np.where(odd == side, doubled, values)) for side in (0, 1)]
+        )
 
     def positions(self, texts: np.ndarray) -> np.ndarray:
         """Return a row of token numbers per text. Shorter rows repeat their last one."""
