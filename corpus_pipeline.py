@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns that they were given, whatever those are called. An empty table passes
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
+the last return the columns that they were given, whatever those are called. An empty table passes
 through every stage as an empty table, and texts of any length are processed whole.
 """
 
@@ -62,7 +62,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return every piece of every document with its token ids and its place in a sequence."""
-    return pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
+    packed = pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES: list[tuple[str, Stage]] = [
