@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import Kernel, boxed, readable, unboxed, with_text_columns
-from tallyhouse.llm.words import PerText, WordEncoder, Words
+from tallyhouse.llm.tokenizing import WordTokens, packed_ids
+from tallyhouse.llm.words import PerText, Words
 from tallyhouse.operators.partitioning import broadcast_if_few
 from tallyhouse.scratch import materialize
 
@@ -64,7 +65,7 @@ BANDS = {
 def measure_fertility(
     docs: DataFrame, piece_model_file: str, byte_ranks_file: str, text: str = "text"
 ) -> DataFrame:
-    """Add counts and tokenizer measures of each whole text, in which ASCII white space splits words.
+    """Add counts and tokenizer measures of each whole text. ASCII white space splits words.
 
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
     that equal an earlier one) and ``n_repeat_words`` (words in a run of 8 that occurs twice).
@@ -78,20 +79,25 @@ def measure_fertility(
     equal answers, a tie between scripts goes to the one listed first, and an empty table gives no
     rows.
     """
-    piece_model, byte_ranks = Path(piece_model_file).read_bytes(), Path(byte_ranks_file).read_bytes()
+    piece_model = Path(piece_model_file).read_bytes()
+    byte_ranks = Path(byte_ranks_file).read_bytes()
 
     def prepare() -> Kernel:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         is_fallback = np.array([pieces.is_byte(piece) for piece in range(len(pieces))])
-        ranks = {b64decode(key): int(rank) for key, rank in map(bytes.split, byte_ranks.splitlines())}
-        bpe = tiktoken.Encoding("ranks", pat_str=_BPE_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        to_pieces = WordEncoder(lambda words: pieces.encode(words, num_threads=1))
-        to_tokens = WordEncoder(lambda words: (bpe.encode_ordinary(f" {word}") for word in words))
+        ranks = {
+            b64decode(key): int(rank) for key, rank in map(bytes.split, byte_ranks.splitlines())
+        }
+        bpe = tiktoken.Encoding(
+            "ranks", pat_str=_BPE_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
+        to_pieces = WordTokens(lambda word: packed_ids(pieces.encode(word, num_threads=1)))
+        to_tokens = WordTokens(lambda word: packed_ids(bpe.encode_ordinary(f" {word}")))
 
         def measure(texts: pa.Array) -> tuple:
             words = Words(texts)
             chars = words.total(pc.utf8_length(words.vocabulary))
-            piece_ids, token_ids = to_pieces(words), to_tokens(words)
+            piece_ids, token_ids = to_pieces.of_texts(words), to_tokens.of_texts(words)
             piece_counts = np.maximum(piece_ids.sizes(), 1)
             return (
                 words.ids.sizes(),
@@ -187,7 +193,9 @@ def _dominant_script(words: Words) -> np.ndarray:
     for script in SCRIPTS:
         counts.append(count(rf"\p{{{script}}}") if remaining.any() else remaining)
         remaining = np.maximum(remaining - counts[-1], 0)
-    return np.array([*SCRIPTS, OTHER_SCRIPT])[np.argmax([*counts, np.maximum(remaining, 0.5)], axis=0)]
+    # Half a word makes a text without letters "Other".
+    dominant = np.argmax([*counts, np.maximum(remaining, 0.5)], axis=0)
+    return np.array([*SCRIPTS, OTHER_SCRIPT])[dominant]
 
 
 def _relative_entropy(tokens: PerText) -> np.ndarray:

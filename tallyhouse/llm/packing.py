@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.columns import Kernel, boxed, unboxed, with_text_columns
-from tallyhouse.llm.words import WordEncoder, Words, packed_ids
+from tallyhouse.llm.tokenizing import encode_whole, packed_ids, word_tokens
+from tallyhouse.llm.words import Words
 from tallyhouse.operators.partitioning import broadcast_if_few
 from tallyhouse.scratch import materialize
 
@@ -52,18 +53,13 @@ def tokenize_into_pieces(
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def encode(texts: list[str]) -> Iterator[list[int]]:
-            for value in texts:
-                yield tokenizer.encode(value, add_special_tokens=False).ids
-
-        encoder = WordEncoder(encode)
+        table = word_tokens(tokenizer)
 
         def cut(texts: pa.Array) -> list:
             if by_word:
-                bodies = (ids.tobytes() for ids in encoder(Words(texts)).split())
+                bodies = (ids.tobytes() for ids in table.of_texts(Words(texts)).split())
             else:
-                bodies = map(packed_ids, encode(texts.to_pylist()))
+                bodies = (encode_whole(tokenizer, value) for value in texts.to_pylist())
             step, wholes = 4 * capacity, (body + packed_ids([end_id]) for body in bodies)
             return [[[ids[at : at + step] for at in range(0, len(ids), step)] for ids in wholes]]
 
@@ -108,14 +104,15 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Return one row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Return one row per sequence: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
