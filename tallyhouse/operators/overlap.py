@@ -3,6 +3,8 @@
 Both operators take *memberships*: distinct rows of ``set_id`` and ``member``, without nulls.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,10 @@ from tallyhouse.scratch import materialize
 TILE_SIZE = 256
 # A member of more sets than this is wide. So many of the widest are counted without pairing.
 WIDE_FROM = 500
-WIDE_MEMBERS = 12
+WIDE_MEMBERS = 1_024
+# Masks meet in blocks of about this many, a few rows at a time.
+MASK_BLOCK = 2_048
+_ROWS_AT_A_TIME = 128
 
 
 def strongest_partners(memberships: DataFrame, count: int, min_shared: int) -> DataFrame:
@@ -27,23 +32,24 @@ def strongest_partners(memberships: DataFrame, count: int, min_shared: int) -> D
     """
     memberships = materialize(memberships, "memberships")
     widths = memberships.groupBy("member").count().where(F.col("count") > WIDE_FROM)
-    wide = [row.member for row in widths.orderBy(F.desc("count"), "member").take(WIDE_MEMBERS)]
-    bits = (F.when(F.col("member") == member, 1 << index) for index, member in enumerate(wide))
-    sets = (
-        memberships.groupBy("set_id")
-        .agg(F.count("*").alias("size"), F.bit_or(F.coalesce(*bits, F.lit(0))).alias("mask"))
-        .where(F.col("size") >= min_shared)
-        .select("set_id", F.struct("set_id", "size", "mask").alias("item"))
+    wide = widths.orderBy(F.desc("count"), "member").limit(WIDE_MEMBERS).select("member").toArrow()
+    words = [f"mask_{index}" for index in range(len(wide) // 64 + 1)]
+    sets = materialize(
+        _with_masks(memberships, wide, words).where(F.col("size") >= min_shared), "sets"
+    )
+    sets = sets.select("set_id", F.struct("set_id", "size", *words).alias("item"))
+    narrow = balanced_join(
+        memberships.where(~F.col("member").isin(wide["member"].to_pylist())), sets, ["set_id"]
     )
-    narrow = balanced_join(memberships.where(~F.col("member").isin(wide)), sets, ["set_id"])
     meetings = _tiled_pairs(narrow.select(F.col("member").alias("group"), "item"))
     pair = "set_id", "partner", "sizes", "wide"
-    counted = _flat(meetings).groupBy(*pair).agg(F.count("*").alias("narrow"))
+    counted = _flat(meetings, words).groupBy(*pair).agg(F.count("*").alias("narrow"))
     mirrored = F.struct(F.col("partner").alias("set_id"), F.col("set_id").alias("partner"))
     both_ways = F.inline(F.array(F.struct("set_id", "partner"), mirrored))
     pairs = counted.select(both_ways, "sizes", "wide", "narrow")
     if len(wide) >= min_shared:
-        by_mask = _flat(_partners_by_mask(sets, count, min_shared)).withColumn("narrow", F.lit(0))
+        by_mask = _flat(_partners_by_mask(sets, words, count, min_shared), words)
+        by_mask = by_mask.withColumn("narrow", F.lit(0))
         pairs = pairs.unionByName(by_mask).groupBy(*pair).agg(F.max("narrow").alias("narrow"))
 
     shared = F.col("narrow") + F.col("wide")
@@ -53,36 +59,68 @@ def strongest_partners(memberships: DataFrame, count: int, min_shared: int) -> D
     return best.select("set_id", "rank", "partner", "shared", "jaccard")
 
 
-def _flat(pairs: DataFrame) -> DataFrame:
+def _with_masks(memberships: DataFrame, wide: pa.Table, words: list[str]) -> DataFrame:
+    """Give each set its ``size`` and a mask of its wide members, 64 to each of the ``words``."""
+    numbered = wide.append_column("bit", pa.array(range(len(wide)), pa.int32()))
+    bits = F.broadcast(memberships.sparkSession.createDataFrame(numbered))
+    masks = (
+        F.expr(f"bit_or(if(bit DIV 64 = {index}, shiftleft(1L, bit), 0L))").alias(word)
+        for index, word in enumerate(words)
+    )
+    return memberships.join(bits, "member", "left").groupBy("set_id").agg(
+        F.count("*").alias("size"), *masks
+    )
+
+
+def _flat(pairs: DataFrame, words: list[str]) -> DataFrame:
     """Reduce pairs of items to the few values that are worth shuffling."""
     return pairs.select(
         "a.set_id",
         F.col("b.set_id").alias("partner"),
         (F.col("a.size") + F.col("b.size")).alias("sizes"),
-        F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask"))).alias("wide"),
+        sum(F.expr(f"bit_count(a.{word} & b.{word})") for word in words).alias("wide"),
     )
 
 
-def _partners_by_mask(sets: DataFrame, count: int, min_shared: int) -> DataFrame:
+def _partners_by_mask(sets: DataFrame, words: list[str], count: int, min_shared: int) -> DataFrame:
     """Find the pairs ``a``, ``b`` that can reach the top through wide members alone.
 
-    Sets of one mask tie on those members, so only the first few of each mask can be needed. The
-    number of masks is at most 2 ** ``WIDE_MEMBERS``, whatever the size of the data.
+    Sets of one mask tie on those members, so only the first few of each mask can be needed. Blocks
+    of distinct masks meet blocks of those leaders, and only the best few of a meeting become rows.
+    A comparison there is a bit count, hundreds of times cheaper than making and counting a pair.
     """
-    masked = sets.select("item.mask", "set_id", "item").where(F.bit_count("mask") >= min_shared)
     # One more than asked for, as a set may find itself among them.
-    leaders = top_per_key(masked, ["mask"], ["set_id"], count + 1)
-    all_bits = F.sequence(F.lit(0), F.lit(WIDE_MEMBERS - 1))
-    set_bits = F.filter(all_bits, lambda index: F.bit_get("mask", index) == 1)
-    offers = (
-        leaders.where(F.col("rank") == 1)
-        .select("mask", F.explode(set_bits).alias("bit"))
-        .join(leaders.select(F.col("item").alias("b"), F.explode(set_bits).alias("bit")), "bit")
-        .groupBy("mask", "b")
-        .count()
+    wanted = count + 1
+
+    def best_offers(masks: pa.Table, leaders: pa.Table) -> pa.Table:
+        leaders = leaders.sort_by("set_id")
+        ours, theirs = (
+            [side[word].to_numpy().view(np.uint64) for word in words] for side in (masks, leaders)
+        )
+        kept, chosen = min(wanted, len(leaders)), [np.zeros(0, int)]
+        for first in range(0, len(masks) if kept else 0, _ROWS_AT_A_TIME):
+            rows = slice(first, first + _ROWS_AT_A_TIME)
+            shared = sum(
+                np.bitwise_count(a[rows, None] & b).astype(int) for a, b in zip(ours, theirs)
+            )
+            order = np.arange(len(leaders)) - shared * len(leaders)
+            chosen.append(np.argpartition(order, kept - 1)[:, :kept].ravel())
+        offered = masks.select(words).take(np.repeat(np.arange(len(masks)), kept))
+        return offered.append_column("b", leaders["item"].take(np.concatenate(chosen)))
+
+    masked = sets.select("item.*", "item").where(sum(map(F.bit_count, words)) >= min_shared)
+    leaders = materialize(top_per_key(masked, words, ["set_id"], wanted), "leaders")
+    blocks = leaders.count() // MASK_BLOCK + 1
+    dealt = leaders.withColumn("own", F.pmod(F.hash("set_id"), F.lit(blocks)))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asking = dealt.where("rank = 1").select("own", "other", *words).toDF("row", "column", *words)
+    meetings = asking.groupBy("row", "column").cogroup(dealt.groupBy("other", "own"))
+    offers = meetings.applyInArrow(
+        best_offers, leaders.select(*words, F.col("item").alias("b")).schema
     )
-    best = top_per_key(offers, ["mask"], [F.desc("count"), "b.set_id"], count + 1)
-    pairs = masked.join(F.broadcast(best), "mask").select(F.col("item").alias("a"), "b")
+    shared = sum(F.expr(f"bit_count({word} & b.{word})") for word in words)
+    best = top_per_key(offers, words, [shared.desc(), "b.set_id"], wanted)
+    pairs = balanced_join(masked, best, words).select(F.col("item").alias("a"), "b")
     return pairs.where(F.col("a") != F.col("b"))
 
 
@@ -161,11 +199,13 @@ def _tiled_pairs(rows: DataFrame) -> DataFrame:
     tiles = (
         balanced_join(rows, sizes, ["group"])
         .groupBy("group", "tiles", F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select("group", "tile", "other", "items")
     )
     mirrored = tiles.toDF("group", "other", "tile", "others")
-    meetings = tiles.join(mirrored, ["group", "tile", "other"])
-    pairs = meetings.select(F.explode("items").alias("a"), "others")
-    return pairs.select("a", F.explode("others").alias("b")).where(F.col("a") < F.col("b"))
+    meetings = tiles.where("tile <= other").join(mirrored, ["group", "tile", "other"])
+    firsts = meetings.select("tile", "other", "others", F.posexplode("items").alias("place", "x"))
+    later = F.expr("if(tile = other, slice(others, place + 2, size(others)), others)")
+    pairs = firsts.select("x", F.explode(later).alias("y"))
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
