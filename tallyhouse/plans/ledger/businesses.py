@@ -1,5 +1,8 @@
 """Resolving the banks' descriptions to the businesses behind them."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +14,27 @@ from tallyhouse.scratch import materialize
 # An optional processor's tag such as "PX *", then the name up to its first store number.
 _NAME_PART = r"\A\s*(?:\p{L}{1,6} ?\*)?\s*([0-9]*[^0-9#]*)"
 # Endings that are no part of a name: a web domain, words for the kind of payment, punctuation.
-_NAME_ENDINGS = (
-    r"(?<=.)\.(?:com|net|org|example)\b.*",
-    r"(?: (?:bill|dues|id|invoice|monthly plan|payroll|ref|wages))+\z",
-    r"[\s,&*.-]+\z",
-)
+_DOMAIN_ENDING = r"(?<=.)\.(?:com|net|org|example)\b.*"
+PAYMENT_WORDS = ("bill", "dues", "id", "invoice", "monthly plan", "payroll", "ref", "wages")
+_PUNCTUATION_ENDING = r"[\s,&*.-]+\z"
+# Letters that words often end in twice.
+_DOUBLED_AT_END = ("e", "f", "l", "n", "o", "s", "t", "z")
 # The one or two words that end a description after its store number.
 _TOWN_PART = r"[0-9] (\p{L}+(?: \p{L}+)?)\z"
 _MIN_NAMES_PER_TOWN = 3
 
 
-def resolve_businesses(entries: DataFrame, min_stem: int = 6) -> DataFrame:
+def resolve_businesses(
+    entries: DataFrame, min_stem: int = 6, payment_words: Sequence[str] = PAYMENT_WORDS
+) -> DataFrame:
     """Map each distinct description to the business behind it.
 
-    The processor's tag, the store number and the town are removed, and case, spacing and
-    punctuation are ignored. A name of at least ``min_stem`` characters that was cut off takes its
-    longest continuation, unless it could continue into two different businesses. Names that merely
-    look alike stay apart, as the waterworks of two similarly named towns must.
+    The processor's tag, the store number, the town and final ``payment_words`` are removed, and
+    case, spacing and punctuation are ignored. A name of at least ``min_stem`` characters counts as
+    cut off only if no store number ever follows it and a continuation of it is at least as
+    frequent. It then takes that name, unless it could continue into two different businesses. Names
+    that merely look alike stay apart, as the waterworks of two similarly named towns must; only a
+    last letter typed twice is corrected.
 
     Returns ``description``, its number of ``entries``, ``business_key`` and ``business_name``.
     The last two are null for a description that names nothing.
@@ -38,19 +45,21 @@ def resolve_businesses(entries: DataFrame, min_stem: int = 6) -> DataFrame:
         .groupBy("description")
         .agg(F.count("*").alias("entries"))
         .withColumn("name", F.trim(F.regexp_extract(text, _NAME_PART, 1)))
-        .withColumn("town", F.regexp_extract(text, _TOWN_PART, 1)),
+        .withColumn("town", F.regexp_extract(text, _TOWN_PART, 1))
+        .withColumn("numbered", F.regexp_extract(text, _NAME_PART, 0) != text),
         "descriptions",
     )
-    stem = F.regexp_replace("spelling", r"[^\p{L}\p{N}]", "")
-    names = _without_towns(described).withColumn("stem", stem).where(F.col("stem") != "")
-    names = materialize(names, "names")
-    # Of one stem's spellings, the longest has lost no space or punctuation.
-    fullest = F.max(F.struct(F.length("spelling"), "spelling"))["spelling"].alias("spelling")
-    businesses = _completed(names.groupBy("stem").agg(fullest), min_stem).select(
-        "stem",
-        F.col("full.stem").alias("business_key"),
-        _display_name(F.col("full.spelling")).alias("business_name"),
+    names = _without_towns(described).withColumn("stem", _stem(F.col("spelling")))
+    names = materialize(names.where(F.col("stem") != ""), "names")
+    stems = balanced_join(described, names, ["name"]).groupBy("stem").agg(
+        _without_endings(_fullest(), payment_words).alias("spelling"),
+        F.sum("entries").alias("entries"),
+        F.bool_or("numbered").alias("numbered"),
     )
+    keyed = _completed(materialize(stems, "stems"), min_stem)
+    keyed = materialize(keyed.withColumn("business_key", _stem(F.col("spelling"))), "keys")
+    titles = keyed.groupBy("business_key").agg(_display_name(_fullest()).alias("business_name"))
+    businesses = keyed.drop("spelling").join(titles.where("business_key != ''"), "business_key")
     resolved = balanced_join(described, names.join(businesses, "stem"), ["name"], "left")
     return resolved.select("description", "entries", "business_key", "business_name")
 
@@ -78,29 +87,58 @@ def _without_towns(described: DataFrame) -> DataFrame:
 
 
 def _completed(stems: DataFrame, min_stem: int) -> DataFrame:
-    """Add ``full``: the one complete name that a stem is the start of, or else the stem's own."""
-    own = F.struct("stem", "spelling")
+    """Return each ``stem`` with the ``spelling`` of the business that it stands for."""
     named = stems.withColumn("id", digest("stem"))
     starts = (
         named.where(F.length("stem") > min_stem)
         .withColumn("length", F.explode(F.sequence(F.lit(min_stem), F.length("stem") - 1)))
-        .withColumnRenamed("id", "longer")
+        .select(F.struct("id", "stem", "spelling", "entries").alias("longer"), "stem", "length")
     )
     starts = evaluate_once(starts, id=digest(F.left("stem", "length"))).select("id", "longer")
-    cut_off = balanced_join(starts, named, ["id"], "left_semi")
+    continued = balanced_join(starts, named, ["id"])
+
+    last_letter, surplus = F.right("stem", F.lit(1)), F.col("longer.entries") - F.col("entries")
+    mistyped = (F.col("longer.stem") == F.concat("stem", last_letter)) & (
+        (surplus < 0) | ((surplus == 0) & ~last_letter.isin(*_DOUBLED_AT_END))
+    )
+    continued = materialize(continued.withColumn("mistyped", mistyped), "continued")
+    typos = continued.where("mistyped").select("longer.id", "spelling")
+    cut_off = continued.where(~F.col("numbered") & ~F.col("mistyped") & (surplus >= 0)).select("id")
+    incomplete = cut_off.union(typos.select("id")).toDF("other")
     completions = (
-        cut_off.join(cut_off.select(F.col("id").alias("longer")).distinct(), "longer", "left_anti")
+        continued.join(cut_off, "id", "left_semi")
+        .join(incomplete, F.col("longer.id") == F.col("other"), "left_anti")
+        .select("id", "longer.spelling")
         .groupBy("id")
-        .agg(F.min("longer").alias("longer"), F.count("*").alias("choices"))
+        .agg(
+            _fullest().alias("spelling"),
+            F.count_distinct(_stem(F.col("spelling"))).alias("choices"),
+        )
         .where(F.col("choices") == 1)
-        .join(named.select("id", own).toDF("longer", "full"), "longer")
     )
-    return named.join(completions, "id", "left").withColumn("full", F.coalesce("full", own))
+    better = completions.drop("choices").union(typos).groupBy("id").agg(_fullest().alias("better"))
+    return named.join(better, "id", "left").select(
+        "stem", F.coalesce("better", "spelling").alias("spelling")
+    )
 
 
-def _display_name(spelling: Column) -> Column:
-    for ending in _NAME_ENDINGS:
+def _stem(spelling: Column) -> Column:
+    return F.regexp_replace(spelling, r"[^\p{L}\p{N}]", "")
+
+
+def _fullest() -> Column:
+    """Aggregate spellings of one stem to the longest, which has lost no space or punctuation."""
+    return F.max(F.struct(F.length("spelling"), "spelling"))["spelling"]
+
+
+def _without_endings(spelling: Column, payment_words: Sequence[str]) -> Column:
+    words = "|".join(re.escape(word.lower()) for word in payment_words)
+    for ending in (_DOMAIN_ENDING, rf"(?: (?:{words}))+\z", _PUNCTUATION_ENDING):
         spelling = F.regexp_replace(spelling, ending, "")
+    return spelling
+
+
+def _display_name(spelling: Column) -> Column:
     # ``initcap`` starts words only at spaces, so text after a quote or hyphen is handled apart.
     parts = F.split(spelling, r'(?<=["(-])')
     return F.array_join(F.transform(parts, lambda part: F.initcap(part)), "")

@@ -1,24 +1,32 @@
-"""Recommending artists from the order in which other listeners discovered theirs.
+"""Recommending artists from latent factors of all listeners' histories.
 
-Two artists are related if listeners tend to discover them within a few steps of each other. Each
-discovery is compared with a fixed number of neighbours, so the work grows with the number of
-discoveries and not with its square, even for a listener who has played everything.
+Implicit alternating least squares (Hu, Koren and Volinsky, 2008) learns from every pair of listener
+and artist. Its cost grows with the number of those pairs and not with its square, so no history and
+no list of related artists has to be cut short.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import floor_time
 from tallyhouse.operators.partitioning import balanced_join
 from tallyhouse.operators.ranking import top_per_key
 from tallyhouse.operators.sequences import with_position
+from tallyhouse.operators.shaping import union_by_name
 from tallyhouse.plans.listening.items import plays_of
 from tallyhouse.scratch import materialize
 
+# The factors of so many artists are sent to the executors at a time.
+ARTISTS_PER_PASS = 250_000
+
 _KNOWN = ["listener_id", "artist_id"]
+_PAIRS_PER_BLOCK = 2_000_000
+_NUMBERING_BLOCKS = 4_096
 
 
 def discoveries_of(pages: DataFrame) -> DataFrame:
@@ -42,76 +50,78 @@ def hold_out_latest(discoveries: DataFrame, min_artists: int = 5) -> tuple[DataF
 
 @dataclass(frozen=True)
 class Recommender:
-    """An item-to-item model.
+    """A model with ``factors`` numbers per listener and artist.
 
-    Discoveries up to ``reach`` steps apart count as related, and each artist keeps its
-    ``neighbours`` strongest relations. ``novelty``, from 0 to 1, holds back artists that everybody
-    plays anyway.
+    ``confidence`` weighs a played artist against one that a listener has not played.
     """
 
-    reach: int = 5
-    neighbours: int = 40
-    novelty: float = 0.25
+    factors: int = 16
+    confidence: float = 3.0
+    regularization: float = 0.1
+    iterations: int = 8
 
     def recommend(
         self, discoveries: DataFrame, listeners: DataFrame | None = None, count: int = 10
     ) -> DataFrame:
-        """Rank up to ``count`` new artists for each of ``listeners``, by default for everyone.
-
-        Where the relations offer too few, the most widely played artists fill the list.
-        """
-        block = floor_time("found_at", timedelta(days=1))
-        numbered = with_position(discoveries, ["listener_id"], ["found_at", "artist_id"], block)
-        known = materialize(numbered.drop("found_at"), "known")
-        audiences = known.groupBy("artist_id").agg(F.count("*").alias("audience"))
-        listeners = (known if listeners is None else listeners).select("listener_id").distinct()
-        wanted = balanced_join(known, listeners, ["listener_id"], "left_semi")
-
-        def best_new(offers: DataFrame) -> DataFrame:
-            scored = offers.groupBy(*_KNOWN).agg(F.sum("score").alias("score"))
-            new = scored.join(known, _KNOWN, "left_anti")
-            return top_per_key(new, ["listener_id"], [F.desc("score"), "artist_id"], count)
-
-        votes = balanced_join(wanted, self._relations(known, audiences), ["artist_id"])
-        related = materialize(best_new(votes.withColumn("artist_id", F.col("related"))), "related")
-        short = listeners.join(related.where(F.col("rank") == count), "listener_id", "left_anti")
-        if not short.isEmpty():
-            fillers = _popular_offers(known, audiences, short, count)
-            related = best_new(related.drop("rank").unionByName(fillers))
-        return related.select("listener_id", "rank", "artist_id")
-
-    def _relations(self, known: DataFrame, audiences: DataFrame) -> DataFrame:
-        """Return ``artist_id``, ``related`` and a positive whole ``score``."""
-        ahead = F.sequence(F.col("position") + 1, F.col("position") + self.reach)
-        earlier = known.select("listener_id", F.explode(ahead).alias("position"), "artist_id")
-        later = known.withColumnRenamed("artist_id", "related")
-        swapped = F.struct(F.col("related").alias("artist_id"), F.col("artist_id").alias("related"))
-        counts = (
-            earlier.join(later, ["listener_id", "position"])
-            .select(F.inline(F.array(F.struct("artist_id", "related"), swapped)))
-            .groupBy("artist_id", "related")
-            .count()
+        """Rank ``count`` new artists, or all if fewer, for ``listeners`` or for everyone."""
+        pairs = materialize(discoveries.select(*_KNOWN), "pairs")
+        users, items = _numbered(pairs, "listener_id", "user"), _numbered(
+            pairs, "artist_id", "item"
         )
-        counts = balanced_join(counts, audiences, ["artist_id"])
-        counts = balanced_join(counts, audiences.toDF("related", "their_audience"), ["related"])
-        damping = F.pow("audience", 1 - self.novelty) * F.pow("their_audience", self.novelty)
-        # Whole numbers add up the same in any order, so ties break the same way on every run.
-        scored = counts.withColumn("score", F.ceil(F.col("count") / damping * 1e9))
-        order = [F.desc("score"), "related"]
-        strongest = top_per_key(scored, ["artist_id"], order, self.neighbours)
-        return strongest.select("artist_id", "related", "score")
-
-
-def _popular_offers(
-    known: DataFrame, audiences: DataFrame, listeners: DataFrame, count: int
-) -> DataFrame:
-    """Offer each listener enough of the most widely played artists that ``count`` are new.
+        known = balanced_join(balanced_join(pairs, users, ["listener_id"]), items, ["artist_id"])
+        known = materialize(known.select("user", "item", F.lit(1.0).alias("rating")), "known")
+        size = known.count()
+        if not size:
+            return pairs.select("listener_id", F.lit(1).alias("rank"), "artist_id")
+
+        learner = ALS(
+            rank=self.factors,
+            alpha=self.confidence,
+            regParam=self.regularization,
+            maxIter=self.iterations,
+            implicitPrefs=True,
+            seed=0,
+        )
+        model = learner.setNumBlocks(size // _PAIRS_PER_BLOCK + 1).fit(known)
+        if listeners is not None:
+            users = users.join(listeners, "listener_id", "left_semi")
+        tastes = users.join(model.userFactors.toDF("user", "taste"), "user")
+        offers = union_by_name(
+            materialize(_best_new(tastes, known, model.itemFactors, first, count), "offers")
+            for first in range(0, items.count(), ARTISTS_PER_PASS)
+        )
+        best = top_per_key(offers, ["listener_id"], [F.desc("score"), "item"], count)
+        return balanced_join(best, items, ["item"]).select("listener_id", "rank", "artist_id")
 
-    The scores are negative, so these rank below every related artist.
-    """
-    tier = F.struct(-F.col("audience"), F.pmod(F.xxhash64("artist_id"), F.lit(64)))
-    charts = with_position(audiences, [], ["artist_id"], tier)
-    sizes = listeners.join(known.groupBy("listener_id").count(), "listener_id", "left").fillna(0)
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("position")
-    offers = balanced_join(sizes.select("listener_id", places), charts, ["position"])
-    return offers.select(*_KNOWN, (-F.col("position")).alias("score"))
+
+def _numbered(pairs: DataFrame, column: str, name: str) -> DataFrame:
+    """Number a column's distinct values from 0, as the learner needs."""
+    block = F.pmod(F.xxhash64(column), F.lit(_NUMBERING_BLOCKS))
+    placed = with_position(pairs.select(column).distinct(), [], [column], block)
+    return materialize(placed.select(column, (F.col("position") - 1).cast("int").alias(name)), name)
+
+
+def _best_new(
+    tastes: DataFrame, known: DataFrame, factors: DataFrame, first: int, count: int
+) -> DataFrame:
+    """Score one pass of artists, from number ``first``, and keep each listener's best new ones."""
+    last = first + ARTISTS_PER_PASS - 1
+    table = factors.where(F.col("id").between(first, last)).toArrow().sort_by("id")
+    artists = table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+
+    def best(taste: list[float], played: list[int] | None) -> Iterator[tuple[int, float]]:
+        scores = artists @ np.array(taste, np.float32)
+        scores[np.array(played or [], int) - first] = -np.inf
+        for place in np.argpartition(-scores, min(count, len(scores)) - 1)[:count]:
+            if scores[place] > -np.inf:
+                yield first + int(place), float(scores[place])
+
+    @F.arrow_udf("ARRAY<STRUCT<item: INT, score: DOUBLE>>")
+    def offers(taste: pa.Array, played: pa.Array) -> pa.Array:
+        found = [list(best(*listener)) for listener in zip(taste.to_pylist(), played.to_pylist())]
+        return pa.array(found, pa.list_(pa.struct({"item": pa.int32(), "score": pa.float64()})))
+
+    # A listener's list here is no longer than one pass of artists.
+    played = known.where(F.col("item").between(first, last)).groupBy("user")
+    listed = tastes.join(played.agg(F.collect_list("item").alias("played")), "user", "left")
+    return listed.select("listener_id", F.inline(offers("taste", "played")))

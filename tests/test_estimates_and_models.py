@@ -16,6 +16,7 @@ from tallyhouse.plans.ledger.businesses import resolve_businesses
 from tallyhouse.plans.ledger.entries import charges_of
 from tallyhouse.plans.ledger.learning import CategoryModel
 from tallyhouse.plans.listening import queries as listening
+from tallyhouse.plans.listening import recommend
 from tallyhouse.plans.listening.recommend import Recommender
 from tallyhouse.sources.datasets import SCHEMAS
 from tests.comparison import assert_same_rows, run_in_duckdb
@@ -115,7 +116,9 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, request, fo
     assert hits >= lift * popular_hits
 
 
-def test_everyone_gets_recommendations_from_the_whole_history(spark):
+@pytest.mark.parametrize("artists_per_pass", [2, 100])
+def test_everyone_gets_recommendations_from_the_whole_history(spark, monkeypatch, artists_per_pass):
+    monkeypatch.setattr(recommend, "ARTISTS_PER_PASS", artists_per_pass)
     histories = {1: "ab", 2: "ab", 3: "a", 4: "z", 5: "z", 6: "z"}
     found = [(who, name, utc(2022, 1, 1)) for who in histories for name in histories[who]]
     schema = "listener_id INT, artist_id STRING, found_at TIMESTAMP"
@@ -234,6 +237,23 @@ def test_spellings_of_one_business_resolve_to_one_name(spark):
     )
 
 
+def test_a_name_is_completed_only_on_evidence_of_a_cut(spark):
+    cases = [
+        ("CORNER CAFE #12", 50, "cornercafe", "Corner Cafe"),
+        ("CORNER CAFETERIA #3", 1, "cornercafeteria", "Corner Cafeteria"),
+        ("PIER BAR #1", 1, "pierbar", "Pier Bar"),
+        ("PIER BARBER", 9, "pierbarber", "Pier Barber"),
+        ("HARBOUR BAKERY", 20, "harbourbakery", "Harbour Bakery"),
+        ("HARBOUR BAKERYY", 1, "harbourbakery", "Harbour Bakery"),
+        ("HARBOUR BAK", 2, "harbourbakery", "Harbour Bakery"),
+        ("ACME LTD WAGES ID 1", 1, "acmeltd", "Acme Ltd"),
+        ("ACME LTD INVOICE 2", 1, "acmeltd", "Acme Ltd"),
+        ("ACME LTD WAG", 1, "acmeltd", "Acme Ltd"),
+    ]
+    texts = [(text,) for text, count, _, _ in cases for _ in range(count)]
+    assert_rows(resolve_businesses(spark.createDataFrame(texts, "description STRING")), cases)
+
+
 def test_every_description_is_resolved_once(spark, data_dir):
     statement = """
         SELECT description, count(*) FROM staged_transactions
