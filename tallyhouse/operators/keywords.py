@@ -1,8 +1,8 @@
 """Finding which of many keywords a text contains."""
 
 from collections.abc import Mapping, Sequence
-from importlib.util import find_spec
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ def keyword_hits(text: Column, tags: Mapping[str, Sequence[int]]) -> Column:
     """Return the tags of all keywords that occur in the text, each once and in no fixed order.
 
     ``tags`` maps non-empty keywords to the numbers that stand for them. Null text has no hits.
-    Long lists use an Aho-Corasick automaton if ``pyahocorasick`` is installed.
+    Long lists use an Aho-Corasick automaton.
     """
-    if len(tags) >= AUTOMATON_FROM and find_spec("ahocorasick"):
+    if len(tags) >= AUTOMATON_FROM:
         return hits_by_automaton(text, tags)
     return hits_by_search(text, tags)
 
@@ -34,8 +34,6 @@ def hits_by_search(text: Column, tags: Mapping[str, Sequence[int]]) -> Column:
 
 def hits_by_automaton(text: Column, tags: Mapping[str, Sequence[int]]) -> Column:
     """Scan each distinct text of an Arrow batch once, however many keywords there are."""
-    import ahocorasick
-
     automaton = ahocorasick.Automaton()
     for keyword, its_tags in tags.items():
         automaton.add_word(keyword, its_tags)
