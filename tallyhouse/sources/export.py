@@ -4,6 +4,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from tallyhouse.functions.clock import utc_text
@@ -17,7 +18,12 @@ _DIALECT = {
 }
 # About as many rows as a spreadsheet can open.
 ROWS_PER_FILE = 1_000_000
-_EXPORT_FILE = re.compile(r"\.?(part-[0-9]+-[0-9a-f-]+\.csv|_SUCCESS|_temporary)(\.crc)?")
+# The files lie in this one partition of the export's folder, which Spark can replace as a whole.
+_EDITION, _CURRENT = "edition", "current"
+_EXPORT_ENTRY = re.compile(
+    rf"{_EDITION}={_CURRENT}|\.spark-staging-[0-9a-f-]+"
+    r"|\.?(part-[0-9]+-[0-9a-f.-]+\.csv|_SUCCESS|_temporary)(\.crc)?"
+)
 
 
 def for_export(rows: DataFrame) -> DataFrame:
@@ -29,13 +35,22 @@ def for_export(rows: DataFrame) -> DataFrame:
 def write_export(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the export in a folder, and return a scan of the new one.
 
-    A folder that holds anything other than an earlier export is refused, so a mistyped target
-    cannot cost any data.
+    The files are written beside the earlier ones, and take their place in the subfolder
+    ``edition=current`` only when all are complete. So a failed write leaves the earlier export as
+    it was. A folder that holds anything else is refused, so a mistyped target cannot cost any data.
     """
-    spark, exported = rows.sparkSession, for_export(rows)
-    _require_export_folder(spark, folder)
-    writer = exported.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    spark, exported, current = rows.sparkSession, for_export(rows), _current(folder)
+    earlier = _names_in(spark, current)
+    beside = _names_in(spark, folder)
+    for name in sorted(beside | earlier):
+        if not _EXPORT_ENTRY.fullmatch(name) or (name in beside and name.endswith(".csv")):
+            raise FileExistsError(f"{folder} is not an export folder: it holds {name!r}.")
+    writer = exported.select("*", F.lit(_CURRENT).alias(_EDITION)).write.partitionBy(_EDITION)
+    writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="dynamic")
     writer.csv(folder, mode="overwrite")
+    if _names_in(spark, current) == earlier:
+        # Without rows Spark has no partition to put in place.
+        exported.limit(0).write.options(**_DIALECT).csv(current, mode="overwrite")
     return read_export(spark, folder, exported.schema)
 
 
@@ -43,13 +58,15 @@ def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> D
     """Scan an export. An empty field is null, and ``""`` is the empty text."""
     # Spark also reads its null marker as null when that is quoted, so it must be unlike any value.
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.schema(schema).csv(folder)
+    return reader.schema(schema).csv(_current(folder))
+
 
+def _current(folder: str) -> str:
+    return f"{folder.rstrip('/')}/{_EDITION}={_CURRENT}"
 
-def _require_export_folder(spark: SparkSession, folder: str) -> None:
+
+def _names_in(spark: SparkSession, folder: str) -> set[str]:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in file_system.listStatus(path) if file_system.exists(path) else ():
-        name = status.getPath().getName()
-        if not _EXPORT_FILE.fullmatch(name):
-            raise FileExistsError(f"{folder} is not an export folder: it holds {name!r}.")
+    found = file_system.listStatus(path) if file_system.exists(path) else ()
+    return {status.getPath().getName() for status in found}

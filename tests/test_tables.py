@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import incremental
 from tallyhouse.scratch import materialize, release_scratch
 from tallyhouse.session import session_settings
-from tallyhouse.sources.export import write_export
+from tallyhouse.sources.export import read_export, write_export
 from tallyhouse.sources.tables import Table, TableExistsError
 from tests.support import Interrupted, assert_rows, interrupt, plan_of, utc
 
@@ -144,3 +144,14 @@ def test_scratch_data_lives_in_its_own_subfolder_of_the_shared_one(spark, tmp_pa
         assert all(str(tmp_path) in path for path in stored.inputFiles())
         release_scratch(spark)
     assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
+
+
+def test_a_failed_export_leaves_the_earlier_one_and_an_empty_one_replaces_it(spark, tmp_path):
+    write_export(spark.range(3), str(tmp_path))
+    failing = spark.range(9).select(
+        F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("made-up fault"))
+    )
+    with pytest.raises(Exception, match="made-up fault"):
+        write_export(failing.toDF("id"), str(tmp_path))
+    assert_rows(read_export(spark, str(tmp_path), "id BIGINT"), [(0,), (1,), (2,)])
+    assert write_export(spark.range(0), str(tmp_path)).isEmpty()
