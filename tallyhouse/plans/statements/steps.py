@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import shaping
 from tallyhouse.plans.statements.inputs import statement_lines
-from tallyhouse.sources.statements import (
-    LAYOUTS,
-    NO_BANK_CATEGORY,
-    PREAMBLE,
-    REQUIRED_FIELDS,
-    Layout,
-    entries_of,
-)
+from tallyhouse.sources.statements import LAYOUTS, PREAMBLE, REQUIRED_FIELDS, Layout, entries_of
 
 _PLACE = ("file_id", "line_no")
 
@@ -31,9 +24,12 @@ def scan_csv_skip_preamble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_default_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give entries without a bank category a placeholder, so that dropping nulls keeps them."""
-    entries = _entries(statement_lines(spark, data_dir), PREAMBLE, REQUIRED_FIELDS)
-    return shaping.with_defaults(entries, bank_category=NO_BANK_CATEGORY)
+    """Give entries without a bank category a placeholder, so that dropping nulls keeps them.
+
+    That is every entry of a layout which has no such column. Card entries keep their own.
+    """
+    fields = [*REQUIRED_FIELDS, "bank_category"]
+    return entries_of(statement_lines(spark, data_dir), fields).select(*_PLACE, *fields)
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,21 @@
 
 A poller lands them as JSON Lines, one envelope per answer with the body untouched in
 ``json_text``. Many answers share a file, and a broken body cannot damage its neighbours.
+
+Answers may also be saved bare, one to a file. The path then says what the envelope would:
+``listener_id=7/20220701T090500.120000Z_123.json`` is page 123, fetched at that UTC time.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import utc_text
 from tallyhouse.functions.nested import parse_json_object
 from tallyhouse.operators.shaping import evaluate_once
+from tallyhouse.sources.listing import file_paths, refuse_hidden_files
+from tallyhouse.sources.text_files import list_files
 
 RESPONSE_SCHEMA = "page_id BIGINT, listener_id BIGINT, fetched_at TIMESTAMP, json_text STRING"
 
@@ -20,6 +28,10 @@ ENVELOPE_OPTIONS = {
     "maxStringLen": str(2**31 - 1),
 }
 
+_BARE_PATH = (
+    r"/listener_id=(-?[0-9]+)/(?:.*/)?([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?Z)_(-?[0-9]+)\.json\z"
+)
+
 
 def items_type(urls: str = "MAP<STRING, STRING>") -> str:
     """Declare the parts of an answer's ``items`` that the jobs read."""
@@ -40,9 +52,37 @@ def land_responses(responses: DataFrame, folder: str) -> None:
     )
 
 
-def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Scan the answers in a landing folder."""
-    return spark.read.schema(RESPONSE_SCHEMA).options(**ENVELOPE_OPTIONS).json(folder)
+def read_responses(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Scan the answers in a landing folder, or in some of its files."""
+    return require_envelopes(
+        spark.read.schema(RESPONSE_SCHEMA).options(**ENVELOPE_OPTIONS).json(paths)
+    )
+
+
+def require_envelopes(responses: DataFrame) -> DataFrame:
+    """Make a line without an envelope fail the job, where it would otherwise just add nothing."""
+    whole = F.isnotnull("page_id") & F.isnotnull("listener_id") & F.isnotnull("fetched_at")
+    complaint = "A line lacks page_id, listener_id or fetched_at. Is it a bare answer?"
+    return responses.where(F.assert_true(whole, complaint).isNull())
+
+
+def bare_answer_name() -> Column:
+    """Return the name under which to save an answer in its listener's folder."""
+    fetched = F.translate(utc_text("fetched_at"), " -:", "T")
+    return F.concat(fetched, F.lit("Z_"), "page_id", F.lit(".json"))
+
+
+def list_bare_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the path and the ids of every file. One whose path does not state them is an error."""
+    refuse_hidden_files(spark, folder)
+    return file_paths(spark, folder).select("file_path", *_ids_in_path())
+
+
+def read_bare_answers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Scan files that each hold one answer, on any number of lines. Empty files give no row."""
+    if not paths:
+        return spark.createDataFrame([], RESPONSE_SCHEMA)
+    return list_files(spark, paths).select(*_ids_in_path(), F.col("file_text").alias("json_text"))
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -56,3 +96,15 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         F.col("_answer.items").alias("play_items"),
         F.col("_answer").isNotNull().alias("readable"),
     )
+
+
+def _ids_in_path() -> list[Column]:
+    listener, fetched, page = (F.regexp_extract("file_path", _BARE_PATH, n) for n in (1, 2, 3))
+    spelled = F.regexp_replace(fetched, r"\A(....)(..)(..T..)(..)", "$1-$2-$3:$4:")
+    ids = {
+        "page_id": page.try_cast("bigint"),
+        "listener_id": listener.try_cast("bigint"),
+        "fetched_at": spelled.try_cast("timestamp"),
+    }
+    complaint = F.concat("file_path", F.lit(" is not like listener_id=7/20220701T090500Z_123.json"))
+    return [F.coalesce(value, F.raise_error(complaint)).alias(name) for name, value in ids.items()]

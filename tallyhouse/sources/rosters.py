@@ -12,7 +12,10 @@ CONTACT_FIELDS = ("first_name", "last_name", "email", "phone1", "zip")
 
 
 def read_rosters(spark: SparkSession, folder: str) -> DataFrame:
-    """Return one row per contact in a folder. Subfolders ``roster_id=<n>`` name the lists."""
+    """Return one row per contact in a folder.
+
+    Subfolders ``roster_id=<n>`` name the lists. Any other file is numbered by a hash of its path.
+    """
 
     def describe(heads: DataFrame) -> DataFrame:
         return _locate_fields(heads).withColumn("roster_id", text_files.path_number("roster_id"))

@@ -1,8 +1,9 @@
 """Bank exports in several CSV layouts, each file read by its own name and header.
 
 Files come from a folder, or from a table with ``file_name`` and ``file_text``. In a folder, the
-subfolders ``owner_id=<n>``, ``account_id=<n>`` and ``file_id=<n>`` say whose file it is. A number
-that the path does not state is 0, so one person's plain download folder works too.
+subfolders ``owner_id=<n>``, ``account_id=<n>`` and ``file_id=<n>`` say whose file it is. An owner
+or account that the path does not state is 0, and such a file is numbered by a hash of its path, so
+one person's plain download folder works too.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -138,10 +139,8 @@ def read_lines(
     spark: SparkSession, paths: str | Sequence[str], layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
     """Return every line of the statements in or below ``paths``, like ``lines_of``."""
-    ids = {
-        name: F.coalesce(text_files.path_number(name), F.lit(0))
-        for name in ("owner_id", "account_id", "file_id")
-    }
+    ids = {name: text_files.path_number(name, F.lit(0)) for name in ("owner_id", "account_id")}
+    ids["file_id"] = text_files.path_number("file_id")
 
     def describe(heads: DataFrame) -> DataFrame:
         return evaluate_once(_detect(heads, layouts).drop("header"), **ids)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.partitioning import balanced_join, estimated_bytes, spread_if_small
 from tallyhouse.operators.shaping import evaluate_once
 from tallyhouse.scratch import materialize
-from tallyhouse.session import core_count, listing_settings, session_settings
+from tallyhouse.session import core_count
+from tallyhouse.sources.listing import escape_glob, refuse_hidden_files, scan_files
 
 Describe = Callable[[DataFrame], DataFrame]
 
@@ -71,39 +72,38 @@ def read_lines(
         return lines
     if len(large) <= _MAX_NAMED_FILES:
         paths = [escape_glob(unquote(row.file_path)) for row in large]
-    text = _scan(spark, paths, name_glob, format="text", lineSep="\n")
+    text = scan_files(spark, paths, name_glob, format="text", lineSep="\n")
     return lines.unionByName(_large_file_lines(text, describe, head_lines))
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str], name_glob: str = "*") -> DataFrame:
     """Return one row per non-empty file whose name fits. Its text is read only if it is used.
 
-    As everywhere in Spark, names that start with ``.`` or ``_`` are hidden, and so are Hadoop's
-    unfinished copies, which end in ``._COPYING_``.
+    ``paths`` is a folder, or a list of files found earlier. A file in the folder that Spark would
+    skip, because a name starts with ``.`` or ``_``, is an error.
     """
-    return _scan(spark, paths, name_glob, format="binaryFile").select(
+    if isinstance(paths, str):
+        refuse_hidden_files(spark, paths, name_glob)
+    return scan_files(spark, paths, name_glob, format="binaryFile").select(
         *_file_columns(),
         F.col("_metadata.file_size").alias("file_bytes"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )
 
 
-def escape_glob(text: str) -> str:
-    """Make text match itself where Spark expects a glob, as it does in every path."""
-    return "".join(f"\\{char}" if char in "\\*?[]{}," else char for char in text)
+def path_number(name: str, default: Column | None = None) -> Column:
+    """Read the number of the innermost folder called ``<name>=<number>`` in ``file_path``.
 
-
-def path_number(name: str) -> Column:
-    """Read the number of the innermost folder called ``<name>=<number>`` in ``file_path``."""
-    return F.regexp_extract("file_path", rf".*/{name}=(-?[0-9]+)/", 1).try_cast("bigint")
-
-
-def _scan(
-    spark: SparkSession, paths: str | Sequence[str], name_glob: str, **options: str
-) -> DataFrame:
-    roots = [paths] if isinstance(paths, str) else list(paths)
-    with session_settings(spark, listing_settings(spark)):
-        return spark.read.load(roots, pathGlobFilter=name_glob, recursiveFileLookup=True, **options)
+    Without such a folder it is ``default``, or else a hash of the path, which tells files apart. A
+    folder that states something other than a whole number is an error.
+    """
+    stated = F.regexp_extract("file_path", rf".*/{name}=([^/]*)/", 1)
+    complaint = F.concat(F.lit(f"The {name} is not a whole number in "), "file_path")
+    number = F.when(stated.rlike(r"\A-?[0-9]+\z"), stated.try_cast("bigint"))
+    read = F.when(
+        F.col("file_path").rlike(f"/{name}=[^/]*/"), F.coalesce(number, F.raise_error(complaint))
+    )
+    return read.otherwise(F.xxhash64("file_path") if default is None else default)
 
 
 def _in_fuller_tasks(files: DataFrame) -> DataFrame:
@@ -136,19 +136,36 @@ def _large_file_lines(text: DataFrame, describe: Describe, head_lines: int) -> D
             *_file_columns(),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_sequence"),
-            F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
+            F.make_valid_utf8("value").alias("line"),
+            (F.octet_length("value") + 1).alias("_bytes"),
+            F.col("_metadata.file_size").alias("_size"),
         ),
         "lines",
     )
-    lines_through = F.sum("_lines").over(Window.partitionBy("file_path").orderBy("_split"))
+    whole_file = Window.partitionBy("file_path")
+    lines_through = F.sum("_lines").over(whole_file.orderBy("_split"))
+    # Counted with an LF each, the lines exceed the file by one byte if the last has none. A byte
+    # order mark, which the reader drops, makes a difference of three.
+    open_ended = F.pmod(F.sum("_bytes").over(whole_file) - F.col("_size"), F.lit(3)) == 1
     shifts = (
-        scanned.groupBy("file_path", "_split")
-        .agg(F.count("*").alias("_lines"), F.max("_sequence").alias("_last"))
-        .select("file_path", "_split", (lines_through - F.col("_last")).alias("_shift"))
+        scanned.groupBy("file_path", "_split", "_size")
+        .agg(
+            F.count("*").alias("_lines"),
+            F.max("_sequence").alias("_last"),
+            F.sum("_bytes").alias("_bytes"),
+        )
+        .select(
+            "file_path",
+            "_split",
+            (lines_through - F.col("_last")).alias("_shift"),
+            F.when(open_ended, F.sum("_lines").over(whole_file)).alias("_unended"),
+        )
     )
-    line_no = (F.col("_sequence") + F.col("_shift")).cast("int").alias("line_no")
+    line_no = (F.col("_sequence") + F.col("_shift")).cast("int")
+    without_end = F.regexp_replace("line", r"\r\z", "")
+    line = F.when(line_no == F.col("_unended"), F.col("line")).otherwise(without_end)
     lines = scanned.join(shifts, ["file_path", "_split"])
-    lines = lines.select("file_path", "file_name", line_no, "line")
+    lines = lines.select("file_path", "file_name", line_no.alias("line_no"), line.alias("line"))
     heads = (
         lines.where(F.col("line_no") <= head_lines)
         .groupBy("file_path", "file_name")

@@ -12,6 +12,7 @@ from tallyhouse.plans.statements import jobs
 from tallyhouse.session import session_settings
 from tallyhouse.sources import text_files
 from tallyhouse.sources.datasets import SCHEMAS, read_rule_set
+from tallyhouse.sources.listing import HiddenFilesError
 from tallyhouse.sources.rosters import read_rosters
 from tallyhouse.sources.statements import layouts_named
 from tests import odd_tables
@@ -113,3 +114,37 @@ def test_rosters_are_read_by_header_name_as_text(spark, tmp_path):
             (2, 3, "Bo, Jr.", None, None, None, "00100"),
         ],
     )
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 1])
+def test_both_readers_drop_a_cr_only_before_an_lf(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", whole_file_bytes)
+    last_lines = {"b\r": "b\r", "b\r\n": "b", "b\r\r\n": "b\r", "b": "b"}
+    cases = [(mark, end) for mark in ("", "\N{BYTE ORDER MARK}") for end in last_lines]
+    folder = write_files(
+        tmp_path, {str(n): f"{mark}a\r\n{end}" for n, (mark, end) in enumerate(cases)}
+    )
+    lines = text_files.read_lines(spark, folder, lambda heads: heads, 1).where("line_no = 2")
+    expected = [(str(n), last_lines[end]) for n, (_, end) in enumerate(cases)]
+    assert_rows(lines.select("file_name", "line"), expected)
+
+
+@pytest.mark.parametrize("name", ["_bank.csv", ".bank.csv", "_old/bank.csv", "a/.b/c/stmt"])
+def test_a_statement_that_spark_would_skip_stops_the_job(spark, tmp_path, name):
+    harmless = dict.fromkeys([".DS_Store", "_SUCCESS", ".old_bank.csv.crc", "_notes/x.txt"], "x")
+    folder = write_files(tmp_path / "_downloads", STATEMENTS | harmless)
+    assert jobs.unify_statements(spark, folder, STAMP).count() == 5
+    write_files(tmp_path / "_downloads", {name: STATEMENTS["bank_card.csv"]})
+    with pytest.raises(HiddenFilesError, match=name):
+        jobs.unify_statements(spark, folder, STAMP)
+
+
+def test_an_unreadable_owner_is_an_error_and_unnumbered_files_stay_apart(spark, database, tmp_path):
+    archive = jobs.archive_statements(write_files(tmp_path, STATEMENTS), database)
+    assert archive.select("file_id", "line_no").distinct().count() == archive.count() == 7
+    assert database.read("statement_archive").select("file_path").distinct().count() == 3
+    assert read_rosters(spark, str(tmp_path)).select("roster_id").dropna().distinct().count() == 3
+    with pytest.raises(Exception, match="owner_id is not a whole number in .*a7"):
+        jobs.unify_statements(
+            spark, write_files(tmp_path / "owner_id=a7", STATEMENTS), STAMP
+        ).collect()

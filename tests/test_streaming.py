@@ -12,6 +12,7 @@ from tallyhouse.plans.ledger.warehouse import LedgerWarehouse
 from tallyhouse.plans.listening.live_tables import HourlyPlays, StoredSessions
 from tallyhouse.plans.listening.warehouse import PlayWarehouse
 from tallyhouse.sources.datasets import SCHEMAS
+from tallyhouse.sources.listing import HiddenFilesError
 from tallyhouse.sources.responses import RESPONSE_SCHEMA, land_responses
 from tallyhouse.streaming import ledger, listening
 from tallyhouse.streaming.runner import Watch
@@ -93,3 +94,22 @@ def test_bounded_state_remembers_recent_plays_across_a_restart(spark, watch, tmp
         writer = plays.writeStream.trigger(availableNow=True)
         writer.start(output, "parquet", checkpointLocation=watch.checkpoint).awaitTermination()
     assert_rows(spark.read.parquet(output).select("song_id"), [("s1",), ("s2",)])
+
+
+def test_a_backlog_is_one_arrival_in_which_page_order_decides(database, watch, tmp_path):
+    for landed, page_id in enumerate([3, 1, 2], 1):
+        answer = json.dumps({"items": [item(RECENT, popularity=page_id)]})
+        envelope = {"page_id": page_id, "listener_id": 1, "fetched_at": RECENT, "json_text": answer}
+        write_files(tmp_path / "landing", {f"{landed}.json": json.dumps(envelope)})
+        os.utime(tmp_path / "landing" / f"{landed}.json", (1e9 + landed,) * 2)
+    star = PlayWarehouse(database)
+    stream = listening.stream_star_schema(watch, star)
+    stream.awaitTermination()
+    assert len(stream.recentProgress) == 1
+    assert_rows(star.plays.read().select("popularity"), [(1,)])
+
+
+def test_a_stream_does_not_start_over_statements_that_it_cannot_see(database, watch, tmp_path):
+    write_files(tmp_path / "landing", {"_bank.csv": STATEMENTS["bank_card.csv"]})
+    with pytest.raises(HiddenFilesError, match="_bank.csv"):
+        ledger.stream_statements(watch, LedgerWarehouse(database), RULES)
