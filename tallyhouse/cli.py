@@ -5,6 +5,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -14,12 +15,15 @@ from tallyhouse.catalog import Query, named_queries, parameters_of
 from tallyhouse.operators.adhoc import run_sql
 from tallyhouse.operators.rules import RuleSet, rule_sets
 from tallyhouse.plans.ledger import corrections, reports
-from tallyhouse.plans.ledger.entries import typed_entries
+from tallyhouse.plans.ledger.entries import TRANSACTION_KEY, typed_entries
 from tallyhouse.plans.ledger.relational import RelationalLedger
 from tallyhouse.plans.ledger.stored_report import StoredReport
-from tallyhouse.plans.ledger.warehouse import LedgerWarehouse
+from tallyhouse.plans.ledger.warehouse import LedgerWarehouse, sql_labelling
+from tallyhouse.plans.ledger.withdrawal import withdraw_batches
+from tallyhouse.plans.listening.answer_files import AnswerFiles
 from tallyhouse.plans.listening.items import LOCAL_ZONE, URL_KEY
 from tallyhouse.plans.listening.live_tables import HourlyPlays, StoredSessions
+from tallyhouse.plans.listening.relational import RelationalStar
 from tallyhouse.plans.listening.warehouse import PlayWarehouse
 from tallyhouse.plans.statements import jobs
 from tallyhouse.scratch import release_scratch
@@ -27,6 +31,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.datasets import read_file
 from tallyhouse.sources.export import write_export
 from tallyhouse.sources.jdbc import Connection
+from tallyhouse.sources.responses import read_responses
 from tallyhouse.sources.rosters import read_rosters
 from tallyhouse.sources.statements import CARD, PREAMBLE, Layout, layouts_named
 from tallyhouse.sources.tables import WRITE_MODES, Database
@@ -44,6 +49,7 @@ _LISTENING_STREAMS = {
     "sessions": (stream_sessions, StoredSessions),
     "hours": (stream_hourly_counts, HourlyPlays),
 }
+_STAGED_HELP = "table of stamped rows, as Parquet or JSON Lines"
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -65,8 +71,28 @@ def load_statements(spark: SparkSession, args: Namespace) -> None:
 
 def load_staged(spark: SparkSession, args: Namespace) -> None:
     """Add the unseen transactions among rows that another system staged to the stored ledger."""
-    staged = read_file(spark, args.staged, "staged_transactions")
-    _ledger(spark, args).load(typed_entries(staged), _rules(spark, args).label)
+    _ledger(spark, args).load(_staged(spark, args), _rules(spark, args).label)
+
+
+def load_sql(spark: SparkSession, args: Namespace) -> None:
+    """Add staged rows to the raw ledger, and pass those that a table lacks through SQL text."""
+    ledger = replace(_ledger(spark, args), label_schema=args.columns, keeps_rows=False)
+    if args.staged:
+        ledger.store_new(_staged(spark, args))
+    ledger.label_pending(sql_labelling(args.text))
+
+
+def load_database(spark: SparkSession, args: Namespace) -> None:
+    """Load, label and publish staged rows with both ledger tables in a relational database."""
+    ledger = RelationalLedger(spark, _connection(args), args.raw_table, args.labelled_table)
+    ledger.run(_staged(spark, args), _rules(spark, args).label, args.export)
+
+
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take the batches of a period back out of the stored ledger, and deliver the log."""
+    _deliver(
+        withdraw_batches(_ledger(spark, args), _staged(spark, args), args.start, args.end), args
+    )
 
 
 def categorize(spark: SparkSession, args: Namespace) -> None:
@@ -105,9 +131,14 @@ def merge_reviews(spark: SparkSession, args: Namespace) -> None:
 
 def mirror(spark: SparkSession, args: Namespace) -> None:
     """Append the stored transactions that a table in a relational database lacks."""
-    options = json.loads(args.connection.read_text(encoding="utf-8"))
-    connection = Connection(options.pop("url"), options)
-    RelationalLedger(spark, connection, args.table).load(_ledger(spark, args).raw.read())
+    ledger, copy = _ledger(spark, args), RelationalLedger(spark, _connection(args), args.table)
+    copy.load(ledger.raw.read())
+    if args.labels_to:
+        replace(copy, labelled_table=args.labels_to).labelled.insert_new(
+            ledger.labelled.read()
+            .dropna(subset=TRANSACTION_KEY)
+            .dropDuplicates(list(TRANSACTION_KEY))
+        )
 
 
 def status(spark: SparkSession, args: Namespace) -> None:
@@ -116,19 +147,30 @@ def status(spark: SparkSession, args: Namespace) -> None:
 
 
 def reset(spark: SparkSession, args: Namespace) -> None:
-    """Drop the raw and the labelled ledger, and create them afresh."""
-    _ledger(spark, args).reset()
+    """Drop the raw and the labelled ledger with their logs, and create them afresh."""
+    _ledger(spark, args).reset(args.keep_reviews)
 
 
 def load_plays(spark: SparkSession, args: Namespace) -> None:
     """Add a folder of the music service's answers to the play, album and artist tables."""
-    star = PlayWarehouse(_database(spark, args), args.zone, args.key_basis, args.url_key)
+    star = _star(spark, args)
     if args.checkpoint:
         stream_star_schema(_watch(args), star).awaitTermination()
     else:
         star.load_folder(args.folder)
 
 
+def load_answers(spark: SparkSession, args: Namespace) -> None:
+    """Add answers that were saved bare, one to a file, and log what each file added."""
+    AnswerFiles(_star(spark, args), args.log_table).load(args.folder)
+
+
+def load_plays_database(spark: SparkSession, args: Namespace) -> None:
+    """Add a folder of answers to play, album and artist tables in a relational database."""
+    star = RelationalStar(spark, _connection(args), args.zone, args.url_key, *args.tables)
+    star.load_responses(read_responses(spark, args.folder))
+
+
 def live_report(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of monthly totals current from a folder of staged rows."""
     report = StoredReport(_database(spark, args), _rules(spark, args), args.exclude)
@@ -180,49 +222,72 @@ def _query_commands(command: Callable) -> None:
 
 
 def _ledger_commands(command: Callable) -> None:
-    add = command(load_statements, _file_options, _rule_options, _database_options, _watch_options)
+    add = command(load_statements, _file_options, _rule_options, _ledger_options, _watch_options)
     add("--export", help="folder to publish the ledger to afterwards")
 
-    add = command(load_staged, _rule_options, _database_options)
-    add("staged", help="table of stamped rows, as Parquet or JSON Lines")
+    add = command(load_staged, _rule_options, _ledger_options)
+    add("staged", help=_STAGED_HELP)
+
+    add = command(load_sql, _ledger_options)
+    add("text", help="selects the columns of {raw} and a category")
+    add("--staged", help=_STAGED_HELP)
+    add("--columns", default="", help="further columns that the text adds, like 'run_no INT'")
+
+    add = command(load_database, _rule_options, _table_name_options, _connection_options)
+    add("staged", help=_STAGED_HELP)
+    add("--export", required=True, help="folder of the CSV export")
+
+    add = command(withdraw, _ledger_options, _output_options)
+    add("staged", help="the stamped rows of all loads so far")
+    add("--start", type=datetime.fromisoformat, required=True, help="first stamp to withdraw")
+    add("--end", type=datetime.fromisoformat, required=True, help="first stamp to keep again")
 
     add = command(categorize, _file_options, _rule_options)
     add("--levels", required=True, help="table of coarser labels, as Parquet or JSON Lines")
     add("--export", required=True, help="folder of the CSV export")
 
-    add = command(publish, _database_options)
+    add = command(publish, _ledger_options)
     add("--export", required=True, help="folder of the CSV export")
 
-    add = command(monthly_report, _rule_options, _database_options, _output_options)
+    add = command(monthly_report, _rule_options, _ledger_options, _output_options)
     add("--exclude", default=reports.EXTERNAL_TRANSFER, help="category to leave out")
 
     add = command(live_report, _rule_options, _database_options, _watch_options)
     add("folder", help="folder in which staged rows land as Parquet")
     add("--exclude", default=reports.EXTERNAL_TRANSFER, help="category to leave out")
 
-    add = command(sql, _database_options, _output_options)
+    add = command(sql, _ledger_options, _output_options)
     add("text", help="the statement")
 
-    add = command(relabel, _rule_options, _database_options, _output_options)
+    add = command(relabel, _rule_options, _ledger_options, _output_options)
     add("--revision", required=True, help="name under which the changes are logged")
 
-    add = command(merge_reviews, _database_options)
+    add = command(merge_reviews, _ledger_options)
     add("reviews", help="table of reviews, as Parquet or JSON Lines")
 
-    add = command(mirror, _database_options)
-    add("connection", type=Path, help="JSON file with the JDBC 'url' and options such as 'user'")
-    add("--table", default="raw_ledger")
+    add = command(mirror, _ledger_options, _connection_options)
+    add("--table", default="raw_ledger", help="database table for the raw rows")
+    add("--labels-to", help="database table for the labelled rows")
 
-    command(status, _database_options, _output_options)
-    command(reset, _database_options)
+    command(status, _ledger_options, _output_options)
+    add = command(reset, _ledger_options)
+    add(
+        "--keep-reviews",
+        action="store_true",
+        help="apply the stored reviews again at the next merge",
+    )
 
 
 def _other_commands(command: Callable) -> None:
-    add = command(load_plays, _database_options, _watch_options)
+    add = command(load_plays, _star_options, _watch_options)
+    add("folder", help="folder of answers, as JSON Lines")
+
+    add = command(load_answers, _star_options)
+    add("folder", help="folder of files like listener_id=7/20220701T090500Z_123.json")
+    add("--log-table", default="answer_log")
+
+    add = command(load_plays_database, _play_options, _connection_options)
     add("folder", help="folder of answers, as JSON Lines")
-    add("--zone", default=LOCAL_ZONE, help="time zone of the local play time")
-    add("--key-basis", choices=("local", "utc"), default="local", help="clock of the play key")
-    add("--url-key", default=URL_KEY, help="which of an item's external URLs to keep")
 
     add = command(live_listening, _database_options, _watch_options)
     add("table", choices=_LISTENING_STREAMS)
@@ -292,8 +357,61 @@ def _database(spark: SparkSession, args: Namespace) -> Database:
     return Database(spark, args.database, args.location)
 
 
+def _table_name_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--raw-table", default="raw_ledger")
+    parser.add_argument("--labelled-table", default="labelled_ledger")
+
+
+def _bucket_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--buckets", type=int, help="of a new table; by default one per core")
+
+
+def _ledger_options(parser: ArgumentParser) -> None:
+    for add_options in (_database_options, _table_name_options, _bucket_options):
+        add_options(parser)
+    parser.add_argument(
+        "--key", nargs="+", default=TRANSACTION_KEY, help="columns that make a copy"
+    )
+
+
 def _ledger(spark: SparkSession, args: Namespace) -> LedgerWarehouse:
-    return LedgerWarehouse(_database(spark, args))
+    names, buckets = (args.raw_table, args.labelled_table), args.buckets or "auto"
+    return LedgerWarehouse(_database(spark, args), *names, tuple(args.key), buckets=buckets)
+
+
+def _staged(spark: SparkSession, args: Namespace) -> DataFrame:
+    return typed_entries(read_file(spark, args.staged, "staged_transactions"))
+
+
+def _play_options(parser: ArgumentParser) -> None:
+    add, names = parser.add_argument, ("plays", "albums", "artists")
+    add("--zone", default=LOCAL_ZONE, help="time zone of the local play time")
+    add("--url-key", default=URL_KEY, help="which of an item's external URLs to keep")
+    add("--tables", nargs=3, default=names, metavar=names, help="names of the three tables")
+
+
+def _star_options(parser: ArgumentParser) -> None:
+    for add_options in (_database_options, _play_options, _bucket_options):
+        add_options(parser)
+    parser.add_argument(
+        "--key-basis", choices=("local", "utc"), default="local", help="clock of the play key"
+    )
+
+
+def _star(spark: SparkSession, args: Namespace) -> PlayWarehouse:
+    clock = args.zone, args.key_basis
+    return PlayWarehouse(
+        _database(spark, args), *clock, args.url_key, *args.tables, args.buckets or "auto"
+    )
+
+
+def _connection_options(parser: ArgumentParser) -> None:
+    parser.add_argument("connection", type=Path, help="JSON file with the JDBC 'url' and options")
+
+
+def _connection(args: Namespace) -> Connection:
+    options = json.loads(args.connection.read_text(encoding="utf-8"))
+    return Connection(options.pop("url"), options)
 
 
 def _rule_options(parser: ArgumentParser) -> None:

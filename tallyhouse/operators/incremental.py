@@ -14,7 +14,7 @@ from tallyhouse.sources.tables import Table
 
 LOAD_NO = "load_no"
 
-# Up to this size, reading all of a table's keys is cheaper than finding out which ones to read.
+# Up to this size, joining all of the touched partitions is cheaper than narrowing them first.
 SMALL_TABLE_BYTES = 64 << 20
 # The most key hashes, of eight bytes each, that one load may broadcast.
 MAX_BROADCAST_HASHES = 4_000_000
@@ -30,32 +30,36 @@ def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame
 
 
 def insert_new(table: Table, batch: DataFrame) -> None:
-    """Append the rows whose key the table lacks. The batch must hold each key at most once."""
-    stored = table.read()
-    if estimated_bytes(stored) <= SMALL_TABLE_BYTES:
-        table.append(unseen(batch, stored, table.key))
-        return
-    with cached(batch):
-        sizes = table.partition_sizes(batch)
-        table.append(unseen(batch, _possible_matches(table, batch, sizes), table.key))
+    """Append the rows whose key the table lacks. The batch must hold each key at most once.
+
+    Partitions that the batch does not touch are not read. For a bucketed table the batch is dealt
+    into the same buckets, so that no stored row is shuffled.
+    """
+    buckets, batch = table.bucket_count(), table.conform(batch)
+    with cached(batch.repartition(buckets, *table.key) if buckets else batch) as rows:
+        if sizes := table.partition_sizes(rows):
+            stored = table.read(sizes)
+            if not buckets and estimated_bytes(stored) > SMALL_TABLE_BYTES:
+                stored = _possible_matches(table, rows, sizes)
+            table.append(unseen(rows, stored, table.key), clustered=bool(buckets), partitions=sizes)
 
 
 def _possible_matches(table: Table, batch: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
-    """Narrow a large table to the rows that can share a key with the batch.
+    """Narrow a large table without buckets to the rows that can share a key with the batch.
 
-    Partitions that the batch does not touch are not read. Those that it barely touches, as late
-    rows do to old months, are filtered by the hashes of its keys while they are scanned, so that
-    years of history are not shuffled for the sake of a few rows. The others are joined in full.
+    Partitions that the batch barely touches, as late rows do to old months, are filtered by the
+    hashes of its keys while they are scanned, so that years of history are not shuffled for the
+    sake of a few rows. The others are joined in full.
     """
     sparse, hashes = [], 0
     for partition in sorted(sizes, key=sizes.get):
         hashes += sizes[partition]
         if hashes <= MAX_BROADCAST_HASHES:
             sparse.append(partition)
-    if table.buckets or not sparse:
+    if not sparse:
         return table.read(sizes)
     key_hash = F.xxhash64(*table.key)
-    wanted = table.conform(batch).where(table.within(sparse)).select(key_hash.alias("_hash"))
+    wanted = batch.where(table.within(sparse)).select(key_hash.alias("_hash"))
     filtered = table.read(sparse).join(F.broadcast(wanted), key_hash == F.col("_hash"), "left_semi")
     return filtered.unionByName(table.read(sizes.keys() - sparse))
 

@@ -4,27 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import keep_last
-from tallyhouse.operators.incremental import insert_new, upsert
+from tallyhouse.operators.following import changed_partitions, mark_followed
+from tallyhouse.operators.incremental import LOAD_NO, insert_new
 from tallyhouse.operators.partitioning import balanced_join
 from tallyhouse.operators.rules import RuleSet
-from tallyhouse.operators.shaping import STAMP, drop_incomplete
-from tallyhouse.plans.ledger.warehouse import BY_REVIEW, BY_RULE, LedgerWarehouse, ledger_schema
+from tallyhouse.operators.shaping import drop_incomplete
+from tallyhouse.plans.ledger.warehouse import BY_REVIEW, BY_RULE, REVIEW_KEY, LedgerWarehouse
 from tallyhouse.scratch import materialized
-from tallyhouse.sources.tables import Table, by_hash, by_month
+from tallyhouse.sources.tables import Table
 
-REVIEW_KEY = ("owner_id", "description")
+# The rows of up to so many reviewing owners are picked by a filter in the scan. More are joined.
+MAX_LISTED_OWNERS = 1_000
 
-
-def change_log(warehouse: LedgerWarehouse) -> Table:
-    """The table of all changes that relabelling has made to the rules' categories."""
-    columns = ledger_schema([*warehouse.key, STAMP])
-    return Table(
-        warehouse.database,
-        f"{warehouse.labelled_name}_changes",
-        f"{columns}, old_category STRING, new_category STRING, revision STRING",
-        key=(*warehouse.key, "old_category", "new_category", "revision"),
-        partitioning=by_month("date"),
-    )
+_MERGES = "merges"
 
 
 def relabel(warehouse: LedgerWarehouse, rules: RuleSet, revision: str) -> DataFrame:
@@ -33,7 +25,7 @@ def relabel(warehouse: LedgerWarehouse, rules: RuleSet, revision: str) -> DataFr
     Only months with a change are rewritten, and a reviewed row keeps its owner's category. The
     log is written first, so running the same revision again after a stop logs nothing twice.
     """
-    labelled, log = warehouse.labelled, change_log(warehouse)
+    labelled, log = warehouse.labelled, warehouse.changes
     labelled.open()
     log.open()
     changed = (
@@ -64,38 +56,55 @@ def verdicts_of(in_force: DataFrame) -> DataFrame:
     return drop_incomplete(in_force.select(*REVIEW_KEY, F.col("category").alias("verdict")))
 
 
-def review_table(warehouse: LedgerWarehouse) -> Table:
-    """The table of the reviews in force."""
-    return Table(
-        warehouse.database,
-        f"{warehouse.labelled_name}_reviews",
-        "owner_id BIGINT, description STRING, reviewed_at TIMESTAMP, review_id BIGINT, "
-        "category STRING",
-        key=REVIEW_KEY,
-        partitioning=by_hash(REVIEW_KEY, 8),
-    )
-
-
 def merge_reviews(warehouse: LedgerWarehouse, reviews: DataFrame) -> None:
     """Let owners' reviews outrank the rules in the labelled table. No row is added or removed.
 
     A review covers all of its owner's transactions with that description, and one without a
     category hands them back to the rules. Reviews are remembered, so they may come in any order
     and number of batches, and each run also applies them to transactions loaded since the last.
+
+    New reviews are appended. Only the transactions that they cover, and the months written since
+    the last merge, are compared with the verdicts, and only months with a change are rewritten.
     """
-    labelled, remembered = warehouse.labelled, review_table(warehouse)
+    labelled, remembered = warehouse.labelled, warehouse.reviews
     labelled.open()
     remembered.open()
-    upsert(remembered, reviews_in_force(reviews), reviews_in_force)
-    verdicts = verdicts_of(remembered.read())
-
-    def with_verdict(rows: DataFrame) -> DataFrame:
-        return balanced_join(rows, verdicts, REVIEW_KEY, "left")
-
-    applied = F.when(F.col("source") == BY_REVIEW, F.col("category"))
-    outdated = ~applied.eqNullSafe(F.col("verdict"))
-    months = labelled.partition_sizes(with_verdict(labelled.read()).where(outdated))
-    if months:
-        source = F.when(F.isnotnull("verdict"), BY_REVIEW).when(F.isnotnull("source"), BY_RULE)
+    merged = remembered.notes(_MERGES).get("last", 0)
+    insert_new(remembered, reviews_in_force(reviews).withColumn(LOAD_NO, F.lit(merged + 1)))
+
+    written = changed_partitions(labelled, remembered)
+    reviewed = remembered.read().where(F.col(LOAD_NO) > merged).select(*REVIEW_KEY)
+    owners = [
+        row.owner_id for row in reviewed.select("owner_id").distinct().take(MAX_LISTED_OWNERS + 1)
+    ]
+    theirs = F.col("owner_id").isin(owners) if len(owners) <= MAX_LISTED_OWNERS else F.lit(True)
+    older = labelled.read(labelled.partitions() - written.keys()).where(theirs)
+    suspects = labelled.read(written).unionByName(
+        balanced_join(older, reviewed, REVIEW_KEY, "left_semi")
+    )
+    relevant = remembered.read().where(theirs | F.lit(bool(written)))
+    _apply_verdicts(labelled, suspects, verdicts_of(reviews_in_force(relevant)))
+
+    mark_followed(remembered, labelled.versions())
+    remembered.note(_MERGES, {"last": merged + 1})
+
+
+def _apply_verdicts(labelled: Table, suspects: DataFrame, verdicts: DataFrame) -> None:
+    """Find the suspect rows whose label is not their verdict, and rewrite the months of those."""
+    applied = F.when(F.col("source") == BY_REVIEW, F.col("category")).alias("applied")
+    cases = suspects.select(*REVIEW_KEY, applied, labelled.partition_of().alias("month")).distinct()
+    outdated = cases.join(verdicts, list(REVIEW_KEY), "left").where("NOT applied <=> verdict")
+    with materialized(outdated, "verdicts") as found:
+        months = [row.month for row in found.select("month").distinct().collect()]
+        if not months:
+            return
+        changes = found.select(*REVIEW_KEY, "verdict", F.lit(True).alias("changed")).distinct()
+        source = F.when(F.isnotnull("verdict"), BY_REVIEW).otherwise(BY_RULE)
         labels = {"category": F.coalesce("verdict", "rule_category"), "source": source}
-        labelled.rewrite(months, with_verdict(labelled.read(months)).withColumns(labels))
+        rows = balanced_join(labelled.read(months), changes, REVIEW_KEY, "left").withColumns(
+            {
+                name: F.when(F.col("changed"), new).otherwise(F.col(name))
+                for name, new in labels.items()
+            }
+        )
+        labelled.rewrite(months, rows)

@@ -17,7 +17,8 @@ from tallyhouse.operators.rules import (
     with_holding_rules,
 )
 from tallyhouse.operators.shaping import evaluate_once
-from tallyhouse.plans.ledger.corrections import REVIEW_KEY, reviews_in_force, verdicts_of
+from tallyhouse.plans.ledger.corrections import reviews_in_force, verdicts_of
+from tallyhouse.plans.ledger.warehouse import REVIEW_KEY
 
 
 def search(rows: DataFrame, any_of: Sequence[str], none_of: Sequence[str] = ()) -> DataFrame:

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import EPOCH, instant_literal
 from tallyhouse.functions.money import AMOUNT, total
-from tallyhouse.operators.incremental import insert_new, unseen
+from tallyhouse.operators.adhoc import run_sql
+from tallyhouse.operators.following import follow
+from tallyhouse.operators.incremental import LOAD_NO, insert_new
 from tallyhouse.operators.shaping import STAMP, drop_incomplete, union_by_name
 from tallyhouse.plans.ledger.entries import TRANSACTION_KEY, first_copies
 from tallyhouse.sources.export import write_export
-from tallyhouse.sources.tables import Database, Table, by_month
+from tallyhouse.sources.tables import Buckets, Database, Table, by_hash, by_month
 
-# Adds ``category`` to raw rows, keeping every row. ``RuleSet.label`` is one.
+# Adds ``category`` to raw rows. ``RuleSet.label`` is one, and ``sql_labelling`` makes one.
 Labelling = Callable[[DataFrame], DataFrame]
 
 LEDGER_COLUMNS = ("owner_id", STAMP, "date", "description", "category", "amount")
 BY_RULE, BY_REVIEW = "rule", "review"
+REVIEW_KEY = ("owner_id", "description")
 
 _COLUMN_TYPES = {
     "owner_id": "BIGINT",
@@ -45,7 +48,9 @@ class LedgerWarehouse:
     any input or none, finishes its work.
 
     ``key`` says which entries are copies of each other, and ``carry`` names further entry columns
-    to keep. ``label_schema`` declares columns that the labelling adds besides ``category``.
+    to keep. ``label_schema`` declares columns that the labelling adds besides ``category``. Turn
+    ``keeps_rows`` off for a labelling that leaves rows out on purpose. Several warehouses may share
+    a raw table, each labelled table at its own pace.
     """
 
     database: Database
@@ -54,7 +59,8 @@ class LedgerWarehouse:
     key: tuple[str, ...] = TRANSACTION_KEY
     carry: tuple[str, ...] = ()
     label_schema: str = ""
-    buckets: int | None = None
+    buckets: Buckets = "auto"
+    keeps_rows: bool = True
 
     def __post_init__(self) -> None:
         if not set(TRANSACTION_KEY) <= set(self.key):
@@ -71,6 +77,28 @@ class LedgerWarehouse:
         labels = "category STRING, source STRING, rule_category STRING"
         return self._table(self.labelled_name, labels, self.label_schema)
 
+    @cached_property
+    def changes(self) -> Table:
+        """All changes that relabelling has made to the rules' categories."""
+        changed = "old_category", "new_category", "revision"
+        return self._log("changes", ", ".join(f"{name} STRING" for name in changed), *changed)
+
+    @cached_property
+    def withdrawals(self) -> Table:
+        """The rows that withdrawn batches had brought, and what became of them."""
+        return self._log(
+            "withdrawals", "old_stamp TIMESTAMP, category STRING, action STRING", "old_stamp"
+        )
+
+    @cached_property
+    def reviews(self) -> Table:
+        """The owners' reviews that have been merged in, with the number of the run that did."""
+        schema = f"""
+            owner_id BIGINT, description STRING, reviewed_at TIMESTAMP, review_id BIGINT,
+            category STRING, {LOAD_NO} BIGINT"""
+        name, key = f"{self.labelled_name}_reviews", (*REVIEW_KEY, "reviewed_at", "review_id")
+        return Table(self.database, name, schema, key, by_hash(REVIEW_KEY, 8))
+
     def load(self, entries: DataFrame, labelling: Labelling) -> None:
         """Store the unseen transactions among stamped entries, then label what is unlabelled."""
         self.store_new(entries)
@@ -83,25 +111,35 @@ class LedgerWarehouse:
         insert_new(self.raw, first_copies(entries.withColumn(STAMP, stamp), self.key, self.carry))
 
     def label_pending(self, labelling: Labelling) -> None:
-        """Label and append the raw rows that the labelled table lacks. Stored labels stay."""
+        """Label and append the unprocessed raw rows, reading only the months that have changed.
+
+        Stored labels stay. A labelling that fails leaves the labelled table as it was.
+        """
         self.raw.open()
         self.labelled.open()
-        pending = self._pending()
-        if pending is not None:
-            origin = {"source": F.lit(BY_RULE), "rule_category": F.col("category")}
-            self.labelled.append(labelling(pending).withColumns(origin), clustered=True)
+        origin = {"source": F.lit(BY_RULE), "rule_category": F.col("category")}
+
+        def labelled(rows: DataFrame) -> DataFrame:
+            return labelling(rows).withColumns(origin)
+
+        follow(self.raw, self.labelled, labelled, self.keeps_rows)
 
     def publish(self, folder: str) -> DataFrame:
         """Replace the CSV export of the labelled table, and return a scan of it."""
         self.labelled.require_settled()
         return publish_ledger(self.labelled.read(), folder)
 
-    def reset(self) -> None:
+    def reset(self, keep_reviews: bool = False) -> None:
         """Drop both tables and create them afresh, the labelled one with its seed row.
 
         The seed row gives tools that ask for the latest stamp an answer before the first load. It
         is dated 1970 and has no amount, so it is never published.
+
+        The logs of changes and withdrawals go too. So do the owners' reviews, unless they are kept
+        for the next merge to apply again.
         """
+        for table in (self.changes, self.withdrawals, *([] if keep_reviews else [self.reviews])):
+            table.drop()
         # In this order, a reset that stops halfway leaves no labelled row without its raw row.
         for table in (self.labelled, self.raw):
             table.drop()
@@ -120,42 +158,21 @@ class LedgerWarehouse:
             for name, table in (("raw", self.raw), ("labelled", self.labelled))
         )
 
-    def _pending(self) -> DataFrame | None:
-        """Find the unlabelled raw rows from the stamp columns of the two tables alone.
-
-        Batches after the labelled table's high-water mark are unlabelled as a whole. A batch up to
-        the mark is looked at only if it is short of labelled rows, as after a write that broke off
-        or a batch that came out of order, and only then are keys compared.
-        """
-        raw, labelled = self.raw.read(), self.labelled.read()
-        stamps = raw.select(STAMP, F.lit(True).alias("is_raw"))
-        batches = (
-            stamps.unionByName(labelled.select(STAMP, F.lit(False).alias("is_raw")))
-            .groupBy(F.unix_micros(STAMP).alias("at"))
-            .agg(F.count_if("is_raw").alias("stored"), F.count_if(~F.col("is_raw")).alias("done"))
-        )
-        at, stored, done = F.col("at"), F.col("stored"), F.col("done")
-        # The seed row could make a batch of 1970 look complete.
-        short = F.when((stored > done) | ((stored > 0) & (at == 0)), at)
-        high_water = F.max(F.when(done > 0, at))
-        mark, first, last = batches.agg(high_water, F.min(short), F.max(short)).first()
-        if first is None:
-            return None
-
-        def stamped(rows: DataFrame, earliest: int, latest: int) -> DataFrame:
-            bounds = (F.timestamp_micros(F.lit(bound)) for bound in (earliest, latest))
-            return rows.where(F.col(STAMP).between(*bounds))
-
-        if mark is None or first > mark:
-            return stamped(raw, first, last)
-        behind = first, min(mark, last)
-        missed = unseen(stamped(raw, *behind), stamped(labelled, *behind), self.key)
-        return missed.unionByName(stamped(raw, mark + 1, last))
+    def _log(self, suffix: str, columns: str, *more_key: str) -> Table:
+        name, key = f"{self.labelled_name}_{suffix}", (*self.key, *more_key)
+        schema = f"{ledger_schema([*self.key, STAMP])}, {columns}"
+        return Table(self.database, name, schema, key, by_month("date"))
 
     def _table(self, name: str, *more_columns: str) -> Table:
         entry_columns = ledger_schema([*self.key, STAMP, *self.carry])
         schema = ", ".join([entry_columns, *filter(None, more_columns)])
-        return Table(self.database, name, schema, self.key, by_month("date"), self.buckets)
+        months = by_month("date")
+        return Table(self.database, name, schema, self.key, months, self.buckets, versioned=True)
+
+
+def sql_labelling(text: str) -> Labelling:
+    """Label by SQL text that selects the columns of ``{raw}``, the new rows, and a ``category``."""
+    return lambda rows: run_sql(text, raw=rows)
 
 
 def publish_ledger(labelled: DataFrame, folder: str) -> DataFrame:

@@ -83,16 +83,21 @@ def plays_of(
     fields: Sequence[str] = (),
     key_zone: str = LOCAL_ZONE,
     url_key: str = URL_KEY,
+    origin: Sequence[str] = (),
 ) -> DataFrame:
-    """Return one row per play, with its key, ``song_id``, ``played_at`` and further fields."""
+    """Return one row per play, with its key, ``song_id``, ``played_at`` and further fields.
+
+    Here and below, ``origin`` names columns to keep of the page in which a row first occurs.
+    """
     keyed = with_play_key(usable_items(pages, fields, url_key), key_zone)
-    return keep_first(keyed, PLAY_KEY, PAGE_ORDER, ["song_id", "played_at", *fields])
+    of_page = [name for name in origin if name not in PLAY_KEY]
+    return keep_first(keyed, PLAY_KEY, PAGE_ORDER, ["song_id", "played_at", *fields, *of_page])
 
 
-def albums_of(pages: DataFrame, url_key: str = URL_KEY) -> DataFrame:
+def albums_of(pages: DataFrame, url_key: str = URL_KEY, origin: Sequence[str] = ()) -> DataFrame:
     """Return each album as it first occurs in page order, in any item of any listener."""
     items = drop_incomplete(items_of(pages, ALBUM_FIELDS, url_key), ["album_id"])
-    albums = keep_first(items, ["album_id"], PAGE_ORDER, ALBUM_FIELDS[1:])
+    albums = keep_first(items, ["album_id"], PAGE_ORDER, [*ALBUM_FIELDS[1:], *origin])
     return albums.withColumnsRenamed({"album_name": "name", "album_url": "url"})
 
 
@@ -100,6 +105,7 @@ def credits_of(pages: DataFrame, url_key: str = URL_KEY) -> DataFrame:
     """Return one row per item and artist of its track, at ``artist_no`` from 1."""
     listed = items_of(pages, ["artists"]).select("*", F.posexplode("artists").alias("index", "one"))
     return listed.select(
+        "listener_id",
         *PAGE_ORDER,
         (F.col("index") + 1).alias("artist_no"),
         F.col("one.id").alias("artist_id"),
@@ -108,10 +114,10 @@ def credits_of(pages: DataFrame, url_key: str = URL_KEY) -> DataFrame:
     )
 
 
-def artists_of(pages: DataFrame, url_key: str = URL_KEY) -> DataFrame:
+def artists_of(pages: DataFrame, url_key: str = URL_KEY, origin: Sequence[str] = ()) -> DataFrame:
     """Return each track artist as it first occurs in page order. Album artists do not count."""
     credits = drop_incomplete(credits_of(pages, url_key), ["artist_id"])
-    return keep_first(credits, ["artist_id"], [*PAGE_ORDER, "artist_no"], ["name", "url"])
+    return keep_first(credits, ["artist_id"], [*PAGE_ORDER, "artist_no"], ["name", "url", *origin])
 
 
 def page_blocks(pages: DataFrame) -> Column:

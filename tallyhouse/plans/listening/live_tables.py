@@ -6,9 +6,10 @@ triples are kept in a journal beside the summary, partitioned by month like the
 
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import floor_time, micros
@@ -22,6 +23,7 @@ from tallyhouse.sources.tables import Database, Table, by_utc_month
 
 _TRIPLE = ("listener_id", "song_id", "played_at")
 _HOUR = timedelta(hours=1)
+_MAX_PUSHED_MONTHS = 100
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,11 @@ class StoredSessions:
         return Table(self.database, self.name, schema, key, by_utc_month("started_at"))
 
     def add(self, pages: DataFrame) -> None:
-        """Merge the unseen plays of some pages into the stored sessions. Old plays are not read."""
+        """Merge the unseen plays of some pages into the stored sessions.
+
+        Old plays are not read. Only sessions near a new play of their own listener are merged
+        again, and only the months of those and of the new plays are rewritten.
+        """
         plays = _fresh_plays(self.sessions, pages).select(
             "listener_id",
             F.col("played_at").alias("started_at"),
@@ -93,28 +99,39 @@ class StoredSessions:
             floor_time("played_at", self.max_pause).alias("slot"),
         )
         with materialized(_merged(plays, "slot"), "slots") as slots:
-            months = self._months_in_reach(slots)
-            if months:
-                spans = self.sessions.read(months).unionByName(slots)
-                numbered = number_sessions(spans, self.max_pause)
-                self.sessions.rewrite(months, _merged(numbered, "session_no"))
+            with materialized(self._in_reach(slots), "sessions") as nearby:
+                spans = nearby.unionByName(slots)
+                if months := self.sessions.partition_sizes(spans):
+                    others = self.sessions.read(months).join(
+                        nearby, list(self.sessions.key), "left_anti"
+                    )
+                    merged = _merged(number_sessions(spans, self.max_pause), "session_no")
+                    self.sessions.rewrite(months, others.unionByName(merged))
 
     def read(self) -> DataFrame:
         """Scan the current sessions, also those that may still go on."""
         return self.sessions.read().drop(LOAD_NO)
 
-    def _months_in_reach(self, slots: DataFrame) -> set[int]:
-        """Return the months of the new slots, and of the stored sessions that they can touch."""
-        start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
-        first, last = slots.agg(F.min(start), F.max(end)).first()
-        if first is None:
-            return set()
-        earliest, latest = first - micros(self.max_pause), last + micros(self.max_pause)
-        nearby = self.sessions.read().where(
-            (F.col("ended_at") >= F.timestamp_micros(F.lit(earliest)))
-            & (F.col("started_at") <= F.timestamp_micros(F.lit(latest)))
+    def _in_reach(self, slots: DataFrame) -> DataFrame:
+        """Return the stored sessions that come near a listener's new slots of some month."""
+        pause = micros(self.max_pause)
+        reaches = slots.groupBy("listener_id", self.sessions.partition_of().alias("month")).agg(
+            (F.min(F.unix_micros("started_at")) - pause).alias("earliest"),
+            (F.max(F.unix_micros("ended_at")) + pause).alias("latest"),
         )
-        return set(self.sessions.partition_sizes(nearby.unionByName(slots)))
+
+        def overlaps(earliest: Column, latest: Column) -> Column:
+            begun = F.col("started_at") <= F.timestamp_micros(latest)
+            return begun & (F.col("ended_at") >= F.timestamp_micros(earliest))
+
+        # As constants, the months' bounds let the scan skip all other files by their statistics.
+        bounds = reaches.groupBy("month").agg(F.min("earliest"), F.max("latest")).collect()
+        tests = [overlaps(F.lit(earliest), F.lit(latest)) for _, earliest, latest in bounds]
+        stored = self.sessions.read()
+        if len(tests) <= _MAX_PUSHED_MONTHS:
+            stored = stored.where(reduce(or_, tests, F.lit(False)))
+        near = (F.col("listener_id") == F.col("who")) & overlaps(F.col("earliest"), F.col("latest"))
+        return stored.join(reaches.withColumnRenamed("listener_id", "who"), near, "left_semi")
 
 
 def _journal(summary: Table) -> Table:

@@ -27,7 +27,7 @@ def extract_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_nested_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return one row per item and artist of its track, with both positions."""
-    return credits_of(play_pages(spark, data_dir)).drop("fetched_at")
+    return credits_of(play_pages(spark, data_dir)).drop("listener_id", "fetched_at")
 
 
 def first_array_element(spark: SparkSession, data_dir: str) -> DataFrame:

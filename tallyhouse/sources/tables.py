@@ -4,24 +4,28 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.scratch import scratch_path
-from tallyhouse.session import session_settings
+from tallyhouse.session import core_count, session_settings
 
 WRITE_MODES = {"fail": "errorifexists", "append": "append", "replace": "overwrite"}
 PARTITION = "part_no"
 
+# A number of buckets, none, or one per core of the application that creates the table.
+Buckets = int | Literal["auto"] | None
+
 # Spark's default timestamp encoding has no statistics, so filters on stamps could skip nothing.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-# Marks a staging table as complete, and lists the partitions that it leaves without rows.
-_EMPTIES = "tallyhouse.empties"
+# Topics of the notes that tables keep about themselves.
+_DEFINITION, _VERSION, _REWRITE = "definition", "version", "rewrite"
 
 _log = logging.getLogger(__name__)
 
@@ -30,6 +34,10 @@ class TableExistsError(RuntimeError):
     """A write in the mode ``fail`` found its table already there."""
 
 
+class TableMismatchError(RuntimeError):
+    """A table was created with another key or other settings than a job now assumes."""
+
+
 def save_mode(mode: str) -> str:
     """Translate ``fail``, ``append`` or ``replace`` into Spark's name for it."""
     if mode not in WRITE_MODES:
@@ -124,6 +132,9 @@ class Table:
     ``partitioning`` is an SQL expression over the key columns that gives each row a whole number.
     It is stored as the partition column ``part_no``, which ``read`` leaves out. With ``buckets``,
     files are also bucketed by the key, and joins on the key do not shuffle the table.
+
+    ``settings`` names whatever else decides a row's key. The table remembers all these and refuses
+    a job that differs. A ``versioned`` table notes before each write which partitions will change.
     """
 
     database: Database
@@ -131,13 +142,21 @@ class Table:
     schema: str
     key: tuple[str, ...]
     partitioning: str = "0"
-    buckets: int | None = None
+    buckets: Buckets = None
+    settings: str = ""
+    versioned: bool = False
 
     def open(self) -> None:
         """Create the table if it is missing, or else finish what a stopped run left undone."""
         if not self.database.exists(self.name):
             self._create()
             return
+        stored = self.notes(_DEFINITION)
+        for name, value in self._definition().items():
+            if value != "auto" and stored.get(name, value) != value:
+                raise TableMismatchError(
+                    f"{self._qualified} has the {name} {stored[name]!r}, not {value!r}."
+                )
         # A run can stop after committing files but before registering their partition.
         with session_settings(self.database.spark, {"spark.sql.hive.gatherFastStats": "false"}):
             self.database.spark.catalog.recoverPartitions(self._qualified)
@@ -161,6 +180,34 @@ class Table:
         wanted = F.isnotnull(PARTITION) if partitions is None else _among(PARTITION, partitions)
         return self.database.read(self.name).where(wanted).drop(PARTITION)
 
+    def partitions(self) -> set[int]:
+        """Return the partitions that the catalog lists."""
+        listed = self.database.spark.sql(f"SHOW PARTITIONS {self._qualified}").collect()
+        return {int(row[0].partition("=")[2]) for row in listed}
+
+    def bucket_count(self) -> int | None:
+        """Return the number of buckets that the stored table has."""
+        return self.notes(_DEFINITION).get("buckets") if self.buckets == "auto" else self.buckets
+
+    def notes(self, topic: str) -> dict[str, object]:
+        """Return the values noted under a topic, by name."""
+        prefix = f"tallyhouse.{topic}."
+        stored = self.database.spark.sql(f"SHOW TBLPROPERTIES {self._qualified}").collect()
+        return {
+            key[len(prefix) :]: json.loads(text) for key, text in stored if key.startswith(prefix)
+        }
+
+    def note(self, topic: str, values: Mapping[str | int, object]) -> None:
+        """Keep small values in the table's properties, all of them or none."""
+        if values:
+            change = f"SET TBLPROPERTIES ({_properties(topic, values)})"
+            self.database.spark.sql(f"ALTER TABLE {self._qualified} {change}")
+
+    def versions(self) -> dict[int, str]:
+        """Return for each partition of a versioned table a text that changes with every write."""
+        noted = self.notes(_VERSION)
+        return {n: f"{noted.get('all', '')}/{noted.get(str(n), '')}" for n in self.partitions()}
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns by name, with the table's types."""
         casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields)
@@ -170,17 +217,30 @@ class Table:
         """Test whether a row, stored or not, belongs in one of the partitions."""
         return _among(self._partition, partitions)
 
+    def partition_of(self) -> Column:
+        """Return the partition that a row, stored or not, belongs in."""
+        return F.expr(self._partition)
+
     def partition_sizes(self, rows: DataFrame) -> dict[int, int]:
         """Count how many of the rows belong in each partition."""
-        return dict(rows.groupBy(F.expr(self._partition)).count().collect())
+        return dict(rows.groupBy(self.partition_of()).count().collect())
+
+    def row_counts(self, partitions: Iterable[int]) -> dict[int, int]:
+        """Count the stored rows of some partitions, without reading any column."""
+        stored = self.database.read(self.name).where(_among(PARTITION, partitions))
+        return dict(stored.groupBy(PARTITION).count().collect())
 
-    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+    def append(
+        self, rows: DataFrame, clustered: bool = False, partitions: Iterable[int] | None = None
+    ) -> None:
         """Add rows, matching their columns by name.
 
-        Pass ``clustered`` for rows that come unshuffled from a table with the same partitions.
-        They already fill few files, so they are written without a shuffle.
+        Pass ``clustered`` for rows that come unshuffled from a table with the same partitions and
+        buckets. They already fill few files, so they are written without a shuffle. Name the
+        ``partitions`` that the rows fall into, or else all count as changed.
         """
-        numbered = self.conform(rows).withColumn(PARTITION, F.expr(self._partition))
+        self._announce(partitions)
+        numbered = self.conform(rows).withColumn(PARTITION, self.partition_of())
         self._insert(numbered if clustered else self._gathered(numbered), overwrite=False)
 
     def insert_values(self, **values: Column) -> None:
@@ -194,39 +254,50 @@ class Table:
         The rows go to a staging table first, which is then marked as complete. If the run stops
         before that mark, the table is unchanged; if it stops later, ``open`` finishes the work.
         """
-        spark, staging = self.database.spark, self._staging
+        staging = replace(self._staging, buckets=self.bucket_count())
         staging._create()
         staging.append(rows, clustered)
-        filled = {row[0] for row in spark.sql(f"SHOW PARTITIONS {staging._qualified}").collect()}
-        emptied = [number for number in partitions if f"{PARTITION}={number}" not in filled]
-        mark = f"'{_EMPTIES}' = '{json.dumps(emptied)}'"
-        spark.sql(f"ALTER TABLE {staging._qualified} SET TBLPROPERTIES ({mark})")
+        staging.note(_REWRITE, {"emptied": sorted(set(partitions) - staging.partitions())})
         self._finish_rewrite()
 
     def _finish_rewrite(self) -> None:
         """Apply a complete staging table, or discard an incomplete one. Either can be repeated."""
         spark, staging = self.database.spark, self._staging
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {staging._qualified}").collect())
-        if _EMPTIES in properties:
+        emptied = staging.notes(_REWRITE).get("emptied")
+        if emptied is not None:
+            self._announce([*emptied, *staging.partitions()])
             self._insert(self.database.read(staging.name), overwrite=True)
-            for number in json.loads(properties[_EMPTIES]):
-                emptied = f"PARTITION ({PARTITION} = {number})"
-                spark.sql(f"ALTER TABLE {self._qualified} DROP IF EXISTS {emptied}")
+            for number in emptied:
+                partition = f"PARTITION ({PARTITION} = {number})"
+                spark.sql(f"ALTER TABLE {self._qualified} DROP IF EXISTS {partition}")
         self.database.drop(staging.name)
 
+    def _announce(self, partitions: Iterable[int] | None) -> None:
+        if self.versioned:
+            changing = ["all"] if partitions is None else partitions
+            self.note(_VERSION, dict.fromkeys(changing, uuid.uuid4().hex[:16]))
+
+    def _definition(self) -> dict[str, object]:
+        shape = {"key": list(self.key), "partitioning": self.partitioning, "buckets": self.buckets}
+        return shape | {"settings": self.settings}
+
     def _create(self) -> None:
         self.database.create()
-        key = ", ".join(self.key)
-        bucketing = f"CLUSTERED BY ({key}) INTO {self.buckets} BUCKETS" if self.buckets else ""
+        buckets = core_count(self.database.spark) if self.buckets == "auto" else self.buckets
+        bucketing = (
+            f"CLUSTERED BY ({', '.join(self.key)}) INTO {buckets} BUCKETS" if buckets else ""
+        )
+        definition = _properties(_DEFINITION, self._definition() | {"buckets": buckets})
         self.database.spark.sql(
             f"CREATE TABLE {self._qualified} ({self.schema}, {PARTITION} INT) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({PARTITION}) {bucketing}"
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({PARTITION}) {bucketing} "
+            f"TBLPROPERTIES ({definition})"
         )
 
     def _gathered(self, numbered: DataFrame) -> DataFrame:
         """Gather rows into few, well-filled files. Rebalancing splits a partition that is large."""
-        if self.buckets:
-            return numbered.repartition(self.buckets, *self.key)
+        if buckets := self.bucket_count():
+            return numbered.repartition(buckets, *self.key)
         return numbered.hint("rebalance", PARTITION)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
@@ -245,7 +316,7 @@ class Table:
     @cached_property
     def _staging(self) -> "Table":
         """The twin that a rewrite fills first. Its name cannot be mistaken for a user's table."""
-        return replace(self, name=f"tallyhouse_staging_{self.name}")
+        return replace(self, name=f"tallyhouse_staging_{self.name}", versioned=False)
 
     @cached_property
     def _fields(self) -> StructType:
@@ -257,5 +328,10 @@ def _among(expression: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"{expression} IN ({listed})" if listed else "false")
 
 
+def _properties(topic: str, values: Mapping[str | int, object]) -> str:
+    texts = {name: _sql_string(json.dumps(value)) for name, value in values.items()}
+    return ", ".join(f"'tallyhouse.{topic}.{name}' = {text}" for name, text in texts.items())
+
+
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

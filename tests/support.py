@@ -1,12 +1,14 @@
 """Builders and readers for the small, made-up frames of the tests."""
 
+import os
 from collections import Counter
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from io import StringIO
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,6 +91,23 @@ def write_files(folder: Path, texts: dict[str, str]) -> str:
     return str(folder)
 
 
+@contextmanager
+def unreadable(*scans: DataFrame) -> Iterator[None]:
+    """Garble the files behind some scans for a while, so that any job which opens them fails."""
+    paths = [Path(unquote(urlparse(name).path)) for scan in scans for name in scan.inputFiles()]
+    originals = [(path, path.read_bytes(), path.stat()) for path in paths]
+    assert originals
+
+    def overwrite(garbled: bool) -> None:
+        for path, content, status in originals:
+            path.write_bytes(b"?" * len(content) if garbled else content)
+            os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    overwrite(garbled=True)
+    yield
+    overwrite(garbled=False)
+
+
 def batch(spark: SparkSession, day: int, *entries: tuple[str | None, str | None, int]) -> DataFrame:
     """Make one owner's entries of date, description and amount, stamped on a day of 2023-01."""
     stamped = [

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.plans.ledger.entries import ACCOUNT_KEY
 from tallyhouse.plans.ledger.relational import RelationalLedger
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.jdbc import Connection
@@ -120,3 +121,44 @@ def test_plays_are_loaded_in_the_given_zone(run, database, target, tmp_path):
 def test_rosters_are_imported(run, database, target, tmp_path):
     run("import-rosters", write_files(tmp_path, {"list.csv": "zip\n07001\n"}), *target)
     assert_rows(database.read("contacts").select("zip"), [("07001",)])
+
+
+def test_sql_loads_named_tables_under_a_wider_key_and_a_batch_is_withdrawn(
+    spark, run, database, target, tmp_path
+):
+    folder = str(tmp_path / "staged")
+    staged = [
+        (1, account, utc(2023, 1, account), "1/5/2022", "Diner", None, "-2") for account in (1, 2)
+    ]
+    spark.createDataFrame(staged, SCHEMAS["staged_transactions"]).write.parquet(folder)
+    tables = [*target, "--raw-table", "lines", "--labelled-table", "loud", "--key", *ACCOUNT_KEY]
+    text = "SELECT *, upper(description) AS category FROM {raw}"
+    run("load-sql", text, "--staged", folder, "--buckets", 2, *tables)
+    assert_rows(
+        database.read("loud").select("account_id", "category"), [(1, "DINER"), (2, "DINER")]
+    )
+    run("withdraw", folder, "--start", "2023-01-01", "--end", "2023-01-02", *tables)
+    assert_rows(database.read("lines").select("account_id"), [(2,)])
+
+
+def test_labels_reach_a_relational_database_by_a_mirror_or_a_run(
+    spark, run, target, rules, jdbc_url, tmp_path
+):
+    connection = json_lines(tmp_path / "connection.json", {"url": jdbc_url})
+    entry = {"owner_id": 1, "dwh_insert_date": "2023-01-01T00:00:00Z", "date_text": "1/5/2022"}
+    staged = json_lines(
+        tmp_path / "staged.json", entry | {"description": "Diner", "amount_text": "-2"}
+    )
+    run("load-staged", staged, *rules, "food", *target)
+    run("mirror", connection, "--labels-to", "copied", *target)
+    run("load-database", connection, staged, *rules, "fun", "--export", tmp_path / "export")
+    for table, category in (("copied", "FOOD"), ("labelled_ledger", "FUN")):
+        stored = RelationalLedger(spark, Connection(jdbc_url), labelled_table=table).labelled.read()
+        assert_rows(stored.select("category"), [(category,)])
+
+
+def test_bare_answers_are_loaded_into_named_tables(run, database, target, tmp_path):
+    answer = {"items": [item("1970-01-01T00:00:05Z")]}
+    json_lines(tmp_path / "listener_id=1" / "20230101T000000Z_1.json", answer)
+    run("load-answers", tmp_path, "--zone", "UTC", "--tables", "heard", "discs", "bands", *target)
+    assert_rows(database.read("heard").select("unique_identifier"), [("s1-5",)])

@@ -1,20 +1,35 @@
 """Loading, healing and correcting the stored ledger."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rules import Rule, RuleSet
+from tallyhouse.operators.shaping import union_by_name
 from tallyhouse.plans.ledger import corrections
 from tallyhouse.plans.ledger.entries import ACCOUNT_KEY
 from tallyhouse.plans.ledger.relational import RelationalLedger
 from tallyhouse.plans.ledger.stored_report import StoredReport
-from tallyhouse.plans.ledger.warehouse import LedgerWarehouse
+from tallyhouse.plans.ledger.warehouse import LedgerWarehouse, sql_labelling
+from tallyhouse.plans.ledger.withdrawal import withdraw_batches
+from tallyhouse.session import session_settings
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.jdbc import Connection
-from tallyhouse.sources.tables import Table
-from tests.support import RULES, Interrupted, assert_rows, batch, interrupt, rows, utc
+from tallyhouse.sources.tables import Table, TableMismatchError
+from tests.support import (
+    RULES,
+    Interrupted,
+    assert_rows,
+    batch,
+    interrupt,
+    plan_of,
+    rows,
+    unreadable,
+    utc,
+)
 
 DINER = "2022-01-05", "old", -1
 BOLT = "2022-02-05", "bolt", -2
@@ -189,3 +204,153 @@ def test_a_relational_ledger_keeps_dates_of_any_century(spark, jdbc_url):
 def test_connection_settings_stay_out_of_logs():
     # The credentials are made up for the test.
     assert "hush" not in repr(Connection("jdbc:x://host?password=hush", {"password": "hush"}))
+
+
+def test_a_batch_of_one_month_reads_no_other_month(spark, ledger):
+    ledger.load(batch(spark, 1, DINER, BOLT, PROMO), RULES.label)
+    others = [202102, 202201]
+    with unreadable(ledger.raw.read(others), ledger.labelled.read(others)):
+        ledger.load(batch(spark, 2, BOLT, ("2022-02-06", "cold", -3)), RULES.label)
+    with unreadable(ledger.raw.read(), ledger.labelled.read()):
+        ledger.load(batch(spark, 3), interrupt)
+    assert [row[:2] for row in labels(ledger)] == [
+        ("bolt", 1),
+        ("cold", 2),
+        ("old", 1),
+        ("promo", 1),
+    ]
+
+
+def test_a_load_shuffles_no_stored_row_by_default(spark, ledger, monkeypatch):
+    ledger.store_new(batch(spark, 1, DINER, BOLT))
+    plans = []
+    monkeypatch.setattr(Table, "append", lambda _, fresh, **__: plans.append(plan_of(fresh)))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "50"}
+    with session_settings(spark, settings):
+        ledger.store_new(batch(spark, 2, BOLT))
+    tree = plans[0].partition("\n\n")[0].splitlines()
+    assert [line.split("- ")[1].split()[0] for line in tree[-4:]] == [
+        "Sort",
+        "Project",
+        "Filter",
+        "Scan",
+    ]
+    assert "raw_ledger" in tree[-1] and "Bucketed: true" in plans[0]
+
+
+def test_a_stop_just_after_the_labelled_write_repeats_nothing(spark, ledger, monkeypatch):
+    ledger.load(batch(spark, 1, DINER), RULES.label)
+    ledger.store_new(batch(spark, 2, ("2022-01-06", "bolt", -1)))
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(Table, "row_counts", interrupt)
+        ledger.label_pending(RULES.label)
+    ledger.label_pending(RULES.label)
+    assert labels(ledger) == [("bolt", 2, "HOME"), ("old", 1, "DINING")]
+
+
+def test_a_table_refuses_another_key_or_number_of_buckets(spark, ledger):
+    replace(ledger, buckets=3).store_new(batch(spark, 1, DINER))
+    for other in (replace(ledger, key=ACCOUNT_KEY), replace(ledger, buckets=4)):
+        with pytest.raises(TableMismatchError):
+            other.raw.open()
+    ledger.load(batch(spark, 2, DINER), RULES.label)
+    assert labels(ledger) == [("old", 1, "DINING")]
+
+
+def review(spark, *verdicts: tuple[str, str]):
+    reviews = [(n, 1, utc(2023, 2, 1), *verdict) for n, verdict in enumerate(verdicts)]
+    return spark.createDataFrame(reviews, SCHEMAS["category_reviews"])
+
+
+@pytest.mark.parametrize("keep_reviews, category", [(False, "HOME"), (True, "GIFTS")])
+def test_a_reset_forgets_changes_and_keeps_reviews_on_request(
+    spark, ledger, keep_reviews, category
+):
+    ledger.load(batch(spark, 1, BOLT), RULES.label)
+    corrections.relabel(ledger, NEW_RULES, "second")
+    corrections.merge_reviews(ledger, review(spark, ("bolt", "GIFTS")))
+    ledger.reset(keep_reviews)
+    assert corrections.relabel(ledger, NEW_RULES, "second").isEmpty()
+    ledger.load(batch(spark, 2, BOLT), RULES.label)
+    corrections.merge_reviews(ledger, review(spark))
+    assert labels(ledger) == [("bolt", 2, category)]
+
+
+@pytest.mark.parametrize("listed_owners", [0, 1_000])
+def test_a_merge_looks_only_at_new_reviews_and_new_months(
+    spark, ledger, monkeypatch, listed_owners
+):
+    monkeypatch.setattr(corrections, "MAX_LISTED_OWNERS", listed_owners)
+    ledger.load(batch(spark, 1, DINER, PROMO), RULES.label)
+    corrections.merge_reviews(ledger, review(spark, ("bolt", "GIFTS")))
+    with unreadable(ledger.labelled.read()):
+        ledger.load(batch(spark, 2, BOLT), RULES.label)
+        corrections.merge_reviews(ledger, review(spark))
+    untouched = ledger.labelled.read([202102, 202202]).inputFiles()
+    corrections.merge_reviews(ledger, review(spark, ("old", "FUN")))
+    assert set(untouched) < set(ledger.labelled.read().inputFiles())
+    assert labels(ledger) == [("bolt", 2, "GIFTS"), ("old", 1, "FUN"), ("promo", 1, "SHOPPING")]
+
+
+def test_each_sql_target_sees_every_raw_row_once_at_its_own_pace(spark, ledger):
+    large, offered = replace(ledger, labelled_name="large", keeps_rows=False), []
+
+    def only_large(raw):
+        offered.append(sorted(rows(raw, "description")))
+        return sql_labelling("SELECT *, 'LARGE' AS category FROM {raw} WHERE amount < -1")(raw)
+
+    large.load(batch(spark, 2, DINER, BOLT), only_large)
+    ledger.load(batch(spark, 3, ("2022-01-09", "cold", -9)), RULES.label)
+    with pytest.raises(AnalysisException):
+        large.label_pending(sql_labelling("SELECT *, missing AS category FROM {raw}"))
+    for _ in range(2):
+        large.label_pending(only_large)
+    assert offered == [[("bolt",), ("old",)], [("cold",)]]
+    assert labels(large) == [("bolt", 2, "LARGE"), ("cold", 3, "LARGE")]
+    assert len(labels(ledger)) == 3
+
+
+@pytest.mark.parametrize("stop_at", ["labelled_ledger", "raw_ledger"])
+def test_a_withdrawal_survives_a_stop_and_remembers_its_periods(
+    spark, ledger, monkeypatch, stop_at
+):
+    def withdraw_day(day: int) -> list[tuple]:
+        log = withdraw_batches(ledger, entries, utc(2023, 1, day), utc(2023, 1, day + 1))
+        return sorted(rows(log, "description", "category", "action"))
+
+    def stopping(table: Table) -> None:
+        (interrupt if table.name == stop_at else finish)(table)
+
+    loads = (1, DINER), (2, DINER, BOLT, PROMO), (3, BOLT), (4, BOLT)
+    entries, finish = union_by_name(batch(spark, *load) for load in loads), Table._finish_rewrite
+    ledger.load(entries, RULES.label)
+    assert withdraw_day(3) == []
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(Table, "_finish_rewrite", stopping)
+        withdraw_day(2)
+    for _ in range(2):
+        assert withdraw_day(2) == [("bolt", "HOME", "restamped"), ("promo", "SHOPPING", "removed")]
+    ledger.label_pending(RULES.label)
+    assert labels(ledger) == [("bolt", 4, "HOME"), ("old", 1, "DINING")]
+    assert_rows(ledger.raw.read(), rows(ledger.labelled.read(), *ledger.raw.read().columns))
+
+
+def test_a_relational_run_finishes_one_that_stopped_and_publishes(spark, jdbc_url, tmp_path):
+    ledger = RelationalLedger(spark, Connection(jdbc_url))
+    ledger.run(batch(spark, 5, DINER), RULES.label, str(tmp_path / "export"))
+    with pytest.raises(Interrupted):
+        ledger.run(batch(spark, 2, DINER, BOLT), interrupt, str(tmp_path / "export"))
+    export = ledger.run(batch(spark, 6), RULES.label, str(tmp_path / "export"))
+    assert_rows(export.select("description", "category"), [("old", "DINING"), ("bolt", "HOME")])
+    ledger.label_pending(interrupt)
+
+
+def test_a_database_write_that_ran_twice_is_caught_by_the_key(spark, jdbc_url, monkeypatch):
+    def twice(connection: Connection, *arguments: object) -> None:
+        write(connection, *arguments)
+        write(connection, *arguments)
+
+    ledger, write = RelationalLedger(spark, Connection(jdbc_url)), Connection.write
+    monkeypatch.setattr(Connection, "write", twice)
+    ledger.load(batch(spark, 1, DINER, BOLT))
+    assert ledger.read().count() == 2

@@ -1,15 +1,29 @@
 """Loading the star schema and the tables that are kept current beside it."""
 
+import json
 from datetime import datetime
 
 import pytest
 
+from tallyhouse.plans.listening.answer_files import AnswerFiles
 from tallyhouse.plans.listening.audit import check_responses
 from tallyhouse.plans.listening.live_tables import HourlyPlays, StoredSessions
+from tallyhouse.plans.listening.relational import RelationalStar
 from tallyhouse.plans.listening.warehouse import PlayWarehouse, SongCatalog
-from tallyhouse.sources.responses import RESPONSE_SCHEMA
-from tallyhouse.sources.tables import Table
-from tests.support import Interrupted, assert_rows, interrupt, item, page, utc
+from tallyhouse.sources.jdbc import Connection
+from tallyhouse.sources.listing import scan_files
+from tallyhouse.sources.responses import RESPONSE_SCHEMA, land_responses
+from tallyhouse.sources.tables import Table, TableMismatchError
+from tests.support import (
+    Interrupted,
+    assert_rows,
+    interrupt,
+    item,
+    page,
+    unreadable,
+    utc,
+    write_files,
+)
 
 NOON, LATER = "2022-07-01T16:00:56Z", "2022-07-01T17:00:00Z"
 CLOCKS_GO_BACK = "2022-11-06T05:30:00.900Z", "2022-11-06T06:30:00.100Z"
@@ -99,3 +113,99 @@ def test_failed_answers_are_quarantined_with_their_text(spark, database):
     assert_rows(
         database.read("response_quarantine").select("json_text", "status"), statuses.items()
     )
+
+
+def answer(spark, number: int, *items: dict):
+    row = number, 1, utc(2023, 1, number), json.dumps({"items": items})
+    return spark.createDataFrame([row], RESPONSE_SCHEMA).coalesce(1)
+
+
+@pytest.mark.parametrize("other", [{"key_basis": "utc"}, {"zone": "Europe/Berlin"}])
+def test_a_play_table_refuses_keys_from_another_clock(spark, database, other):
+    PlayWarehouse(database).load_plays(page(spark, 1, item(NOON)))
+    with pytest.raises(TableMismatchError):
+        PlayWarehouse(database, **other).load_plays(page(spark, 1, item(NOON)))
+
+
+def test_a_landed_file_is_read_again_only_if_its_run_stopped(
+    spark, database, tmp_path, monkeypatch
+):
+    star, folder = PlayWarehouse(database), str(tmp_path)
+    land_responses(answer(spark, 1, item(NOON)), folder)
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(PlayWarehouse, "load", interrupt)
+        star.load_folder(folder)
+    star.load_folder(folder)
+    with unreadable(spark.read.text(folder)):
+        land_responses(answer(spark, 2, item(NOON), item(LATER)), folder)
+        star.load_folder(folder)
+    assert star.plays.read().count() == 2
+
+
+def test_an_answer_without_an_envelope_is_an_error_in_a_landing_folder(database, tmp_path):
+    folder = write_files(tmp_path, {"a.json": json.dumps({"items": [item(NOON)]})})
+    with pytest.raises(Exception, match="bare answer"):
+        PlayWarehouse(database).load_folder(folder)
+
+
+def test_bare_answers_are_logged_once_with_right_counts_after_a_stop(
+    spark, database, tmp_path, monkeypatch
+):
+    def save(number: int, text: str) -> None:
+        write_files(tmp_path / "listener_id=7", {f"2023010{number}T000000Z_{number}.json": text})
+
+    files, good = AnswerFiles(PlayWarehouse(database)), json.dumps(
+        {"items": [item(NOON)]}, indent=1
+    )
+    # The broken answers are made up for the test.
+    for number, text in enumerate([good[:-1], good, good, "", '{"items": []}', '{"error": 1}'], 1):
+        save(number, text)
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(AnswerFiles, "_close_run", interrupt)
+        files.load(str(tmp_path))
+    files.load(str(tmp_path))
+    with unreadable(scan_files(spark, str(tmp_path), format="text")):
+        save(7, json.dumps({"items": [item(NOON), item(LATER)]}))
+        files.load(str(tmp_path))
+    assert_rows(
+        files.log.read().select(
+            "page_id", "run_no", "status", "new_plays", "new_albums", "new_artists"
+        ),
+        [
+            *((number, 1, "refused", 0, 0, 0) for number in (1, 4, 6)),
+            *((number, 1, "loaded", 0, 0, 0) for number in (3, 5)),
+            (2, 1, "loaded", 1, 1, 2),
+            (7, 3, "loaded", 1, 0, 0),
+        ],
+    )
+    assert len(spark.catalog.listTables(database.name)) == 4
+
+
+def test_a_relational_star_compares_ids_exactly_and_keeps_local_times(spark, jdbc_url):
+    star, songs = RelationalStar(spark, Connection(jdbc_url)), ["s1", "S1", "s1 "]
+    # This local time does not exist in the test session's own zone.
+    items = [item("2022-10-02T06:30:00.000123Z", song) for song in songs]
+    star.load_responses(answer(spark, 1, items[0], items[0]))
+    star.load_responses(answer(spark, 2, *items))
+    expected = [(song, datetime(2022, 10, 2, 2, 30, 0, 123), "Ann") for song in songs]
+    assert_rows(
+        star.described_plays().select("song_id", "date_time_played", "artist_name"), expected
+    )
+
+
+def test_plays_in_january_and_december_rewrite_only_those_months(spark, database):
+    sessions = StoredSessions(database)
+    sessions.add(page(spark, 1, *(item(f"2022-{month:02}-10T12:00:00Z") for month in range(1, 13))))
+    files = set(sessions.sessions.read(range(202202, 202212)).inputFiles())
+    sessions.add(page(spark, 2, item("2022-01-10T12:10:00Z"), item("2022-12-20T12:00:00Z")))
+    assert files < set(sessions.read().inputFiles())
+    assert_rows(sessions.read().groupBy("plays").count(), [(1, 12), (2, 1)])
+
+
+def test_songs_are_appended_and_only_now_and_then_compacted(spark, database):
+    songs, stored = SongCatalog(database, loads_per_compaction=3), []
+    for number in range(1, 5):
+        songs.load(page(spark, number, item(NOON, popularity=number)))
+        assert_rows(songs.read().select("popularity"), [(number,)])
+        stored.append(songs.table.read().count())
+    assert stored == [1, 2, 1, 2]
