@@ -39,12 +39,17 @@ _FURNITURE_WORDS = frozenset(
 )
 # Words that make a class name describe a wrapper or a topic, as in "has-sidebar" or "tag-social".
 _QUALIFIER_WORDS = frozenset("category has layout no tag with without".split())
+# Words in class names and ids that suggest the article.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Place(NamedTuple):
-    """What the open elements say about a text. ``box``, ``parent`` and ``article`` number them."""
+    """What the open elements say about a text. ``box``, ``parent`` and ``article`` number them.
+
+    ``titled`` holds from an ``h1`` to the end of the element around it, unless that is the page.
+    """
 
     unseen: bool = False
     furniture: bool = False
@@ -53,6 +58,8 @@ class Place(NamedTuple):
     heading: bool = False
     link: bool = False
     main: bool = False
+    titled: bool = False
+    named_content: bool = False
     article: int = 0
     tag: str = ""
     box: int = 0
@@ -95,6 +102,9 @@ class _BlockParser(HTMLParser):
             self.handle_endtag("p")
         while self._stack[-1][0] in _IMPLIED_ENDS.get(tag, ()):
             self.handle_endtag(self._stack[-1][0])
+        outer_tag, outer = self._stack[-1]
+        if tag == "h1" and outer_tag not in ("", "html", "body"):
+            self._stack[-1] = outer_tag, outer._replace(titled=True)
         if tag not in _VOID_TAGS:
             self._elements += 1
             self._open[tag] += 1
@@ -138,7 +148,8 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None], number: in
     block = tag in _BLOCK_TAGS
     main = tag == "main" or attributes.get("role") == "main"
     article = tag == "article" or attributes.get("itemprop") == "articleBody"
-    named = bool(attributes) and tag not in ("html", "body") and _names_furniture(tag, attributes)
+    words = _name_words(tag, attributes) if attributes and tag not in ("html", "body") else set()
+    named = not words.isdisjoint(_FURNITURE_WORDS)
     hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or "")
     return Place(
         unseen=outer.unseen or tag in _UNSEEN_TAGS or bool(hidden) or (named and not block),
@@ -148,6 +159,8 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None], number: in
         heading=outer.heading or tag in _HEADING_TAGS,
         link=outer.link or (tag == "a" and "href" in attributes),
         main=outer.main or main,
+        titled=outer.titled,
+        named_content=outer.named_content or not words.isdisjoint(_CONTENT_WORDS),
         article=outer.article or (number if article else 0),
         tag=tag if block else outer.tag,
         box=number if block else outer.box,
@@ -155,11 +168,9 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None], number: in
     )
 
 
-def _names_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
-    """Test an element's names. A heading's id only repeats its words, and so says nothing."""
+def _name_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """Return the words that name an element. A heading's id only repeats its text."""
     keys = ("class", "role") if tag in _HEADING_TAGS else ("class", "role", "id")
-    for name in " ".join(attributes.get(key) or "" for key in keys).split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if words & _FURNITURE_WORDS and not words & _QUALIFIER_WORDS:
-            return True
-    return False
+    names = " ".join(attributes.get(key) or "" for key in keys).split()
+    by_name = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
+    return set().union(*(words for words in by_name if not words & _QUALIFIER_WORDS))

@@ -50,8 +50,8 @@ def extract_main_text(
 
     Character references are decoded, and white space within a block becomes one space. Markup that
     declares menus, headers, footers, sidebars, notices, adverts, forms or comments rules a block
-    out before the two passes. If the markup declares the article, only its blocks are judged, and
-    its two ends count as good neighbours.
+    out before the two passes. If the markup declares or suggests the article, only its blocks are
+    judged, and its two ends count as good neighbours.
 
     A null or empty page, or one without good blocks, gives an empty text. Pages of any length are
     read to their end, repeated blocks and repeated rows all stay, and an empty table gives no rows.
@@ -66,7 +66,7 @@ def extract_main_text(
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """Return the main text of one page."""
     blocks = [block for block in split_blocks(html) if not _is_furniture(block)]
-    article = _declared_article(blocks)
+    article = _declared_article(blocks) or _suggested_article(blocks, rules)
     blocks = article or blocks
     densities = [_stop_density(block.text, rules.stop_words) for block in blocks]
     if max(densities, default=0) < rules.low_stop_density:
@@ -95,11 +95,28 @@ def _declared_article(blocks: list[Block]) -> list[Block]:
     inside = [block for block in blocks if block.place.article]
     single = len({block.place.article for block in inside}) == 1
     if single or 2 * _length(inside) > _length(blocks):
-        titles = (b for b in blocks[: blocks.index(inside[0])] if b.place.main and b.place.heading)
-        return [*titles, *inside]
+        return _with_title(inside, blocks)
     return [block for block in blocks if block.place.main]
 
 
+def _suggested_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Trust the title's element, or a name like "content", if it has much text and no menu."""
+    titled = [block for block in blocks if block.place.titled]
+    for inside in (titled, [block for block in blocks if block.place.named_content]):
+        menu = any(block.link_density > rules.article_link_density for block in inside)
+        if 3 * _length(inside) >= _length(blocks) and not menu:
+            return _with_title(inside, blocks)
+    return []
+
+
+def _with_title(inside: list[Block], blocks: list[Block]) -> list[Block]:
+    """Give an article that has no title of its own the one that stands right before it."""
+    if not inside or any(block.place.tag == "h1" for block in inside):
+        return inside
+    before = blocks[: blocks.index(inside[0])][-1:]
+    return [*(block for block in before if block.place.tag == "h1"), *inside]
+
+
 def _length(blocks: list[Block]) -> int:
     return sum(len(block.text) for block in blocks)
 
@@ -112,7 +129,7 @@ def _stop_density(text: str, stop_words: frozenset[str]) -> float:
 def _judge_alone(block: Block, stop_density: float, rules: BlockRules, in_article: bool) -> str:
     if block.link_density > (rules.article_link_density if in_article else rules.link_density):
         return _SHORT if in_article and block.place.tag == "h1" else _BAD
-    if "©" in block.text and not in_article and len(block.text) < rules.long_length:
+    if "©" in block.text and not block.place.article and len(block.text) < rules.long_length:
         return _BAD
     if len(block.text) < rules.short_length or block.place.heading:
         return _SHORT

@@ -23,6 +23,9 @@ ARTICLE = "\n\n".join(["Title", FIRST, "Short one.", "Part two", SECOND, "The en
         f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Imprint</table>",
         f'<title>T</title><script>a="</p>{OTHER}"</script><!-- {OTHER} -->{BODY}<p hidden>{OTHER}',
         f'<div>{BODY}</div><div><article><a href="/1">One</a></article><article>Two</article>',
+        f"<div>{MENU}{BODY}{MENU}<div>Share this</div></div>",
+        f"{MENU}<div>{BODY}</div><div><div><b>A reader</b><p>{OTHER}</p></div></div>",
+        f'<p>{OTHER}</p><h1>Title</h1><div class="story-body">{BODY.partition("</h1>")[2]}</div>',
         f'<![endif]><![odd[ x ]]></span>{BODY}<a href="broken',
     ],
 )
