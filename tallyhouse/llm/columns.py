@@ -55,8 +55,9 @@ def with_text_columns(
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # A later filter cannot pass the generator, so it never makes the kernel run twice.
-    measured = boxed(rows, text=readable(text)).select("row", F.inline(F.array(measure("text"))))
-    return unboxed(measured, *result.names)
+    added = F.inline(F.array(measure(readable(text))))
+    own = (name.replace("`", "``") for name in rows.columns if name.lower() not in result.names)
+    return rows.select(*(f"`{name}`" for name in own), added)
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import with_text_columns
+from tallyhouse.llm.sampling import lot_of
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.partitioning import balanced_join
 from tallyhouse.scratch import materialize
@@ -85,8 +86,7 @@ def cotrain_quality(
     columns are not read, and an empty table gives no rows.
     """
     rows = materialize(_features(docs, labels, metadata, doc_id, text), "features")
-    aside = rows.where((F.col("fold") == _CALIBRATION_FOLD) & F.col("label").isNotNull())
-    sample = aside.orderBy(F.xxhash64("doc_id")).limit(calibration_rows).toArrow()
+    sample = _calibration_sample(rows, calibration_rows)
     given = F.when(F.col("fold") < _CALIBRATION_FOLD, F.col("label"))
     sure = float(np.log(confidence / (1 - confidence)))
 
@@ -153,6 +153,13 @@ def _features(
     return balanced_join(rows.drop("text"), known, ["doc_id"], "left")
 
 
+def _calibration_sample(rows: DataFrame, size: int) -> pa.Table:
+    """Collect up to ``size`` labelled rows of the calibration fold, thinned out in the scan."""
+    aside = rows.where((F.col("fold") == _CALIBRATION_FOLD) & F.col("label").isNotNull())
+    drawn = aside.where(lot_of("doc_id") * aside.count() < 2 * size)
+    return drawn.orderBy(lot_of("doc_id")).limit(size).toArrow()
+
+
 def _content_features(texts: pa.Array) -> list:
     """Describe each text by binned shares of word kinds and repeats, and its commonest words."""
     words = Words(texts)

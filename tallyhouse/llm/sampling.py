@@ -1,12 +1,17 @@
 """Bounded samples of texts for fitting models."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_LABELS = 1_000
 _OVERSAMPLING = 2
 
 
+def lot_of(column: str) -> Column:
+    """Draw a number from 0 up to 1 that a column's value decides."""
+    return F.shiftrightunsigned(F.xxhash64(column), 11) / 2**53
+
+
 def sample_texts(labelled: DataFrame, size: int) -> DataFrame:
     """Return up to ``size`` distinct values of ``text`` per ``label``, with their ``rank``.
 
@@ -14,7 +19,7 @@ def sample_texts(labelled: DataFrame, size: int) -> DataFrame:
     often a text is copied. A first pass estimates the distinct texts of each label, so that only
     about twice the sample is shuffled. More than ``MAX_LABELS`` labels are an error.
     """
-    hashed = labelled.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53)
+    hashed = labelled.withColumn("lot", lot_of("text"))
     estimates = hashed.groupBy("label").agg(F.approx_count_distinct("lot").alias("population"))
     populations = estimates.limit(MAX_LABELS + 1).toArrow()
     if populations.num_rows > MAX_LABELS:
