@@ -34,13 +34,10 @@ def strongest_partners(memberships: DataFrame, count: int, min_shared: int) -> D
     widths = memberships.groupBy("member").count().where(F.col("count") > WIDE_FROM)
     wide = widths.orderBy(F.desc("count"), "member").limit(WIDE_MEMBERS).select("member").toArrow()
     words = [f"mask_{index}" for index in range(len(wide) // 64 + 1)]
-    sets = materialize(
-        _with_masks(memberships, wide, words).where(F.col("size") >= min_shared), "sets"
-    )
+    sets = _with_masks(memberships, wide, words).where(F.col("size") >= min_shared)
     sets = sets.select("set_id", F.struct("set_id", "size", *words).alias("item"))
-    narrow = balanced_join(
-        memberships.where(~F.col("member").isin(wide["member"].to_pylist())), sets, ["set_id"]
-    )
+    is_wide = F.col("member").isin(wide["member"].to_pylist())
+    narrow = balanced_join(memberships.where(~is_wide), sets, ["set_id"])
     meetings = _tiled_pairs(narrow.select(F.col("member").alias("group"), "item"))
     pair = "set_id", "partner", "sizes", "wide"
     counted = _flat(meetings, words).groupBy(*pair).agg(F.count("*").alias("narrow"))
@@ -67,9 +64,8 @@ def _with_masks(memberships: DataFrame, wide: pa.Table, words: list[str]) -> Dat
         F.expr(f"bit_or(if(bit DIV 64 = {index}, shiftleft(1L, bit), 0L))").alias(word)
         for index, word in enumerate(words)
     )
-    return memberships.join(bits, "member", "left").groupBy("set_id").agg(
-        F.count("*").alias("size"), *masks
-    )
+    by_set = memberships.join(bits, "member", "left").groupBy("set_id")
+    return by_set.agg(F.count("*").alias("size"), *masks)
 
 
 def _flat(pairs: DataFrame, words: list[str]) -> DataFrame:

@@ -74,14 +74,12 @@ def merge_reviews(warehouse: LedgerWarehouse, reviews: DataFrame) -> None:
 
     written = changed_partitions(labelled, remembered)
     reviewed = remembered.read().where(F.col(LOAD_NO) > merged).select(*REVIEW_KEY)
-    owners = [
-        row.owner_id for row in reviewed.select("owner_id").distinct().take(MAX_LISTED_OWNERS + 1)
-    ]
+    reviewing = reviewed.select("owner_id").distinct()
+    owners = [row.owner_id for row in reviewing.take(MAX_LISTED_OWNERS + 1)]
     theirs = F.col("owner_id").isin(owners) if len(owners) <= MAX_LISTED_OWNERS else F.lit(True)
     older = labelled.read(labelled.partitions() - written.keys()).where(theirs)
-    suspects = labelled.read(written).unionByName(
-        balanced_join(older, reviewed, REVIEW_KEY, "left_semi")
-    )
+    covered = balanced_join(older, reviewed, REVIEW_KEY, "left_semi")
+    suspects = labelled.read(written).unionByName(covered)
     relevant = remembered.read().where(theirs | F.lit(bool(written)))
     _apply_verdicts(labelled, suspects, verdicts_of(reviews_in_force(relevant)))
 
@@ -101,10 +99,7 @@ def _apply_verdicts(labelled: Table, suspects: DataFrame, verdicts: DataFrame) -
         changes = found.select(*REVIEW_KEY, "verdict", F.lit(True).alias("changed")).distinct()
         source = F.when(F.isnotnull("verdict"), BY_REVIEW).otherwise(BY_RULE)
         labels = {"category": F.coalesce("verdict", "rule_category"), "source": source}
-        rows = balanced_join(labelled.read(months), changes, REVIEW_KEY, "left").withColumns(
-            {
-                name: F.when(F.col("changed"), new).otherwise(F.col(name))
-                for name, new in labels.items()
-            }
-        )
-        labelled.rewrite(months, rows)
+        changed = F.col("changed")
+        labels = {name: F.when(changed, new).otherwise(F.col(name)) for name, new in labels.items()}
+        rows = balanced_join(labelled.read(months), changes, REVIEW_KEY, "left")
+        labelled.rewrite(months, rows.withColumns(labels))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import instant_literal
 from tallyhouse.operators.incremental import upsert
-from tallyhouse.operators.shaping import STAMP
+from tallyhouse.operators.shaping import STAMP, union_by_name
 from tallyhouse.plans.ledger.entries import first_copies
 from tallyhouse.plans.ledger.warehouse import LedgerWarehouse
 from tallyhouse.scratch import materialized
@@ -28,7 +28,8 @@ def withdraw_batches(
     ``entries`` are the stamped entries of all loads so far. A transaction that a batch outside the
     withdrawn periods also brought takes the earliest such stamp; any other is removed. Only months
     with such a row are rewritten. The log is written first and the raw table last, so running the
-    withdrawal again finishes one that stopped, and otherwise changes nothing.
+    withdrawal again finishes one that stopped, and otherwise changes nothing. If several labelled
+    tables share the raw one, run it for each.
     """
     raw, labelled, log = warehouse.raw, warehouse.labelled, warehouse.withdrawals
     for table in (raw, labelled, log):
@@ -41,12 +42,13 @@ def withdraw_batches(
     withdrawn = reduce(or_, (_stamped(*map(datetime.fromisoformat, each)) for each in periods))
 
     key, in_period = list(warehouse.key), _stamped(start, end)
-    affected = raw.read().where(in_period)
+    stamped = (table.read().where(in_period).select(*key, STAMP) for table in (raw, labelled))
+    affected = union_by_name(stamped).dropna().distinct()
     months = raw.partition_sizes(affected)
     copies = first_copies(entries.where(~withdrawn & raw.within(months)), key, warehouse.carry)
     labels = labelled.read(months).select(*key, "category")
     changes = (
-        affected.select(*key, F.col(STAMP).alias("old_stamp"))
+        affected.withColumnRenamed(STAMP, "old_stamp")
         .join(copies, key, "left")
         .join(labels, key, "left")
         .withColumn("action", F.when(F.isnull(STAMP), REMOVED).otherwise(RESTAMPED))

@@ -150,6 +150,7 @@ class Table:
         """Create the table if it is missing, or else finish what a stopped run left undone."""
         if not self.database.exists(self.name):
             self._create()
+            self._announce("rewritten", None)
             return
         stored = self.notes(_DEFINITION)
         for name, value in self._definition().items():
@@ -203,10 +204,19 @@ class Table:
             change = f"SET TBLPROPERTIES ({_properties(topic, values)})"
             self.database.spark.sql(f"ALTER TABLE {self._qualified} {change}")
 
-    def versions(self) -> dict[int, str]:
-        """Return for each partition of a versioned table a text that changes with every write."""
+    def versions(self) -> dict[int, dict[str, str]]:
+        """Describe each partition of a versioned table by two texts.
+
+        ``written`` changes with every write, and ``rewritten`` whenever stored rows may have gone.
+        """
         noted = self.notes(_VERSION)
-        return {n: f"{noted.get('all', '')}/{noted.get(str(n), '')}" for n in self.partitions()}
+        return {
+            number: {
+                event: f"{noted.get(f'{event}.all')}/{noted.get(f'{event}.{number}')}"
+                for event in ("written", "rewritten")
+            }
+            for number in self.partitions()
+        }
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns by name, with the table's types."""
@@ -239,7 +249,7 @@ class Table:
         buckets. They already fill few files, so they are written without a shuffle. Name the
         ``partitions`` that the rows fall into, or else all count as changed.
         """
-        self._announce(partitions)
+        self._announce("written", partitions)
         numbered = self.conform(rows).withColumn(PARTITION, self.partition_of())
         self._insert(numbered if clustered else self._gathered(numbered), overwrite=False)
 
@@ -265,17 +275,17 @@ class Table:
         spark, staging = self.database.spark, self._staging
         emptied = staging.notes(_REWRITE).get("emptied")
         if emptied is not None:
-            self._announce([*emptied, *staging.partitions()])
+            self._announce("rewritten", [*emptied, *staging.partitions()])
             self._insert(self.database.read(staging.name), overwrite=True)
             for number in emptied:
                 partition = f"PARTITION ({PARTITION} = {number})"
                 spark.sql(f"ALTER TABLE {self._qualified} DROP IF EXISTS {partition}")
         self.database.drop(staging.name)
 
-    def _announce(self, partitions: Iterable[int] | None) -> None:
+    def _announce(self, event: str, partitions: Iterable[int] | None) -> None:
         if self.versioned:
-            changing = ["all"] if partitions is None else partitions
-            self.note(_VERSION, dict.fromkeys(changing, uuid.uuid4().hex[:16]))
+            names = (f"{event}.{part}" for part in (["all"] if partitions is None else partitions))
+            self.note(_VERSION, dict.fromkeys(names, uuid.uuid4().hex[:16]))
 
     def _definition(self) -> dict[str, object]:
         shape = {"key": list(self.key), "partitioning": self.partitioning, "buckets": self.buckets}

@@ -354,3 +354,14 @@ def test_a_database_write_that_ran_twice_is_caught_by_the_key(spark, jdbc_url, m
     monkeypatch.setattr(Connection, "write", twice)
     ledger.load(batch(spark, 1, DINER, BOLT))
     assert ledger.read().count() == 2
+
+
+def test_a_withdrawn_batch_leaves_every_target_and_can_be_loaded_again(spark, ledger):
+    entries, other = batch(spark, 1, DINER), replace(ledger, labelled_name="other")
+    for target in (ledger, other):
+        target.load(entries, RULES.label)
+    for target in (ledger, other):
+        withdraw_batches(target, entries, utc(2023, 1, 1), utc(2023, 1, 2))
+        assert labels(target) == []
+    ledger.load(entries, RULES.label)
+    assert labels(ledger) == [("old", 1, "DINING")]
