@@ -1,13 +1,19 @@
 """Connected components and PageRank, as joins over edge tables."""
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.partitioning import balanced_join
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, materialized
+
+# A task merges at most about this many edges at a time.
+EDGES_PER_TASK = 500_000
 
 _STEPS_PER_CHECKPOINT = 5
 _POOL = -1
@@ -18,16 +24,23 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
 
     ``links`` has two columns, in either direction. This is the alternating star algorithm of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which needs about
-    log n passes even for one long chain. Each pass ends in a stored table.
+    log n passes even for one long chain. Each pass ends in a stored table, and tasks also merge
+    their own edges. No more passes are needed once the edges left are few enough for one task.
     """
     edges = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "to")
-    edges = edges.where(F.col("node") != F.col("to"))
-    while True:
-        edges = materialize(_shorten_within_batches(edges.distinct()), "components")
-        if _is_star_forest(edges):
-            break
-        edges = _small_star(_large_star(edges))
-    labelled = nodes.join(edges.toDF(node, name), node, "left")
+    edges = edges.where(F.col("node") != F.col("to")).distinct()
+    with ExitStack() as latest:
+        while True:
+            with latest.pop_all():
+                edges = latest.enter_context(materialized(edges, "edges"))
+            if edges.count() <= EDGES_PER_TASK:
+                edges = _merge_within_tasks(edges.coalesce(1))
+                break
+            if _is_star_forest(edges):
+                break
+            edges = _merge_within_tasks(_small_star(_large_star(edges)).distinct())
+        edges = materialize(edges, "components")
+    labelled = balanced_join(nodes, edges.toDF(node, name), [node], "left")
     return labelled.withColumn(name, F.coalesce(name, node))
 
 
@@ -52,26 +65,33 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return roles.where((F.col("edges") > 1) & (F.col("side") == 0)).isEmpty()
 
 
-def _shorten_within_batches(edges: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of edges by stars that connect the same nodes. This saves passes."""
-
-    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root(parents: dict, node: object) -> object:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
+def _merge_within_tasks(edges: DataFrame) -> DataFrame:
+    """Replace each task's edges, a bounded number at a time, by stars over the same nodes."""
+    limit = EDGES_PER_TASK
+
+    def to_stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = pa.concat_arrays([batch[side] for side in ("node", "to") for batch in held])
+        nodes = pc.unique(ends).sort()
+        pairs, roots = pc.index_in(ends, nodes).to_numpy().reshape(2, -1), np.arange(len(nodes))
+        while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+            np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            pairs = roots[pairs]
+        members = np.flatnonzero(roots != np.arange(len(nodes)))
+        return pa.record_batch([nodes.take(members), nodes.take(roots[members])], held[0].schema)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            parents: dict = {}
-            for ends in zip(batch["node"].to_pylist(), batch["to"].to_pylist(), strict=True):
-                low, high = sorted(root(parents, end) for end in ends)
-                parents[high] = low
-            members = [node for node, parent in parents.items() if node != parent]
-            roots = [root(parents, node) for node in members]
-            yield pa.RecordBatch.from_pydict({"node": members, "to": roots}, batch.schema)
-
-    return edges.mapInArrow(to_stars, edges.schema)
+            held.append(batch)
+            if sum(map(len, held)) > limit:
+                yield to_stars(held)
+                held = []
+        if held:
+            yield to_stars(held)
+
+    return edges.mapInArrow(merge, edges.schema)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:

@@ -124,7 +124,8 @@ def test_balanced_join_lets_spark_split_a_hot_key(spark):
 
 
 @pytest.mark.parametrize("batch_rows", ["2", "10000"])
-def test_components_follow_long_chains(spark, batch_rows):
+def test_components_follow_long_chains(spark, monkeypatch, batch_rows):
+    monkeypatch.setattr(graph, "EDGES_PER_TASK", int(batch_rows))
     chain = Random(3).sample(range(10, 74), 64)
     links = [*pairwise(chain), *((200, spoke) for spoke in range(100, 130)), (5, 5), (6, None)]
     expected = {5: 5, 6: 6} | dict.fromkeys(chain, 10) | dict.fromkeys([200, *range(100, 130)], 100)
@@ -152,14 +153,15 @@ def memberships_of(spark, sets: dict[int, set[int]]):
     return spark.createDataFrame(flat, "set_id INT, member INT")
 
 
-@pytest.mark.parametrize("wide_members", [1, 5, 12])
-def test_strongest_partners_are_exact_with_wide_members(spark, monkeypatch, wide_members):
+@pytest.mark.parametrize("wide, wide_members", [(6, 1), (6, 5), (6, 12), (13, 1024), (70, 1024)])
+def test_strongest_partners_are_exact_with_wide_members(spark, monkeypatch, wide, wide_members):
     monkeypatch.setattr(overlap, "WIDE_FROM", 20)
     monkeypatch.setattr(overlap, "WIDE_MEMBERS", wide_members)
     monkeypatch.setattr(overlap, "TILE_SIZE", 8)
+    monkeypatch.setattr(overlap, "MASK_BLOCK", 16)
     random, sets = Random(5), defaultdict(set)
-    for member in range(50):
-        for set_id in random.sample(range(80), 65 if member < 6 else 6):
+    for member in range(wide + 44):
+        for set_id in random.sample(range(80), 65 if member < wide else 6):
             sets[set_id].add(member)
     expected = []
     for set_id, own in sets.items():
