@@ -121,7 +121,9 @@ def _fill(form: str, words: list[str], chance: Random) -> str:
         "^": lambda: chance.choice(string.ascii_uppercase),
         "{word}": lambda: chance.choice(words),
         "{Word}": lambda: chance.choice(words).capitalize(),
-        "{repeated}": lambda: " ".join([one_of("{Word}", "{word}")] * chance.randint(2, 6)),
+        "{repeated}": lambda: " ".join(
+            [one_of("{Word}", "{word}", "{top}")] * chance.randint(2, 14)
+        ),
         "{given}": lambda: chance.choice(_GIVEN_NAMES),
         "{surname}": lambda: chance.choice(_SURNAMES),
         "{street}": lambda: chance.choice(_STREETS),
