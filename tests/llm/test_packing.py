@@ -42,7 +42,7 @@ def test_minimum_slack_needs_two_bins_where_best_fit_needs_three():
 )
 def test_sequences_give_back_exactly_the_ids_of_every_document(spark, name, by_word):
     chance = Random(3)
-    parts = [*"aZÉßÿ7.,!$'sİΣ \t\n\xa0\x1c\x85 ́山🙂", "<|endoftext|>", "'ll", "Word"]
+    parts = [*"aZÉßÿ7.,!$'sİΣ \t\n\v\f\r\xa0\x1c\x85 ́山🙂", "<|endoftext|>", "'ll", "Word"]
     values = [None, "", " \n", prose(1, 5_000), *(prose(n, n, "de") for n in range(1, 40))]
     values += ["".join(chance.choices(parts, k=30)) for _ in range(200)]
     docs = with_clashes(documents(spark, enumerate(values)), "length", "ids", "pieces")
