@@ -1,5 +1,6 @@
 """Adding columns to a caller's rows without colliding with the names they already have."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -15,6 +16,7 @@ Kernel = Callable[[pa.Array], Sequence]
 
 # Kernels keep a few numbers per byte, so this bounds their memory, apart from one longer text.
 _SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:
@@ -39,8 +41,12 @@ def with_text_columns(
 ) -> DataFrame:
     """Add the columns of ``schema``, computed from whole texts without a shuffle.
 
-    ``prepare`` runs once in each task that has rows. Only the texts travel to Python.
+    ``prepare`` runs once in each task that has rows. Only the texts travel to Python. By default
+    Spark sends them in batches so large that both sides keep hundreds of megabytes of buffers, so
+    the session's batch size is lowered here, unless the caller has chosen one.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(_SLICE_BYTES)))
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result))
 
@@ -53,6 +59,11 @@ def with_text_columns(
                 pairs = zip(kernel(texts), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in pairs]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # The worker lives on for other stages, and would otherwise keep this task's memory.
+        del kernel
+        gc.collect()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     # A later filter cannot pass the generator, so it never makes the kernel run twice.
     added = F.inline(F.array(measure(readable(text))))
@@ -61,7 +72,8 @@ def with_text_columns(
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    _, firsts, sizes = np.unique(ends // _SLICE_BYTES, return_index=True, return_counts=True)
+    lengths = pc.binary_length(texts).to_numpy()
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
+    _, firsts, sizes = np.unique(starts // _SLICE_BYTES, return_index=True, return_counts=True)
     for first, size in zip(firsts, sizes, strict=True):
         yield texts.slice(first, size)
