@@ -5,7 +5,9 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
+from tallyhouse.functions.nested import constant
 from tallyhouse.llm.columns import boxed, unboxed
 from tallyhouse.operators.partitioning import broadcast_if_few
 from tallyhouse.scratch import materialized
@@ -20,11 +22,12 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot``, so that the shards follow each other in ``order_by``.
 
-    The rows are range-partitioned. Only each partition's first key and totals are collected; a
-    row's global prefix sum is its partition's offset plus a running sum within the partition. The
-    line of all bytes is cut into ``shards`` equal parts, and a row goes to the part that holds its
-    middle. So no shard is further from the mean than the size of the largest row. ``partitions``
-    defaults to the session's shuffle partitions and does not change the result.
+    The rows are range-partitioned by that number, date or text. Only each partition's first key and
+    totals are collected; a row's global prefix sum is its partition's offset plus a running sum
+    within the partition. The line of all bytes is cut into ``shards`` equal parts, and a row goes
+    to the part that holds its middle. So no shard is further from the mean than the size of the
+    largest row. ``partitions`` defaults to the session's shuffle partitions and does not change the
+    result.
 
     ``size`` is the text's UTF-8 bytes plus one separator, so a null or empty text has size 1.
     ``slot`` counts a shard's rows from 0. Null keys come first, equal keys are ordered by size and
@@ -58,7 +61,9 @@ def _partition_totals(sizes: DataFrame, partitions: int) -> pa.Table:
     """Return the first key, the bytes and the rows of each range of keys, in their order."""
     ranges = sizes.repartitionByRange(partitions, "key").withColumn("part", F.spark_partition_id())
     totals = ranges.groupBy("part").agg(
-        F.min("key").alias("first_key"), F.sum("size").alias("bytes"), F.count("*").alias("rows")
+        F.min("key").cast("string").alias("first_key"),
+        F.sum("size").alias("bytes"),
+        F.count("*").alias("rows"),
     )
     return totals.toArrow().sort_by("part")
 
@@ -72,8 +77,9 @@ def _place(rows: DataFrame, totals: pa.Table, shards: int, *tie_breaks: Column)
     }
     order = Window.partitionBy("part").orderBy("key", "size", *tie_breaks)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    part = _count_not_above(totals["first_key"].to_pylist()[1:], F.col("key"))
-    running = rows.withColumn("part", part).withColumns(
+    part = _range_of_key(totals["first_key"].to_pylist()[1:], rows.schema["key"].dataType)
+    dealt = rows.withColumn("part", part).repartitionById(max(totals.num_rows, 1), "part")
+    running = dealt.withColumns(
         {"bytes_within": F.sum("size").over(so_far), "rows_within": F.row_number().over(so_far)}
     )
     known = rows.sparkSession.createDataFrame(pa.table(offsets))
@@ -85,11 +91,11 @@ def _place(rows: DataFrame, totals: pa.Table, shards: int, *tie_breaks: Column)
     )
 
 
-def _count_not_above(bounds: list, key: Column) -> Column:
+def _range_of_key(bounds: list[str], key_type: DataType) -> Column:
     """Count the ascending ``bounds`` that are at most ``key``, by binary search. Null gives 0."""
     if not bounds:
         return F.lit(0)
-    table = F.lit(bounds)
+    table, key = constant(bounds, "ARRAY<STRING>").cast(ArrayType(key_type)), F.col("key")
     steps = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
 
     def advance(found: Column, step: Column) -> Column:
