@@ -363,7 +363,7 @@ def _table_name_options(parser: ArgumentParser) -> None:
 
 
 def _bucket_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--buckets", type=int, help="of a new table; by default one per core")
+    parser.add_argument("--buckets", type=int, help="of a new table; by default one per two cores")
 
 
 def _ledger_options(parser: ArgumentParser) -> None:

@@ -19,7 +19,7 @@ from tallyhouse.session import core_count, session_settings
 WRITE_MODES = {"fail": "errorifexists", "append": "append", "replace": "overwrite"}
 PARTITION = "part_no"
 
-# A number of buckets, none, or one per core of the application that creates the table.
+# A number of buckets, none, or one per two cores of the application that creates the table.
 Buckets = int | Literal["auto"] | None
 
 # Spark's default timestamp encoding has no statistics, so filters on stamps could skip nothing.
@@ -293,7 +293,8 @@ class Table:
 
     def _create(self) -> None:
         self.database.create()
-        buckets = core_count(self.database.spark) if self.buckets == "auto" else self.buckets
+        by_cores = (core_count(self.database.spark) + 1) // 2
+        buckets = by_cores if self.buckets == "auto" else self.buckets
         bucketing = (
             f"CLUSTERED BY ({', '.join(self.key)}) INTO {buckets} BUCKETS" if buckets else ""
         )
