@@ -10,7 +10,7 @@ from tallyhouse.functions.clock import EPOCH, instant_literal
 from tallyhouse.operators.partitioning import estimated_bytes
 from tallyhouse.operators.shaping import STAMP, drop_incomplete
 from tallyhouse.scratch import cached, materialized
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import UNPARTITIONED, Table
 
 LOAD_NO = "load_no"
 
@@ -36,6 +36,13 @@ def insert_new(table: Table, batch: DataFrame) -> None:
     into the same buckets, so that no stored row is shuffled.
     """
     buckets, batch = table.bucket_count(), table.conform(batch)
+    # An empty or a small unpartitioned table has nothing to skip, so the batch is not examined.
+    if not table.partitions():
+        table.append(drop_incomplete(batch, table.key))
+        return
+    if table.partitioning == UNPARTITIONED and estimated_bytes(table.read()) <= SMALL_TABLE_BYTES:
+        table.append(unseen(batch, table.read(), table.key))
+        return
     with cached(batch.repartition(buckets, *table.key) if buckets else batch) as rows:
         if sizes := table.partition_sizes(rows):
             stored = table.read(sizes)

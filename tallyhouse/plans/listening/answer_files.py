@@ -12,7 +12,7 @@ from tallyhouse.plans.listening.warehouse import PlayWarehouse
 from tallyhouse.scratch import materialized
 from tallyhouse.sources.listing import openable
 from tallyhouse.sources.responses import decode_responses, list_bare_answers, read_bare_answers
-from tallyhouse.sources.tables import Table, by_utc_month
+from tallyhouse.sources.tables import UNPARTITIONED, Table, by_utc_month
 
 LOADED, REFUSED = "loaded", "refused"
 
@@ -74,7 +74,7 @@ class AnswerFiles:
     @cached_property
     def _begun(self) -> Table:
         """The log entries of the run under way. It exists only until that run is complete."""
-        return replace(self.log, name=f"{self.log_name}_begun", partitioning="0")
+        return replace(self.log, name=f"{self.log_name}_begun", partitioning=UNPARTITIONED)
 
     def _entries(self, files: DataFrame, pages: DataFrame, run_no: int) -> DataFrame:
         key, firsts = list(self.log.key), []

@@ -18,6 +18,7 @@ from tallyhouse.session import core_count, session_settings
 
 WRITE_MODES = {"fail": "errorifexists", "append": "append", "replace": "overwrite"}
 PARTITION = "part_no"
+UNPARTITIONED = "0"
 
 # A number of buckets, none, or one per two cores of the application that creates the table.
 Buckets = int | Literal["auto"] | None
@@ -141,7 +142,7 @@ class Table:
     name: str
     schema: str
     key: tuple[str, ...]
-    partitioning: str = "0"
+    partitioning: str = UNPARTITIONED
     buckets: Buckets = None
     settings: str = ""
     versioned: bool = False
