@@ -1,16 +1,20 @@
 """Contiguous shards of nearly equal size in bytes, from global prefix sums."""
 
+import math
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 from tallyhouse.functions.nested import constant
 from tallyhouse.llm.columns import boxed, unboxed
 from tallyhouse.operators.partitioning import broadcast_if_few
-from tallyhouse.scratch import materialized
+from tallyhouse.scratch import materialize, materialized
+
+# What orders the rows, and the form in which the first row of a range is collected.
+_ORDER = ("key", "size", "lot", "copy")
+_BOUND = "STRUCT<key: {key}, size: BIGINT, lot: BIGINT, copy: BIGINT>"
 
 
 def assign_shards(
@@ -29,6 +33,9 @@ def assign_shards(
     largest row. ``partitions`` defaults to the session's shuffle partitions and does not change the
     result.
 
+    A frequent key is divided between partitions by its texts. If one partition is still crowded,
+    by rows that repeat both key and text, the rows are stored with a serial number that divides it.
+
     ``size`` is the text's UTF-8 bytes plus one separator, so a null or empty text has size 1.
     ``slot`` counts a shard's rows from 0. Null keys come first, equal keys are ordered by size and
     text, and repeated rows get a slot each. A text is never cut: one that is longer than a shard
@@ -39,15 +46,19 @@ def assign_shards(
     spark = docs.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
-    rows = boxed(docs, key=F.col(order_by), size=size)
+    lot, unnumbered = F.xxhash64(text), F.lit(0).cast("long")
+    rows = boxed(docs, key=F.col(order_by), size=size, lot=lot, copy=unnumbered)
 
-    with materialized(rows.select("key", "size"), "sizes") as sizes:
+    with materialized(rows.select(*_ORDER), "sizes") as sizes:
         totals = _partition_totals(sizes, partitions)
+        if _is_crowded(totals, partitions):
+            rows = materialize(rows.withColumn("copy", F.monotonically_increasing_id()), "numbered")
+            sizes = rows.select(*_ORDER)
+            totals = _partition_totals(sizes, partitions)
         opening = _place(sizes, totals, shards).groupBy("shard").agg(F.min("index").alias("first"))
         openings = spark.createDataFrame(opening.toArrow())
 
-    placed = _place(rows, totals, shards, F.xxhash64(F.col("row").getField(text)))
-    placed = placed.join(broadcast_if_few(openings, shards), "shard")
+    placed = _place(rows, totals, shards).join(broadcast_if_few(openings, shards), "shard")
     numbered = placed.withColumn("slot", F.col("index") - F.col("first"))
     return unboxed(numbered, "size", "shard", "slot")
 
@@ -58,26 +69,33 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 
 def _partition_totals(sizes: DataFrame, partitions: int) -> pa.Table:
-    """Return the first key, the bytes and the rows of each range of keys, in their order."""
-    ranges = sizes.repartitionByRange(partitions, "key").withColumn("part", F.spark_partition_id())
-    totals = ranges.groupBy("part").agg(
-        F.min("key").cast("string").alias("first_key"),
+    """Return the lower ``bound``, the bytes and the rows of each range, in their order."""
+    ranges = sizes.repartitionByRange(partitions, *_ORDER)
+    by_range = ranges.withColumn("part", F.spark_partition_id()).groupBy("part")
+    totals = by_range.agg(
+        F.min(F.struct(*_ORDER)).cast(_BOUND.format(key="STRING")).alias("bound"),
         F.sum("size").alias("bytes"),
         F.count("*").alias("rows"),
     )
     return totals.toArrow().sort_by("part")
 
 
-def _place(rows: DataFrame, totals: pa.Table, shards: int, *tie_breaks: Column) -> DataFrame:
+def _is_crowded(totals: pa.Table, partitions: int) -> bool:
+    """Say whether a range holds more than twice its share of the rows."""
+    counts = totals["rows"].to_pylist()
+    return max(counts, default=0) > 2 * math.ceil(sum(counts) / partitions)
+
+
+def _place(rows: DataFrame, totals: pa.Table, shards: int) -> DataFrame:
     """Add each row's global ``index`` and its ``shard``."""
     offsets = {
         "part": pa.array(range(totals.num_rows + 1), pa.int32()),
         "bytes_before": list(accumulate(totals["bytes"].to_pylist(), initial=0)),
         "rows_before": list(accumulate(totals["rows"].to_pylist(), initial=0)),
     }
-    order = Window.partitionBy("part").orderBy("key", "size", *tie_breaks)
+    order = Window.partitionBy("part").orderBy(*_ORDER)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    part = _range_of_key(totals["first_key"].to_pylist()[1:], rows.schema["key"].dataType)
+    part = _range_of_row(totals["bound"].to_pylist()[1:], dict(rows.dtypes)["key"])
     dealt = rows.withColumn("part", part).repartitionById(max(totals.num_rows, 1), "part")
     running = dealt.withColumns(
         {"bytes_within": F.sum("size").over(so_far), "rows_within": F.row_number().over(so_far)}
@@ -91,14 +109,15 @@ def _place(rows: DataFrame, totals: pa.Table, shards: int, *tie_breaks: Column)
     )
 
 
-def _range_of_key(bounds: list[str], key_type: DataType) -> Column:
-    """Count the ascending ``bounds`` that are at most ``key``, by binary search. Null gives 0."""
+def _range_of_row(bounds: list[dict], key_type: str) -> Column:
+    """Count the ascending ``bounds`` that do not come after a row, by binary search."""
     if not bounds:
         return F.lit(0)
-    table, key = constant(bounds, "ARRAY<STRING>").cast(ArrayType(key_type)), F.col("key")
+    as_text, typed = (f"ARRAY<{_BOUND.format(key=name)}>" for name in ("STRING", key_type))
+    table, own = constant(bounds, as_text).cast(typed), F.struct(*_ORDER)
     steps = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
 
     def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(table, found + step - 1) <= key, found + step).otherwise(found)
+        return F.when(F.get(table, found + step - 1) <= own, found + step).otherwise(found)
 
     return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -4,6 +4,7 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.sharding import assign_shards, write_shards
 from tests.llm.support import assert_clashes_survive, documents, records, texts, with_clashes
@@ -46,6 +47,20 @@ def test_nulls_repeats_and_a_huge_text_all_get_a_slot(spark):
     assert_clashes_survive(records(sharded))
 
 
+@pytest.mark.parametrize("hot_source, hot_texts", [("hot", 900), (None, 900), ("hot", 1)])
+def test_a_frequent_key_is_spread_over_tasks_and_stays_in_order(spark, hot_source, hot_texts):
+    hot = [(n, f"{n % hot_texts:04}", None, hot_source) for n in range(900)]
+    others = [(n, f"{n:04}", None, f"{'az'[n % 2]}{n}") for n in range(900, 1_800)]
+    sharded = assign_shards(documents(spark, hot + others), 4, order_by="source", partitions=12)
+    found = records(sharded.withColumn("task", F.spark_partition_id()))
+    assert [row["doc_id"] for row in found] == list(range(1_800))
+    assert max(Counter(row["task"] for row in found).values()) <= 300
+    found.sort(key=lambda row: (row["shard"], row["slot"]))
+    assert [(row["shard"], row["slot"]) for row in found] == [divmod(n, 450) for n in range(1_800)]
+    sources = [row["source"] or "" for row in found]
+    assert sources == sorted(sources)
+
+
 def test_written_shards_hold_the_texts_in_order(spark, tmp_path):
     write_shards(assign_shards(texts(spark, "abcdef"), 2), str(tmp_path / "shards"))
     second = spark.read.parquet(str(tmp_path / "shards" / "shard=1"))
