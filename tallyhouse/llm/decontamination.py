@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.columns import boxed, readable, unboxed
 from tallyhouse.llm.simhash import (
     BLOCKS,
-    block_flips,
     block_keys,
+    divide_flips,
     fingerprint_of_size,
     with_window_fingerprints,
 )
@@ -47,8 +47,10 @@ def flag_contamination(
     and those of an equally long stretch of the document. A shingle weighs 1, or less if the item
     shares it with other items, so that a common template alone is no evidence.
 
-    The index is broadcast in portions of about ``index_rows`` rows, with one scan of the documents
-    for each, so the benchmark may have any size.
+    The broadcast index has at most about ``index_rows`` rows, which never changes the result. For a
+    small benchmark it lists every variant of a block's key, and for a larger one the documents look
+    the variants up instead. With the defaults, one scan of the documents so serves about 90,000
+    items of a few dozen words. More items are searched in portions, with one scan for each.
 
     Texts and items that are null or shorter than a shingle match nothing; such a document is clean,
     with no items and similarity 0. Items with equal texts are all listed, each id once, and an item
@@ -115,7 +117,8 @@ def _candidate_stretches(
     """Return ``digest``, ``item`` and the ``stretch`` of shingles that a hit aligns with it."""
     windows = _item_windows(items)
     counts = dict(windows.groupBy("size").count().collect())
-    sizes, flips = sorted(counts) or [1], block_flips(radius)
+    sizes, fingerprints = sorted(counts) or [1], sum(counts.values())
+    index_flips, lookup_flips = divide_flips(radius, fingerprints, index_rows)
     padded = F.concat("hashes", F.array_repeat(F.lit(0).cast("long"), max(sizes)))
 
     indexed = with_window_fingerprints(windows.withColumn("hashes", padded), sizes).select(
@@ -132,11 +135,13 @@ def _candidate_stretches(
     )
     keys = [key for n in sizes for key in block_keys(F.col(f"fingerprint_{n}"), F.lit(n))]
     probes = with_window_fingerprints(positions, sizes).withColumn("key", F.explode(F.array(*keys)))
+    probes = _with_variants(probes, lookup_flips)
 
-    portions = sum(counts.values()) * BLOCKS * len(flips) // index_rows + 1
+    portions = fingerprints * BLOCKS * len(index_flips) // index_rows + 1
     portion = F.pmod(F.xxhash64("item", "offset"), F.lit(portions))
     with materialized(indexed, "windows") as stored:
-        hits = (_hits(probes, stored.where(portion == n), sizes, radius) for n in range(portions))
+        indexes = (_index(stored.where(portion == n), index_flips) for n in range(portions))
+        hits = (_hits(probes, index, sizes, radius) for index in indexes)
         return reduce(DataFrame.union, (materialize(each, "hits") for each in hits))
 
 
@@ -149,16 +154,24 @@ def _item_windows(items: DataFrame) -> DataFrame:
     return sized.withColumn("start", F.explode(F.array_union(steps, F.array(last))))
 
 
-def _hits(probes: DataFrame, windows: DataFrame, sizes: list[int], radius: int) -> DataFrame:
+def _with_variants(keyed: DataFrame, flips: list[int]) -> DataFrame:
+    """Repeat each row for every mask, with those bits of its ``key`` flipped."""
+    if flips == [0]:
+        return keyed
+    flipped = keyed.withColumn("flip", F.explode(F.lit(flips)))
+    return flipped.withColumn("key", F.col("key").bitwiseXOR(F.col("flip"))).drop("flip")
+
+
+def _index(windows: DataFrame, flips: list[int]) -> DataFrame:
+    """List item windows under the ``key`` of each of their blocks, and under its variants."""
+    keys = F.array(*block_keys(F.col("sought"), F.col("size")))
+    return _with_variants(windows.withColumn("key", F.explode(keys)), flips)
+
+
+def _hits(probes: DataFrame, index: DataFrame, sizes: list[int], radius: int) -> DataFrame:
     """Look the documents' block keys up among those of some item windows."""
-    exact_keys = F.array(*block_keys(F.col("sought"), F.col("size")))
-    index = (
-        windows.withColumn("key", F.explode(exact_keys))
-        .withColumn("flip", F.explode(F.lit(block_flips(radius))))
-        .withColumn("key", F.col("key").bitwiseXOR(F.col("flip")))
-    )
     distance = F.bit_count(fingerprint_of_size(F.col("size"), sizes).bitwiseXOR(F.col("sought")))
-    near = probes.join(F.broadcast(index.drop("flip")), "key").where(distance <= radius)
+    near = probes.join(F.broadcast(index), "key").where(distance <= radius)
     first = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
     stretch = F.slice("hashes", first + 1, F.least("length", F.col("shingles") - first))
     return near.select("digest", "item", stretch.alias("stretch")).distinct()

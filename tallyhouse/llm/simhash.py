@@ -68,6 +68,18 @@ def block_flips(radius: int) -> list[int]:
     ]
 
 
+def divide_flips(radius: int, fingerprints: int, index_rows: int) -> tuple[list[int], list[int]]:
+    """Return masks for indexing and masks for looking up, which combine to all ``block_flips``.
+
+    The index takes as many of the flipped bits as ``index_rows`` leaves room for, because each bit
+    that it does not take multiplies the lookups.
+    """
+    indexed = radius - radius % BLOCKS
+    while indexed and fingerprints * BLOCKS * len(block_flips(indexed)) > index_rows:
+        indexed -= BLOCKS
+    return block_flips(indexed), block_flips(radius - indexed)
+
+
 def _feature(offset: int) -> str:
     return f"coalesce(hashes[start + {offset}], 0L)"
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import WINDOW_SIZES, flag_contamination
-from tallyhouse.llm.simhash import block_flips, block_keys, with_window_fingerprints
+from tallyhouse.llm.simhash import block_flips, block_keys, divide_flips, with_window_fingerprints
 from tests.llm.support import (
     assert_clashes_survive,
     documents,
@@ -54,6 +54,15 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
     assert all(flips & {a ^ b for a, b in zip(sought["keys"], row["keys"])} for row in near)
 
 
+@pytest.mark.parametrize(
+    "fingerprints, indexed", [(0, 137), (1_800, 137), (14_000, 17), (250_000, 1), (10**9, 1)]
+)
+def test_index_and_lookups_together_cover_every_variant(fingerprints, indexed):
+    in_index, in_lookups = divide_flips(11, fingerprints, 1_000_000)
+    assert len(in_index) == indexed
+    assert {a ^ b for a in in_index for b in in_lookups} == set(block_flips(11))
+
+
 def test_planted_items_are_found_and_clean_documents_are_not(spark):
     items = [prose(1_000 + n, 14 + n) for n in range(60)]
     verbatim = [f"{prose(n, n % 7)} {item} {prose(-n, n % 3 * 40)}" for n, item in enumerate(items)]
@@ -61,8 +70,11 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark):
         f"{prose(n, 30)} {edited(item, [n // 2])} {prose(-n, 9)}" for n, item in enumerate(items)
     ]
     clean = [f"{prose(n, 200)} {' '.join(item.split()[:5])}" for n, item in enumerate(items)]
-    docs = texts(spark, verbatim + changed + clean)
-    found = records(flag_contamination(docs, benchmark(spark, enumerate(items)), index_rows=50_000))
+    docs, sought = texts(spark, verbatim + changed + clean), benchmark(spark, enumerate(items))
+    found = records(flag_contamination(docs, sought))
+    # The first index holds only some of the variants. The second holds none, and comes in portions.
+    for index_rows in (50_000, 400):
+        assert records(flag_contamination(docs, sought, index_rows=index_rows)) == found
     assert [(row["item_ids"], row["similarity"]) for row in found[:60]] == [
         ([n], 1) for n in range(60)
     ]
