@@ -25,6 +25,8 @@ from tallyhouse.scratch import materialize
 # Pieces of one length are numbered in groups. This bounds the number of additional groups.
 _MAX_GROUPS = 100_000
 _SMALLEST_GROUP = 200
+# Only repeated keys make a group this many times as large as it should be.
+_CROWDING = 4
 _PLACE_COLUMNS = "length", "first_rank", "end_rank", "first_sequence", "copies", "first_offset"
 
 
@@ -93,7 +95,9 @@ def pack_pieces(
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}.")
     places = _places(counts, capacity)
     plan = broadcast_if_few(pieces.sparkSession.createDataFrame(places), places.num_rows)
-    ranked = _rank_within_length(boxed(stored, length=length, key=F.struct(*key)), counts)
+    position = stored.metadataColumn("_metadata")["row_index"]
+    rows = boxed(stored, length=length, key=F.struct(*key), position=position)
+    ranked = _rank_within_length(rows, counts)
     placed = ranked.join(plan, "length").where("first_rank <= rank AND rank < end_rank")
     numbered = placed.selectExpr(
         "row",
@@ -173,15 +177,25 @@ def _places(counts: Mapping[int, int], capacity: int) -> pa.Table:
 
 
 def _rank_within_length(rows: DataFrame, counts: Mapping[int, int]) -> DataFrame:
-    """Number the rows of each length from 0. A frequent length is salted into many groups."""
+    """Number the rows of each length from 0.
+
+    A frequent length is salted into many groups by ``key``. A group that one key crowds is divided
+    again, by the rows' ``position`` in their stored files.
+    """
     group_size = max(_SMALLEST_GROUP, sum(counts.values()) // _MAX_GROUPS + 1)
     groups = [count // group_size + 1 for count in counts.values()]
     schema = pa.schema({"length": pa.int64(), "groups": pa.int64()})
     widths = rows.sparkSession.createDataFrame(pa.table([list(counts), groups], schema=schema))
     salted = rows.join(broadcast_if_few(widths, len(groups)), "length")
     salted = salted.withColumn("salt", F.pmod(F.xxhash64("key"), "groups"))
-    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
-    starts = salted.groupBy("length", "salt").count().withColumn("base", so_far - F.col("count"))
-    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("key"))
-    based = salted.join(broadcast_if_few(starts, sum(groups)), ["length", "salt"])
+    shares = F.ceil(F.count("*") / (_CROWDING * group_size)).alias("shares")
+    crowded = salted.groupBy("length", "salt").agg(shares).where("shares > 1")
+    salted = salted.join(broadcast_if_few(crowded, sum(groups)), ["length", "salt"], "left")
+    share = F.coalesce(F.pmod(F.xxhash64("position"), "shares"), F.lit(0))
+    salted, group = salted.withColumn("share", share), ["length", "salt", "share"]
+
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("salt", "share"))
+    starts = salted.groupBy(*group).count().withColumn("base", so_far - F.col("count"))
+    within = F.row_number().over(Window.partitionBy(*group).orderBy("key"))
+    based = salted.join(broadcast_if_few(starts, 2 * sum(groups)), group)
     return based.select("row", "length", (F.col("base") + within - 1).alias("rank"))

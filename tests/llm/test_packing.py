@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.packing import (
@@ -15,6 +16,7 @@ from tallyhouse.llm.packing import (
     tokenize_into_pieces,
 )
 from tallyhouse.llm.queries import vocabulary_file
+from tallyhouse.session import session_settings
 from tests.llm.support import assert_clashes_survive, documents, prose, records, with_clashes
 from tests.support import assert_rows, rows
 
@@ -77,6 +79,15 @@ def test_a_hot_length_and_repeated_or_null_keys_fill_the_fewest_sequences(spark)
     assert_rows(pack_pieces(pieces.repartition(7), 20), rows(pack_pieces(pieces, 20)))
 
 
+def test_pieces_that_all_share_one_key_are_numbered_by_several_tasks(spark):
+    pieces = spark.range(20_000).selectExpr("bigint(NULL) AS doc_id", "0 AS piece", "5 AS length")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        packed = records(pack_pieces(pieces, 20).withColumn("task", F.spark_partition_id()))
+    places = sorted((piece["sequence_id"], piece["offset"]) for piece in packed)
+    assert places == [divmod(5 * n, 20) for n in range(20_000)]
+    assert max(Counter(piece["task"] for piece in packed).values()) < 20_000 / 3
+
+
 @pytest.mark.parametrize("length", [None, 21])
 def test_a_piece_that_cannot_fit_is_an_error(spark, length):
     with pytest.raises(ValueError, match="between 1 and 20"):
