@@ -8,7 +8,7 @@ from tallyhouse.plans.listening.live_tables import HourlyPlays, StoredSessions
 from tallyhouse.plans.listening.warehouse import PlayWarehouse
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.responses import ENVELOPE_OPTIONS, RESPONSE_SCHEMA, require_envelopes
-from tallyhouse.streaming.runner import Watch
+from tallyhouse.streaming.runner import JSON_LINES_NAMES, Watch
 
 # An arrival is read with the whole declared schema, so jobs that only count plays declare less.
 _TIMES_ONLY = """
@@ -34,7 +34,8 @@ def stream_star_schema(watch: Watch, warehouse: PlayWarehouse) -> StreamingQuery
     for table in (warehouse.albums, warehouse.artists, warehouse.plays):
         table.open()
     reader = watch.reader(warehouse.database.spark, RESPONSE_SCHEMA).options(**ENVELOPE_OPTIONS)
-    return watch.start(require_envelopes(reader.json(watch.folder)), warehouse.load_responses)
+    answers = require_envelopes(reader.json(watch.folder))
+    return watch.start(answers, warehouse.load_responses, JSON_LINES_NAMES)
 
 
 def stream_hourly_counts(watch: Watch, hourly: HourlyPlays) -> StreamingQuery:

@@ -113,3 +113,19 @@ def test_a_stream_does_not_start_over_statements_that_it_cannot_see(database, wa
     write_files(tmp_path / "landing", {"_bank.csv": STATEMENTS["bank_card.csv"]})
     with pytest.raises(HiddenFilesError, match="_bank.csv"):
         ledger.stream_statements(watch, LedgerWarehouse(database), RULES)
+
+
+@pytest.mark.parametrize(
+    "start, name",
+    [
+        (listening.stream_plays, "_late/pages.parquet"),
+        (listening.stream_star_schema, "_answers.json"),
+        (listening.stream_star_schema, ".answers.jsonl.gz"),
+    ],
+)
+def test_a_stream_does_not_start_over_polls_that_it_cannot_see(
+    database, watch, tmp_path, start, name
+):
+    write_files(tmp_path / "landing", {name: "", ".unfinished.json.tmp": ""})
+    with pytest.raises(HiddenFilesError, match=f"1 file.*{name}"):
+        start(watch, PlayWarehouse(database))
