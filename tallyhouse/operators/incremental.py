@@ -1,6 +1,7 @@
 """Loading overlapping batches into stored tables, so that a repeated or resumed run is harmless."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from tallyhouse.functions.clock import EPOCH, instant_literal
 from tallyhouse.operators.partitioning import estimated_bytes
 from tallyhouse.operators.shaping import STAMP, drop_incomplete
 from tallyhouse.scratch import cached, materialized
+from tallyhouse.session import session_settings
 from tallyhouse.sources.tables import UNPARTITIONED, Table
 
 LOAD_NO = "load_no"
@@ -43,7 +45,7 @@ def insert_new(table: Table, batch: DataFrame) -> None:
     if table.partitioning == UNPARTITIONED and estimated_bytes(table.read()) <= SMALL_TABLE_BYTES:
         table.append(unseen(batch, table.read(), table.key))
         return
-    with cached(batch.repartition(buckets, *table.key) if buckets else batch) as rows:
+    with _cached_in_buckets(batch, table.key, buckets) if buckets else cached(batch) as rows:
         if sizes := table.partition_sizes(rows):
             stored = table.read(sizes)
             if not buckets and estimated_bytes(stored) > SMALL_TABLE_BYTES:
@@ -51,6 +53,20 @@ def insert_new(table: Table, batch: DataFrame) -> None:
             table.append(unseen(rows, stored, table.key), clustered=bool(buckets), partitions=sizes)
 
 
+@contextmanager
+def _cached_in_buckets(batch: DataFrame, key: Sequence[str], buckets: int) -> Iterator[DataFrame]:
+    """Cache a batch with one partition per bucket.
+
+    A batch has usually just been reduced to one row per key. If that shuffle has as many partitions
+    as there are buckets, it already deals the rows into them, and Spark leaves out the second one.
+    """
+    with (
+        session_settings(batch.sparkSession, {"spark.sql.shuffle.partitions": str(buckets)}),
+        cached(batch.repartition(buckets, *key)) as rows,
+    ):
+        yield rows
+
+
 def _possible_matches(table: Table, batch: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     """Narrow a large table without buckets to the rows that can share a key with the batch.
 

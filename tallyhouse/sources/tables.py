@@ -307,9 +307,13 @@ class Table:
         )
 
     def _gathered(self, numbered: DataFrame) -> DataFrame:
-        """Gather rows into few, well-filled files. Rebalancing splits a partition that is large."""
+        """Gather rows into few, well-filled files. Rebalancing splits a partition that is large.
+
+        So the tasks of a large write follow its size, however few buckets the table has.
+        """
         if buckets := self.bucket_count():
-            return numbered.repartition(buckets, *self.key)
+            bucketed = numbered.withColumn("_bucket", F.pmod(F.hash(*self.key), F.lit(buckets)))
+            return bucketed.hint("rebalance", PARTITION, "_bucket").drop("_bucket")
         return numbered.hint("rebalance", PARTITION)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:

@@ -110,6 +110,26 @@ def test_a_bucketed_table_is_not_shuffled_by_a_load(spark, table):
         assert_rows(fresh, [(30, "new")])
 
 
+def test_a_batch_that_was_grouped_by_the_key_is_not_shuffled_again(spark, table, monkeypatch):
+    bucketed, plans = replace(table, name="bucketed", buckets=3), []
+    bucketed.open()
+    incremental.insert_new(bucketed, table.read())
+    monkeypatch.setattr(Table, "append", lambda _, fresh, **__: plans.append(plan_of(fresh)))
+    copies = spark.createDataFrame([(29, "b"), (30, "b"), (30, "a")], table.schema)
+    incremental.insert_new(bucketed, copies.groupBy("id").agg(F.min("note").alias("note")))
+    assert "ENSURE_REQUIREMENTS" in plans[0] and "REPARTITION" not in plans[0]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_large_write_has_more_tasks_than_the_table_has_buckets(spark, table):
+    bucketed = replace(table, name="bucketed", partitioning="0", buckets=1)
+    bucketed.open()
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB"}):
+        bucketed.append(spark.range(0, 40_000, 1, 4).withColumn("note", F.lit("new")))
+    stored = bucketed.database.read(bucketed.name).groupBy("_metadata.file_name").count()
+    assert [row["count"] for row in stored.collect()] == [10_000] * 4
+
+
 def test_the_mark_is_exact_to_the_microsecond_and_reaches_the_scan(spark, database):
     stamps = [(utc(2022, 7, 1, 0, 0, 0, micro),) for micro in (1, 2)]
     frame = spark.createDataFrame(stamps, "dwh_insert_date TIMESTAMP")
