@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import boxed, readable, unboxed
 from tallyhouse.llm.simhash import (
-    BLOCKS,
     block_keys,
-    divide_flips,
     fingerprint_of_size,
+    plan_search,
     with_window_fingerprints,
 )
 from tallyhouse.operators.partitioning import balanced_join, broadcast_if_few
@@ -47,10 +46,10 @@ def flag_contamination(
     and those of an equally long stretch of the document. A shingle weighs 1, or less if the item
     shares it with other items, so that a common template alone is no evidence.
 
-    The broadcast index has at most about ``index_rows`` rows, which never changes the result. For a
-    small benchmark it lists every variant of a block's key, and for a larger one the documents look
-    the variants up instead. With the defaults, one scan of the documents so serves about 90,000
-    items of a few dozen words. More items are searched in portions, with one scan for each.
+    The index is broadcast in portions of about ``index_rows`` rows, with one scan of the documents
+    for each. For a small benchmark it lists every variant of a block's key. Where that would take
+    many scans, the documents look the variants up instead, and one slower scan serves up to about
+    90,000 items of a few dozen words. None of this changes the result.
 
     Texts and items that are null or shorter than a shingle match nothing; such a document is clean,
     with no items and similarity 0. Items with equal texts are all listed, each id once, and an item
@@ -118,7 +117,7 @@ def _candidate_stretches(
     windows = _item_windows(items)
     counts = dict(windows.groupBy("size").count().collect())
     sizes, fingerprints = sorted(counts) or [1], sum(counts.values())
-    index_flips, lookup_flips = divide_flips(radius, fingerprints, index_rows)
+    index_flips, lookup_flips, portions = plan_search(radius, fingerprints, index_rows)
     padded = F.concat("hashes", F.array_repeat(F.lit(0).cast("long"), max(sizes)))
 
     indexed = with_window_fingerprints(windows.withColumn("hashes", padded), sizes).select(
@@ -137,7 +136,6 @@ def _candidate_stretches(
     probes = with_window_fingerprints(positions, sizes).withColumn("key", F.explode(F.array(*keys)))
     probes = _with_variants(probes, lookup_flips)
 
-    portions = fingerprints * BLOCKS * len(index_flips) // index_rows + 1
     portion = F.pmod(F.xxhash64("item", "offset"), F.lit(portions))
     with materialized(indexed, "windows") as stored:
         indexes = (_index(stored.where(portion == n), index_flips) for n in range(portions))

@@ -8,6 +8,7 @@ one position share them.
 
 from collections.abc import Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,20 @@ BLOCKS = 4
 _BLOCK_BITS = 64 // BLOCKS
 # The JVM compiles no method above 8 KB. A generator makes Spark begin a new one.
 _FEATURES_PER_METHOD = 16
+# Reading and fingerprinting a text takes about as long as this many lookups of each of its keys.
+_LOOKUPS_PER_SCAN = 10
+
+
+class SearchPlan(NamedTuple):
+    """Masks for indexing and for looking up, and the ``portions`` in which the index comes."""
+
+    index_flips: list[int]
+    lookup_flips: list[int]
+    portions: int
+
+    def cost(self) -> int:
+        """Return the work per key, in lookups. Each portion takes one scan of the texts."""
+        return self.portions * (_LOOKUPS_PER_SCAN + len(self.lookup_flips))
 
 
 def with_window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -68,16 +83,19 @@ def block_flips(radius: int) -> list[int]:
     ]
 
 
-def divide_flips(radius: int, fingerprints: int, index_rows: int) -> tuple[list[int], list[int]]:
-    """Return masks for indexing and masks for looking up, which combine to all ``block_flips``.
+def plan_search(radius: int, fingerprints: int, index_rows: int) -> SearchPlan:
+    """Divide the flipped bits between index and lookups in the way that costs least.
 
-    The index takes as many of the flipped bits as ``index_rows`` leaves room for, because each bit
-    that it does not take multiplies the lookups.
+    The masks of both sides always combine to all ``block_flips``. A bit on the index's side
+    multiplies its rows, of which a portion has ``index_rows``. Any other multiplies the lookups.
     """
-    indexed = radius - radius % BLOCKS
-    while indexed and fingerprints * BLOCKS * len(block_flips(indexed)) > index_rows:
-        indexed -= BLOCKS
-    return block_flips(indexed), block_flips(radius - indexed)
+
+    def plan(indexed: int) -> SearchPlan:
+        flips = block_flips(indexed)
+        portions = fingerprints * BLOCKS * len(flips) // index_rows + 1
+        return SearchPlan(flips, block_flips(radius - indexed), portions)
+
+    return min(map(plan, range(0, radius + 1, BLOCKS)), key=SearchPlan.cost)
 
 
 def _feature(offset: int) -> str:

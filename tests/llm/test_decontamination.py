@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import WINDOW_SIZES, flag_contamination
-from tallyhouse.llm.simhash import block_flips, block_keys, divide_flips, with_window_fingerprints
+from tallyhouse.llm.simhash import block_flips, block_keys, plan_search, with_window_fingerprints
 from tests.llm.support import (
     assert_clashes_survive,
     documents,
@@ -55,11 +55,12 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
 
 
 @pytest.mark.parametrize(
-    "fingerprints, indexed", [(0, 137), (1_800, 137), (14_000, 17), (250_000, 1), (10**9, 1)]
+    "fingerprints, indexed, scans",
+    [(0, 137, 1), (3_000, 137, 2), (14_000, 17, 1), (40_000, 17, 3), (249_000, 1, 1)],
 )
-def test_index_and_lookups_together_cover_every_variant(fingerprints, indexed):
-    in_index, in_lookups = divide_flips(11, fingerprints, 1_000_000)
-    assert len(in_index) == indexed
+def test_index_and_lookups_together_cover_every_variant(fingerprints, indexed, scans):
+    in_index, in_lookups, portions = plan_search(11, fingerprints, 1_000_000)
+    assert (len(in_index), portions) == (indexed, scans)
     assert {a ^ b for a in in_index for b in in_lookups} == set(block_flips(11))
 
 
@@ -72,8 +73,8 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark):
     clean = [f"{prose(n, 200)} {' '.join(item.split()[:5])}" for n, item in enumerate(items)]
     docs, sought = texts(spark, verbatim + changed + clean), benchmark(spark, enumerate(items))
     found = records(flag_contamination(docs, sought))
-    # The first index holds only some of the variants. The second holds none, and comes in portions.
-    for index_rows in (50_000, 400):
+    # These indexes hold all variants in portions, only some variants, and none in portions.
+    for index_rows in (50_000, 15_000, 400):
         assert records(flag_contamination(docs, sought, index_rows=index_rows)) == found
     assert [(row["item_ids"], row["similarity"]) for row in found[:60]] == [
         ([n], 1) for n in range(60)
