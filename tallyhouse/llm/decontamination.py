@@ -1,65 +1,60 @@
-"""Finding benchmark items inside documents, by SimHash windows. No Python runs on executors.
+"""Finding benchmark items inside documents, by an exact prefix filter. No Python runs on executors.
 
-Every position of every document starts one window per size that the items need. The windows'
-fingerprints are looked up in a multi-index of the items' own, which finds all within a Hamming
-radius. Each hit aligns an item with a stretch of the document, and their exact weighted-shingle
-similarity decides. Documents stream through all this within their scan: only hits are shuffled.
+A stretch of a document that is similar to an item holds a known share of the item's weight. So it
+holds one of the item's rarer shingles, and only those are indexed (Chaudhuri et al., 2006). Every
+stretch around a hit is then judged by its exact weighted-shingle similarity. Documents stream
+through the index within their scan: only passages that have enough of an item are shuffled.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import boxed, readable, unboxed
-from tallyhouse.llm.simhash import (
-    block_keys,
-    fingerprint_of_size,
-    plan_search,
-    with_window_fingerprints,
-)
 from tallyhouse.operators.partitioning import balanced_join, broadcast_if_few
 from tallyhouse.operators.shaping import evaluate_once
 from tallyhouse.scratch import materialize, materialized
 
-# An item is searched with the largest of these window sizes, in shingles, that fits into it.
-WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47)
-
 # A run of letters and digits, or one character of a script that is written without spaces.
 _WORD = r"[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}]"
+# The filters ask for this share less, so that rounding loses no stretch right at the threshold.
+_ROUNDING = 1e-9
 
 
 def flag_contamination(
     docs: DataFrame,
     items: DataFrame,
     min_similarity: float = 0.5,
-    radius: int = 11,
+    *,
     shingle_words: int = 2,
     index_rows: int = 1_000_000,
     text: str = "text",
 ) -> DataFrame:
     """Add ``contaminated``, the sorted ``item_ids`` that were found, and the best ``similarity``.
 
-    ``items`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. An item that
-    a document holds word for word is always found, and an edited one if any of its windows stays
-    within ``radius`` bits. The similarity is the weighted Jaccard similarity of the item's shingles
-    and those of an equally long stretch of the document. A shingle weighs 1, or less if the item
-    shares it with other items, so that a common template alone is no evidence.
+    ``items`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. An item is
+    found, whether whole, edited or in part, exactly if a stretch of the document reaches
+    ``min_similarity``, which must be positive. A stretch starts at any word and is as long as the
+    item, unless the document ends first. The similarity is the weighted Jaccard similarity of their
+    shingles. A shingle weighs 1, or less if the item shares it with other items, so that a common
+    template alone is no evidence.
 
-    The index is broadcast in portions of about ``index_rows`` rows, with one scan of the documents
-    for each. For a small benchmark it lists every variant of a block's key. Where that would take
-    many scans, the documents look the variants up instead, and one slower scan serves up to about
-    90,000 items of a few dozen words. None of this changes the result.
+    The items are broadcast in portions of about ``index_rows`` shingles, with two scans of the
+    documents for each: one counts the shingles and one searches. This does not change the result.
 
     Texts and items that are null or shorter than a shingle match nothing; such a document is clean,
     with no items and similarity 0. Items with equal texts are all listed, each id once, and an item
     without an id counts but is not listed. Long texts are searched to their end, and repeated rows
     get equal answers. Without items all documents are clean. An empty table gives no rows.
     """
+    if min_similarity <= 0:
+        raise ValueError("min_similarity must be positive, or every text would hold every item.")
     with materialized(_weighted_items(items, shingle_words), "items") as known:
-        stretches = _candidate_stretches(docs, known, radius, shingle_words, index_rows, text)
-        scored = balanced_join(stretches.distinct(), known.drop("hashes"), ["item"])
-        matches = evaluate_once(scored, similarity=_weighted_similarity())
+        known = known.withColumn("needed", F.col("total") * min_similarity * (1 - _ROUNDING))
+        passages = _candidate_passages(docs, known, shingle_words, index_rows, text)
+        stretches = _stretches(balanced_join(passages, known.drop("weights"), ["item"]))
+        matches = evaluate_once(stretches, similarity=_weighted_similarity())
         found = matches.where(F.col("similarity") >= min_similarity).groupBy("digest")
         item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
         found = found.agg(item_ids.alias("item_ids"), F.max("similarity").alias("similarity"))
@@ -96,7 +91,10 @@ def _shingled(rows: DataFrame, text: str, shingle_words: int, key: Column) -> Da
 
 
 def _weighted_items(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Return one row per distinct ``item``, with its ``hashes`` and a map of their ``weights``."""
+    """Return one row per distinct ``item``, with its ``shingles``, their ``weights`` and ``total``.
+
+    ``discounts`` maps the few shingles that weigh less than 1 to the difference.
+    """
     distinct = (
         _shingled(items, "text", shingle_words, F.col("item_id"))
         .groupBy("hashes")
@@ -107,80 +105,88 @@ def _weighted_items(items: DataFrame, shingle_words: int) -> DataFrame:
     weights = held.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight"))
     by_item = balanced_join(held, weights, ["shingle"]).groupBy("item")
     entries = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
-    return distinct.join(by_item.agg(F.map_from_entries(entries).alias("weights")), "item")
+    weighted = distinct.join(by_item.agg(F.map_from_entries(entries).alias("weights")), "item")
+    light = F.map_filter("weights", lambda _, weight: weight < 1)
+    return weighted.select(
+        "item",
+        "item_ids",
+        "weights",
+        F.size("hashes").alias("length"),
+        F.map_keys("weights").alias("shingles"),
+        F.transform_values(light, lambda _, weight: 1 - weight).alias("discounts"),
+    ).withColumn("total", _shared_weight(F.col("shingles")))
 
 
-def _candidate_stretches(
-    docs: DataFrame, items: DataFrame, radius: int, shingle_words: int, index_rows: int, text: str
+def _candidate_passages(
+    docs: DataFrame, items: DataFrame, shingle_words: int, index_rows: int, text: str
 ) -> DataFrame:
-    """Return ``digest``, ``item`` and the ``stretch`` of shingles that a hit aligns with it."""
-    windows = _item_windows(items)
-    counts = dict(windows.groupBy("size").count().collect())
-    sizes, fingerprints = sorted(counts) or [1], sum(counts.values())
-    index_flips, lookup_flips, portions = plan_search(radius, fingerprints, index_rows)
-    padded = F.concat("hashes", F.array_repeat(F.lit(0).cast("long"), max(sizes)))
-
-    indexed = with_window_fingerprints(windows.withColumn("hashes", padded), sizes).select(
-        "item",
-        "size",
-        "length",
-        F.col("start").alias("offset"),
-        fingerprint_of_size(F.col("size"), sizes).alias("sought"),
-    )
-    positions = _shingled(docs, text, shingle_words, _digest(text).alias("digest"))
-    positions = evaluate_once(positions, shingles=F.size("hashes"), hashes=padded)
-    positions = positions.withColumn(
-        "start", F.explode(F.sequence(F.lit(0), F.col("shingles") - 1))
+    """Return ``digest``, ``item`` and each ``passage`` in which a similar stretch may start."""
+    shingled = _shingled(docs, text, shingle_words, _digest(text).alias("digest"))
+    positions = (
+        evaluate_once(shingled, hashes=F.col("hashes"))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("hashes") - 1)))
+        .withColumn("shingle", F.col("hashes")[F.col("at")])
     )
-    keys = [key for n in sizes for key in block_keys(F.col(f"fingerprint_{n}"), F.lit(n))]
-    probes = with_window_fingerprints(positions, sizes).withColumn("key", F.explode(F.array(*keys)))
-    probes = _with_variants(probes, lookup_flips)
 
-    portion = F.pmod(F.xxhash64("item", "offset"), F.lit(portions))
-    with materialized(indexed, "windows") as stored:
-        indexes = (_index(stored.where(portion == n), index_flips) for n in range(portions))
-        hits = (_hits(probes, index, sizes, radius) for index in indexes)
-        return reduce(DataFrame.union, (materialize(each, "hits") for each in hits))
+    def search(portion: DataFrame) -> DataFrame:
+        with materialized(_index(positions, portion), "index") as index:
+            return materialize(_hits(positions, index, portion), "hits")
+
+    portions = (items.agg(F.sum(F.size("shingles"))).first()[0] or 0) // index_rows + 1
+    number = F.pmod("item", F.lit(portions))
+    return reduce(DataFrame.union, (search(items.where(number == n)) for n in range(portions)))
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
-    """Cover each item from its first shingle to its last with windows a quarter of a size apart."""
-    size = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda fit: fit <= F.size("hashes")))
-    sized = items.select("item", "hashes", F.size("hashes").alias("length"), size.alias("size"))
-    last = F.col("length") - F.col("size")
-    steps = F.sequence(F.lit(0), last, F.ceil(F.col("size") / 4).cast("int"))
-    return sized.withColumn("start", F.explode(F.array_union(steps, F.array(last))))
+def _index(positions: DataFrame, items: DataFrame) -> DataFrame:
+    """Return rows of ``shingle`` and ``item``, enough for every similar stretch to hold one.
+
+    Left out are those that no document has, and the most frequent for as long as they together
+    stay below the ``needed`` weight.
+    """
+    held = items.select("item", "needed", F.explode("weights").alias("shingle", "weight"))
+    sought = F.broadcast(held.select("shingle").distinct())
+    counts = positions.join(sought, "shingle").groupBy("shingle").count()
+    so_far = F.sum("weight").over(Window.partitionBy("item").orderBy(F.desc("count"), "shingle"))
+    ordered = balanced_join(held, counts, ["shingle"]).withColumn("so_far", so_far)
+    return ordered.where(F.col("so_far") >= F.col("needed")).select("shingle", "item")
+
+
+def _hits(positions: DataFrame, index: DataFrame, items: DataFrame) -> DataFrame:
+    """Look the documents' shingles up, and cut out the stretches that hold a hit.
+
+    Passages begin one item length apart and hold all stretches that start before the next one, so
+    the many hits of one quotation share a few passages.
+    """
+    at, length = F.col("at"), F.col("length")
+    first = F.greatest(at - length + 1, F.lit(0))
+    hits = positions.join(F.broadcast(index), "shingle").join(
+        F.broadcast(items.select("item", "length", "shingles", "needed")), "item"
+    )
+    hits = hits.where(_has_enough(F.slice("hashes", first + 1, at + length - first)))
+    parts = F.sequence(F.floor(first / length).cast("int"), F.floor(at / length).cast("int"))
+    passage = F.slice("hashes", F.col("part") * length + 1, 2 * length - 1).alias("passage")
+    return hits.withColumn("part", F.explode(parts)).select("digest", "item", passage).distinct()
 
 
-def _with_variants(keyed: DataFrame, flips: list[int]) -> DataFrame:
-    """Repeat each row for every mask, with those bits of its ``key`` flipped."""
-    if flips == [0]:
-        return keyed
-    flipped = keyed.withColumn("flip", F.explode(F.lit(flips)))
-    return flipped.withColumn("key", F.col("key").bitwiseXOR(F.col("flip"))).drop("flip")
+def _stretches(passages: DataFrame) -> DataFrame:
+    """Repeat each row for every ``stretch`` of its passage that can reach the threshold."""
+    starts = F.explode(F.sequence(F.lit(1), F.least("length", F.size("passage"))))
+    stretch = F.slice("passage", F.col("start"), F.col("length"))
+    stretches = passages.withColumn("start", starts).withColumn("stretch", stretch)
+    return stretches.where(_has_enough(F.col("stretch")))
 
 
-def _index(windows: DataFrame, flips: list[int]) -> DataFrame:
-    """List item windows under the ``key`` of each of their blocks, and under its variants."""
-    keys = F.array(*block_keys(F.col("sought"), F.col("size")))
-    return _with_variants(windows.withColumn("key", F.explode(keys)), flips)
+def _has_enough(hashes: Column) -> Column:
+    """No shingle weighs more than 1, so the number of shared ones bounds their weight."""
+    return F.size(F.array_intersect(hashes, "shingles")) >= F.col("needed")
 
 
-def _hits(probes: DataFrame, index: DataFrame, sizes: list[int], radius: int) -> DataFrame:
-    """Look the documents' block keys up among those of some item windows."""
-    distance = F.bit_count(fingerprint_of_size(F.col("size"), sizes).bitwiseXOR(F.col("sought")))
-    near = probes.join(F.broadcast(index), "key").where(distance <= radius)
-    first = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
-    stretch = F.slice("hashes", first + 1, F.least("length", F.col("shingles") - first))
-    return near.select("digest", "item", stretch.alias("stretch")).distinct()
+def _shared_weight(hashes: Column) -> Column:
+    light = F.array_intersect(F.map_keys("discounts"), hashes)
+    discount = F.aggregate(light, F.lit(0.0), lambda so_far, key: so_far + F.col("discounts")[key])
+    return F.size(F.array_intersect("shingles", hashes)) - discount
 
 
 def _weighted_similarity() -> Column:
-    def total(weights: Column) -> Column:
-        return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
-
-    shingles = F.map_keys("weights")
-    common = F.array_intersect(shingles, "stretch")
-    foreign = F.size(F.array_except("stretch", shingles))
-    shared = total(F.transform(common, lambda shingle: F.col("weights")[shingle]))
-    return shared / (total(F.map_values("weights")) + foreign)
+    foreign = F.size(F.array_except("stretch", "shingles"))
+    return _shared_weight(F.col("stretch")) / (F.col("total") + foreign)

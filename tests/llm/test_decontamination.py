@@ -1,11 +1,14 @@
 """SimHash windows against plain bit counts, and the search against planted items."""
 
+from collections import Counter
+from itertools import pairwise
+from math import log
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.decontamination import WINDOW_SIZES, flag_contamination
+from tallyhouse.llm.decontamination import flag_contamination
 from tallyhouse.llm.simhash import block_flips, block_keys, plan_search, with_window_fingerprints
 from tests.llm.support import (
     assert_clashes_survive,
@@ -17,11 +20,39 @@ from tests.llm.support import (
     with_clashes,
 )
 
+WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47)
+
 
 def benchmark(spark, items):
     return spark.createDataFrame(list(items), "item_id BIGINT, text STRING").coalesce(1)
 
 
+def assert_equals_brute_force(spark, values, items, threshold=0.5):
+    """Compare the search with scoring every stretch against every item, and return its rows."""
+
+    def shingles(text):
+        return list(pairwise(text.lower().replace(".", "").split()))
+
+    sought = [(set(each), len(each)) for each in map(shingles, items)]
+    holders = Counter(shingle for own, _ in sought for shingle in own)
+
+    def weight(some):
+        return sum(1 / (1 + log(holders[shingle])) for shingle in some)
+
+    def best(held, own, length):
+        stretches, total = (set(held[at : at + length]) for at in range(len(held))), weight(own)
+        return max(weight(own & each) / (total + len(each - own)) for each in stretches)
+
+    docs, known = texts(spark, values), benchmark(spark, enumerate(items))
+    found = records(flag_contamination(docs, known, threshold))
+    for row, held in zip(found, map(shingles, values), strict=True):
+        scores = enumerate(best(held, *item) for item in sought)
+        reached = {n: score for n, score in scores if score >= threshold}
+        assert row["item_ids"] == list(reached)
+        assert row["similarity"] == pytest.approx(max(reached.values(), default=0))
+    return found
+
+
 def test_fingerprints_are_the_majority_of_each_bit(spark):
     chance = Random(1)
     hashes = [chance.getrandbits(64) - 2**63 for _ in range(60)]
@@ -84,6 +115,20 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark):
     assert not any(row["contaminated"] for row in found[120:])
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.5])
+def test_every_edited_item_that_reaches_the_threshold_is_found(spark, threshold):
+    chance, values = Random(1), []
+    items = [prose(2_000 + n, n) for n in (2, 3, 4, 7, 12, 16, 24, 30, 32, 48, 90)]
+    items += [f"{prose(1, 8)} {prose(3_000 + n, 10)}" for n in range(3)]
+    for n, item in enumerate(items * 20):
+        words = len(item.split())
+        changed = edited(item, chance.sample(range(words), chance.randint(0, words // 4 + 1)))
+        values.append(f"{prose(n, n % 5 * 13)} {changed} {prose(-n, n % 3 * 20)}")
+    found = assert_equals_brute_force(spark, values, items, threshold)
+    assert any(threshold <= row["similarity"] < threshold + 0.05 for row in found)
+    assert not all(row["contaminated"] for row in found)
+
+
 def test_odd_rows_and_the_exact_weighted_similarity(spark):
     letters = " ".join("abcdefghijklmnopqrst")
     items = [(1, letters), (2, letters), (2, letters), (3, None), (4, ""), (5, "a"), (6, "a b zz")]
