@@ -129,6 +129,18 @@ def test_every_edited_item_that_reaches_the_threshold_is_found(spark, threshold)
     assert not all(row["contaminated"] for row in found)
 
 
+def test_three_quarters_of_an_item_are_found_at_every_length_and_offset(spark):
+    items = [prose(4_000 + n, n) for n in (16, 24, 30, 32, 40, 48)]
+    quotes = [
+        (n, " ".join(words[first : first + len(words) * 3 // 4]))
+        for n, words in enumerate(map(str.split, items))
+        for first in range(len(words) // 4 + 1)
+    ]
+    values = [f"{prose(n, 20 + n)} {quote} {prose(-n, 30)}" for n, (_, quote) in enumerate(quotes)]
+    found = assert_equals_brute_force(spark, values, items)
+    assert [row["item_ids"] for row in found] == [[n] for n, _ in quotes]
+
+
 def test_odd_rows_and_the_exact_weighted_similarity(spark):
     letters = " ".join("abcdefghijklmnopqrst")
     items = [(1, letters), (2, letters), (2, letters), (3, None), (4, ""), (5, "a"), (6, "a b zz")]
