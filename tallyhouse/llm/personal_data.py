@@ -6,7 +6,9 @@ street addresses, national numbers and disguised e-mail addresses.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+import sys
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from random import Random
 
 import numpy as np
@@ -20,7 +22,7 @@ from tallyhouse.llm.columns import readable
 from tallyhouse.llm.personal_examples import KINDS, passes_luhn, plant
 from tallyhouse.llm.sampling import sample_texts
 from tallyhouse.llm.semi_crf import Segment, SemiCrf
-from tallyhouse.llm.span_features import MAX_TOKENS, TITLES, Tokens
+from tallyhouse.llm.span_features import MAX_TOKENS, TITLES, TOKEN, Tokens
 from tallyhouse.llm.spans import SPANS_TYPE, Span, with_additions, with_spans
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -34,14 +36,25 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
+
+def _ranges(test: Callable[[str], bool]) -> str:
+    """List all characters that pass a test, for a class that ``re`` and RE2 read alike."""
+    passed = bytes(map(test, map(chr, range(sys.maxunicode + 1))))
+    return "".join(f"{run.start():c}-{run.end() - 1:c}" for run in re.finditer(b"\1+", passed))
+
+
 # Every kind of entity holds a digit, a real or disguised at sign, or a capitalised word that
-# follows another or a title. The field runs on all text within reach of such an anchor.
-_CAPITAL, _SMALL = "[A-ZÀ-Þ]", "[a-zß-ÿ]"
+# follows another or a title. The field runs on all text within reach of such an anchor. Digits,
+# letters and white space are those of every script, as they are for the features.
+_CAPITAL, _SMALL = _ranges(str.isupper), _ranges(str.islower)
+_DIGIT, _SPACE = _ranges(str.isdigit), _ranges(str.isspace)
 _ANCHOR = re.compile(
-    rf"[0-9@]|[\[(]at[\])]| dot |{_CAPITAL}{_SMALL}+ {_CAPITAL}"
-    rf"|(?:{'|'.join(TITLES)})\.? {_CAPITAL}"
+    rf"[{_DIGIT}@]|[\[(][{_SPACE}]*(?i:at)[{_SPACE}]*[\])]|[{_SPACE}](?i:dot)[{_SPACE}]"
+    rf"|[{_CAPITAL}](?:[{_SMALL}]*|\.)[{_SPACE}]+[{_CAPITAL}]"
+    rf"|(?:{'|'.join(TITLES)})[{_SPACE}]*\.[{_SPACE}]*[{_CAPITAL}]"
 )
-_REACH = 80
+# In tokens: the longest entity, and the neighbours that its features look at.
+_REACH = MAX_TOKENS + 2
 _EXAMPLES = f"text STRING, spans {SPANS_TYPE}"
 _FALLBACK_WORDS = "please send the report to our office before noon and keep a copy".split()
 
@@ -163,10 +176,12 @@ def _pattern_spans(text: str) -> Iterator[Span]:
 
 
 def _regions(text: str) -> list[list[int]]:
-    """Return the stretches within reach of an anchor, joined where they meet."""
+    """Return the runs of whole tokens within reach of an anchor, joined where they meet."""
+    bounds = [*(token.start() for token in TOKEN.finditer(text)), len(text)]
     regions: list[list[int]] = []
     for anchor in _ANCHOR.finditer(text):
-        start, end = max(anchor.start() - _REACH, 0), anchor.end() + _REACH
+        start = bounds[max(bisect_left(bounds, anchor.start()) - _REACH, 0)]
+        end = bounds[min(bisect_left(bounds, anchor.end()) + _REACH, len(bounds) - 1)]
         if regions and start <= regions[-1][1]:
             regions[-1][1] = end
         else:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.personal_data import (
+    LEARNED_KINDS,
     corpus_examples,
     find_personal_data,
     fit_personal_data_model,
@@ -70,6 +71,27 @@ def test_held_out_entities_are_found_with_exact_boundaries_and_kinds(model):
     assert len(ours & truth) >= 0.95 * max(len(ours), len(truth))
 
 
+def test_decoding_near_anchors_equals_decoding_whole_texts(spark, model):
+    names = ["John Smith", "Иван Петров", "Νίκος Παππάς", "Łukasz Żak", "Dr. Šimek"]
+    gaps = [" ", "\n", "\t", "  ", "\r\n", "\N{NO-BREAK SPACE}", "\N{EM SPACE}", " " * 200]
+    values = [
+        f"{prose(n, 40)} my name is {name.replace(' ', gap)} and {prose(-n, 40).lower()}"
+        for name in names
+        for n, gap in enumerate(gaps)
+    ]
+    tokens = Tokens(values)
+    whole = [
+        [
+            (LEARNED_KINDS[label - 1], tokens.starts[base + at], tokens.ends[base + at + size - 1])
+            for at, size, label in segments
+        ]
+        for base, segments in zip(tokens.firsts, model.best_segments(tokens))
+    ]
+    found = records(find_personal_data(texts(spark, values), model))
+    assert [[(s["kind"], s["start"], s["end"]) for s in row["spans"]] for row in found] == whole
+    assert all(whole)
+
+
 def test_the_model_adds_what_patterns_miss_and_leaves_look_alikes(spark, model):
     cases = {
         "Please call John Smith at (415) 555-2671 today.": (
