@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import boxed, unboxed
 from tallyhouse.llm.decontamination import flag_contamination
-from tallyhouse.llm.language_id import fit_languages, identify_language
+from tallyhouse.llm.language_id import fit_languages, fit_phrase_limits, identify_language
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tallyhouse.llm.packing import pack_pieces
 from tallyhouse.llm.queries import SEQUENCE_TOKENS, document_pieces, is_held_out, read_corpus_table
@@ -27,13 +27,15 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the corpus's languages.
 
+    How closely a text must resemble a language is learned from that language's held-out documents.
     A null ``lang`` is filled with the prediction. If no document can teach a language, only the
     texts without a letter are dropped.
     """
     languages = fit_languages(docs.where(~is_held_out()))
     if not languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    predicted = identify_language(boxed(docs, text=F.col("text")), languages)
+    limits = fit_phrase_limits(docs.where(is_held_out()), languages)
+    predicted = identify_language(boxed(docs, text=F.col("text")), languages, phrase_limits=limits)
     known = predicted.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     return unboxed(known.withColumn("row", labelled))

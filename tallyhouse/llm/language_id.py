@@ -6,7 +6,7 @@ length, so phrases times that logarithm estimate the cross-entropy, and the chea
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 # Texts are parsed in blocks side by side. Each block starts a new phrase in every language.
 BLOCK_BYTES = 512
 _PASSAGE_BYTES = 256
+# A text that mixes languages may change from one to another after about a sentence.
+_SENTENCE_BYTES = 64
 _AUTOMATON = """
     label STRING, population BIGINT, reference_bytes INT, sources BINARY, symbols BINARY,
     targets BINARY"""
@@ -109,23 +111,52 @@ def fit_languages(
             }
         )
 
-    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
-        F.col(lang).cast("string").alias("label"), readable(text).alias("text")
-    )
-    sample = sample_texts(labelled, sample_documents)
+    sample = sample_texts(_labelled(docs, text, lang), sample_documents)
     automata = sample.groupBy("label").applyInArrow(build, _AUTOMATON).toArrow()
     languages = [Language(**fields) for fields in automata.to_pylist()]
     return sorted(languages, key=lambda language: (-language.population, language.label))
 
 
+def fit_phrase_limits(
+    held_out: DataFrame,
+    languages: Sequence[Language],
+    sample_documents: int = 200,
+    text: str = "text",
+    lang: str = "lang",
+) -> dict[str, float]:
+    """Return by label how many phrases per byte a text in that language may need.
+
+    The limit lies halfway between the median of at most ``sample_documents`` labelled texts, which
+    must not have taught the language, and the median of the same texts with their bytes shuffled.
+    A language without such texts gets no limit.
+    """
+    by_label = {language.label: language for language in languages}
+
+    def measure(sample: pa.Table) -> pa.Table:
+        own, shuffler = [by_label[sample["label"][0].as_py()]], np.random.default_rng(0)
+        values = normalised(sample.sort_by("rank")["text"].combine_chunks())
+        noise = [shuffler.permutation(np.frombuffer(value, np.uint8)).tobytes() for value in values]
+        sizes = list(map(len, values))
+        rates = [np.median(phrase_counts(each, own)[:, 0] / sizes) for each in (values, noise)]
+        return pa.table({"label": sample["label"][:1], "rate": [np.mean(rates)]})
+
+    labelled = _labelled(held_out, text, lang).where(F.col("label").isin(*by_label))
+    sample = sample_texts(labelled, sample_documents).groupBy("label")
+    return dict(sample.applyInArrow(measure, "label STRING, rate DOUBLE").collect())
+
+
 def identify_language(
-    docs: DataFrame, languages: Sequence[Language], text: str = "text"
+    docs: DataFrame,
+    languages: Sequence[Language],
+    text: str = "text",
+    phrase_limits: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Add ``lang_pred`` and ``score``, from nothing but the whole text.
 
     Case is ignored, and anything but letters counts as one space. ``score`` lies between 0 and 1.
     It is the winner's softmax share by normalised phrases, times the share of bytes that continue
-    a match, so it is low both for an ambiguous text and for one unlike every language.
+    a match, so it is low both for an ambiguous text and for one unlike every language. With
+    ``phrase_limits``, a text that fits neither one language nor a mix of them is ``und``, score 0.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if there are
     no languages. A tie goes to the earlier language. Long texts are parsed to their end, repeated
@@ -142,9 +173,12 @@ def identify_language(
         winner = costs.argmin(axis=1)
         share = 1 / np.exp(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
         matched = 1 - phrases[np.arange(len(values)), winner] / list(map(len, values))
-        lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        if phrase_limits:
+            limits = np.array([phrase_limits.get(language.label, np.nan) for language in languages])
+            known = known & ~_is_foreign(values, phrases, winner, languages, limits)
         labels = np.array([language.label for language in languages], object)
-        return np.where(lettered, labels[winner], UNDETERMINED), lettered * share * matched
+        return np.where(known, labels[winner], UNDETERMINED), known * share * matched
 
     return with_text_columns(docs, text, "lang_pred STRING, score DOUBLE", lambda: predict)
 
@@ -157,11 +191,46 @@ def normalised(texts: pa.Array) -> list[bytes]:
 
 def phrase_counts(values: Sequence[bytes], languages: Sequence[Language]) -> np.ndarray:
     """Return how many phrases each normalised text (row) needs in each language (column)."""
-    counts = [-(-len(value) // BLOCK_BYTES) for value in values]
-    padded = (value.ljust(count * BLOCK_BYTES, b"\0") for value, count in zip(values, counts))
-    blocks = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, BLOCK_BYTES).T.copy()
+    blocks, firsts = _blocks(values, BLOCK_BYTES)
     by_block = np.stack([language.count_phrases(blocks) for language in languages], axis=1)
-    return np.add.reduceat(by_block, bounds_of(counts)[:-1])
+    return np.add.reduceat(by_block, firsts)
+
+
+def _labelled(docs: DataFrame, text: str, lang: str) -> DataFrame:
+    return docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+        F.col(lang).cast("string").alias("label"), readable(text).alias("text")
+    )
+
+
+def _blocks(values: Sequence[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut texts into padded columns of ``size`` bytes, and return each text's first column too."""
+    counts = [-(-len(value) // size) for value in values]
+    padded = (value.ljust(count * size, b"\0") for value, count in zip(values, counts))
+    blocks = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, size).T.copy()
+    return blocks, bounds_of(counts)[:-1]
+
+
+def _is_foreign(
+    values: Sequence[bytes],
+    phrases: np.ndarray,
+    winner: np.ndarray,
+    languages: Sequence[Language],
+    limits: np.ndarray,
+) -> np.ndarray:
+    """Mark texts above their winner's limit, unless choosing a language per sentence mends that.
+
+    A count of phrases varies with the root of the length, so that much is allowed for chance.
+    """
+    sizes = np.array(list(map(len, values)))
+    foreign = phrases[np.arange(len(values)), winner] - limits[winner] * sizes > np.sqrt(sizes)
+    doubtful = np.flatnonzero(foreign)
+    if len(doubtful):
+        blocks, firsts = _blocks([values[number] for number in doubtful], _SENTENCE_BYTES)
+        filled, excess = np.count_nonzero(blocks, axis=0), np.inf
+        for language, limit in zip(languages, limits):
+            excess = np.fmin(excess, language.count_phrases(blocks) - limit * filled)
+        foreign[doubtful] = np.add.reduceat(excess, firsts) > np.sqrt(sizes[doubtful])
+    return foreign
 
 
 def _automaton_edges(reference: bytes) -> list[tuple[int, int, int]]:

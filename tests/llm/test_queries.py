@@ -2,6 +2,7 @@
 
 import hashlib
 from pathlib import Path
+from random import Random
 from zlib import crc32
 
 import pytest
@@ -113,6 +114,20 @@ def test_models_are_accurate_on_held_out_documents(spark, small_data):
     assert sum(right) >= 0.95 * len(right) > 0
 
 
+def test_unknown_languages_in_a_known_script_are_dropped(spark, corpus):
+    known = [(n, prose(n, 150, lang), lang) for n, lang in enumerate(["en", "de", "es"] * 20)]
+    mixed = " ".join(prose(61, 90, lang) for lang in ("en", "de", "es"))
+    known += [(60, prose(60, 4)), (61, mixed)]
+    # The Finnish, the Polish and the random letters are made up for the test.
+    unknown = [
+        (70, "Huomenna aamulla lähdemme yhdessä järvelle kalastamaan, jos sää pysyy kauniina."),
+        (71, "Jutro rano pojedziemy razem nad jezioro na ryby, o ile pogoda nadal bedzie dobra."),
+        (72, "".join(Random(1).choices("abcdefghijklmnopqrstuvwxyz    ", k=400))),
+    ]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, known + unknown), corpus)
+    assert [row["doc_id"] for row in records(kept)] == list(range(62))
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus):
     docs = with_clashes(
         documents(spark, [*DOCUMENTS, DOCUMENTS[5]]), "score", "spans", "similarity"
