@@ -51,7 +51,8 @@ def extract_main_text(
     Character references are decoded, and white space within a block becomes one space. Markup that
     declares menus, headers, footers, sidebars, notices, adverts, forms or comments rules a block
     out before the two passes. If the markup declares or suggests the article, only its blocks are
-    judged, and its two ends count as good neighbours.
+    judged, and its two ends count as good neighbours. A lone ``article`` element is a teaser if
+    the page yields more text without it.
 
     A null or empty page, or one without good blocks, gives an empty text. Pages of any length are
     read to their end, repeated blocks and repeated rows all stay, and an empty table gives no rows.
@@ -66,7 +67,11 @@ def extract_main_text(
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """Return the main text of one page."""
     blocks = [block for block in split_blocks(html) if not _is_furniture(block)]
-    article = _declared_article(blocks) or _suggested_article(blocks, rules)
+    return "\n\n".join(block.text for block in _good_blocks(blocks, rules))
+
+
+def _good_blocks(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    article = _declared_article(blocks, rules) or _suggested_article(blocks, rules)
     blocks = article or blocks
     densities = [_stop_density(block.text, rules.stop_words) for block in blocks]
     if max(densities, default=0) < rules.low_stop_density:
@@ -77,11 +82,11 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     edge = None, _GOOD if article else _BAD
     before = _nearest_decided(judged, edge)
     after = _nearest_decided(reversed(judged), edge)[::-1]
-    return "\n\n".join(
-        block.text
+    return [
+        block
         for (block, label), *neighbours in zip(judged, before, after)
         if label == _GOOD or (label != _BAD and _inherits_good(block, label, neighbours, article))
-    )
+    ]
 
 
 def _is_furniture(block: Block) -> bool:
@@ -90,12 +95,16 @@ def _is_furniture(block: Block) -> bool:
     return place.furniture or place.form or (place.header and not title)
 
 
-def _declared_article(blocks: list[Block]) -> list[Block]:
-    """Return the blocks that the markup calls the content. Several small articles are teasers."""
+def _declared_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Return the blocks that the markup calls the content. Small articles are teasers."""
     inside = [block for block in blocks if block.place.article]
-    single = len({block.place.article for block in inside}) == 1
-    if single or 2 * _length(inside) > _length(blocks):
-        return _with_title(inside, blocks)
+    article = _with_title(inside, blocks)
+    if 2 * _length(inside) > _length(blocks):
+        return article
+    if len({block.place.article for block in inside}) == 1:
+        outside = [block for block in blocks if not block.place.article]
+        if _length(article) >= _length(_good_blocks(outside, rules)):
+            return article
     return [block for block in blocks if block.place.main]
 
 

@@ -33,6 +33,16 @@ def test_the_article_is_found_in_every_template(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize("tag", ["main", "div"])
+def test_a_lone_teaser_does_not_displace_the_story(tag):
+    story, teaser = f"<{tag}>{BODY}</{tag}>", "<article><p>Read this next.</p></article>"
+    assert main_text(story + teaser) == main_text(teaser + story) == ARTICLE
+
+
+def test_a_short_article_is_kept_among_longer_boilerplate():
+    assert main_text(f"{MENU * 5}<article><p>Closed today.</p></article>{MENU}") == "Closed today."
+
+
 def test_a_short_block_follows_its_nearest_decided_neighbours():
     short = "<div><div>Yes.</div><div>Quite.</div></div>"
     assert main_text(f"<p>{FIRST}</p>{short}<p>{SECOND}</p>").count("\n\n") == 3
