@@ -11,6 +11,7 @@ from tallyhouse.plans.ledger.stored_report import StoredReport
 from tallyhouse.plans.ledger.warehouse import LedgerWarehouse
 from tallyhouse.plans.listening.live_tables import HourlyPlays, StoredSessions
 from tallyhouse.plans.listening.warehouse import PlayWarehouse
+from tallyhouse.sources import listing, text_files
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.listing import HiddenFilesError
 from tallyhouse.sources.responses import RESPONSE_SCHEMA, land_responses
@@ -129,3 +130,29 @@ def test_a_stream_does_not_start_over_polls_that_it_cannot_see(
     write_files(tmp_path / "landing", {name: "", ".unfinished.json.tmp": ""})
     with pytest.raises(HiddenFilesError, match=f"1 file.*{name}"):
         start(watch, PlayWarehouse(database))
+
+
+def test_only_large_statements_are_listed_again_by_name(database, watch, tmp_path, monkeypatch):
+    def recording(spark, paths, *arguments, **options):
+        named.extend(os.path.basename(path) for path in paths)
+        return listing.scan_files(spark, paths, *arguments, **options)
+
+    warehouse, named = LedgerWarehouse(database), []
+    monkeypatch.setattr(text_files, "scan_files", recording)
+    monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", len(STATEMENTS["stmt_01.csv"]) - 1)
+    write_files(tmp_path / "landing" / "owner_id=3" / "all [1] 100%", STATEMENTS)
+    stream = ledger.stream_statements(watch, warehouse, RULES)
+    stream.awaitTermination()
+    assert named == ["stmt_01.csv"]
+    assert len(stream.lastProgress.sources) == 1
+    expected = [(3, label) for label in ("DINING", "HOME", "TRANSFER", "INCOME", "SHOPPING")]
+    assert_rows(warehouse.labelled.read().select("owner_id", "category"), expected)
+
+
+def test_a_folder_walked_in_parts_shows_every_hidden_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "PATHS_AT_ONCE", 2)
+    names = "_bank.csv", "bank.csv", "_notes.txt", "deeper/.bank.csv"
+    folder = write_files(tmp_path, {f"{n}/{name}": "x" for n in range(5) for name in names})
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(HiddenFilesError, match="remove 10 file"):
+        listing.refuse_hidden_files(spark, folder, "*bank*")
