@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.dedup import keep_last
 from tallyhouse.operators.following import changed_partitions, mark_followed
 from tallyhouse.operators.incremental import LOAD_NO, insert_new
-from tallyhouse.operators.partitioning import balanced_join
+from tallyhouse.operators.membership import with_may_match
+from tallyhouse.operators.partitioning import balanced_join, bounded_if_large
 from tallyhouse.operators.rules import RuleSet
 from tallyhouse.operators.shaping import drop_incomplete
 from tallyhouse.plans.ledger.warehouse import BY_REVIEW, BY_RULE, REVIEW_KEY, LedgerWarehouse
@@ -65,6 +66,7 @@ def merge_reviews(warehouse: LedgerWarehouse, reviews: DataFrame) -> None:
 
     New reviews are appended. Only the transactions that they cover, and the months written since
     the last merge, are compared with the verdicts, and only months with a change are rewritten.
+    In a large ledger, rows that no review can cover are set aside before anything is shuffled.
     """
     labelled, remembered = warehouse.labelled, warehouse.reviews
     labelled.open()
@@ -78,16 +80,28 @@ def merge_reviews(warehouse: LedgerWarehouse, reviews: DataFrame) -> None:
     owners = [row.owner_id for row in reviewing.take(MAX_LISTED_OWNERS + 1)]
     theirs = F.col("owner_id").isin(owners) if len(owners) <= MAX_LISTED_OWNERS else F.lit(True)
     older = labelled.read(labelled.partitions() - written.keys()).where(theirs)
-    covered = balanced_join(older, reviewed, REVIEW_KEY, "left_semi")
-    suspects = labelled.read(written).unionByName(covered)
+    newer = labelled.read(written)
     relevant = remembered.read().where(theirs | F.lit(bool(written)))
-    _apply_verdicts(labelled, suspects, verdicts_of(reviews_in_force(relevant)))
+    with bounded_if_large(labelled.bucket_count(), labelled.read()) as large:
+        if large:
+            # The few other rows that pass are already up to date, and are found to be so.
+            covered = _maybe_reviewed(older, reviewed).where("_reviewed").drop("_reviewed")
+            in_question = F.col("_reviewed") | (F.col("source") == BY_REVIEW)
+            newer = _maybe_reviewed(newer, relevant).where(in_question).drop("_reviewed")
+        else:
+            covered = balanced_join(older, reviewed, REVIEW_KEY, "left_semi")
+        verdicts = verdicts_of(reviews_in_force(relevant))
+        _apply_verdicts(labelled, newer.unionByName(covered), verdicts, large)
 
     mark_followed(remembered, labelled.versions())
     remembered.note(_MERGES, {"last": merged + 1})
 
 
-def _apply_verdicts(labelled: Table, suspects: DataFrame, verdicts: DataFrame) -> None:
+def _maybe_reviewed(rows: DataFrame, reviews: DataFrame) -> DataFrame:
+    return with_may_match(rows, reviews.select(*REVIEW_KEY), "_reviewed")
+
+
+def _apply_verdicts(labelled: Table, suspects: DataFrame, verdicts: DataFrame, large: bool) -> None:
     """Find the suspect rows whose label is not their verdict, and rewrite the months of those."""
     applied = F.when(F.col("source") == BY_REVIEW, F.col("category")).alias("applied")
     cases = suspects.select(*REVIEW_KEY, applied, labelled.partition_of().alias("month")).distinct()
@@ -101,5 +115,9 @@ def _apply_verdicts(labelled: Table, suspects: DataFrame, verdicts: DataFrame) -
         labels = {"category": F.coalesce("verdict", "rule_category"), "source": source}
         changed = F.col("changed")
         labels = {name: F.when(changed, new).otherwise(F.col(name)) for name, new in labels.items()}
-        rows = balanced_join(labelled.read(months), changes, REVIEW_KEY, "left")
-        labelled.rewrite(months, rows.withColumns(labels))
+        rows, kept = labelled.read(months), None
+        if large:
+            tested = _maybe_reviewed(rows, found)
+            rows, kept = tested.where("_reviewed"), tested.where("NOT _reviewed")
+        rows = balanced_join(rows, changes, REVIEW_KEY, "left")
+        labelled.rewrite(months, rows.withColumns(labels), kept=kept)
