@@ -7,7 +7,7 @@ from tallyhouse.operators import incremental, partitioning
 from tallyhouse.plans.ledger.warehouse import LedgerWarehouse
 from tallyhouse.session import session_settings
 from tallyhouse.sources.tables import Table
-from tests.support import assert_rows, batch, rows, utc
+from tests.support import RULES, assert_rows, batch, rows, utc
 
 
 @pytest.fixture(autouse=True)
@@ -58,3 +58,16 @@ def test_a_large_batch_is_compared_in_more_tasks_than_there_are_buckets(
     monkeypatch.setattr(partitioning, "TASK_SOURCE_BYTES", 1 << 30)
     ledger.store_new(purchases(database, 3, 600))
     assert_rows(stamps(ledger.raw), [(utc(2023, 1, 1), 200), (utc(2023, 1, 2), 400)])
+
+
+def test_a_large_backlog_is_labelled_in_small_splits(spark, database, monkeypatch):
+    def recording(table: Table, fresh, **options) -> None:
+        splits.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        append(table, fresh, **options)
+
+    ledger, splits, append = LedgerWarehouse(database, buckets=2), [], Table.append
+    ledger.store_new(purchases(database, 1, 200))
+    monkeypatch.setattr(Table, "append", recording)
+    ledger.label_pending(RULES.label)
+    assert splits == ["16m"]
+    assert_rows(ledger.labelled.read().select("category"), [("HOME",)] * 200)
