@@ -71,3 +71,11 @@ def test_a_large_backlog_is_labelled_in_small_splits(spark, database, monkeypatc
     ledger.label_pending(RULES.label)
     assert splits == ["16m"]
     assert_rows(ledger.labelled.read().select("category"), [("HOME",)] * 200)
+
+
+def test_a_large_partial_write_is_healed_in_many_tasks(database, fullest_tasks):
+    ledger = LedgerWarehouse(database, buckets=2)
+    ledger.load(purchases(database, 1, 600), lambda raw: RULES.label(raw).where("amount > -200"))
+    ledger.label_pending(RULES.label)
+    assert fullest_tasks[-1] < 100
+    assert_rows(ledger.labelled.read().select("amount"), [(-n,) for n in range(600)])
