@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import incremental, partitioning
-from tallyhouse.plans.ledger.warehouse import LedgerWarehouse
+from tallyhouse.plans.ledger.warehouse import LedgerWarehouse, sql_labelling
 from tallyhouse.session import session_settings
 from tallyhouse.sources.tables import Table
 from tests.support import RULES, assert_rows, batch, rows, utc
@@ -79,3 +79,12 @@ def test_a_large_partial_write_is_healed_in_many_tasks(database, fullest_tasks):
     ledger.label_pending(RULES.label)
     assert fullest_tasks[-1] < 100
     assert_rows(ledger.labelled.read().select("amount"), [(-n,) for n in range(600)])
+
+
+def test_a_sql_target_gets_each_row_of_large_loads_once(database, fullest_tasks):
+    ledger = LedgerWarehouse(database, buckets=2, keeps_rows=False)
+    for day, count in ((1, 200), (2, 600)):
+        ledger.store_new(purchases(database, day, count))
+    assert fullest_tasks[-1] < 100
+    ledger.label_pending(sql_labelling("SELECT *, 'X' AS category FROM {raw} WHERE amount < -99"))
+    assert_rows(stamps(ledger.labelled), [(utc(2023, 1, 1), 100), (utc(2023, 1, 2), 400)])
