@@ -88,3 +88,14 @@ def test_a_sql_target_gets_each_row_of_large_loads_once(database, fullest_tasks)
     assert fullest_tasks[-1] < 100
     ledger.label_pending(sql_labelling("SELECT *, 'X' AS category FROM {raw} WHERE amount < -99"))
     assert_rows(stamps(ledger.labelled), [(utc(2023, 1, 1), 100), (utc(2023, 1, 2), 400)])
+
+
+def test_a_large_batch_with_a_wider_key_is_spread_too(database, fullest_tasks):
+    variants = "inline(array((1, 'b'), (1, 'a'), (2, NULL))) AS (account_id, bank_category)"
+    key = (*LedgerWarehouse.key, "account_id")
+    ledger = LedgerWarehouse(database, key=key, carry=("bank_category",), buckets=2)
+    for day, count in ((1, 100), (2, 300)):
+        ledger.store_new(purchases(database, day, count).selectExpr("*", variants))
+    assert fullest_tasks[-1] < 100
+    stored = ledger.raw.read().select("account_id", "bank_category")
+    assert_rows(stored, [(1, "a"), (2, None)] * 300)
