@@ -99,3 +99,13 @@ def test_a_large_batch_with_a_wider_key_is_spread_too(database, fullest_tasks):
     assert fullest_tasks[-1] < 100
     stored = ledger.raw.read().select("account_id", "bank_category")
     assert_rows(stored, [(1, "a"), (2, None)] * 300)
+
+
+def test_a_small_batch_meets_a_large_table_in_many_tasks(spark, database, fullest_tasks):
+    ledger = LedgerWarehouse(database, buckets=2)
+    ledger.store_new(purchases(database, 1, 600))
+    late = batch(spark, 2, *(("2022-01-05", f"bolt {n}", -n) for n in range(590, 700)))
+    for _ in range(2):
+        ledger.store_new(late)
+    assert fullest_tasks[-2] < 40 and fullest_tasks[-1] == 0
+    assert_rows(stamps(ledger.raw), [(utc(2023, 1, 1), 600), (utc(2023, 1, 2), 100)])
