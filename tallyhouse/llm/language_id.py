@@ -6,7 +6,7 @@ length, so phrases times that logarithm estimate the cross-entropy, and the chea
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import readable, with_text_columns
+from tallyhouse.llm.columns import readable, releasing_memory, with_text_columns
 from tallyhouse.llm.sampling import sample_texts
 from tallyhouse.llm.words import bounds_of
 
@@ -99,7 +99,7 @@ def fit_languages(
         }
         shuffled = sorted(passages, key=lambda passage: (crc32(passage), passage))
         reference = b"".join(shuffled)[:reference_bytes]
-        sources, symbols, targets = np.array(_automaton_edges(reference), "<i4").T
+        sources, symbols, targets = np.fromiter(_automaton_edges(reference), ("<i4", 3)).T
         return pa.table(
             {
                 "label": sample["label"][:1],
@@ -112,7 +112,7 @@ def fit_languages(
         )
 
     sample = sample_texts(_labelled(docs, text, lang), sample_documents)
-    automata = sample.groupBy("label").applyInArrow(build, _AUTOMATON).toArrow()
+    automata = sample.groupBy("label").applyInArrow(releasing_memory(build), _AUTOMATON).toArrow()
     languages = [Language(**fields) for fields in automata.to_pylist()]
     return sorted(languages, key=lambda language: (-language.population, language.label))
 
@@ -142,7 +142,8 @@ def fit_phrase_limits(
 
     labelled = _labelled(held_out, text, lang).where(F.col("label").isin(*by_label))
     sample = sample_texts(labelled, sample_documents).groupBy("label")
-    return dict(sample.applyInArrow(measure, "label STRING, rate DOUBLE").collect())
+    rates = sample.applyInArrow(releasing_memory(measure), "label STRING, rate DOUBLE")
+    return dict(rates.collect())
 
 
 def identify_language(
@@ -233,29 +234,33 @@ def _is_foreign(
     return foreign
 
 
-def _automaton_edges(reference: bytes) -> list[tuple[int, int, int]]:
-    """Build the suffix automaton (Blumer et al., 1985) and list (state, byte, next state)."""
-    edges: list[dict[int, int]] = [{}]
+def _automaton_edges(reference: bytes) -> Iterator[tuple[int, int, int]]:
+    """Build the suffix automaton (Blumer et al., 1985) and yield (state, byte, next state)."""
+    # A dictionary per byte takes far less memory than one per state.
+    edges: dict[int, dict[int, int]] = {byte: {} for byte in reference}
     links, depths, last = [-1], [0], 0
 
-    def add_state(depth: int, link: int, outgoing: dict[int, int]) -> int:
-        edges.append(outgoing)
+    def add_state(depth: int, link: int) -> int:
         links.append(link)
         depths.append(depth)
-        return len(edges) - 1
+        return len(links) - 1
 
     for byte in reference:
-        state, last = last, add_state(depths[last] + 1, 0, {})
-        while state >= 0 and byte not in edges[state]:
-            edges[state][byte] = last
+        state, last, leads = last, add_state(depths[last] + 1, 0), edges[byte]
+        while state >= 0 and state not in leads:
+            leads[state] = last
             state = links[state]
         if state < 0:
             continue
-        follower = links[last] = edges[state][byte]
+        follower = links[last] = leads[state]
         if depths[follower] > depths[state] + 1:
-            clone = add_state(depths[state] + 1, links[follower], dict(edges[follower]))
-            while state >= 0 and edges[state][byte] == follower:
-                edges[state][byte] = clone
+            clone = add_state(depths[state] + 1, links[follower])
+            for targets in edges.values():
+                if follower in targets:
+                    targets[clone] = targets[follower]
+            while state >= 0 and leads[state] == follower:
+                leads[state] = clone
                 state = links[state]
             links[follower] = links[last] = clone
-    return [(state, *edge) for state, outgoing in enumerate(edges) for edge in outgoing.items()]
+    for byte, targets in edges.items():
+        yield from ((state, byte, target) for state, target in targets.items())

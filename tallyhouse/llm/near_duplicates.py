@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import boxed, unboxed
+from tallyhouse.llm.columns import boxed, releasing_memory, unboxed
 from tallyhouse.llm.minhash import TensoredBanding, table_keys, with_shingles, with_sketch
 from tallyhouse.operators.graph import with_component
 from tallyhouse.operators.partitioning import balanced_join, broadcast_if_few
@@ -223,7 +223,7 @@ def _links_across_parts(tiles: DataFrame, contents: DataFrame, threshold: Fracti
         {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     )
     by_tile = placed.drop("partners").groupBy("family", "low", "high")
-    return by_tile.applyInArrow(settle, "part BIGINT, other BIGINT")
+    return by_tile.applyInArrow(releasing_memory(settle), "part BIGINT, other BIGINT")
 
 
 def _label_documents(sketches: DataFrame, nodes: DataFrame, parts: DataFrame) -> DataFrame:

@@ -14,10 +14,9 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallyhouse.llm.columns import Kernel, boxed, unboxed, with_text_columns
-from tallyhouse.llm.tokenizing import encode_whole, packed_ids, word_tokens
+from tallyhouse.llm.tokenizing import encode_whole, load_tokenizer, packed_ids, word_tokens
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.partitioning import broadcast_if_few
 from tallyhouse.scratch import materialize
@@ -52,9 +51,7 @@ def tokenize_into_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def prepare() -> Kernel:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = load_tokenizer(definition)
         table = word_tokens(tokenizer)
 
         def cut(texts: pa.Array) -> list:

@@ -11,36 +11,78 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.words import PerText, Words, bounds_of
 
-# A task remembers the tokens of this many words, at about 150 bytes each.
-_REMEMBERED_WORDS = 600_000
+# A task remembers this much of words and their tokens, at about 40 bytes a word.
+_REMEMBERED_BYTES = 24 << 20
+# So many words at a time exist as Python objects.
+_WORDS_AT_ONCE = 4096
 
 # A plain word is letters of Latin-1, perhaps followed by punctuation.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _MARKS = ".,;:!?#$%&*"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+_ONLY_LETTERS = re.compile(f"[{_LETTERS}]+")
 
 
-class WordTokens(dict[str, bytes]):
-    """Maps a word to its packed ids, and remembers the first words that it meets."""
+class WordTokens:
+    """Gives the packed ids of words, and remembers the first words that it meets.
+
+    They are kept in Arrow arrays, which take a quarter of the memory of a dictionary and can be
+    given back in full when the task ends.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]) -> None:
-        super().__init__()
         self._encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(self) < _REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
+        self._known = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}).empty_table()
+
+    def of_words(self, words: pa.Array) -> pa.Array:
+        """Return the packed ids of each of some distinct words."""
+        words = words.cast(pa.large_string())
+        # This way round, only the given words are put into a hash table.
+        places = pc.index_in(self._known["word"], words)
+        met = places.drop_null().to_numpy()
+        unmet = np.delete(np.arange(len(words)), met)
+        new = self._encoded(words.take(unmet))
+        ids = self._known["ids"].filter(places.is_valid()).chunks + new["ids"].chunks
+        if len(new) and self._known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, new])
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([met, unmet])))
 
     def of_texts(self, words: Words) -> PerText:
         """Return the ids of each text, as those of its words one after another."""
-        table = pa.array(list(map(self.__getitem__, words.spellings())), pa.large_binary())
-        tokens = table.take(words.ids.values)
+        tokens = self.of_words(words.vocabulary).take(words.ids.values)
         ends = bounds_of(pc.binary_length(tokens).to_numpy() // 4)
         ids = np.frombuffer(tokens.buffers()[2] or b"", "<u4", ends[-1])
         return PerText(ids, ends[words.ids.bounds])
 
+    def _encoded(self, words: pa.Array) -> pa.Table:
+        runs = (words[at : at + _WORDS_AT_ONCE] for at in range(0, len(words), _WORDS_AT_ONCE))
+        ids = (list(map(self._encode, run.to_numpy(zero_copy_only=False))) for run in runs)
+        packed = pa.chunked_array(ids, pa.large_binary()).combine_chunks()
+        return pa.table({"word": words, "ids": packed})
+
+
+class _PlainWordTokens(WordTokens):
+    """Looks up the letters and the punctuation of a plain word apart."""
+
+    def of_words(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]+$")
+        heads = pc.if_else(plain, pc.ascii_rtrim(words, _MARKS), words)
+        tails = pc.if_else(plain, pc.utf8_ltrim(words, _LETTERS), "")
+        parts = pa.concat_arrays([heads, tails]).dictionary_encode()
+        ids = super().of_words(parts.dictionary).take(parts.indices)
+        nothing = pa.scalar(b"", ids.type)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], nothing)
+
+
+def load_tokenizer(definition: str) -> Tokenizer:
+    """Build a tokenizer from its JSON that neither cuts nor pads, and leaves nothing behind."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # A model's own cache of words outlives the model, so a worker would grow with every task.
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
+    return tokenizer
+
 
 def packed_ids(ids: Sequence[int]) -> bytes:
     """Return token ids as little-endian unsigned 32-bit numbers."""
@@ -59,21 +101,18 @@ def word_tokens(tokenizer: Tokenizer) -> WordTokens:
     itself and splits off punctuation, which is tried out here, a plain word needs neither step and
     goes straight to the subword model. All other words take the usual way.
     """
-    spelling = _letter_spellings(tokenizer)
+    spelling, subwords = _letter_spellings(tokenizer), tokenizer.model.tokenize
 
     def encode(word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
+        if not _ONLY_LETTERS.fullmatch(word):
             return encode_whole(tokenizer, word)
-        letters, marks = plain.groups()
-        if marks:
-            return table[letters] + table[marks]
-        return packed_ids([token.id for token in subwords(letters.translate(spelling))])
+        return packed_ids([token.id for token in subwords(word.translate(spelling))])
 
-    subwords, table = tokenizer.model.tokenize, WordTokens(encode)
+    table = _PlainWordTokens(encode)
     trials = [_LETTERS, *(f"A{letter}a{mark}" for letter in _LETTERS for mark in ("", _MARKS))]
     trials += [f"word{mark}" for mark in _MARKS]
-    if all(table[word] == encode_whole(tokenizer, word) for word in trials):
+    expected = [encode_whole(tokenizer, word) for word in trials]
+    if table.of_words(pa.array(trials)).to_pylist() == expected:
         return table
     return WordTokens(lambda word: encode_whole(tokenizer, word))
 
