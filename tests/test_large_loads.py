@@ -9,6 +9,8 @@ from tallyhouse.session import session_settings
 from tallyhouse.sources.tables import Table
 from tests.support import RULES, assert_rows, batch, rows, utc
 
+ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 @pytest.fixture(autouse=True)
 def tiny_tasks(spark, monkeypatch):
@@ -21,6 +23,18 @@ def tiny_tasks(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def eager_merging(spark, tiny_tasks):
+    """A session that would merge each shuffle of these tests into a single task."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        ADVISORY_SIZE: "1g",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture
 def fullest_tasks(monkeypatch) -> list[int]:
     """For each append, the most rows that one task hands to it."""
@@ -109,3 +123,22 @@ def test_a_small_batch_meets_a_large_table_in_many_tasks(spark, database, fulles
         ledger.store_new(late)
     assert fullest_tasks[-2] < 40 and fullest_tasks[-1] == 0
     assert_rows(stamps(ledger.raw), [(utc(2023, 1, 1), 600), (utc(2023, 1, 2), 100)])
+
+
+def test_the_tasks_that_heal_a_partial_write_are_not_merged_again(
+    spark, database, eager_merging, fullest_tasks
+):
+    ledger, settings = LedgerWarehouse(database, buckets=2), spark.conf.getAll
+    ledger.load(purchases(database, 1, 600), lambda raw: RULES.label(raw).where("amount > -200"))
+    ledger.label_pending(RULES.label)
+    assert fullest_tasks[-1] < 100
+    assert spark.conf.getAll == settings
+    assert_rows(ledger.labelled.read().select("amount"), [(-n,) for n in range(600)])
+
+
+@pytest.mark.parametrize(("chosen", "applied"), [("1k", "1024"), ("64MB", "2000")])
+def test_bounded_tasks_only_ever_lower_the_advisory_size(spark, chosen, applied):
+    with session_settings(spark, {ADVISORY_SIZE: chosen}):
+        with partitioning.bounded_tasks(4, spark.range(1)):
+            assert spark.conf.get(ADVISORY_SIZE) == applied
+        assert spark.conf.get(ADVISORY_SIZE) == chosen
