@@ -142,3 +142,18 @@ def test_bounded_tasks_only_ever_lower_the_advisory_size(spark, chosen, applied)
         with partitioning.bounded_tasks(4, spark.range(1)):
             assert spark.conf.get(ADVISORY_SIZE) == applied
         assert spark.conf.get(ADVISORY_SIZE) == chosen
+
+
+def test_a_sql_text_that_shuffles_runs_in_many_tasks(database, eager_merging, fullest_tasks):
+    text = "SELECT *, string(count(*) OVER (PARTITION BY description)) AS category FROM {raw}"
+    ledger = LedgerWarehouse(database, buckets=2, keeps_rows=False)
+    ledger.load(purchases(database, 1, 600), sql_labelling(text))
+    assert fullest_tasks[-1] < 200
+    assert_rows(ledger.labelled.read().select("category"), [("1",)] * 600)
+
+
+def test_a_backlog_of_many_files_is_not_packed_into_one_task_per_core(database, fullest_tasks):
+    ledger = LedgerWarehouse(database, buckets=40, keeps_rows=False)
+    ledger.load(purchases(database, 1, 600), sql_labelling("SELECT *, 'X' AS category FROM {raw}"))
+    assert fullest_tasks[-1] < 40
+    assert_rows(ledger.labelled.read().select("amount"), [(-n,) for n in range(600)])
