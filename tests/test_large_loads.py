@@ -157,3 +157,15 @@ def test_a_backlog_of_many_files_is_not_packed_into_one_task_per_core(database,
     ledger.load(purchases(database, 1, 600), sql_labelling("SELECT *, 'X' AS category FROM {raw}"))
     assert fullest_tasks[-1] < 40
     assert_rows(ledger.labelled.read().select("amount"), [(-n,) for n in range(600)])
+
+
+def test_a_first_load_with_a_wider_key_is_grouped_in_many_tasks(
+    database, eager_merging, fullest_tasks
+):
+    variants = "inline(array((1, 'b'), (1, 'a'), (2, NULL))) AS (account_id, bank_category)"
+    key = (*LedgerWarehouse.key, "account_id")
+    ledger = LedgerWarehouse(database, key=key, carry=("bank_category",), buckets=2)
+    ledger.store_new(purchases(database, 1, 300).selectExpr("*", variants))
+    assert fullest_tasks[-1] < 200
+    stored = ledger.raw.read().select("account_id", "bank_category")
+    assert_rows(stored, [(1, "a"), (2, None)] * 300)
