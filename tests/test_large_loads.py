@@ -169,3 +169,12 @@ def test_a_first_load_with_a_wider_key_is_grouped_in_many_tasks(
     assert fullest_tasks[-1] < 200
     stored = ledger.raw.read().select("account_id", "bank_category")
     assert_rows(stored, [(1, "a"), (2, None)] * 300)
+
+
+def test_one_crowded_month_and_bucket_is_written_by_several_tasks(database, eager_merging):
+    ledger = LedgerWarehouse(database, buckets=1)
+    for day, count in ((1, 100), (2, 700), (3, 700)):
+        ledger.load(purchases(database, day, count), RULES.label)
+    by_file = ledger.raw.read().select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(count for _, count in rows(by_file)) < 200
+    assert_rows(stamps(ledger.labelled), [(utc(2023, 1, 1), 100), (utc(2023, 1, 2), 600)])
