@@ -28,7 +28,7 @@ from tallyhouse.plans.listening.warehouse import PlayWarehouse
 from tallyhouse.plans.statements import jobs
 from tallyhouse.scratch import release_scratch
 from tallyhouse.session import build_session
-from tallyhouse.sources.datasets import read_file
+from tallyhouse.sources.datasets import read_bounded, read_file
 from tallyhouse.sources.export import write_export
 from tallyhouse.sources.jdbc import Connection
 from tallyhouse.sources.responses import read_responses
@@ -380,7 +380,7 @@ def _ledger(spark: SparkSession, args: Namespace) -> LedgerWarehouse:
 
 
 def _staged(spark: SparkSession, args: Namespace) -> DataFrame:
-    return typed_entries(read_file(spark, args.staged, "staged_transactions"))
+    return typed_entries(read_bounded(spark, args.staged, "staged_transactions"))
 
 
 def _play_options(parser: ArgumentParser) -> None:
