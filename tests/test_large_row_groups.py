@@ -11,7 +11,7 @@ from tallyhouse.plans.ledger.entries import ACCOUNT_KEY, first_copies
 from tallyhouse.plans.ledger.warehouse import LedgerWarehouse
 from tallyhouse.sources.datasets import SCHEMAS, read_table
 from tallyhouse.sources.tables import Table
-from tests.support import assert_rows, rows, utc
+from tests.support import RULES, assert_rows, rows, utc
 
 PURCHASES = 300
 
@@ -33,9 +33,8 @@ def data(spark, tmp_path) -> str:
         for account, day, category in copies
         for n in range(PURCHASES)
     ]
-    for name, content in (("staged_transactions", staged), ("category_rules", [])):
-        table = spark.createDataFrame(content, SCHEMAS[name])
-        table.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    table = spark.createDataFrame(staged, SCHEMAS["staged_transactions"])
+    table.coalesce(1).write.parquet(f"{tmp_path}/staged_transactions.parquet")
     return str(tmp_path)
 
 
@@ -84,3 +83,14 @@ def test_row_groups_that_fit_a_task_are_not_shuffled(spark, data, monkeypatch):
     monkeypatch.setattr(partitioning, "MAX_SPLIT_ROWS", 4 * PURCHASES)
     scan = read_table(spark, data, "staged_transactions")
     assert partitioning.bounded_scan(scan) is scan
+
+
+def test_overlapping_runs_and_a_replay_group_no_whole_row_group(
+    spark, database, data, fullest_tasks
+):
+    ledger, entries = LedgerWarehouse(database, buckets=2), inputs.entries_to_load(spark, data)
+    for day in (1, 2, 3, 2):
+        ledger.load(entries.where(F.col("dwh_insert_date") == utc(2023, 1, day)), RULES.label)
+    assert len(fullest_tasks) == 4 and max(fullest_tasks) < 200
+    stored = ledger.labelled.read().select("dwh_insert_date", "amount", "category")
+    assert_rows(stored, [(utc(2023, 1, 1 + n % 2), -n, "HOME") for n in range(PURCHASES)])
